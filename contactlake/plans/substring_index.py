@@ -1,0 +1,66 @@
+"""A trigram index for substring searches on titles and e-mails.
+
+Trigrams point to distinct texts rather than to rows, so a title that a million contacts share is indexed once. The
+index only narrows the texts down; every candidate is then tested against the full pattern.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from contactlake.functions.patterns import literal_runs, matches_pattern, substring_pattern
+from contactlake.operators.grouping import count_rows
+from contactlake.operators.joins import join_lookup
+from contactlake.operators.postings import holders_of_all
+from contactlake.operators.predicates import matching_labels
+from contactlake.plans.saved_searches import CONTACT_TEXT_FIELDS, answer_in_pages, contact_text_requests
+from contactlake.plans.search_table import SEARCH_TABLE
+from contactlake.sources.warehouse import Snapshot, Transaction
+
+TEXTS = f"{SEARCH_TABLE}_texts"
+TRIGRAMS = f"{SEARCH_TABLE}_trigrams"
+
+
+def store_substring_index(transaction: Transaction, rows: DataFrame) -> None:
+    """Index the titles and e-mails of search rows."""
+    texts = rows.unpivot("contact_id", list(CONTACT_TEXT_FIELDS), "field_name", "text").where("text IS NOT NULL")
+    transaction.replace(TEXTS, texts.withColumn("text_key", F.xxhash64("text")))
+    trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))."), 1))
+    distinct_texts = transaction.read(TEXTS).select("field_name", "text_key", "text").distinct()
+    postings = distinct_texts.select(F.explode(trigrams).alias("trigram"), "field_name", "text_key")
+    transaction.replace(TRIGRAMS, postings.sortWithinPartitions("trigram"))
+
+
+def search_substrings(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
+    """Per saved substring search on `title` or `emails` and per contact, the number of rows that match.
+
+    A term without three literal characters in a row cannot be narrowed, and is tested against all texts.
+    """
+    texts = snapshot.read(TEXTS)
+
+    def answer(page: Sequence[Row]) -> DataFrame:
+        wanted = {request.request_id: _trigrams(request.term) for request in page}
+        hits = _matches(texts, [request for request in page if not wanted[request.request_id]])
+        for field in CONTACT_TEXT_FIELDS:
+            narrowed = [request for request in page if request.field_name == field and wanted[request.request_id]]
+            postings = snapshot.read(TRIGRAMS).where(F.col("field_name") == field)
+            found = holders_of_all(postings, "trigram", {each.request_id: wanted[each.request_id] for each in narrowed})
+            candidates = join_lookup(texts, found.select("text_key"), "text_key", "semi")
+            hits = hits.unionByName(_matches(candidates, narrowed))
+        return count_rows(hits, ["request_id", "contact_id"], "matches")
+
+    return answer_in_pages(contact_text_requests(requests), answer)
+
+
+def _trigrams(term: str) -> set[str]:
+    return {run[start : start + 3] for run in literal_runs(substring_pattern(term)) for start in range(len(run) - 2)}
+
+
+def _matches(texts: DataFrame, requests: Sequence[Row]) -> DataFrame:
+    def condition(request: Row) -> Column:
+        return (F.col("field_name") == request.field_name) & matches_pattern(F.col("text"), substring_pattern(request.term))
+
+    labels = matching_labels({request.request_id: condition(request) for request in requests}, "bigint")
+    in_fields = F.col("field_name").isin(sorted({request.field_name for request in requests}))
+    return texts.where(in_fields).select(labels.alias("request_id"), "contact_id")

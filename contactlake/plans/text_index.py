@@ -1,0 +1,50 @@
+"""The inverted index from each lexeme to the search rows that hold it.
+
+Each file indexes its own share of the rows, sorted by lexeme. Building needs no shuffle, a common lexeme is spread
+over all files, and a lookup reads only the Parquet pages whose statistics admit its lexemes.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from contactlake.functions.lexemes import query_lexemes
+from contactlake.operators.postings import holders_of_all
+from contactlake.plans.saved_searches import answer_in_pages
+from contactlake.plans.search_table import ROW_KEY, SEARCH_TABLE
+from contactlake.sources.warehouse import Snapshot, Transaction
+
+TEXT_INDEX = f"{SEARCH_TABLE}_lexemes"
+INDEX_ORDER = ["lexeme", "row_id"]
+
+
+def build_postings(stored_rows: DataFrame) -> DataFrame:
+    """A row for each pair of a lexeme and a stored search row that holds it."""
+    return stored_rows.select(F.explode("document").alias("lexeme"), *ROW_KEY).sortWithinPartitions(*INDEX_ORDER)
+
+
+def store_text_index(transaction: Transaction) -> None:
+    """Index the transaction's search table."""
+    transaction.replace(TEXT_INDEX, build_postings(transaction.read(SEARCH_TABLE)))
+
+
+def lexeme_statistics(postings: DataFrame) -> DataFrame:
+    """Per lexeme: the rows and the distinct contacts that hold it, and the range of their ids."""
+    return postings.groupBy("lexeme").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("contact_id").alias("contact_count"),
+        F.min("contact_id").alias("first_contact_id"),
+        F.max("contact_id").alias("last_contact_id"),
+    )
+
+
+def search_postings(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
+    """For each `request_id` and `term`, the search rows that hold all lexemes of the term, found through the index."""
+
+    def lookup(page: Sequence[Row]) -> DataFrame:
+        wanted = query_lexemes(snapshot.spark, [request.term for request in page])
+        by_request = {request.request_id: lexemes for request, lexemes in zip(page, wanted, strict=True)}
+        return holders_of_all(snapshot.read(TEXT_INDEX), "lexeme", by_request)
+
+    return answer_in_pages(requests, lookup).join(snapshot.read(SEARCH_TABLE), ROW_KEY).drop("row_id")
