@@ -1,28 +1,37 @@
 """What the queries return, stated plainly in DuckDB SQL over the raw tables. The tests compare the two.
 
-Each file is named for what it computes, and may use another file's result as the table `{{name}}`.
+These statements follow the definitions literally, comparing all pairs where need be, so they suit small tables only.
+Each file is named for what it computes. `{{name}}` or `{{name(a, b)}}` uses another one, with `$1` and `$2` filled in:
+files in `expressions/` are pasted in place, and all others become common table expressions.
 """
 
 import re
 from importlib.resources import files
 
-_USE = re.compile(r"\{\{(\w+)\}\}")
+_USE = re.compile(r"\{\{(\w+)(?:\(([^{}]*)\))?\}\}")
 
 
 def names() -> set[str]:
-    """The names of all statements."""
+    """The names of the queries that have a statement."""
     return {file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql")}
 
 
 def statement(name: str) -> str:
-    """A statement ready to run, with those that it uses as common table expressions."""
-    definitions: dict[str, str] = {}
-
-    def define(used: str) -> str:
-        if used not in definitions:
-            text = files(__name__).joinpath(f"{used}.sql").read_text(encoding="utf-8")
-            definitions[used] = _USE.sub(lambda use: define(use[1]), text)
-        return used
-
-    define(name)
-    return "WITH " + ",\n".join(f"{used} AS (\n{text})" for used, text in definitions.items()) + f"\nSELECT * FROM {name}"
+    """The named statement, ready to run."""
+    tables: dict[str, str] = {}
+    _resolve(name, [], tables)
+    return "WITH " + ",\n".join(f"{table} AS (\n{text}\n)" for table, text in tables.items()) + f"\nSELECT * FROM {name}"
+
+
+def _resolve(name: str, arguments: list[str], tables: dict[str, str]) -> str:
+    """The SQL that stands for one use of a file. Whatever tables it needs are added to `tables` in order."""
+    folder = next(folder for folder in ("", "tables", "expressions") if (files(__name__) / folder / f"{name}.sql").is_file())
+    text = re.sub(r"(?m)^\s*--.*\n", "", (files(__name__) / folder / f"{name}.sql").read_text(encoding="utf-8")).strip()
+    text = re.sub(r"\$(\d)", lambda slot: arguments[int(slot[1]) - 1], text)
+    while _USE.search(text):
+        text = _USE.sub(lambda use: _resolve(use[1], re.split(r",\s*", use[2].strip()) if use[2] else [], tables), text)
+    if folder == "expressions":
+        return f"({text})"
+    table = "_".join([name, *re.findall(r"\w+", " ".join(arguments))])
+    tables.setdefault(table, text)
+    return table
