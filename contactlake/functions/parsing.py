@@ -1,4 +1,7 @@
-"""Strict parsers for trimmed text. What does not fit becomes null, whatever the session's ANSI mode or zone."""
+"""Strict parsers for trimmed text. What does not fit becomes null, whatever the session's ANSI mode or zone.
+
+A pattern is checked before each cast, because Spark's casts accept more than is wanted and fail slowly.
+"""
 
 import math
 
@@ -18,13 +21,13 @@ def _is(text: Column, pattern: str) -> Column:
 
 def parse_bigint(text: Column) -> Column:
     """A 64-bit integer. `12.0` counts, as tools write it for integer columns with gaps; `12.5` does not."""
-    return F.regexp_extract(text, r"\A([+-]?\d++)(?:\.0*+)?\z", 1).try_cast("bigint")
+    return F.when(_is(text, r"[+-]?\d++(?:\.0*+)?"), F.substring_index(text, ".", 1)).try_cast("bigint")
 
 
 def parse_double(text: Column) -> Column:
     """A finite decimal number with optional sign and exponent."""
-    number = text.try_cast("double")
-    return F.when(_is(text, r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?") & (F.abs(number) < math.inf), number)
+    number = F.when(_is(text, r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"), text).try_cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_boolean(text: Column) -> Column:

@@ -10,9 +10,11 @@ from contactlake.operators.joins import join_lookup, union_all
 from contactlake.operators.ordering import aggregate_preceding, cut_into_blocks, top_per_group
 from contactlake.sources.scratch import materialize
 
-# Two technologies go together if this many places have both, this many standard deviations more than by chance.
+# One technology suggests another if enough places have both, that is this many standard deviations more than by
+# chance, and it raises the other's probability by at least the gain.
 _MIN_PAIR_SHARE, _MIN_PAIR_COUNT = 0.0005, 4
 _MIN_DEVIATIONS = 4.0
+_MIN_GAIN = 0.02
 
 
 def hide_last_technology(technologies: DataFrame) -> DataFrame:
@@ -38,9 +40,13 @@ def recommend(technologies: DataFrame, k: int = 5) -> DataFrame:
     users = count_rows(seen, ["technology"], "users").withColumn("fewer_users", -F.col("users"))
     blocks = cut_into_blocks(users, order)
     users = blocks.select("technology", "users")
-    charts = aggregate_preceding(blocks, [], order, {"position": ("sum", F.lit(1))}).select("position", "technology")
+    ranked = aggregate_preceding(blocks, [], order, {"position": ("sum", F.lit(1))})
+    charts = materialize(ranked.select("position", "technology"), "charts")
 
-    positions = sizes.select("place_id", F.explode(F.sequence(F.lit(0), F.col("size") + k - 1)).alias("position"))
+    # Adaptive execution would merge these narrow rows into few tasks, unaware that each is about to multiply.
+    positions = sizes.repartition(seen.sparkSession.sparkContext.defaultParallelism, "place_id").select(
+        "place_id", F.explode(F.sequence(F.lit(0), F.col("size") + k - 1)).alias("position")
+    )
     candidates = union_all(
         source.select("place_id", "technology", gain.alias("gain"), F.lit(is_seen).alias("is_seen"))
         for source, gain, is_seen in (
@@ -65,4 +71,5 @@ def _associations(seen: DataFrame, users: DataFrame) -> DataFrame:
         F.explode(F.map_from_arrays("items", F.reverse("items"))).alias("given", "technology"), excess.alias("excess")
     )
     rules = join_lookup(both_ways, users.toDF("given", "users"), "given")
-    return rules.select("given", "technology", (F.col("excess") / F.col("users")).alias("gain"))
+    gain = F.col("excess") / F.col("users")
+    return materialize(rules.where(gain >= _MIN_GAIN).select("given", "technology", gain.alias("gain")), "rules")

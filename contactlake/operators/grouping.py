@@ -23,7 +23,7 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur in more than one row, with their `row_count`."""
-    return value_counts(df, column).where(F.col("row_count") > 1)
+    return df.groupBy(column).agg(F.count(column).alias("row_count")).where("row_count > 1")
 
 
 def distinct_values(df: DataFrame, column: str, drop_null: bool = False) -> DataFrame:

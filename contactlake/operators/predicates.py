@@ -59,9 +59,9 @@ def compare(df: DataFrame, field: str, comparison: str, value: object = None) ->
 
 
 def matching_labels(conditions: Mapping[object, Column], label_type: str) -> Column:
-    """A generator that yields, for each row, the label of every condition that the row meets."""
-    labels = F.array(*(F.when(condition, F.lit(label)) for label, condition in conditions.items()))
-    return F.explode(F.array_except(labels.cast(f"array<{label_type}>"), F.array(F.lit(None).cast(label_type))))
+    """The array of the labels of all conditions that a row meets."""
+    labels = F.array(*(F.when(condition, F.lit(label).cast(label_type)) for label, condition in conditions.items()))
+    return F.array_compact(labels.cast(f"array<{label_type}>"))
 
 
 def _column(df: DataFrame, field: str, kind: type[DataType]) -> Column:

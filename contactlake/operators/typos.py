@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactlake.sources.scratch import materialize
@@ -18,12 +18,17 @@ def one_edit_pairs(df: DataFrame, group: Sequence[str], text: str) -> DataFrame:
     such a hash are a true pair, so the work follows the size of the result, however large a group is.
     """
     rows = materialize(df.withColumn("_key", F.monotonically_increasing_id()), "texts")
-    whole = rows.select(F.col("_key").alias("_other"), F.xxhash64(*group, text).alias("_hash"))
-    shortened = rows.withColumn("_gap", F.explode(F.sequence(F.lit(1), F.length(text)))).select(
-        "_key", "_gap", F.xxhash64(*group, F.overlay(text, F.lit(""), "_gap", 1)).alias("_hash")
+    variant = F.when(F.col("_gap") == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), "_gap", 1))
+    shared = (
+        rows.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select("_key", "_gap", F.xxhash64(*group, variant).alias("_hash"))
+        .withColumn("_sharers", F.count("*").over(Window.partitionBy("_hash")))
+        .where("_sharers > 1")
     )
-    replaced = shortened.join(shortened.withColumnRenamed("_key", "_other"), ["_hash", "_gap"]).where("_key < _other")
-    inserted = shortened.join(whole, "_hash")
+    variants = materialize(shared.drop("_sharers"), "variants")
+    others = variants.withColumnRenamed("_key", "_other")
+    replaced = variants.join(others, ["_hash", "_gap"]).where("_key < _other")
+    inserted = variants.where("_gap > 0").join(others.where("_gap = 0"), "_hash")
     pairs = replaced.select("_key", "_other").union(inserted.select("_key", "_other")).distinct()
 
     packed = rows.select("_key", F.struct(text, *(name for name in df.columns if name != text)))

@@ -14,11 +14,11 @@ from contactlake.operators.cleaning import (
     text_columns,
     trim_strings,
 )
+from contactlake.operators.grouping import count_rows
 from contactlake.operators.joins import union_all
 from contactlake.operators.ordering import add_surrogate_id
-from contactlake.operators.profiling import per_column
 from contactlake.schemas import BASE_TABLES, CHANGE_HEADER, TENANTS, Tenant
-from contactlake.sources.tables import Tables, read_table, read_tables
+from contactlake.sources.tables import Tables, inline_table, read_table, spread
 
 _OUTCOMES = ("null_values", "marker_values", "unparsed_values", "blank_values", "trimmed_values", "intact_values")
 
@@ -48,17 +48,17 @@ def clean_tables(raw: Tables) -> Tables:
 
 def read_cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, cleaned."""
-    return clean_table(read_table(spark, data_dir, name))
+    return clean_table(spread(read_table(spark, data_dir, name)))
 
 
 def read_with_repeats(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table or feed with its values cleaned. It saves the shuffle where repeated rows do no harm."""
-    return clean_values(read_table(spark, data_dir, name))
+    return clean_values(spread(read_table(spark, data_dir, name)))
 
 
 def read_cleaned_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = BASE_TABLES) -> Tables:
     """Several tables of a data folder, cleaned."""
-    return clean_tables(read_tables(spark, data_dir, names))
+    return {name: read_cleaned(spark, data_dir, name) for name in names}
 
 
 def stack_mappings(tables: Tables, tenants: Sequence[Tenant] = TENANTS) -> DataFrame:
@@ -76,17 +76,14 @@ def audit_cleaning(raw: DataFrame) -> DataFrame:
     names = text_columns(raw)
     if "created_at" in names:
         raw = parse_timestamp(raw.withColumn("_parsed", F.col("created_at")), "_parsed")
-    outcomes = raw.select(*(_outcome(name).alias(name) for name in names))
-    return per_column(outcomes, lambda column: {outcome: F.count_if(column == outcome) for outcome in _OUTCOMES})
+    patterns = count_rows(raw.select(*(_outcome(name).alias(name) for name in names)), names)
+    counts = [F.sum(F.when(F.col("outcome") == index, F.col("row_count"))).alias(label) for index, label in enumerate(_OUTCOMES)]
+    totals = patterns.unpivot("row_count", names, "column_name", "outcome").groupBy("column_name").agg(*counts)
+    return inline_table(raw.sparkSession, zip(names), "column_name string").join(totals, "column_name", "left").fillna(0)
 
 
 def _outcome(name: str) -> Column:
-    text = F.col(name)
-    return (
-        F.when(text.isNull(), "null_values")
-        .when(without_marker(name).isNull(), "marker_values")
-        .when(F.col("_parsed").isNull() if name == "created_at" else F.lit(False), "unparsed_values")
-        .when(trimmed(name) == text, "intact_values")
-        .when(trimmed(name) == "", "blank_values")
-        .otherwise("trimmed_values")
-    )
+    """The index of the first of `_OUTCOMES` that fits a value."""
+    is_unparsed = F.col("_parsed").isNull() if name == "created_at" else F.lit(False)
+    tests = [F.col(name).isNull(), without_marker(name).isNull(), is_unparsed, trimmed(name) == "", trimmed(name) != F.col(name)]
+    return F.coalesce(*(F.when(test, index) for index, test in enumerate(tests)), F.lit(len(tests)))

@@ -11,7 +11,6 @@ from contactlake.operators.grouping import count_rows, repeated_values, value_co
 from contactlake.operators.joins import flag_known, join_lookup, union_all
 from contactlake.plans.search_table import CONTACT_COLUMNS, PLACE_COLUMNS, join_mappings
 from contactlake.schemas import MAPPING_TABLES, TENANTS
-from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import Tables, inline_table
 from contactlake.sources.warehouse import Warehouse
 
@@ -45,7 +44,7 @@ def find_missing_places(tables: Tables) -> DataFrame:
 
 def check_contacts(contacts: DataFrame, entities: DataFrame) -> DataFrame:
     """The contacts with `problems`, the sorted names of the rules that each breaks."""
-    flagged = flag_known(contacts, repeated_values(contacts, "id").select("id"), "is_repeated")
+    flagged = _flag_repeats(contacts, "id")
     rules = {
         "bad_email": ~is_address_list(F.col("emails")),
         "no_created_at": F.col("created_at").isNull(),
@@ -57,7 +56,7 @@ def check_contacts(contacts: DataFrame, entities: DataFrame) -> DataFrame:
 
 def check_entities(entities: DataFrame) -> DataFrame:
     """The entities with `problems`, the sorted names of the rules that each breaks."""
-    flagged = flag_known(entities, repeated_values(entities, "place_id").select("place_id"), "is_repeated")
+    flagged = _flag_repeats(entities, "place_id")
     lat, long, place_id, parent_id = map(F.col, ("lat", "long", "place_id", "parent_id"))
     rules = {
         "bad_coordinates": (lat.isNull() != long.isNull()) | ~is_on_earth(lat, long),
@@ -71,12 +70,11 @@ def check_entities(entities: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, name: str, checked: DataFrame) -> DataFrame:
     """Store the rows without problems as `<name>_accepted` and the others as `<name>_quarantine`, which is returned."""
-    rows, is_good = materialize(checked, "checked"), F.size("problems") == 0
+    accepted, quarantined = f"{name}_accepted", f"{name}_quarantine"
+    destination = F.when(F.size("problems") == 0, accepted).otherwise(quarantined)
     with warehouse.transaction() as transaction:
-        transaction.replace_all(
-            {f"{name}_accepted": rows.where(is_good).drop("problems"), f"{name}_quarantine": rows.where(~is_good)}
-        )
-    return warehouse.read(f"{name}_quarantine")
+        transaction.route(checked, destination, {accepted: checked.drop("problems").schema, quarantined: checked.schema})
+    return warehouse.read(quarantined)
 
 
 def reconcile_search_table(tables: Tables) -> DataFrame:
@@ -124,6 +122,11 @@ def _place_ids(entities: DataFrame) -> DataFrame:
     return entities.select("place_id").distinct()
 
 
+def _flag_repeats(table: DataFrame, key: str) -> DataFrame:
+    """Add `is_repeated`. No null is among the repeats, and without a filter for them both sides share their input."""
+    return flag_known(table, repeated_values(table, key).select(key), "is_repeated", nulls_match=True)
+
+
 def _label(table: str, column: str) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.lit(column).alias("column_name")]
 

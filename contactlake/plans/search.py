@@ -108,7 +108,7 @@ def search_near(rows: DataFrame, lat: float, long: float, radius_km: float) -> D
 def count_matches(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
     """For each labelled condition, in one pass, its `matches` and their distinct contacts."""
     counts = (
-        rows.select(predicates.matching_labels(conditions, "string").alias("label"), "contact_id")
+        rows.select(F.explode(predicates.matching_labels(conditions, "string")).alias("label"), "contact_id")
         .groupBy("label")
         .agg(F.count("*").alias("matches"), F.count_distinct("contact_id").alias("contact_count"))
     )

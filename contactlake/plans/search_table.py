@@ -6,7 +6,7 @@ Instead each place is reduced to a profile first, repeats are carried as counts,
 one join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import Tables
 from contactlake.sources.warehouse import Snapshot, Transaction
 
+type Analyzer = Callable[[Column], Column]
+
 SEARCH_TABLE = "flattened_data"
 # Identifies a stored search row, equal rows included.
 ROW_KEY = ["contact_id", "row_id"]
@@ -28,15 +30,16 @@ CONTACT_COLUMNS = ["id", "emails", "title"]
 PLACE_COLUMNS = ["display_name", "pop_estimate_2022", "lat", "long"]
 
 
-def search_rows(tables: Tables, with_document: bool = True, tenants: Sequence[Tenant] = TENANTS) -> DataFrame:
+def search_rows(tables: Tables, analyzer: Analyzer | None = lexemes, tenants: Sequence[Tenant] = TENANTS) -> DataFrame:
     """Flatten cleaned tables to a row per contact, place and combination of external ids.
 
     Contacts without a known place drop out. `tech_names` lists the place's technologies in order, once for each
-    contact and entity row merged into the search row; `document` holds the lexemes that full-text search matches.
+    contact and entity row merged into the search row; `document` holds the lexemes that full-text search matches,
+    as cut by `analyzer`, and is left out if that is None.
     """
     ids = [tenant.id_column for tenant in tenants]
     key = [*CONTACT_COLUMNS, *PLACE_COLUMNS, *ids]
-    profiles = _place_profiles(tables, with_document, tenants)
+    profiles = _place_profiles(tables, analyzer, tenants)
     listings = count_rows(tables["contacts"], [*CONTACT_COLUMNS, "place_id"], "contact_rows")
 
     copies = (F.col("contact_rows") * F.col("entity_rows")).cast("int")
@@ -62,8 +65,8 @@ def search_rows(tables: Tables, with_document: bool = True, tenants: Sequence[Te
         *ids,
         "tech_lexemes",
     )
-    if with_document:
-        rows = rows.withColumn("document", merge_lexemes(lexemes(F.concat_ws(" ", "emails", "title")), "tech_lexemes"))
+    if analyzer:
+        rows = rows.withColumn("document", merge_lexemes(analyzer(F.concat_ws(" ", "emails", "title")), "tech_lexemes"))
     return rows.drop("tech_lexemes")
 
 
@@ -100,7 +103,7 @@ def read_search_table(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(SEARCH_TABLE).drop("row_id")
 
 
-def _place_profiles(tables: Tables, with_lexemes: bool, tenants: Sequence[Tenant]) -> DataFrame:
+def _place_profiles(tables: Tables, analyzer: Analyzer | None, tenants: Sequence[Tenant]) -> DataFrame:
     """All that a place adds to its contacts' rows.
 
     A search row does not name its `place_id`, so rows of two places merge if the places look the same. Only those
@@ -114,6 +117,6 @@ def _place_profiles(tables: Tables, with_lexemes: bool, tenants: Sequence[Tenant
     profiles = (
         join_lookup(flag_known(places, twins, "has_twin", nulls_match=True), stacks, "place_id", "left")
         .withColumn("stack", F.coalesce("stack", nothing))
-        .withColumn("tech_lexemes", lexemes(F.array_join("stack", " ")) if with_lexemes else nothing)
+        .withColumn("tech_lexemes", analyzer(F.array_join("stack", " ")) if analyzer else nothing)
     )
     return materialize(join_mappings(profiles, tables, tenants), "profiles")

@@ -63,4 +63,4 @@ def _matches(texts: DataFrame, requests: Sequence[Row]) -> DataFrame:
 
     labels = matching_labels({request.request_id: condition(request) for request in requests}, "bigint")
     in_fields = F.col("field_name").isin(sorted({request.field_name for request in requests}))
-    return texts.where(in_fields).select(labels.alias("request_id"), "contact_id")
+    return texts.where(in_fields).select(F.explode(labels).alias("request_id"), "contact_id")

@@ -3,3 +3,22 @@
 They show every job from end to end with typical parameters. What they store goes to a new warehouse below
 `spark.checkpoint.dir` and lasts as long as the application; to keep it, call the job with a warehouse of your own.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = "loading deliveries cleaning searching profiling quality crm places changes streams models".split()
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

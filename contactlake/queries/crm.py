@@ -35,7 +35,7 @@ def crm_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_tenant_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export to each tenant the contacts of its own accounts, and read the exports back."""
-    rows = materialize(mapped_to_any(search_rows(read_cleaned_tables(spark, data_dir), with_document=False)), "mapped")
+    rows = materialize(mapped_to_any(search_rows(read_cleaned_tables(spark, data_dir), analyzer=None)), "mapped")
     folder = scratch_path(spark, "exports")
     run_together(spark, (partial(crm.export_contacts, rows, tenant, folder) for tenant in TENANTS))
     return crm.read_exports(spark, folder)

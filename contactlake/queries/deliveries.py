@@ -6,19 +6,10 @@ from pyspark.sql import functions as F
 from contactlake.plans.cleaning import stack_mappings
 from contactlake.plans.exploration import FINDINGS, explore
 from contactlake.plans.ingest import infer_file_types, ingest, seed_empty_mappings
-from contactlake.queries.workspace import empty_warehouse
+from contactlake.queries.workspace import empty_warehouse, restore_files
 from contactlake.schemas import CORE_TABLES, MAPPING_TABLES, TENANTS
-from contactlake.sources.csv_lines import ARCHIVE_TABLE, unpack_archive
 from contactlake.sources.delivery import Delivery
 from contactlake.sources.scratch import scratch_path
-from contactlake.sources.tables import read_table
-
-
-def restore_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived delivery to a temporary folder of files, and return that folder."""
-    folder = scratch_path(spark, "delivery")
-    unpack_archive(read_table(spark, data_dir, ARCHIVE_TABLE), folder)
-    return folder
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ Those that store nothing filter the search table's plan, so Spark applies their
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactlake.functions.lexemes import lexemes
 from contactlake.functions.web_lexemes import web_lexemes
 from contactlake.operators.ordering import count_and_preview
 from contactlake.operators.predicates import compare
 from contactlake.plans import search
 from contactlake.plans.cleaning import read_cleaned_tables
 from contactlake.plans.saved_searches import answer_requests
-from contactlake.plans.search_table import SEARCH_TABLE, document_text, read_search_table, search_rows
+from contactlake.plans.search_table import SEARCH_TABLE, Analyzer, document_text, read_search_table, search_rows
 from contactlake.plans.substring_index import search_substrings, store_substring_index
 from contactlake.plans.text_index import search_postings
 from contactlake.plans.user_sql import run_sql
@@ -101,19 +102,17 @@ def run_user_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_lexemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search row's searchable text and its lexemes."""
-    rows = _rows(spark, data_dir, with_document=True)
-    return rows.select("contact_id", "sfdc_id", "hubspot_id", document_text().alias("document_text"), "document")
+    return _documents(_rows(spark, data_dir, lexemes))
 
 
 def full_grammar_lexemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search row's searchable text and its lexemes under the grammar that knows URLs, paths, markup and numbers."""
-    texts = _rows(spark, data_dir).select("contact_id", "sfdc_id", "hubspot_id", document_text().alias("document_text"))
-    return texts.withColumn("document", web_lexemes("document_text"))
+    return _documents(_rows(spark, data_dir, web_lexemes))
 
 
 def search_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full-text search for `The Finance Directors`, which also finds `director of financing`."""
-    return search.search_text(_rows(spark, data_dir, with_document=True), "The Finance Directors").drop("document")
+    return search.search_text(_rows(spark, data_dir, lexemes), "The Finance Directors").drop("document")
 
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,5 +136,9 @@ def search_substring_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_substrings(warehouse.snapshot(), read_table(spark, data_dir, "search_requests"))
 
 
-def _rows(spark: SparkSession, data_dir: str, with_document: bool = False) -> DataFrame:
-    return search_rows(read_cleaned_tables(spark, data_dir), with_document)
+def _documents(rows: DataFrame) -> DataFrame:
+    return rows.select("contact_id", "sfdc_id", "hubspot_id", document_text().alias("document_text"), "document")
+
+
+def _rows(spark: SparkSession, data_dir: str, analyzer: Analyzer | None = None) -> DataFrame:
+    return search_rows(read_cleaned_tables(spark, data_dir), analyzer)

@@ -1,5 +1,6 @@
 WITH judged AS (
     SELECT table_name, column_name, CASE
+        WHEN is_cell IS NULL THEN 'no rows'
         WHEN cell IS NULL THEN 'null'
         WHEN {{present(cell)}} IS NULL THEN 'marker'
         WHEN column_name = 'created_at' AND {{instant(cell)}} IS NULL THEN 'unparsed'
@@ -13,7 +14,7 @@ WITH judged AS (
         UNION ALL FROM {{text_cells(techstacks, 'techstacks')}}
         UNION ALL FROM {{text_cells(customera, 'customera')}}
         UNION ALL FROM {{text_cells(customerb, 'customerb')}}
-    ) JOIN {{declared_columns}} USING (table_name, column_name)
+    ) RIGHT JOIN {{declared_columns}} USING (table_name, column_name)
     WHERE data_type = 'string'
 )
 SELECT table_name, column_name,

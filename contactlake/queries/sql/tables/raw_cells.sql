@@ -3,4 +3,5 @@ SELECT * FROM (
     FROM {{text_cells({{present_contacts(contacts)}}, 'contacts')}}
     UNION ALL FROM {{text_cells({{present_entities(entities)}}, 'entities')}}
     UNION ALL FROM {{text_cells({{present_techstacks(techstacks)}}, 'techstacks')}}
-) JOIN {{declared_columns}} USING (table_name, column_name)
+) RIGHT JOIN {{declared_columns}} USING (table_name, column_name)
+WHERE table_name IN ('contacts', 'entities', 'techstacks')

@@ -1,4 +1,4 @@
-"""The temporary warehouses that the ready-made queries work in."""
+"""The temporary folders and warehouses that the ready-made queries work in."""
 
 from collections.abc import Iterable
 
@@ -8,10 +8,19 @@ from contactlake.plans.cleaning import read_cleaned_tables
 from contactlake.plans.search_table import store_search_table
 from contactlake.plans.text_index import store_text_index
 from contactlake.schemas import BASE_TABLES
+from contactlake.sources.csv_lines import ARCHIVE_TABLE, unpack_archive
 from contactlake.sources.scratch import scratch_path
+from contactlake.sources.tables import read_table
 from contactlake.sources.warehouse import Warehouse
 
 
+def restore_files(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived delivery to a temporary folder of files, and return that folder."""
+    folder = scratch_path(spark, "delivery")
+    unpack_archive(read_table(spark, data_dir, ARCHIVE_TABLE), folder)
+    return folder
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse without tables."""
     return Warehouse(spark, scratch_path(spark, "warehouse"))

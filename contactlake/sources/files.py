@@ -53,6 +53,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getFileStatus(resolved).getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, resolved = _resolve(spark, path)

@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from contactlake.operators import changes
@@ -92,6 +92,15 @@ class Transaction(Snapshot):
 
         run_together(self.spark, (partial(build, name) for name in builders))
 
+    def route(self, rows: DataFrame, destination: Column, schemas: Mapping[str, StructType]) -> None:
+        """Replace several tables in one pass, each with the rows whose `destination` is its name."""
+        folder = f"data/routed/{uuid.uuid4().hex}"
+        rows.withColumn("_table", destination).write.partitionBy("_table").parquet(f"{self.root}/{folder}")
+        for name, schema in schemas.items():
+            part = f"{folder}/_table={name}"
+            has_rows = files.exists(self.spark, f"{self.root}/{part}")
+            self.entries[name] = TableEntry(schema.jsonValue(), [part] if has_rows else [])
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that takes no keyed changes, or create it."""
         entry = self.entries.setdefault(name, TableEntry(rows.schema.jsonValue(), []))

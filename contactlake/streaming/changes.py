@@ -99,7 +99,8 @@ def start_search_alerts(warehouse: Warehouse, inbox: Inbox, requests: DataFrame,
     def alert(batch: DataFrame) -> None:
         def matches(page: Sequence[Row]) -> DataFrame:
             conditions = {each.request_id: contains(batch, each.field_name, each.term, is_lowered=True) for each in page}
-            return batch.select(matching_labels(conditions, "bigint").alias("request_id"), "*").drop(*CONTACT_TEXT_FIELDS)
+            request_id = F.explode(matching_labels(conditions, "bigint")).alias("request_id")
+            return batch.select(request_id, "*").drop(*CONTACT_TEXT_FIELDS)
 
         hits = answer_in_pages(contact_text_requests(requests), matches)
         placed = materialize(join_lookup(hits, entities.select("place_id").distinct(), "place_id", "semi"), "hits")
