@@ -13,7 +13,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from contactlake.operators.joins import join_lookup
 from contactlake.operators.ordering import top_per_group
 
-DELETED = "_deleted"
+# One row per key in a patch clears the key; any row may also add itself.
+CLEARS, ADDS = "_clears", "_adds"
 VERSION = "_version"
 _VERSION_PARTS = ("changed_micros", "change_id", "patch_micros")
 
@@ -26,7 +27,8 @@ def latest_changes(feed: DataFrame, key: Sequence[str]) -> DataFrame:
 def patch_schema(table: StructType) -> StructType:
     """The schema of the patches of a table."""
     version = StructType([StructField(part, LongType()) for part in _VERSION_PARTS])
-    return StructType([*table.fields, StructField(DELETED, BooleanType()), StructField(VERSION, version)])
+    flags = [StructField(flag, BooleanType()) for flag in (CLEARS, ADDS)]
+    return StructType([*table.fields, *flags, StructField(VERSION, version)])
 
 
 def patch_from_feed(feed: DataFrame, key: Sequence[str], table: StructType, patch_micros: int) -> DataFrame:
@@ -37,26 +39,27 @@ def patch_from_feed(feed: DataFrame, key: Sequence[str], table: StructType, patc
     ]
     return latest_changes(feed, key).select(
         *values,
-        (F.col("op") == "delete").alias(DELETED),
+        F.lit(True).alias(CLEARS),
+        (F.col("op") != "delete").alias(ADDS),
         _version(F.unix_micros("changed_at"), F.col("change_id"), F.lit(patch_micros)).alias(VERSION),
     )
 
 
 def patch_from_rows(keys: DataFrame, rows: DataFrame, patch_micros: int) -> DataFrame:
     """The patch that clears `keys` and adds `rows`, as if that had changed at the time of the patch."""
-    marks, additions = keys.withColumn(DELETED, F.lit(True)), rows.withColumn(DELETED, F.lit(False))
+    marks, additions = keys.withColumn(CLEARS, F.lit(True)), rows.withColumn(ADDS, F.lit(True))
     version = _version(F.lit(patch_micros), F.lit(0), F.lit(patch_micros))
     return additions.unionByName(marks, allowMissingColumns=True).withColumn(VERSION, version)
 
 
 def key_versions(patches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The greatest version of each key."""
-    return patches.groupBy(*key).agg(F.max(VERSION).alias(VERSION))
+    """The patch that clears each key at its greatest version and adds nothing."""
+    return patches.where(CLEARS).groupBy(*key, CLEARS).agg(F.max(VERSION).alias(VERSION))
 
 
 def newest_versions(patches: DataFrame, key: Sequence[str]) -> DataFrame:
     """Several patches as one: only the rows of each key's greatest version."""
-    return join_lookup(patches, key_versions(patches, key), [*key, VERSION], "semi", nulls_match=True)
+    return join_lookup(patches, key_versions(patches, key).drop(CLEARS), [*key, VERSION], "semi", nulls_match=True)
 
 
 def newer_than(patch: DataFrame, versions: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -67,8 +70,8 @@ def newer_than(patch: DataFrame, versions: DataFrame, key: Sequence[str]) -> Dat
 
 def apply_patch(table: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after the patch. Null parts of a key are equal."""
-    untouched = join_lookup(table, patch.select(*key), key, "anti", nulls_match=True)
-    return untouched.unionByName(patch.where(~F.col(DELETED)).drop(DELETED, VERSION))
+    untouched = join_lookup(table, patch.where(CLEARS).select(*key), key, "anti", nulls_match=True)
+    return untouched.unionByName(patch.where(ADDS).drop(CLEARS, ADDS, VERSION))
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:

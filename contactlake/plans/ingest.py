@@ -3,20 +3,22 @@
 import random
 import string
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from contactlake.operators.cleaning import apply_types, infer_types
+from contactlake.operators.cleaning import apply_types, infer_types, nullify_markers
 from contactlake.operators.ordering import sample_keys
 from contactlake.plans.cleaning import clean_table, clean_values
 from contactlake.schemas import BASE_TABLES, CONTACTS, RAW_SCHEMAS, TENANTS, Tenant, without
-from contactlake.sources.csv_export import write_csv
+from contactlake.session import run_together
+from contactlake.sources import files
+from contactlake.sources.csv_export import read_csv, write_csv
 from contactlake.sources.csv_records import FILE
 from contactlake.sources.delivery import Delivery
-from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import Tables
 
 
@@ -46,6 +48,12 @@ def read_typed(delivery: Delivery, dataset: str, number_as: str | None = None) -
     return apply_types(delivery.read(dataset, schema.names, number_as), schema)
 
 
+def read_inferred(delivery: Delivery, dataset: str) -> DataFrame:
+    """A dataset without a declared schema: every column that its files name, each with the type its values fit."""
+    texts = nullify_markers(delivery.read(dataset, delivery.columns(dataset)))
+    return apply_types(texts)
+
+
 def ingest(delivery: Delivery, dataset: str) -> DataFrame:
     """A dataset typed and cleaned; an empty table if none of its files is readable.
 
@@ -54,14 +62,15 @@ def ingest(delivery: Delivery, dataset: str) -> DataFrame:
     """
     if dataset != "contacts":
         return clean_table(read_typed(delivery, dataset, "row_no" if dataset == "techstacks" else None))
-    if delivery.has_column(dataset, "id"):
+    if "id" in delivery.columns(dataset):
         return clean_table(apply_types(delivery.read(dataset, CONTACTS.names), CONTACTS))
     return clean_values(read_typed(delivery, dataset, "id"))
 
 
 def ingest_all(delivery: Delivery) -> Tables:
     """The five base tables of a delivery."""
-    return {dataset: ingest(delivery, dataset) for dataset in BASE_TABLES}
+    tables = run_together(delivery.spark, (partial(ingest, delivery, dataset) for dataset in BASE_TABLES))
+    return dict(zip(BASE_TABLES, tables, strict=True))
 
 
 def infer_file_types(delivery: Delivery) -> DataFrame:
@@ -87,12 +96,15 @@ def seed_mapping(entities: DataFrame, tenant: Tenant, size: int = 5, seed: int =
 
 
 def seed_empty_mappings(tables: Tables, folder: str, seed: int = 0, tenants: Sequence[Tenant] = TENANTS) -> Tables:
-    """Starter mappings for just the tenants that have no rows, each also written to `<folder>/<table>` as CSV."""
-    seeded = {
-        tenant.table: materialize(seed_mapping(tables["entities"], tenant, seed=seed), "seeded")
-        for tenant in tenants
-        if tables[tenant.table].isEmpty()
-    }
-    for name, mapping in seeded.items():
-        write_csv(mapping, f"{folder}/{name}")
+    """Starter mappings for just the tenants that have no rows.
+
+    Each is kept as CSV in `<folder>/<table>`. One that an earlier run left there is used again, so ids stay the same.
+    """
+    spark, seeded = tables["entities"].sparkSession, {}
+    for tenant in tenants:
+        if tables[tenant.table].isEmpty():
+            path, schema = f"{folder}/{tenant.table}", RAW_SCHEMAS[tenant.table]
+            if not files.exists(spark, path) or read_csv(spark, path, schema).isEmpty():
+                write_csv(seed_mapping(tables["entities"], tenant, seed=seed), path, mode="append")
+            seeded[tenant.table] = read_csv(spark, path, schema)
     return seeded

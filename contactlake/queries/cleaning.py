@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contactlake.operators.ordering import add_surrogate_id
 from contactlake.operators.profiling import per_table
 from contactlake.plans.cleaning import audit_cleaning, read_cleaned, read_cleaned_tables, stack_mappings
 from contactlake.schemas import MAPPING_TABLES
 from contactlake.sources.csv_export import read_csv, write_csv
 from contactlake.sources.scratch import scratch_path
-from contactlake.sources.tables import read_tables
+from contactlake.sources.tables import read_tables, spread
 
 
 def clean_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +31,15 @@ def clean_crm_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_mappings(read_cleaned_tables(spark, data_dir, MAPPING_TABLES))
 
 
+def number_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned contacts behind a gapless `listing_no`, a unique key where `id` repeats."""
+    contacts = read_cleaned(spark, data_dir, "contacts")
+    return add_surrogate_id(contacts, "listing_no", order_by=contacts.columns)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to the values of each text column of the base tables."""
-    return per_table(read_tables(spark, data_dir), audit_cleaning)
+    return per_table(read_tables(spark, data_dir), lambda raw: audit_cleaning(spread(raw)))
 
 
 def export_contacts_csv(spark: SparkSession, data_dir: str) -> DataFrame:

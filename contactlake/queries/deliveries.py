@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from contactlake.plans.cleaning import stack_mappings
 from contactlake.plans.exploration import FINDINGS, explore
-from contactlake.plans.ingest import infer_file_types, ingest, seed_empty_mappings
+from contactlake.plans.ingest import infer_file_types, ingest, read_inferred, seed_empty_mappings
 from contactlake.queries.workspace import empty_warehouse, restore_files
 from contactlake.schemas import CORE_TABLES, MAPPING_TABLES, TENANTS
 from contactlake.sources.delivery import Delivery
@@ -32,6 +32,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_file_types(Delivery.open(spark, data_dir))
 
 
+def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered contacts with every column that their files have, undeclared ones too, under inferred types."""
+    return read_inferred(Delivery.open(spark, data_dir, ["contacts"]), "contacts")
+
+
 def seed_crm_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tenant's delivered mapping or, where that is empty, a `seeded` one for five sampled places."""
     datasets = ["entities", *MAPPING_TABLES]

@@ -8,12 +8,12 @@ from contactlake.operators.cleaning import nullify_markers
 from contactlake.operators.distributions import density_curve, histogram
 from contactlake.operators.grouping import distinct_values, value_counts
 from contactlake.operators.joins import merge_left
-from contactlake.operators.ordering import preview
+from contactlake.operators.ordering import preview, sample_keys
 from contactlake.plans.cleaning import read_cleaned
 from contactlake.plans.exploration import POPULATION
 from contactlake.plans.places import with_state
 from contactlake.schemas import CORE_TABLES
-from contactlake.sources.tables import Tables, read_table
+from contactlake.sources.tables import Tables, read_table, read_tables
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,11 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_all(_core_tables(spark, data_dir))
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and columns of each base table."""
+    return profiling.table_counts(read_tables(spark, data_dir))
+
+
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's shape, and each column's position, type and number of values."""
     return profiling.per_table(_core_tables(spark, data_dir), profiling.column_info)
@@ -68,6 +73,11 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(_raw(spark, data_dir, "techstacks"), 5, ["row_no"])
 
 
+def sample_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five different places for a spot check, drawn evenly from all and the same on every run."""
+    return sample_keys(_raw(spark, data_dir, "entities"), "place_id")
+
+
 def merge_contacts_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial merge of contacts with places that keeps every contact."""
     return merge_left(_raw(spark, data_dir, "contacts"), _raw(spark, data_dir, "entities"), "place_id")

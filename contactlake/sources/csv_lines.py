@@ -13,6 +13,8 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,23 +28,31 @@ from contactlake.sources.tables import inline_table, read_table, table_path
 ARCHIVE_TABLE = "csv_lines"
 
 _DATASET_ALIASES = {"places": "entities", **{f"{table}_mapping": table for table in MAPPING_TABLES}}
-_LAYOUTS = (
-    re.compile(r"dataset=(?P<dataset>\w+)/file_id=(?P<file_id>-?\d+)/part-(?P<piece>\d+)[^/]*"),
-    re.compile(r"(?P<dataset>\w+)(?:/(?:(?P<file_id>0|[1-9]\d{0,17})|[^/]+))?\.csv"),
-)
+_WHOLE_FILE = re.compile(r"(?P<dataset>\w+)(?:/(?:(?P<file_id>0|[1-9]\d{0,17})|[^/]+))?\.csv")
+_PIECE = re.compile(r"dataset=(?P<dataset>[^/]+)/file_id=(?P<file_id>-?\d+)/part-(?P<piece>\d+)[^/]*")
 
 
-def read_lines(spark: SparkSession, folder: str, datasets: Sequence[str]) -> DataFrame:
-    """The lines of the given datasets, as `split_records` takes them, from a folder of CSV files or with an archive."""
+class _Piece(NamedTuple):
+    """A stored file, and the byte offset at which it lies in the delivered file that it is, or is part of."""
+
+    dataset: str
+    file_id: int
+    offset: int
+    path: str
+
+
+def read_lines(spark: SparkSession, folder: str, datasets: Sequence[str] | None = None) -> DataFrame:
+    """The lines of some or all datasets, as `split_records` takes them, from a folder's archive or its files."""
+    is_wanted = F.lit(True) if datasets is None else F.col("dataset").isin(list(datasets))
     if files.exists(spark, table_path(folder, ARCHIVE_TABLE)):
-        return archived_lines(read_table(spark, folder, ARCHIVE_TABLE).where(F.col("dataset").isin(*datasets)))
+        return archived_lines(read_table(spark, folder, ARCHIVE_TABLE).where(is_wanted))
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
-    pieces = _find_pieces(files.list_files(spark, folder), datasets)
-    listing = inline_table(spark, pieces, "dataset string, file_id bigint, offset bigint, size bigint, path string")
-    # A scan yields nothing for a file of zero bytes; one empty line keeps it in the load report.
-    blanks = archived_lines(listing.where("size = 0").withColumns({"line_id": F.lit(-1), "line_text": F.lit("")}))
-    scanned = spark.read.text([files.literal_path(path) for *_, path in pieces], lineSep="\n").select(
+    pieces = [piece for piece in _find_pieces(spark, folder) if datasets is None or piece.dataset in datasets]
+    listing = inline_table(spark, pieces, "dataset string, file_id bigint, offset bigint, path string")
+    # A scan yields nothing for an empty file. A leading empty line keeps every file in the load report.
+    blanks = archived_lines(listing.where("offset = 0").withColumns({"line_id": F.lit(-1), "line_text": F.lit("")}))
+    scanned = spark.read.text([files.literal_path(piece.path) for piece in pieces], lineSep="\n").select(
         F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line_id"),
@@ -64,19 +74,20 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     ordered.select(*FILE, "line_text").write.partitionBy(*FILE).text(folder)
 
 
-def _find_pieces(listed: Sequence[files.FileInfo], datasets: Sequence[str]) -> list[tuple[str, int, int, int, str]]:
-    """The dataset, file id, byte offset, size and path of each piece. Unnumbered files take free ids by name."""
-    matched = []
-    for file in listed:
-        if match := next(filter(None, (layout.fullmatch(file.name.lower()) for layout in _LAYOUTS)), None):
-            matched.append((match.groupdict(), file))
-    numbered = {int(parts["file_id"]) for parts, _ in matched if parts["file_id"]}
-    free_ids = (number for number in count(1) if number not in numbered)
+def _find_pieces(spark: SparkSession, folder: str) -> list[_Piece]:
+    """The stored files that fit a layout. Those without a number take the free ones, in order of name."""
+    listed = files.list_files(spark, folder)
+    cut = [(match, file) for file in listed if (match := _PIECE.fullmatch(file.name))]
+    whole = [(match, file) for file in listed if (match := _WHOLE_FILE.fullmatch(file.name.lower()))]
+    taken = {int(match["file_id"]) for match, _ in cut + whole if match["file_id"]}
+    free_ids = (number for number in count(1) if number not in taken)
+
     pieces, lengths = [], Counter()
-    for parts, file in sorted(matched, key=lambda pair: int(pair[0].get("piece", 0))):
-        dataset = _DATASET_ALIASES.get(parts["dataset"], parts["dataset"])
-        file_id = int(parts["file_id"] or next(free_ids))
-        if dataset in datasets:
-            pieces.append((dataset, file_id, lengths[dataset, file_id], file.size, file.path))
-            lengths[dataset, file_id] += file.size
+    for match, file in sorted(cut, key=lambda found: int(found[0]["piece"])):
+        delivered = (unquote(match["dataset"]), int(match["file_id"]))
+        pieces.append(_Piece(*delivered, lengths[delivered], file.path))
+        lengths[delivered] += file.size
+    for match, file in whole:
+        dataset = _DATASET_ALIASES.get(match["dataset"], match["dataset"])
+        pieces.append(_Piece(dataset, int(match["file_id"] or next(free_ids)), 0, file.path))
     return pieces

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 FILE = ["dataset", "file_id"]
 LINES_PER_CHUNK = 4096
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'

@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 
 from contactlake.operators.joins import join_lookup
 from contactlake.operators.ordering import number_runs, preview
-from contactlake.schemas import BASE_TABLES
 from contactlake.sources.csv_lines import read_lines
 from contactlake.sources.csv_records import FILE, LINES_PER_CHUNK, split_records
 from contactlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_ORDER = ["file_id", "chunk", "position"]
+# The order of the records, under names that do not clash with delivered columns.
+_ORDER = ["_record_file_id", "_record_chunk", "_record_position"]
 
 
 class Delivery:
     """CSV files split into records once. An unreadable file adds no rows and never stops the others."""
 
     def __init__(self, lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK):
+        self.spark = lines.sparkSession
         self._records = materialize(split_records(lines, lines_per_chunk), "records")
         self._files = materialize(_judge_files(self._records), "files")
         for dataset, file_id, status in self._files.where("status != 'ok'").select(*FILE, "status").toLocalIterator():
             logger.warning("Skipping unreadable %s file %d: %s", dataset, file_id, status)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, datasets: Sequence[str] = BASE_TABLES) -> "Delivery":
+    def open(cls, spark: SparkSession, folder: str, datasets: Sequence[str] | None = None) -> "Delivery":
         """Read some or all datasets from a folder laid out as `csv_lines` describes."""
         return cls(read_lines(spark, folder, datasets))
 
@@ -36,9 +37,11 @@ class Delivery:
         """Per file: its `status`, and if that is `ok` its `row_count` and lower-cased `column_names`."""
         return self._files.select(*FILE, "status", "row_count", "column_names")
 
-    def has_column(self, dataset: str, name: str) -> bool:
-        """Whether any readable file of the dataset names the column."""
-        return not self._files.where((F.col("dataset") == dataset) & F.array_contains("column_names", name)).isEmpty()
+    def columns(self, dataset: str) -> list[str]:
+        """The columns that any readable file of a dataset names, in order of first appearance."""
+        named = self._files.where(F.col("dataset") == dataset).select("file_id", F.posexplode("column_names"))
+        first_seen = named.groupBy("col").agg(F.min(F.struct("file_id", "pos")).alias("at"))
+        return [row.col for row in sorted(first_seen.collect(), key=lambda row: row.at)]
 
     def read(self, dataset: str, columns: Sequence[str], number_as: str | None = None) -> DataFrame:
         """The records of a dataset as text columns, null where a file or a short record lacks one.
@@ -61,8 +64,9 @@ class Delivery:
         indexes = [(F.array_position("column_names", name) - 1).cast("int") for name in columns]
         in_dataset = F.col("dataset") == dataset
         files = self._files.where(in_dataset).withColumn("indexes", F.array(*indexes))
-        values = [F.get("fields", F.col("indexes")[place]).alias(name) for place, name in enumerate(columns)]
-        return _after_header(self._records.where(in_dataset), files).select(*_ORDER, *values)
+        values = [F.get("fields", F.col("indexes")[place]) for place in range(len(columns))]
+        records = _after_header(self._records.where(in_dataset), files)
+        return records.select("file_id", "chunk", "position", *values).toDF(*_ORDER, *columns)
 
 
 def _judge_files(records: DataFrame) -> DataFrame:

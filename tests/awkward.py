@@ -20,7 +20,7 @@ _POOLS = {
     "first_name": [None, " ", "Bob", "bob\t", "Bo", "Rob", "Zoë", "Zoe", "𝒵oe"],
     "last_name": [None, "", " NA ", "Ray", "RAY", "Rays"],
     "emails": [
-        None, "N/A", "　", "bob", "Bob@Alder.example", "bob@alder.example ", "a_b@birch.example; c@alder.example",
+        None, "N/A", "\u3000", "bob", "Bob@Alder.example", "bob@alder.example ", "a_b@birch.example; c@alder.example",
         "x@y", "x@", "a@b.c,", "a b@c.d", "a@..b", "finance@x.example",
     ],
     "phone": [None, "555-0101", " 555-0101"],
@@ -88,7 +88,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for record in draw(columns, count):
             fields = [rng.choice(_FIELD_NUMBERS) if rng.random() < 0.1 else record[name] for name in header]
             writer.writerow([*fields, rng.choice(["TRUE", "false "])][: rng.choice([0, 2, *[len(header) + 1] * 8])])
-        return rng.choice(["", "﻿"]) + text.getvalue()
+        return rng.choice(["", "\ufeff"]) + text.getvalue()
 
     technology = ["place_id", "name", "type"]
     files = [
