@@ -128,5 +128,6 @@ def _parser() -> argparse.ArgumentParser:
     following = command("follow", _follow, "warehouse", "inbox")
     following.add_argument("--interval", help="such as '1 minute'; without it, stop once the folder is worked off")
     command("compact", _compact, "warehouse")
-    command("query", _query, "data_dir").add_argument("name", choices=queries.catalog(), metavar="name", help="%(choices)s")
+    running = command("query", _query, "data_dir")
+    running.add_argument("name", choices=queries.catalog(), metavar="name", help="one of: %(choices)s")
     return parser

@@ -48,10 +48,12 @@ def web_lexemes(text: Column | str) -> Column:
 
 
 def _with_parts(token: Column) -> Column:
+    """What a token is indexed as: a scheme as nothing, and a URL or a hyphenated word also by its parts."""
     host = F.substring_index(token, "/", 1)
+    path = F.substr(token, F.length(host) + 1)
     return (
         F.when(token.endswith("://") & token.rlike(rf"\A{_SCHEME}\z"), F.array())
-        .when(token.contains("/") & host.rlike(rf"\A{_HOST}\z"), F.array(token, host, F.substr(token, F.length(host) + 1)))
+        .when(token.contains("/") & host.rlike(rf"\A{_HOST}\z"), F.array(token, host, path))
         .when(token.contains("-") & token.rlike(rf"\A(?:{_WORD})\z"), F.array_append(F.split(token, "-"), token))
         .otherwise(F.array(token))
     )

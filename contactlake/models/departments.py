@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from contactlake.functions.lexemes import WORD_CHAR
 from contactlake.functions.text import non_empty
+from contactlake.models.holdout import is_held_out
+from contactlake.operators.grouping import best_by
 from contactlake.operators.joins import join_lookup
 from contactlake.operators.ordering import top_per_group
-from contactlake.models.holdout import is_held_out
 from contactlake.sources.scratch import materialize
 
 # The votes of a word that always means one department, and the pseudo-count that discounts rare words.
@@ -46,7 +47,7 @@ def _word_votes(titles: DataFrame, votes: DataFrame) -> DataFrame:
     word = F.explode(F.array_distinct(F.regexp_extract_all("title", F.lit(f"{WORD_CHAR}++"), 0))).alias("word")
     counts = votes.select(word, "department", "votes").groupBy("word", "department").agg(F.sum("votes").alias("votes"))
     meanings = counts.groupBy("word").agg(
-        F.min(F.struct(-F.col("votes"), "department"))["department"].alias("department"),
+        best_by("department", "votes").alias("department"),
         (_WORD_VOTES * F.pow(F.max("votes") / (F.sum("votes") + _SMOOTHING), 2)).alias("votes"),
     )
     return _leading(join_lookup(titles.select("title", word), meanings, "word").drop("word"), "title")

@@ -43,14 +43,15 @@ def impute_populations(tables: Tables) -> DataFrame:
         estimated = model.transform(described)
     else:
         estimated = described.withColumn("prediction", F.col("level_mean"))
-    prediction = F.exp(F.least(F.greatest("prediction", F.lit(low)), F.lit(high))) if size else F.lit(None).cast("double")
+    in_range = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
+    prediction = F.when(F.lit(size > 0), F.exp(in_range))
     return estimated.select("place_id", "known_population", "held_out", prediction.alias("predicted_population"))
 
 
 def _with_features(places: DataFrame, mean_label: float) -> DataFrame:
     levels = places.groupBy("sum_lev").agg(F.avg("label").alias("level_mean")).fillna({"level_mean": mean_label})
     leveled = join_lookup(places, levels, "sum_lev", nulls_match=True)
-    parents = leveled.select(F.col("place_id").alias("parent_id"), (F.col("label") - F.col("level_mean")).alias("parent_excess"))
+    parents = leveled.select("place_id", F.col("label") - F.col("level_mean")).toDF("parent_id", "parent_excess")
     children = count_rows(places, ["parent_id"], "child_count").withColumnRenamed("parent_id", "place_id")
     related = join_lookup(join_lookup(leveled, parents, "parent_id", "left"), children, "place_id", "left")
     features = {

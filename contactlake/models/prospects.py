@@ -15,8 +15,10 @@ from contactlake.sources.tables import Tables
 
 # Technologies and categories are hashed, so the model has this many weights whatever the data holds.
 _HASH_SLOTS = 1 << 13
-# The precision of a Gaussian prior on the weights; it keeps rarely seen technologies from swaying a score.
-_PRIOR_PRECISION = 10.0
+# The ridge penalty, which keeps rarely seen technologies from swaying a score and fades as the data grows.
+_PENALTY = 300.0
+# Stands in for an unknown population; a flag lets the model correct it.
+_TYPICAL_POPULATION = 5000
 
 
 def score_prospects(tables: Tables, tenant: Tenant) -> DataFrame:
@@ -29,7 +31,7 @@ def score_prospects(tables: Tables, tenant: Tenant) -> DataFrame:
     size, mapped_share = training.agg(F.count("*"), F.avg("label")).first()
     if mapped_share in (None, 0.0, 1.0):
         return places.drop("features").withColumn("score", F.lit(0.5))
-    model = LogisticRegression(regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=30, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=_PENALTY / size, maxIter=25, tol=1e-4).fit(training)
     score = vector_to_array(F.col("probability"))[1].alias("score")
     return model.transform(places).select("place_id", "is_mapped", "held_out", score)
 
@@ -38,13 +40,12 @@ def _with_features(tables: Tables) -> DataFrame:
     slot = F.pmod(F.hash("technology"), F.lit(_HASH_SLOTS)).cast("string")
     stacks = place_technologies(tables["techstacks"]).groupBy("place_id").agg(F.collect_set(slot).alias("stack"))
     categories = [F.concat_ws("=", F.lit(name), name) for name in ("state_abbr", "sum_lev", "lsadc")]
-    population = F.when(F.col("pop_estimate_2022") > 0, F.log("pop_estimate_2022"))
+    population = F.when(F.col("pop_estimate_2022") > 0, F.log(F.col("pop_estimate_2022") / _TYPICAL_POPULATION))
     places = with_state(unique_places(tables["entities"])).join(stacks, "place_id", "left").select(
         "place_id",
         F.concat(F.array(*categories), F.coalesce("stack", F.array())).alias("traits"),
         F.zeroifnull(population).alias("population"),
-        # On the scale of a typical logarithm, so that the prior lets it make up for the missing one.
-        F.when(population.isNull(), 10.0).otherwise(0.0).alias("no_population"),
+        population.isNull().alias("no_population"),
     )
     hashed = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=_HASH_SLOTS, binary=True).transform(places)
     return VectorAssembler(inputCols=["population", "no_population", "hashed"], outputCol="features").transform(hashed)

@@ -18,7 +18,7 @@ _MIN_GAIN = 0.02
 
 
 def hide_last_technology(technologies: DataFrame) -> DataFrame:
-    """The technologies less the last-listed one of each held-out place that has several, to test suggestions against."""
+    """Hide the last-listed technology of each held-out place that has several, to test suggestions against."""
     last = (
         technologies.where(is_held_out("place_id"))
         .groupBy("place_id")
@@ -55,7 +55,9 @@ def recommend(technologies: DataFrame, k: int = 5) -> DataFrame:
             (seen, F.lit(0.0), True),
         )
     )
-    gains = candidates.groupBy("place_id", "technology").agg(F.sum("gain").alias("gain"), F.max("is_seen").alias("is_seen"))
+    gains = candidates.groupBy("place_id", "technology").agg(
+        F.sum("gain").alias("gain"), F.bool_or("is_seen").alias("is_seen")
+    )
     score = F.round(F.col("users") / sizes.count() + F.col("gain"), 12)
     scored = join_lookup(gains.where("NOT is_seen"), users, "technology").withColumn("score", score)
     best = top_per_group(scored, ["place_id"], [F.desc("score"), "technology"], k, "suggestion_rank")

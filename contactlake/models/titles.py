@@ -67,7 +67,9 @@ def _without_accents(text: Column) -> Column:
 
 
 def _corrections(words: DataFrame) -> DataFrame:
-    vocabulary = words.where(F.length("word") >= _MIN_TYPO_LENGTH).groupBy("word").agg(F.sum("contact_count").alias("uses"))
+    """Each misspelt `word` with its `correction`."""
+    long_words = words.where(F.length("word") >= _MIN_TYPO_LENGTH)
+    vocabulary = long_words.groupBy("word").agg(F.sum("contact_count").alias("uses"))
     a, b = (F.struct(f"{side}.uses", f"{side}.word") for side in "ab")
     pairs = one_edit_pairs(vocabulary, [], "word").select(F.least(a, b).alias("rare"), F.greatest(a, b).alias("common"))
     typos = pairs.where(F.col("common.uses") >= _MIN_FREQUENCY_RATIO * F.col("rare.uses"))

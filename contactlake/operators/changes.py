@@ -5,6 +5,7 @@ a version, and of several patches the greatest version of a key wins. The order
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,13 @@ VERSION = "_version"
 _VERSION_PARTS = ("changed_micros", "change_id", "patch_micros")
 
 
+class Replacement(NamedTuple):
+    """Some distinct keys, and all the rows that they now have."""
+
+    keys: DataFrame
+    rows: DataFrame
+
+
 def latest_changes(feed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, the one change with the greatest `changed_at`, then `change_id`."""
     return top_per_group(feed, key, [F.desc("changed_at"), F.desc("change_id")], 1, "_rank").drop("_rank")
@@ -68,10 +76,20 @@ def newer_than(patch: DataFrame, versions: DataFrame, key: Sequence[str]) -> Dat
     return known.where(F.col("_known").isNull() | (F.col(VERSION) > F.col("_known"))).drop("_known")
 
 
+def made_at(patches: DataFrame, patch_micros: int) -> DataFrame:
+    """What remains of one patch among several."""
+    return patches.where(F.col(VERSION)["patch_micros"] == patch_micros)
+
+
+def unpack(patch: DataFrame, key: Sequence[str]) -> Replacement:
+    """The keys that a patch clears and the rows that it adds."""
+    return Replacement(patch.where(CLEARS).select(*key), patch.where(ADDS).drop(CLEARS, ADDS, VERSION))
+
+
 def apply_patch(table: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after the patch. Null parts of a key are equal."""
-    untouched = join_lookup(table, patch.where(CLEARS).select(*key), key, "anti", nulls_match=True)
-    return untouched.unionByName(patch.where(ADDS).drop(CLEARS, ADDS, VERSION))
+    keys, rows = unpack(patch, key)
+    return join_lookup(table, keys, key, "anti", nulls_match=True).unionByName(rows)
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:

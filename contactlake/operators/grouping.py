@@ -1,10 +1,12 @@
 """Counts and lists per key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactlake.sources.tables import inline_table
+
 
 def count_rows(df: DataFrame, key: Sequence[str], name: str = "row_count") -> DataFrame:
     """The number of rows per key, nulls equal."""
@@ -16,6 +18,16 @@ def count_distinct(df: DataFrame, key: Sequence[str], column: str, name: str) ->
     return df.select(*key, column).distinct().groupBy(*key).agg(F.count(column).alias(name))
 
 
+def with_zero_counts(counts: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
+    """Counts per label, completed with zeros for the labels that have no row."""
+    return inline_table(counts.sparkSession, zip(labels), f"{column} string").join(counts, column, "left").fillna(0)
+
+
+def best_by(value: str, score: str) -> Column:
+    """An aggregate: the value with the highest score and, unlike `max_by`, the lowest such value if scores tie."""
+    return F.min(F.struct(-F.col(score), value))[value]
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """The `row_count` of each non-null value."""
     return count_rows(df.where(F.col(column).isNotNull()), [column])

@@ -17,7 +17,10 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Each `node` with its `root` and its `depth` below it, both null if the links lead into a loop."""
     is_root = F.col("jump").isNull()
     start = _linked(nodes).select(
-        "node", F.coalesce("jump", "node").alias("jump"), (~is_root).cast("bigint").alias("depth"), is_root.alias("done")
+        "node",
+        F.coalesce("jump", "node").alias("jump"),
+        (~is_root).cast("bigint").alias("depth"),
+        is_root.alias("done"),
     )
     state, pending_before = materialize(start, "roots"), None
     # Depths have no gaps, so once a step settles no node, the remaining ones never reach a root.
@@ -42,7 +45,8 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     state, targets_before = own, None
     while True:
         state = materialize(_double(state, weights), "totals")
-        linked, targets, relabelled = state.agg(F.count("jump"), F.count_if("is_target"), F.count_if("relabelled")).first()
+        progress = state.agg(F.count("jump"), F.count_if("is_target"), F.count_if("relabelled"))
+        linked, targets, relabelled = progress.first()
         if linked == 0:
             return state.select("node", *weights)
         if targets == targets_before and relabelled == 0:
@@ -57,9 +61,11 @@ def _linked(nodes: DataFrame) -> DataFrame:
 
 
 def _double(state: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """One doubling step. `lowest` is the lowest node passed on the way to `jump`."""
     above = state.select("node", "jump", "lowest").toDF("jump", "next_jump", "next_lowest")
     # Totals on a loop grow without meaning and are replaced later, so their overflow must not raise.
-    below = state.groupBy(F.col("jump").alias("node")).agg(F.struct(*(F.try_sum(w).alias(w) for w in weights)).alias("below"))
+    sums = F.struct(*(F.try_sum(weight).alias(weight) for weight in weights))
+    below = state.groupBy("jump").agg(sums).toDF("node", "below")
     is_target = F.col("below").isNotNull()
     return join_lookup(join_lookup(state, above, "jump", "left"), below, "node", "left").select(
         "node",
@@ -74,6 +80,7 @@ def _double(state: DataFrame, weights: Sequence[str]) -> DataFrame:
 def _share_loop_totals(state: DataFrame, own: DataFrame, weights: Sequence[str]) -> DataFrame:
     members = state.where("is_target").select("node", "lowest")
     feeding = join_lookup(state.select("node", "jump"), members.toDF("jump", "lowest"), "jump")
-    totals = feeding.join(own.select("node", *weights), "node").groupBy("lowest").agg(*(F.sum(w).alias(w) for w in weights))
+    sums = [F.sum(weight).alias(weight) for weight in weights]
+    totals = feeding.join(own.select("node", *weights), "node").groupBy("lowest").agg(*sums)
     on_loops = join_lookup(members, totals, "lowest").drop("lowest")
     return state.where("NOT is_target").select("node", *weights).unionByName(on_loops)

@@ -14,10 +14,12 @@ from contactlake.operators.joins import join_lookup, union_all
 from contactlake.sources.scratch import materialize
 
 
-def frequent_itemsets(df: DataFrame, basket: str, item: str, min_share: float, min_count: int, max_size: int) -> DataFrame:
+def frequent_itemsets(
+    df: DataFrame, basket: str, item: str, min_share: float, min_count: int, max_size: int
+) -> DataFrame:
     """The sorted sets of two to `max_size` `items` in enough baskets, with their `support` and `lift`.
 
-    `df` has one row per basket and item. Lift is the set's share of the baskets over the product of its members' shares.
+    `df` has one row per basket and item. Lift is a set's share of the baskets over the product of its items' shares.
     """
     rows = materialize(df.select(basket, item).toDF("basket", "item"), "items")
     basket_count = rows.select("basket").distinct().count()

@@ -77,8 +77,8 @@ def _cells(sites: DataFrame, level: int) -> DataFrame:
 def _descend(frontier: DataFrame, cells: DataFrame) -> DataFrame:
     """Replace each point's cells by those of their children that lie within its `reach`, which shrinks on the way."""
     points = frontier.select(*_POSITION, F.col("cell").alias("parent"), "reach")
-    to_box = _length(F.greatest(F.col("low")[axis] - F.col(axis), F.col(axis) - F.col("high")[axis], F.lit(0.0)) for axis in _AXES)
-    to_example = _length(F.col("example")[axis] - F.col(axis) for axis in _AXES)
+    to_box = _length(F.expr(f"greatest(low.{axis} - {axis}, {axis} - high.{axis}, 0)") for axis in _AXES)
+    to_example = _length(F.expr(f"example.{axis} - {axis}") for axis in _AXES)
     is_promising = F.col("to_box") <= F.col("reach") + _SLACK
     return (
         join_lookup(points.withColumns(unit_vector(F.col("lat"), F.col("long"))), cells, "parent")

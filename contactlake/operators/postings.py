@@ -9,6 +9,8 @@ from contactlake.operators.grouping import count_rows
 from contactlake.operators.joins import join_lookup
 from contactlake.sources.tables import inline_table
 
+_MAX_LISTED_KEYS = 1000
+
 
 def holders_of_all(postings: DataFrame, token: str, wanted: Mapping[int, Collection[str]]) -> DataFrame:
     """For each `request_id` in `wanted`, the holders that have all of its distinct tokens; none if it has no token.
@@ -21,3 +23,11 @@ def holders_of_all(postings: DataFrame, token: str, wanted: Mapping[int, Collect
     relevant = postings.where(F.col(token).isin(sorted({value for _, value, _ in pairs})))
     found = count_rows(join_lookup(relevant, requests, token), ["request_id", "needed", *holder], "found")
     return found.where("found >= needed").select("request_id", *holder)
+
+
+def narrow_scan(table: DataFrame, holders: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join with few `holders`, let the scan of a table sorted by an integer key skip to their pages."""
+    keys = [str(value) for [value] in holders.select(key).take(_MAX_LISTED_KEYS + 1)]
+    if len(keys) > _MAX_LISTED_KEYS:
+        return table
+    return table.where(f"{key} IN ({', '.join(keys)})" if keys else "false")

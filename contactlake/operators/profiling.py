@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from contactlake.functions.text import quoted
 from contactlake.operators.distributions import exact_quantiles
-from contactlake.operators.grouping import count_rows
+from contactlake.operators.grouping import best_by, count_rows
 from contactlake.operators.joins import union_all
 from contactlake.operators.ordering import top_per_group
 from contactlake.sources.tables import inline_table
@@ -44,9 +44,11 @@ def cells(df: DataFrame, data_type: str = "string") -> DataFrame:
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` and `column_count` of each table."""
-    return per_table(
-        tables, lambda table: table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count"))
-    )
+
+    def shape(table: DataFrame) -> DataFrame:
+        return table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count"))
+
+    return per_table(tables, shape)
 
 
 def column_info(df: DataFrame) -> DataFrame:
@@ -77,14 +79,13 @@ def top_values(df: DataFrame, k: int = 10) -> DataFrame:
 
 def describe_categorical(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group of cells: their number, the distinct count, and the most frequent value with its frequency."""
-    top = F.min(F.struct(-F.col("row_count"), "column_value"))
     return (
         count_rows(values, [*group, "column_value"])
         .groupBy(*group)
         .agg(
             F.sum("row_count").alias("non_null"),
             F.count("*").alias("distinct_count"),
-            top["column_value"].alias("top_value"),
+            best_by("column_value", "row_count").alias("top_value"),
             F.max("row_count").alias("top_count"),
         )
     )

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactlake.operators.grouping import best_by
 from contactlake.operators.joins import join_lookup
 from contactlake.sources.scratch import materialize
 
@@ -35,16 +36,25 @@ def most_similar(sets: DataFrame, threshold: float) -> DataFrame:
     banded = F.when(F.col("size") >= math.ceil(threshold * (_SMALL + 1)), _bands(F.col("hashes")))
     signed = materialize(hashed.withColumn("bands", banded), "signed")
 
-    signatures = _subset_signatures(signed, threshold).unionByName(_signed_with(signed, F.flatten("bands")))
-    smallest = signatures.where("is_target").groupBy("signature").agg(F.min(F.struct("size", "key"))["key"].alias("partner"))
-    found = materialize(_best(join_lookup(signatures.where("NOT is_target"), smallest, "signature"), signed, threshold), "found")
+    found = materialize(_best(_smallest_sharers(signed, threshold), signed, threshold), "found")
+    partners = found.unionByName(_best(_band_mates(signed, found), signed, threshold)).drop("key")
+    return join_lookup(sets.where("NOT is_target"), partners, "items").select("key", "partner", "similarity")
+
+
+def _smallest_sharers(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set with the smallest target of each of its signatures."""
+    signatures = _subset_signatures(sets, threshold).unionByName(_signed_with(sets, F.flatten("bands")))
+    smallest = F.min(F.struct("size", "key"))["key"].alias("partner")
+    targets = signatures.where("is_target").groupBy("signature").agg(smallest)
+    return join_lookup(signatures.where("NOT is_target"), targets, "signature")
 
-    short_bands = _signed_with(signed, F.transform("bands", lambda band: band[0]))
+
+def _band_mates(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Each set that has found no partner with all targets in its short bands, unless both are small."""
+    short_bands = _signed_with(sets, F.transform("bands", lambda band: band[0]))
     unmatched = short_bands.where("NOT is_target").join(found, "key", "anti")
-    band_mates = short_bands.where("is_target").select("signature", "key", "size").toDF("signature", "partner", "partner_size")
-    remaining = join_lookup(unmatched, band_mates, "signature").where(F.greatest("size", "partner_size") > _SMALL)
-    partners = found.unionByName(_best(remaining, signed, threshold)).drop("key")
-    return join_lookup(sets.where("NOT is_target"), partners, "items").select("key", "partner", "similarity")
+    targets = short_bands.where("is_target").selectExpr("signature", "key AS partner", "size AS partner_size")
+    return join_lookup(unmatched, targets, "signature").where(F.greatest("size", "partner_size") > _SMALL)
 
 
 def _bands(hashes: Column) -> Column:
@@ -65,12 +75,14 @@ def _signed_with(sets: DataFrame, signatures: Column) -> DataFrame:
 
 
 def _subset_signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """The signatures of the subsets that a similar set could share; the bits of a mask pick a subset's items."""
     chosen = [F.getbit("mask", F.lit(index)) * F.zeroifnull(F.get("hashes", index)) for index in range(_SMALL)]
+    signature = reduce(lambda left, right: left.bitwiseXOR(right), chosen)
     return (
         sets.where(F.col("size") <= _SMALL)
         .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size) - 1)")))
         .where(F.bit_count("mask") >= threshold * F.col("size"))
-        .select("is_target", "key", "size", reduce(lambda left, right: left.bitwiseXOR(right), chosen).alias("signature"))
+        .select("is_target", "key", "size", signature.alias("signature"))
     )
 
 
@@ -84,5 +96,5 @@ def _best(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
         .withColumn("similarity", shared / (F.size("items") + F.size("partner_items") - shared))
         .where(F.col("similarity") >= threshold)
         .groupBy("key", "items")
-        .agg(F.min(F.struct(-F.col("similarity"), "partner"))["partner"].alias("partner"), F.max("similarity").alias("similarity"))
+        .agg(best_by("partner", "similarity").alias("partner"), F.max("similarity").alias("similarity"))
     )

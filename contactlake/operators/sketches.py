@@ -18,18 +18,21 @@ def distinct_sketch(value: Column) -> Column:
 
 def approx_distinct(df: DataFrame) -> DataFrame:
     """Per column, its exact number of values and an estimate of how many are distinct."""
-    return per_column(
-        df, lambda column: {"non_null": F.count(column), "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(column))}
-    )
+
+    def measures(column: Column) -> dict[str, Column]:
+        return {"non_null": F.count(column), "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(column))}
+
+    return per_column(df, measures)
 
 
 def approx_quantiles(df: DataFrame, group: Sequence[str], column: str, percent_points: Sequence[int]) -> DataFrame:
     """Per group and `percent_point`, one of the group's values whose rank is off by at most 0.01% of their number."""
     estimates = F.percentile_approx(column, [point / 100 for point in percent_points], 10_000)
+    by_point = F.map_from_arrays(F.lit(list(percent_points)), estimates)
     return (
         df.where(F.col(column).isNotNull())
         .groupBy(*group)
-        .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percent_points)), estimates).alias("points"))
+        .agg(F.count("*").alias("value_count"), by_point.alias("points"))
         .select(*group, "value_count", F.explode("points").alias("percent_point", "estimate"))
         .select(*group, "percent_point", "value_count", "estimate")
     )
@@ -43,7 +46,9 @@ def approx_frequent(df: DataFrame, share: float = 0.005, tolerance: float = 0.00
     """
     if not 0 < tolerance < share:
         raise ValueError("the tolerance must lie between 0 and the share")
-    top = F.expr(f"approx_top_k(column_value, {int(1 / (share - tolerance)) + 1}, {int(10 / min(tolerance, share - tolerance))})")
+    most_reportable = int(1 / (share - tolerance)) + 1
+    capacity = max(int(10 / tolerance), most_reportable)
+    top = F.expr(f"approx_top_k(column_value, {most_reportable}, {capacity})")
     return (
         cells(df)
         .groupBy("column_name")

@@ -14,11 +14,11 @@ from contactlake.operators.cleaning import (
     text_columns,
     trim_strings,
 )
-from contactlake.operators.grouping import count_rows
+from contactlake.operators.grouping import count_rows, with_zero_counts
 from contactlake.operators.joins import union_all
 from contactlake.operators.ordering import add_surrogate_id
 from contactlake.schemas import BASE_TABLES, CHANGE_HEADER, TENANTS, Tenant
-from contactlake.sources.tables import Tables, inline_table, read_table, spread
+from contactlake.sources.tables import Tables, read_table, spread
 
 _OUTCOMES = ("null_values", "marker_values", "unparsed_values", "blank_values", "trimmed_values", "intact_values")
 
@@ -28,8 +28,8 @@ def clean_values(raw: DataFrame) -> DataFrame:
 
     Apply this once only: it turns `' NA '` into the text `'NA'`, which a second pass would take for a marker.
     """
-    present = nullify_markers(raw, exclude=[*CHANGE_HEADER.names, "created_at"])
-    bare = trim_strings(present, exclude=[*CHANGE_HEADER.names, "created_at"])
+    left_alone = [*CHANGE_HEADER.names, "created_at"]
+    bare = trim_strings(nullify_markers(raw, left_alone), left_alone)
     return parse_timestamp(bare, "created_at") if "created_at" in text_columns(raw) else bare
 
 
@@ -77,13 +77,17 @@ def audit_cleaning(raw: DataFrame) -> DataFrame:
     if "created_at" in names:
         raw = parse_timestamp(raw.withColumn("_parsed", F.col("created_at")), "_parsed")
     patterns = count_rows(raw.select(*(_outcome(name).alias(name) for name in names)), names)
-    counts = [F.sum(F.when(F.col("outcome") == index, F.col("row_count"))).alias(label) for index, label in enumerate(_OUTCOMES)]
+    counts = [
+        F.sum(F.when(F.col("outcome") == index, F.col("row_count"))).alias(label)
+        for index, label in enumerate(_OUTCOMES)
+    ]
     totals = patterns.unpivot("row_count", names, "column_name", "outcome").groupBy("column_name").agg(*counts)
-    return inline_table(raw.sparkSession, zip(names), "column_name string").join(totals, "column_name", "left").fillna(0)
+    return with_zero_counts(totals, "column_name", names)
 
 
 def _outcome(name: str) -> Column:
     """The index of the first of `_OUTCOMES` that fits a value."""
     is_unparsed = F.col("_parsed").isNull() if name == "created_at" else F.lit(False)
-    tests = [F.col(name).isNull(), without_marker(name).isNull(), is_unparsed, trimmed(name) == "", trimmed(name) != F.col(name)]
+    text, bare = F.col(name), trimmed(name)
+    tests = [text.isNull(), without_marker(name).isNull(), is_unparsed, bare == "", bare != text]
     return F.coalesce(*(F.when(test, index) for index, test in enumerate(tests)), F.lit(len(tests)))

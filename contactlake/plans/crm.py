@@ -62,9 +62,17 @@ def coverage_by_state(tables: Tables, first: Tenant = TENANT_A, second: Tenant =
 
 
 def find_prospects(
-    tables: Tables, title: str, technology: str, population_above: int, per_place: int = 3, tenants: Sequence[Tenant] = TENANTS
+    tables: Tables,
+    title: str,
+    technology: str,
+    population_above: int,
+    per_place: int = 3,
+    tenants: Sequence[Tenant] = TENANTS,
 ) -> DataFrame:
-    """Per tenant, the newest reachable contacts with the title at large places that use the technology and that it lacks."""
+    """Whom each tenant should write to at the large places that use a technology and are not in its CRM.
+
+    These are the newest contacts of each place that have e-mails and whose title holds the term.
+    """
     contacts, techstacks = tables["contacts"], tables["techstacks"]
     users = techstacks.where(contains(techstacks, "name", technology)).select("place_id").distinct()
     large = unique_places(tables["entities"]).where(F.col("pop_estimate_2022") > population_above)
@@ -76,7 +84,7 @@ def find_prospects(
         .select(F.explode(lacking).alias("tenant"), "place_id", "display_name")
     )
     reachable = contacts.where(contains(contacts, "title", title) & (F.col("emails") != ""))
-    candidates = reachable.select("place_id", F.col("id").alias("contact_id"), "emails", "title", "created_at").distinct()
+    candidates = reachable.selectExpr("place_id", "id AS contact_id", "emails", "title", "created_at").distinct()
     newest_first = [F.desc_nulls_last("created_at"), "contact_id", "emails", "title"]
     newest = top_per_group(candidates, ["place_id"], newest_first, per_place, "contact_rank")
     return prospects.join(newest, "place_id").select(
@@ -93,7 +101,7 @@ def nearest_accounts(tables: Tables, tenant: Tenant) -> DataFrame:
 
 
 def similar_accounts(tables: Tables, tenant: Tenant, threshold: float = 0.5) -> DataFrame:
-    """For places outside the tenant's CRM, a place inside it with which they share at least that part of their stacks."""
+    """For places outside the tenant's CRM, one inside it with which they share `threshold` of their technologies."""
     stacks = place_technologies(tables["techstacks"]).groupBy("place_id").agg(
         F.sort_array(F.collect_list("technology")).alias("items")
     )
@@ -113,12 +121,15 @@ def estimate_reach(tables: Tables, tenants: Sequence[Tenant] = TENANTS) -> DataF
     return (
         join_lookup(place_technologies(tables["techstacks"]), mapped.join(sketches, "place_id", "left"), "place_id")
         .groupBy("tenant", "technology")
-        .agg(F.count("*").alias("place_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("mailbox_estimate"))
+        .agg(
+            F.count("*").alias("place_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("mailbox_estimate"),
+        )
     )
 
 
 def export_contacts(rows: DataFrame, tenant: Tenant, folder: str) -> None:
-    """Replace the export in `<folder>/<tenant>` with the search rows of the tenant's accounts, under its own ids only."""
+    """Replace the export in `<folder>/<tenant>` with the search rows of the tenant's accounts, under its ids only."""
     own = rows.where(F.col(tenant.id_column).isNotNull()).withColumnRenamed(tenant.id_column, "external_id")
     exported = own.select("external_id", "contact_id", "emails", "title", "display_name", "tech_names").distinct()
     with Warehouse(rows.sparkSession, f"{folder}/{tenant.name}").transaction() as transaction:

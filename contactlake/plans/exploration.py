@@ -10,7 +10,14 @@ from contactlake.operators.cleaning import nullify_markers
 from contactlake.operators.distributions import density_curve, histogram
 from contactlake.operators.grouping import count_rows, value_counts
 from contactlake.operators.joins import merge_left, union_all
-from contactlake.operators.profiling import column_info, describe_all, missing_report, per_table, table_counts, top_values
+from contactlake.operators.profiling import (
+    column_info,
+    describe_all,
+    missing_report,
+    per_table,
+    table_counts,
+    top_values,
+)
 from contactlake.plans.ingest import delivered_schema, read_typed
 from contactlake.schemas import CORE_TABLES
 from contactlake.session import run_together
@@ -48,10 +55,7 @@ def explore(delivery: Delivery, report: Warehouse) -> None:
 def list_findings(raw: Tables) -> DataFrame:
     """Shapes, gaps, frequent values, the population histogram and the size of a trial merge, as one list of counts."""
     contacts, entities = raw["contacts"], raw["entities"]
-    frequent = top_values(contacts.select(F.col("title").alias("top_title"), email_domain("emails").alias("top_domain")))
-    # The merge's size follows from the rows per key; the merge itself is not needed.
-    per_place = merge_left(count_rows(contacts, ["place_id"]), count_rows(entities, ["place_id"], "partners"), "place_id")
-    merged = per_place.agg(F.zeroifnull(F.sum(F.col("row_count") * F.coalesce("partners", F.lit(1)))).alias("row_count"))
+    frequent = top_values(contacts.select("title", email_domain("emails")).toDF("top_title", "top_domain"))
     missing = per_table(raw, missing_report).withColumnRenamed("missing_count", "row_count")
     return union_all(
         [
@@ -60,10 +64,17 @@ def list_findings(raw: Tables) -> DataFrame:
             _findings(frequent, F.col("column_name"), F.col("column_value")),
             _findings(value_counts(raw["techstacks"], "name"), F.lit("technology"), F.col("name")),
             _findings(histogram(entities, POPULATION), F.lit("histogram"), F.col("bin_no").cast("string")),
-            _findings(merged, F.lit("merge"), F.lit("rows")),
+            _findings(_merge_size(contacts, entities), F.lit("merge"), F.lit("rows")),
         ]
     )
 
 
+def _merge_size(contacts: DataFrame, entities: DataFrame) -> DataFrame:
+    """The `row_count` of a trial merge, which follows from the rows per key without merging them."""
+    partners = count_rows(entities, ["place_id"], "partners")
+    per_place = merge_left(count_rows(contacts, ["place_id"]), partners, "place_id").fillna({"partners": 1})
+    return per_place.agg(F.zeroifnull(F.sum(F.col("row_count") * F.col("partners"))).alias("row_count"))
+
+
 def _findings(counts: DataFrame, section: Column, item: Column) -> DataFrame:
     return counts.select(section.alias("section"), item.alias("item"), F.col("row_count").alias("amount"))

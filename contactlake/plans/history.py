@@ -1,5 +1,7 @@
 """Each contact's past, as versions with periods of validity."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,20 +21,23 @@ def contact_versions(contacts: DataFrame, feed: DataFrame) -> DataFrame:
     Only ids that changed are sorted, and in blocks, so an id with a very long history does not stall one task.
     """
     state = F.struct(*TRACKED_COLUMNS)
-    starts = top_per_group(contacts, ["id"], [F.asc_nulls_last(name) for name in TRACKED_COLUMNS], 1).select(
-        "id", F.lit(None).cast("timestamp_ltz").alias("valid_from"), state.alias("state")
+    lowest = top_per_group(contacts, ["id"], [F.asc_nulls_last(name) for name in TRACKED_COLUMNS], 1)
+    starts = materialize(lowest.select("id", state.alias("state")), "starts")
+    changes = latest_changes(feed, ["id", "changed_at"]).select(
+        "id", F.col("changed_at").alias("valid_from"), F.when(F.col("op") != "delete", state).alias("state")
     )
-    starts, changed_ids = materialize(starts, "starts"), feed.select("id").distinct()
-    changes = latest_changes(feed, ["id", "changed_at"]).select("id", "changed_at", F.when(F.col("op") != "delete", state))
-    events = join_lookup(starts, changed_ids, "id", "semi").union(changes)
-
-    timeline = {"group": ["id"], "order": ["valid_from"]}
-    previous = {"previous": ("max", F.struct("valid_from", "state"))}
-    compared = aggregate_preceding(cut_into_blocks(events, ["id", "valid_from"]), **timeline, aggregates=previous)
-    turns = materialize(compared.where("NOT state <=> previous.state").drop("previous"), "turns")
-    ended = aggregate_preceding(turns, **timeline, aggregates={"valid_to": ("min", F.col("valid_from"))}, reverse=True)
-    versions = aggregate_preceding(ended.where("state IS NOT NULL"), **timeline, aggregates={"earlier": ("sum", F.lit(1))})
-
-    history = versions.unionByName(join_lookup(starts, changed_ids, "id", "anti"), allowMissingColumns=True)
+    changed, unchanged = (join_lookup(starts, feed.select("id").distinct(), "id", how) for how in ("semi", "anti"))
+    versions = _periods(changes.unionByName(changed, allowMissingColumns=True))
+    history = versions.unionByName(unchanged, allowMissingColumns=True)
     version_no = (F.zeroifnull("earlier") + 1).cast("int")
     return history.select("id", version_no.alias("version_no"), "state.*", "valid_from", "valid_to")
+
+
+def _periods(events: DataFrame) -> DataFrame:
+    """The events that begin a new, present state, each with its `valid_to` and the number of `earlier` such events."""
+    along_timeline = partial(aggregate_preceding, group=["id"], order=["valid_from"])
+    blocks = cut_into_blocks(events, ["id", "valid_from"])
+    compared = along_timeline(blocks, aggregates={"previous": ("max", F.struct("valid_from", "state"))})
+    turns = materialize(compared.where("NOT state <=> previous.state").drop("previous"), "turns")
+    ended = along_timeline(turns, aggregates={"valid_to": ("min", F.col("valid_from"))}, reverse=True)
+    return along_timeline(ended.where("state IS NOT NULL"), aggregates={"earlier": ("sum", F.lit(1))})

@@ -49,18 +49,23 @@ def cluster_identities(contacts: DataFrame) -> DataFrame:
     """
     fields = [F.lower(non_empty(name)).alias(name) for name in _IDENTIFYING_FIELDS]
     people = materialize(contacts.select("id", "place_id", *fields).distinct(), "people")
+    members = connected_components(_links(people)).toDF("id", "person_id")
+    labelled = people.select("id").distinct().join(members, "id", "left")
+    clustered = labelled.withColumn("person_id", F.coalesce("person_id", "id"))
+    sized = join_lookup(clustered, count_rows(members, ["person_id"], "others"), "person_id", "left")
+    return sized.select("id", "person_id", (F.zeroifnull("others") + 1).alias("cluster_size"))
+
+
+def _links(people: DataFrame) -> DataFrame:
+    """Each id with the lowest id that shares its place and a pair of identifying fields."""
     traits = [
         F.struct(F.lit(kind).alias("kind"), F.col(one).alias("one"), F.col(other).alias("other"))
         for kind, (one, other) in enumerate(combinations(_IDENTIFYING_FIELDS, 2))
     ]
     key = ["place_id", "kind", "one", "other"]
     bearers = people.select("id", "place_id", F.inline(F.array(*traits))).dropna()
-    shared = bearers.groupBy(*key).agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest")
-    members = connected_components(join_lookup(bearers, shared, key).select("id", "lowest")).toDF("id", "person_id")
-
-    ids = people.select("id").distinct().join(members, "id", "left").withColumn("person_id", F.coalesce("person_id", "id"))
-    sized = join_lookup(ids, count_rows(members, ["person_id"], "others"), "person_id", "left")
-    return sized.select("id", "person_id", (F.zeroifnull("others") + 1).alias("cluster_size"))
+    spans = bearers.groupBy(*key).agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
+    return join_lookup(bearers, spans.where("lowest < highest"), key).select("id", "lowest")
 
 
 def _newest(field: str) -> Column:

@@ -60,6 +60,7 @@ def contact_growth(tables: Tables) -> DataFrame:
     """Per state and UTC month: the contacts first listed there in that month, and the running total."""
     states = with_state(unique_places(tables["entities"])).select("place_id", "state_abbr")
     listings = tables["contacts"].groupBy("id", "place_id").agg(F.min("created_at").alias("created_at"))
+    months_so_far = Window.partitionBy("state_abbr").orderBy("month_start")
     return (
         join_lookup(listings, states, "place_id")
         .groupBy("state_abbr", "id")
@@ -67,7 +68,7 @@ def contact_growth(tables: Tables) -> DataFrame:
         .where("month_start IS NOT NULL")
         .groupBy("state_abbr", "month_start")
         .agg(F.count("*").alias("new_contacts"))
-        .withColumn("total_contacts", F.sum("new_contacts").over(Window.partitionBy("state_abbr").orderBy("month_start")))
+        .withColumn("total_contacts", F.sum("new_contacts").over(months_so_far))
     )
 
 
@@ -92,4 +93,5 @@ def roll_up_hierarchy(tables: Tables, tenant: Tenant) -> DataFrame:
         "family_contacts",
         F.col("is_mapped").cast("bigint").alias("family_mapped"),
     )
-    return subtree_totals(nodes, ["family_size", "family_contacts", "family_mapped"]).withColumnRenamed("node", "place_id")
+    totals = subtree_totals(nodes, ["family_size", "family_contacts", "family_mapped"])
+    return totals.withColumnRenamed("node", "place_id")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from contactlake.functions.geo import is_on_earth
 from contactlake.functions.text import email_domain, is_address_list, web_host
-from contactlake.operators.grouping import count_rows, repeated_values, value_counts
+from contactlake.operators.grouping import repeated_values, value_counts, with_zero_counts
 from contactlake.operators.joins import flag_known, join_lookup, union_all
 from contactlake.plans.search_table import CONTACT_COLUMNS, PLACE_COLUMNS, join_mappings
 from contactlake.schemas import MAPPING_TABLES, TENANTS
-from contactlake.sources.tables import Tables, inline_table
+from contactlake.sources.tables import Tables
 from contactlake.sources.warehouse import Warehouse
 
 UNIQUE_COLUMNS = [
@@ -19,7 +19,10 @@ UNIQUE_COLUMNS = [
     ("entities", "place_id"),
     *((tenant.table, column) for tenant in TENANTS for column in (tenant.id_column, "place_id")),
 ]
-PLACE_LINKS = [*((table, "place_id") for table in ("contacts", "techstacks", *MAPPING_TABLES)), ("entities", "parent_id")]
+PLACE_LINKS = [
+    *((table, "place_id") for table in ("contacts", "techstacks", *MAPPING_TABLES)),
+    ("entities", "parent_id"),
+]
 
 
 def find_repeated_keys(tables: Tables) -> DataFrame:
@@ -65,15 +68,17 @@ def check_entities(entities: DataFrame) -> DataFrame:
         "no_place_id": place_id.isNull(),
         "repeated_place_id": F.col("is_repeated"),
     }
-    return flag_known(flagged, _place_ids(entities).toDF("parent_id"), "has_parent").select(*entities.columns, _problems(rules))
+    linked = flag_known(flagged, _place_ids(entities).toDF("parent_id"), "has_parent")
+    return linked.select(*entities.columns, _problems(rules))
 
 
 def quarantine(warehouse: Warehouse, name: str, checked: DataFrame) -> DataFrame:
     """Store the rows without problems as `<name>_accepted` and the others as `<name>_quarantine`, which is returned."""
     accepted, quarantined = f"{name}_accepted", f"{name}_quarantine"
     destination = F.when(F.size("problems") == 0, accepted).otherwise(quarantined)
+    schemas = {accepted: checked.drop("problems").schema, quarantined: checked.schema}
     with warehouse.transaction() as transaction:
-        transaction.route(checked, destination, {accepted: checked.drop("problems").schema, quarantined: checked.schema})
+        transaction.route(checked, destination, schemas)
     return warehouse.read(quarantined)
 
 
@@ -99,7 +104,7 @@ def reconcile_search_table(tables: Tables) -> DataFrame:
     totals = per_id.groupBy(first_fit.alias("outcome")).agg(
         F.count("*").alias("contact_count"), F.sum("row_count").alias("search_rows")
     )
-    return inline_table(listings.sparkSession, zip(outcomes), "outcome string").join(totals, "outcome", "left").fillna(0)
+    return with_zero_counts(totals, "outcome", outcomes)
 
 
 def propose_places(contacts: DataFrame, entities: DataFrame) -> DataFrame:

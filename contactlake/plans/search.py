@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from contactlake.functions.geo import EARTH_RADIUS_KM, distance_km, is_on_earth
 from contactlake.functions.lexemes import query_lexemes
 from contactlake.operators import predicates
+from contactlake.operators.grouping import with_zero_counts
 from contactlake.operators.joins import all_of, any_of
 from contactlake.plans.search_table import LOWERED_COLUMNS
 from contactlake.schemas import TENANTS, Tenant
-from contactlake.sources.tables import inline_table
 
 ANY_TENANT = "all"
 
@@ -112,4 +112,4 @@ def count_matches(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFram
         .groupBy("label")
         .agg(F.count("*").alias("matches"), F.count_distinct("contact_id").alias("contact_count"))
     )
-    return inline_table(rows.sparkSession, zip(conditions), "label string").join(counts, "label", "left").fillna(0)
+    return with_zero_counts(counts, "label", conditions)

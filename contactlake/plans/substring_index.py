@@ -6,16 +6,17 @@ index only narrows the texts down; every candidate is then tested against the fu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from contactlake.functions.patterns import literal_runs, matches_pattern, substring_pattern
+from contactlake.functions.patterns import literal_runs, substring_pattern
 from contactlake.operators.grouping import count_rows
 from contactlake.operators.joins import join_lookup
-from contactlake.operators.postings import holders_of_all
-from contactlake.operators.predicates import matching_labels
+from contactlake.operators.postings import holders_of_all, narrow_scan
+from contactlake.operators.predicates import contains, matching_labels
 from contactlake.plans.saved_searches import CONTACT_TEXT_FIELDS, answer_in_pages, contact_text_requests
 from contactlake.plans.search_table import SEARCH_TABLE
+from contactlake.sources.scratch import materialize
 from contactlake.sources.warehouse import Snapshot, Transaction
 
 TEXTS = f"{SEARCH_TABLE}_texts"
@@ -25,11 +26,16 @@ TRIGRAMS = f"{SEARCH_TABLE}_trigrams"
 def store_substring_index(transaction: Transaction, rows: DataFrame) -> None:
     """Index the titles and e-mails of search rows."""
     texts = rows.unpivot("contact_id", list(CONTACT_TEXT_FIELDS), "field_name", "text").where("text IS NOT NULL")
-    transaction.replace(TEXTS, texts.withColumn("text_key", F.xxhash64("text")))
+    transaction.replace(TEXTS, texts.withColumn("text_key", F.xxhash64("text")).sortWithinPartitions("text_key"))
     trigrams = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))."), 1))
-    distinct_texts = transaction.read(TEXTS).select("field_name", "text_key", "text").distinct()
-    postings = distinct_texts.select(F.explode(trigrams).alias("trigram"), "field_name", "text_key")
-    transaction.replace(TRIGRAMS, postings.sortWithinPartitions("trigram"))
+    postings = (
+        transaction.read(TEXTS)
+        .drop("contact_id")
+        .distinct()
+        .withColumn("trigram", F.explode(trigrams))
+        .select(F.concat("trigram", "field_name").alias("token"), "text_key")
+    )
+    transaction.replace(TRIGRAMS, postings.sortWithinPartitions("token"))
 
 
 def search_substrings(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
@@ -40,27 +46,27 @@ def search_substrings(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
     texts = snapshot.read(TEXTS)
 
     def answer(page: Sequence[Row]) -> DataFrame:
-        wanted = {request.request_id: _trigrams(request.term) for request in page}
-        hits = _matches(texts, [request for request in page if not wanted[request.request_id]])
-        for field in CONTACT_TEXT_FIELDS:
-            narrowed = [request for request in page if request.field_name == field and wanted[request.request_id]]
-            postings = snapshot.read(TRIGRAMS).where(F.col("field_name") == field)
-            found = holders_of_all(postings, "trigram", {each.request_id: wanted[each.request_id] for each in narrowed})
-            candidates = join_lookup(texts, found.select("text_key"), "text_key", "semi")
-            hits = hits.unionByName(_matches(candidates, narrowed))
-        return count_rows(hits, ["request_id", "contact_id"], "matches")
+        wanted = {request.request_id: _tokens(request) for request in page}
+        found = materialize(holders_of_all(snapshot.read(TRIGRAMS), "token", wanted).select("text_key"), "found")
+        candidates = join_lookup(narrow_scan(texts, found, "text_key"), found, "text_key", "semi")
+        narrowed = _matches(candidates, [request for request in page if wanted[request.request_id]])
+        scanned = _matches(texts, [request for request in page if not wanted[request.request_id]])
+        return count_rows(narrowed.unionByName(scanned), ["request_id", "contact_id"], "matches")
 
     return answer_in_pages(contact_text_requests(requests), answer)
 
 
-def _trigrams(term: str) -> set[str]:
-    return {run[start : start + 3] for run in literal_runs(substring_pattern(term)) for start in range(len(run) - 2)}
+def _tokens(request: Row) -> set[str]:
+    """The trigrams that a matching text must hold, each followed by the name of the searched column."""
+    runs = literal_runs(substring_pattern(request.term))
+    return {run[start : start + 3] + request.field_name for run in runs for start in range(len(run) - 2)}
 
 
 def _matches(texts: DataFrame, requests: Sequence[Row]) -> DataFrame:
-    def condition(request: Row) -> Column:
-        return (F.col("field_name") == request.field_name) & matches_pattern(F.col("text"), substring_pattern(request.term))
-
-    labels = matching_labels({request.request_id: condition(request) for request in requests}, "bigint")
-    in_fields = F.col("field_name").isin(sorted({request.field_name for request in requests}))
-    return texts.where(in_fields).select(F.explode(labels).alias("request_id"), "contact_id")
+    field = F.col("field_name")
+    conditions = {
+        request.request_id: (field == request.field_name) & contains(texts, "text", request.term, is_lowered=True)
+        for request in requests
+    }
+    searched = texts.where(field.isin(sorted({request.field_name for request in requests})))
+    return searched.select(F.explode(matching_labels(conditions, "bigint")).alias("request_id"), "contact_id")

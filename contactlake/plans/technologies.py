@@ -19,8 +19,9 @@ def place_technologies(techstacks: DataFrame) -> DataFrame:
 def adoption_by_state(tables: Tables) -> DataFrame:
     """Per state and technology: the places using it, their share of the state, their contacts, and its rank there."""
     places = with_state(unique_places(tables["entities"])).select("place_id", "state_abbr")
+    staffed = with_contact_count(places, tables["contacts"])
     adoption = (
-        join_lookup(place_technologies(tables["techstacks"]), with_contact_count(places, tables["contacts"]), "place_id")
+        join_lookup(place_technologies(tables["techstacks"]), staffed, "place_id")
         .groupBy("state_abbr", "technology")
         .agg(F.count("*").alias("place_count"), F.sum("contact_count").alias("contact_count"))
     )
@@ -42,5 +43,6 @@ def adoption_by_state(tables: Tables) -> DataFrame:
 
 def find_bundles(techstacks: DataFrame, min_share: float = 0.005, min_count: int = 3, max_size: int = 4) -> DataFrame:
     """The sets of `technologies` that enough places use together, with their `place_count` and `lift`."""
-    bundles = frequent_itemsets(place_technologies(techstacks), "place_id", "technology", min_share, min_count, max_size)
+    used = place_technologies(techstacks)
+    bundles = frequent_itemsets(used, "place_id", "technology", min_share, min_count, max_size)
     return bundles.toDF("technologies", "place_count", "lift")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from contactlake.functions.lexemes import query_lexemes
-from contactlake.operators.postings import holders_of_all
+from contactlake.operators.postings import holders_of_all, narrow_scan
 from contactlake.plans.saved_searches import answer_in_pages
 from contactlake.plans.search_table import ROW_KEY, SEARCH_TABLE
+from contactlake.sources.scratch import materialize
 from contactlake.sources.warehouse import Snapshot, Transaction
 
 TEXT_INDEX = f"{SEARCH_TABLE}_lexemes"
@@ -47,4 +48,5 @@ def search_postings(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
         by_request = {request.request_id: lexemes for request, lexemes in zip(page, wanted, strict=True)}
         return holders_of_all(snapshot.read(TEXT_INDEX), "lexeme", by_request)
 
-    return answer_in_pages(requests, lookup).join(snapshot.read(SEARCH_TABLE), ROW_KEY).drop("row_id")
+    hits = materialize(answer_in_pages(requests, lookup), "hits")
+    return hits.join(narrow_scan(snapshot.read(SEARCH_TABLE), hits, "row_id"), ROW_KEY).drop("row_id")

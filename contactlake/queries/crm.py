@@ -20,7 +20,8 @@ def crm_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entities_by_account_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places whose account owner has `bob` in their name."""
-    return crm.places_of_owner(read_cleaned_tables(spark, data_dir, ["crm_accounts", "entities", *MAPPING_TABLES]), "bob")
+    tables = read_cleaned_tables(spark, data_dir, ["crm_accounts", "entities", *MAPPING_TABLES])
+    return crm.places_of_owner(tables, "bob")
 
 
 def crm_coverage_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def place_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places, contacts and accounts of tenant a under each place, at any depth."""
-    return places.roll_up_hierarchy(read_cleaned_tables(spark, data_dir, ["contacts", "entities", TENANT_A.table]), TENANT_A)
+    tables = read_cleaned_tables(spark, data_dir, ["contacts", "entities", TENANT_A.table])
+    return places.roll_up_hierarchy(tables, TENANT_A)
 
 
 def technology_adoption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid contacts, and return the quarantined ones with their problems."""
-    checked = quality.check_contacts(read_cleaned(spark, data_dir, "contacts"), read_cleaned(spark, data_dir, "entities"))
+    contacts, entities = (read_cleaned(spark, data_dir, name) for name in ("contacts", "entities"))
+    checked = quality.check_contacts(contacts, entities)
     return quality.quarantine(empty_warehouse(spark), "contacts", checked)
 
 
@@ -36,7 +37,8 @@ def search_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def relink_orphan_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed place for contacts that have none, going by their e-mail domain."""
-    return quality.propose_places(read_with_repeats(spark, data_dir, "contacts"), read_cleaned(spark, data_dir, "entities"))
+    contacts, entities = (read_with_repeats(spark, data_dir, name) for name in ("contacts", "entities"))
+    return quality.propose_places(contacts, entities)
 
 
 def dedupe_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def document_lexemes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_grammar_lexemes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search row's searchable text and its lexemes under the grammar that knows URLs, paths, markup and numbers."""
+    """Like `document_lexemes`, by the grammar that knows URLs, paths, markup and numbers."""
     return _documents(_rows(spark, data_dir, web_lexemes))
 
 

@@ -20,16 +20,18 @@ def statement(name: str) -> str:
     """The named statement, ready to run."""
     tables: dict[str, str] = {}
     _resolve(name, [], tables)
-    return "WITH " + ",\n".join(f"{table} AS (\n{text}\n)" for table, text in tables.items()) + f"\nSELECT * FROM {name}"
+    definitions = ",\n".join(f"{table} AS (\n{text}\n)" for table, text in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
 def _resolve(name: str, arguments: list[str], tables: dict[str, str]) -> str:
     """The SQL that stands for one use of a file. Whatever tables it needs are added to `tables` in order."""
-    folder = next(folder for folder in ("", "tables", "expressions") if (files(__name__) / folder / f"{name}.sql").is_file())
-    text = re.sub(r"(?m)^\s*--.*\n", "", (files(__name__) / folder / f"{name}.sql").read_text(encoding="utf-8")).strip()
+    candidates = {folder: files(__name__) / folder / f"{name}.sql" for folder in ("", "tables", "expressions")}
+    [(folder, file)] = [(folder, file) for folder, file in candidates.items() if file.is_file()]
+    text = re.sub(r"(?m)^\s*--.*\n", "", file.read_text(encoding="utf-8")).strip()
     text = re.sub(r"\$(\d)", lambda slot: arguments[int(slot[1]) - 1], text)
     while _USE.search(text):
-        text = _USE.sub(lambda use: _resolve(use[1], re.split(r",\s*", use[2].strip()) if use[2] else [], tables), text)
+        text = _USE.sub(lambda use: _resolve(use[1], use[2].split(", ") if use[2] else [], tables), text)
     if folder == "expressions":
         return f"({text})"
     table = "_".join([name, *re.findall(r"\w+", " ".join(arguments))])

@@ -1,5 +1,6 @@
 WITH RECURSIVE people AS (
-    SELECT id, place_id, nullif(lower(COLUMNS(['first_name', 'last_name', 'emails'])), '') AS "\0" FROM {{clean_contacts}}
+    SELECT id, place_id, nullif(lower(COLUMNS(['first_name', 'last_name', 'emails'])), '') AS "\0"
+    FROM {{clean_contacts}}
 ), links(id, other) AS (
     SELECT a.id, b.id FROM people a JOIN people b USING (place_id, first_name, last_name)
     UNION SELECT a.id, b.id FROM people a JOIN people b USING (place_id, first_name, emails)

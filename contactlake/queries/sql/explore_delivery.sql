@@ -19,4 +19,5 @@ SELECT 'technology', name, count(*) FROM {{present_techstacks({{csv_techstacks}}
 UNION ALL
 SELECT 'histogram', bin_no::VARCHAR, row_count FROM {{histogram_of({{csv_entities}})}}
 UNION ALL
-SELECT 'merge', 'rows', count(*) FROM people LEFT JOIN {{csv_entities}} e ON e.place_id IS NOT DISTINCT FROM people.place_id
+SELECT 'merge', 'rows', count(*)
+FROM people LEFT JOIN {{csv_entities}} e ON e.place_id IS NOT DISTINCT FROM people.place_id

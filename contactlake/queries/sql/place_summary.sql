@@ -6,6 +6,7 @@ LEFT JOIN (
     FROM {{clean_contacts}} GROUP BY place_id
 ) USING (place_id)
 LEFT JOIN (
-    SELECT place_id, list(name ORDER BY row_no) AS tech_list, string_agg(lower(name), ' ' ORDER BY lower(name)) AS tech_names
+    SELECT place_id, list(name ORDER BY row_no) AS tech_list,
+        string_agg(lower(name), ' ' ORDER BY lower(name)) AS tech_names
     FROM {{clean_techstacks}} GROUP BY place_id
 ) USING (place_id)

@@ -6,6 +6,7 @@ WITH orphans AS (
     SELECT place_id, regexp_split_to_array(regexp_replace(lower(url), '^(https?://)?(www\.)?', ''), '[/:?#]')[1] AS host
     FROM {{clean_entities}}
 )
-SELECT id, email_domain, count(DISTINCT place_id) AS candidates, if(candidates = 1, min(place_id), NULL) AS proposed_place_id
+SELECT id, email_domain, count(DISTINCT place_id) AS candidates,
+    if(candidates = 1, min(place_id), NULL) AS proposed_place_id
 FROM orphans LEFT JOIN hosts ON host = email_domain
 GROUP BY id, email_domain

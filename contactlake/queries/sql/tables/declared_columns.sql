@@ -2,7 +2,8 @@
 WITH listed(table_name, names) AS (VALUES
     ('contacts', split('id place_id first_name last_name emails phone url title department created_at', ' ')),
     ('entities', split(
-        'place_id state_abbr lat long pop_estimate_2022 place_fips sum_lev url lsadc display_name parent_id address', ' '
+        'place_id state_abbr lat long pop_estimate_2022 place_fips '
+        || 'sum_lev url lsadc display_name parent_id address', ' '
     )),
     ('techstacks', ['place_id', 'name', 'type']),
     ('customera', ['sfdc_id', 'place_id']),

@@ -20,7 +20,8 @@ WITH marked AS (
         WHEN cut = singular OR NOT regexp_matches(cut, '[aeiouy]') THEN singular
         WHEN cut[-2:] IN ('at', 'bl', 'iz') THEN cut || 'e'
         WHEN cut[-2:] IN ('bb', 'dd', 'ff', 'gg', 'mm', 'nn', 'pp', 'rr', 'tt') THEN cut[:-2]
-        WHEN len(cut) = p1 AND regexp_matches(cut, '([^aeiouy][aeiouy][^aeiouywxY]|^[aeiouy][^aeiouy])$') THEN cut || 'e'
+        WHEN len(cut) = p1 AND regexp_matches(cut, '([^aeiouy][aeiouy][^aeiouywxY]|^[aeiouy][^aeiouy])$')
+            THEN cut || 'e'
         ELSE cut
     END AS w1
     FROM step_1a

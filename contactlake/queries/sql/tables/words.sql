@@ -3,7 +3,9 @@ WITH tokens AS (
     SELECT text, unnest(regexp_extract_all(text, '[\pL\pM\p{Nd}]+([.@_-][\pL\pM\p{Nd}]+)*')) AS token
     FROM (SELECT DISTINCT text FROM $1)
 ), pieces AS (
-    SELECT text, unnest(if(regexp_matches(token, '[.@]'), [token], split(token, '_') || regexp_split_to_array(token, '[_-]')))
+    SELECT text, unnest(
+        if(regexp_matches(token, '[.@]'), [token], split(token, '_') || regexp_split_to_array(token, '[_-]'))
+    )
     FROM tokens
 )
 FROM pieces AS found(text, word)

@@ -11,7 +11,7 @@ from contactlake.plans.search_table import read_search_table
 from contactlake.queries.changes import SECOND_WEEK
 from contactlake.queries.workspace import empty_warehouse, search_warehouse
 from contactlake.sources.scratch import scratch_path
-from contactlake.sources.tables import read_table
+from contactlake.sources.tables import read_table, spread
 from contactlake.streaming import changes
 from contactlake.streaming.ingest import INGESTED_CONTACTS, start_contact_ingest
 from contactlake.streaming.runner import Inbox
@@ -61,5 +61,5 @@ def _backfill(table: DataFrame, start: Callable[[Inbox], StreamingQuery]) -> Non
     arrives_first = F.col("published_at") < SECOND_WEEK if is_feed else F.xxhash64(*table.columns) < 0
     inbox = Inbox(scratch_path(table.sparkSession, "inbox"))
     for arrival in (arrives_first, ~arrives_first):
-        table.where(arrival).write.mode("append").parquet(inbox.folder)
+        spread(table).where(arrival).write.mode("append").parquet(inbox.folder)
         start(inbox).awaitTermination()

@@ -34,7 +34,9 @@ def base_warehouse(spark: SparkSession, data_dir: str, names: Iterable[str] = BA
     return warehouse
 
 
-def search_warehouse(spark: SparkSession, data_dir: str, with_base: bool = False, with_index: bool = False) -> Warehouse:
+def search_warehouse(
+    spark: SparkSession, data_dir: str, with_base: bool = False, with_index: bool = False
+) -> Warehouse:
     """A warehouse with the search table, and on request the base tables and the text index."""
     warehouse = base_warehouse(spark, data_dir) if with_base else empty_warehouse(spark)
     with warehouse.transaction() as transaction:

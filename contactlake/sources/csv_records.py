@@ -103,16 +103,20 @@ def _stitch(pieces: DataFrame) -> DataFrame:
         .withColumnRenamed("start", "chunk")
     )
     records = pieces.where(~is_fragment).select(*stitched.columns).unionByName(stitched)
-    return records.withColumn("record", F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
+    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.withColumn("record", without_return)
 
 
 def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
-        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
-
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    """A field's value. Whatever follows its closing quote is plain text."""
+    inner, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+    value = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), value).otherwise(field)
 
 
 def _ends_open(text: Column) -> Column:

@@ -34,7 +34,7 @@ def materialize(df: DataFrame, purpose: str = "step", spark: SparkSession | None
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate results made in the block when it ends, so that a long-running job does not pile them up."""
+    """Free the intermediate results made in the block when it ends, so that a long job does not pile them up."""
     folder = TemporaryFolder(spark, _current_folder(spark).path)
     token = _scope.set(folder)
     try:

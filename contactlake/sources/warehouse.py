@@ -23,6 +23,7 @@ from contactlake.operators import changes
 from contactlake.session import run_together
 from contactlake.sources import files
 
+# Beyond this many, the patches of a table are rewritten as one.
 _MAX_PATCHES = 32
 
 
@@ -108,19 +109,24 @@ class Transaction(Snapshot):
             raise ValueError(f"{name} is changed by key {entry.key}; it cannot be appended to")
         entry.folders.append(self._write(name, rows))
 
-    def merge(self, name: str, feed: DataFrame, key: Sequence[str]) -> None:
-        """Apply a batch of a change feed. Per key the latest change wins, in whatever batch it came, however often."""
+    def merge(self, name: str, feed: DataFrame, key: Sequence[str]) -> changes.Replacement:
+        """Apply a batch of a change feed. Per key the latest change wins, in whatever batch it came, however often.
+
+        Returns the part of the batch that took effect, which is worked out from the patches without reading the table.
+        """
         entry = self._start_patch(name, key)
         patch = changes.patch_from_feed(feed, key, StructType.fromJson(entry.schema), entry.last_patch_micros)
         self._add_patch(name, patch)
+        return changes.unpack(changes.made_at(self._patch(entry), entry.last_patch_micros), key)
 
-    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove all rows of the given keys, as of now, and put `rows`, which must be of those keys, in their place."""
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put `rows` in place of all rows of the distinct `keys`, as of now. Returns them as they were stored."""
         entry = self._start_patch(name, keys.columns)
-        self._add_patch(name, changes.patch_from_rows(keys, rows, entry.last_patch_micros))
+        stored = self._add_patch(name, changes.patch_from_rows(keys, rows, entry.last_patch_micros))
+        return changes.unpack(stored, entry.key).rows
 
     def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
-        """Rewrite a table as one folder. Its patches' versions are kept, so an older change that comes late still loses."""
+        """Rewrite a table as one folder. The versions of its keys are kept, so a late older change still loses."""
         entry, rows = self.entries[name], self.read(name)
         if entry.patches or len(entry.folders) > 1:
             entry.folders = [self._write(name, rows.sortWithinPartitions(*sort_by) if sort_by else rows)]
@@ -145,13 +151,15 @@ class Transaction(Snapshot):
         entry.last_patch_micros = max(entry.last_patch_micros + 1, time.time_ns() // 1000)
         return entry
 
-    def _add_patch(self, name: str, patch: DataFrame) -> None:
+    def _add_patch(self, name: str, patch: DataFrame) -> DataFrame:
         entry = self.entries[name]
         if entry.folded_versions:
             patch = changes.newer_than(patch, self._scan(entry.folded_versions, patch.schema), entry.key)
-        entry.patches.append(self._write(name, patch))
+        folder = self._write(name, patch)
+        entry.patches.append(folder)
         if len(entry.patches) > _MAX_PATCHES:
             entry.patches = [self._write(name, self._patch(entry))]
+        return self._scan([folder], patch.schema)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"data/{name}/{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Consumers of the contact change feed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,9 +30,11 @@ _FEED = RAW_SCHEMAS["contact_changes"]
 
 def start_search_refresh(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Merge each batch into the stored contacts, and redo the search rows and postings of just those contacts."""
-    return start_stream(
-        warehouse, "search_refresh", inbox, _FEED, clean_values, lambda batch: apply_changes(warehouse, {"contacts": batch})
-    )
+
+    def merge(batch: DataFrame) -> None:
+        apply_changes(warehouse, {"contacts": batch})
+
+    return start_stream(warehouse, "search_refresh", inbox, _FEED, clean_values, merge)
 
 
 def start_place_counts(warehouse: Warehouse, inbox: Inbox, contacts: DataFrame) -> StreamingQuery:
@@ -44,21 +47,21 @@ def start_place_counts(warehouse: Warehouse, inbox: Inbox, contacts: DataFrame)
 
     def recount(batch: DataFrame) -> None:
         with warehouse.transaction() as transaction:
-            left = transaction.read(CONTACT_PLACES).withColumn("step", F.lit(-1))
-            transaction.merge(CONTACT_PLACES, batch, ["id"])
-            joined = transaction.read(CONTACT_PLACES).withColumn("step", F.lit(1))
-            moves = join_lookup(left.unionByName(joined), batch.select("id").distinct(), "id", "semi").dropna()
-            net = materialize(moves.groupBy("place_id").agg(F.sum("step").alias("net")).where("net != 0"), "net")
-            updated = join_lookup(net, transaction.read(PLACE_COUNTS), "place_id", "left").fillna(0).select(
-                "place_id", "contacts_before", (F.col("contacts_now") + F.col("net")).alias("contacts_now")
+            earlier = transaction.read(CONTACT_PLACES)
+            ids, arrivals = transaction.merge(CONTACT_PLACES, batch, ["id"])
+            departures = join_lookup(earlier, ids, "id", "semi")
+            moves = arrivals.withColumn("step", F.lit(1)).unionByName(departures.withColumn("step", F.lit(-1)))
+            net = materialize(moves.groupBy("place_id").agg(F.sum("step").alias("net")).dropna(), "net")
+            counted = join_lookup(transaction.read(PLACE_COUNTS), net.select("place_id"), "place_id", "semi")
+            updated = (
+                net.join(counted, "place_id", "left")
+                .fillna(0)
+                .selectExpr("place_id", "contacts_before", "contacts_now + net AS contacts_now")
             )
             occupied = updated.where("contacts_before > 0 OR contacts_now > 0")
             transaction.replace_keys(PLACE_COUNTS, net.select("place_id"), occupied)
 
-    def prepare(feed: DataFrame) -> DataFrame:
-        return feed.select(*CHANGE_HEADER.names, "id", "place_id")
-
-    return start_stream(warehouse, "place_counts", inbox, _FEED, prepare, recount)
+    return start_stream(warehouse, "place_counts", inbox, _FEED, _without_texts, recount)
 
 
 def start_change_activity(warehouse: Warehouse, inbox: Inbox, late_after_seconds: int = 600) -> StreamingQuery:
@@ -85,26 +88,35 @@ def start_change_activity(warehouse: Warehouse, inbox: Inbox, late_after_seconds
             transaction.replace(CHANGE_ACTIVITY, hours)
             transaction.append(COUNTED_CHANGES, new.select("change_id"))
 
-    return start_stream(warehouse, "change_activity", inbox, _FEED, lambda feed: feed.select(*CHANGE_HEADER.names), count)
+    return start_stream(warehouse, "change_activity", inbox, _FEED, _without_texts, count)
 
 
 def start_search_alerts(warehouse: Warehouse, inbox: Inbox, requests: DataFrame, entities: DataFrame) -> StreamingQuery:
-    """Append to `search_alerts` once for each saved title or e-mail search that a contact at a known place comes to match."""
-
-    def prepare(feed: DataFrame) -> DataFrame:
-        texts = [F.lower(name).alias(name) for name in CONTACT_TEXT_FIELDS]
-        present = clean_values(feed).where("op != 'delete'")
-        return present.select("change_id", F.col("id").alias("contact_id"), "place_id", "changed_at", *texts)
+    """Append to `search_alerts` once per change at a known place and saved title or e-mail search that it matches."""
 
     def alert(batch: DataFrame) -> None:
-        def matches(page: Sequence[Row]) -> DataFrame:
-            conditions = {each.request_id: contains(batch, each.field_name, each.term, is_lowered=True) for each in page}
-            request_id = F.explode(matching_labels(conditions, "bigint")).alias("request_id")
-            return batch.select(request_id, "*").drop(*CONTACT_TEXT_FIELDS)
-
-        hits = answer_in_pages(contact_text_requests(requests), matches)
+        hits = answer_in_pages(contact_text_requests(requests), partial(_matches, batch))
         placed = materialize(join_lookup(hits, entities.select("place_id").distinct(), "place_id", "semi"), "hits")
         with warehouse.transaction() as transaction:
-            transaction.append(ALERTS, unseen_rows(placed, transaction, ALERTS, ["request_id", "change_id"], "change_id"))
+            new = unseen_rows(placed, transaction, ALERTS, ["request_id", "change_id"], "change_id")
+            transaction.append(ALERTS, new)
+
+    return start_stream(warehouse, "search_alerts", inbox, _FEED, _searchable, alert)
+
+
+def _without_texts(feed: DataFrame) -> DataFrame:
+    return feed.select(*CHANGE_HEADER.names, "id", "place_id")
+
+
+def _searchable(feed: DataFrame) -> DataFrame:
+    texts = [F.lower(name).alias(name) for name in CONTACT_TEXT_FIELDS]
+    present = clean_values(feed).where("op != 'delete'")
+    return present.select("change_id", F.col("id").alias("contact_id"), "place_id", "changed_at", *texts)
+
 
-    return start_stream(warehouse, "search_alerts", inbox, _FEED, prepare, alert)
+def _matches(batch: DataFrame, requests: Sequence[Row]) -> DataFrame:
+    conditions = {
+        request.request_id: contains(batch, request.field_name, request.term, is_lowered=True) for request in requests
+    }
+    request_id = F.explode(matching_labels(conditions, "bigint")).alias("request_id")
+    return batch.select(request_id, "*").drop(*CONTACT_TEXT_FIELDS)

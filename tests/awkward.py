@@ -26,8 +26,9 @@ _POOLS = {
     "phone": [None, "555-0101", " 555-0101"],
     "url": [None, "HTTPS://www.Alder.example/x", "www.www.birch.example", "birch.example:80", "http://y?q", " "],
     "title": [
-        None, "nan", "\x1c", "Finance Director", "FINANCE DIRECTOR\xa0", "Director of Financing", "Refinance Clerk", "Mayor",
-        'Clerk, "acting"\nnights', "50% IT_support\\desk", "land-use_vice-chair 2.0", "the of", "Técnico 😀 x", "a\r\nb\rc",
+        None, "nan", "\x1c", "Finance Director", "FINANCE DIRECTOR\xa0", "Director of Financing",
+        "Refinance Clerk", "Mayor", 'Clerk, "acting"\nnights', "50% IT_support\\desk", "land-use_vice-chair 2.0",
+        "the of", "Técnico 😀 x", "a\r\nb\rc",
     ],
     "department": [None, "Finance", "finance", "Police"],
     "created_at": [
@@ -54,7 +55,10 @@ _POOLS = {
     "owner_name": [None, "Bobbie Fox", " BOB", "Ann"],
 }
 _FIELD_NUMBERS = ["", "NA", " 2 ", "3.0", "4.", "+5", "2.5", "1,200", "1e3", "1e999", "inf", "0x1", "1d", "9" * 19]
-_TERMS = [None, "", "%", "_", " FINANCE ", "bob", "b_b@", "50\\%", "t\\_s", "\\\\", "\\clerk", "c%r%k", "😀 _", "'", "x\\"]
+_QUERIES = [None, "", "the", "FINANCES directors", "bob", "use accela", "2.0"]
+_TERMS = [
+    None, "", "%", "_", " FINANCE ", "bob", "b_b@", "50\\%", "t\\_s", "\\\\", "\\clerk", "c%r%k", "😀 _", "'", "x\\",
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -107,7 +111,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     requests = [
         *({"kind": "contains", "field_name": field, "term": term} for field in fields for term in _TERMS),
         *({"kind": "contains", "field_name": field, "term": "1"} for field in (None, "Title", "lat", "document")),
-        *({"kind": "text", "term": term} for term in (None, "", "the", "FINANCES directors", "bob", "use accela", "2.0")),
+        *({"kind": "text", "term": term} for term in _QUERIES),
         *({"kind": "crm", "term": term} for term in (None, "A", " all ", "c")),
         *(
             {"kind": "range", "field_name": field, "comparison": comparison, "threshold": threshold}

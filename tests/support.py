@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from contactlake.plans.cleaning import clean_tables, clean_values
+from contactlake.plans.cleaning import clean_table, clean_tables
 from contactlake.schemas import BASE_TABLES, RAW_SCHEMAS
 from contactlake.sources.tables import Tables, table_path
 
@@ -28,9 +28,9 @@ def cleaned_tables(spark: SparkSession, **records: Iterable[dict]) -> Tables:
     return clean_tables({name: raw_table(spark, name, records.get(name, ())) for name in BASE_TABLES})
 
 
-def cleaned_feed(spark: SparkSession, name: str, records: Iterable[dict]) -> DataFrame:
-    """A change feed with its values cleaned."""
-    return clean_values(raw_table(spark, name, records))
+def cleaned_table(spark: SparkSession, name: str, records: Iterable[dict]) -> DataFrame:
+    """A table or change feed, cleaned."""
+    return clean_table(raw_table(spark, name, records))
 
 
 def write_data_dir(folder: Path, **records: Iterable[dict]) -> str:

@@ -49,7 +49,8 @@ def test_creation_times_become_instants(spark, configure, ansi):
 @pytest.mark.parametrize(
     ("data_type", "expected"),
     [
-        ("bigint", {" 12.0": 12, "+007": 7, str(-(2**63)): -(2**63), str(2**63): None, "12.5": None, "1,200": None, "١": None}),
+        ("bigint", {" 12.0": 12, "+007": 7, "12.5": None, "1,200": None, "١": None}),
+        ("bigint", {str(-(2**63)): -(2**63), str(2**63): None}),
         ("double", {"-1.5e2": -150.0, ".5": 0.5, "1e999": None, "Infinity": None, "1d": None, "0x1p3": None}),
         ("boolean", {"TRUE": True, "false ": False, "yes": None, "1": None}),
     ],
@@ -62,7 +63,7 @@ def test_declared_types_null_what_does_not_fit(spark, data_type, expected):
 def test_types_are_inferred_from_all_values(spark):
     records = [("1", "1", "true", "1", None), ("NA", "2.0", "FALSE", "x", "")]
     table = inline_table(spark, records, "a string, `b.c` string, d string, e string, f string")
-    assert [data_type for _, data_type in apply_types(table).dtypes] == ["bigint", "double", "boolean", "string", "string"]
+    assert list(dict(apply_types(table).dtypes).values()) == ["bigint", "double", "boolean", "string", "string"]
 
 
 def test_column_names_that_differ_only_in_case_are_rejected(spark):

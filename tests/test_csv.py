@@ -55,7 +55,13 @@ def test_ids_follow_file_order_across_splits_and_chunks(spark, configure, tmp_pa
 
 def test_unreadable_files_are_reported_and_the_rest_is_loaded(spark, tmp_path, caplog):
     (tmp_path / "entities").mkdir()
-    contents = {"empty": "", "open_quote": 'a\n"b', "repeated_column": "a,A\n", "too_wide": "a\n1,2", "ok": "Place_Fips\n00123"}
+    contents = {
+        "empty": "",
+        "open_quote": 'a\n"b',
+        "repeated_column": "a,A\n",
+        "too_wide": "a\n1,2",
+        "ok": "Place_Fips\n00123",
+    }
     for file_id, content in enumerate(contents.values()):
         (tmp_path / "entities" / f"{file_id}.csv").write_text(content)
     with caplog.at_level(logging.WARNING):
@@ -86,12 +92,15 @@ def test_undeclared_columns_can_be_read_with_inferred_types(spark):
 
 
 def test_an_export_reads_back_unchanged_here_and_in_other_tools(spark, tmp_path):
-    texts = ["NA", " pad ", 'a,"b"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#x", "é😀", "a\x00b", "x" * 70_000]
+    texts = ["NA", " pad ", 'a,"b"', '"', '""', "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"']
+    texts += ["#x", "é😀", "a\x00b", "x" * 70_000]
     instant = datetime(2024, 3, 5, 23, 59, 59, 123_456, tzinfo=UTC)
-    table = inline_table(spark, [(text, instant) for text in [*texts, "", None]], "text string, at timestamp").repartition(2)
+    records = [(text, instant) for text in [*texts, "", None]]
+    table = inline_table(spark, records, "text string, at timestamp").repartition(2)
     for _ in range(2):
         write_csv(table, str(tmp_path / "out"), mode="overwrite")
-    assert rows(read_csv(spark, str(tmp_path / "out"), table.schema)) == [(text, instant) for text in [None, None, *sorted(texts)]]
+    expected = [(text, instant) for text in [None, None, *sorted(texts)]]
+    assert rows(read_csv(spark, str(tmp_path / "out"), table.schema)) == expected
     parts = [io.StringIO(part.read_bytes().decode(), newline="") for part in (tmp_path / "out").glob("*.csv")]
     assert sorted(record["text"] for part in parts for record in csv.DictReader(part)) == sorted([*texts, "", ""])
 

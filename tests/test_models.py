@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean
 
 from contactlake.models.departments import predict_departments
@@ -13,7 +14,7 @@ from contactlake.models.recommendations import hide_last_technology, recommend
 from contactlake.models.titles import canonicalize_titles
 from contactlake.plans.technologies import place_technologies
 from contactlake.schemas import TENANT_A
-from tests.support import assert_same_rows, change, cleaned_feed, cleaned_tables, rows, stack_rows, values
+from tests.support import assert_same_rows, change, cleaned_table, cleaned_tables, rows, stack_rows, values
 
 
 def test_departments_carry_over_to_unseen_titles(spark):
@@ -29,7 +30,8 @@ def test_departments_carry_over_to_unseen_titles(spark):
         for key, topic in enumerate(topics)
     ]
     contacts += [{"id": -1, "title": "???"}, {"id": -2, "title": " "}]
-    predicted = dict(rows(predict_departments(cleaned_tables(spark, contacts=contacts)["contacts"]), "id", "predicted_department"))
+    examples = predict_departments(cleaned_table(spark, "contacts", contacts))
+    predicted = dict(rows(examples, "id", "predicted_department"))
     assert mean(predicted[key] == departments[topics[key]] for key in range(0, 700, 7)) >= 0.95
     assert predicted[-1] == "finance" and -2 not in predicted and "held out" not in predicted.values()
 
@@ -58,10 +60,14 @@ def test_populations_beat_the_level_mean_without_seeing_held_out_ones(spark):
             {"place_id": key, "parent_id": key // 2, "sum_lev": levels[key], "pop_estimate_2022": population}
             for key, population in populations.items()
         ]
-        return rows(impute_populations(cleaned_tables(spark, contacts=contacts, entities=entities)), "place_id", "predicted_population")
+        tables = cleaned_tables(spark, contacts=contacts, entities=entities)
+        return rows(impute_populations(tables), "place_id", "predicted_population")
 
     held_out, predicted = range(0, 350, 7), predict(truth)
-    baseline = {level: mean(math.log(truth[key]) for key in staff if key % 7 and levels[key] == level) for level in (None, "050")}
+    baseline = {
+        level: mean(math.log(truth[key]) for key in staff if key % 7 and levels[key] == level)
+        for level in (None, "050")
+    }
     error = mean(abs(math.log(dict(predicted)[key] / truth[key])) for key in held_out)
     assert error < 0.5 * mean(abs(baseline[levels[key]] - math.log(truth[key])) for key in held_out)
     assert_same_rows(predict(truth | dict.fromkeys(held_out, 10**9)), predicted)
@@ -71,7 +77,8 @@ def test_prospect_scores_beat_population_without_seeing_held_out_accounts(spark)
     rng = random.Random(0)
     populations = {key: rng.choice([None, 0, *[int(rng.lognormvariate(8, 1.5))] * 18]) for key in range(1400)}
     stacks = {key: rng.sample("abcdefgh", rng.randrange(4)) for key in populations}
-    mapped = {key for key in stacks if rng.random() < 0.05 + 0.6 * ("a" in stacks[key]) + 0.2 * ((populations[key] or 0) > 5000)}
+    large = {key for key, population in populations.items() if (population or 0) > 5000}
+    mapped = {key for key in stacks if rng.random() < 0.05 + 0.6 * ("a" in stacks[key]) + 0.2 * (key in large)}
 
     def score(accounts):
         tables = cleaned_tables(
@@ -85,10 +92,12 @@ def test_prospect_scores_beat_population_without_seeing_held_out_accounts(spark)
     held_out, scores = set(range(0, 1400, 7)), score(mapped)
 
     def area_under_curve(rank):
-        return mean((rank[a] > rank[b]) + (rank[a] == rank[b]) / 2 for a in held_out & mapped for b in held_out - mapped)
+        pairs = product(held_out & mapped, held_out - mapped)
+        return mean((rank[a] > rank[b]) + (rank[a] == rank[b]) / 2 for a, b in pairs)
 
     assert all(0 <= value <= 1 for _, value in scores) and len(scores) == 1400
-    assert area_under_curve(dict(scores)) > area_under_curve({key: size or 0 for key, size in populations.items()}) + 0.1
+    by_population = {key: size or 0 for key, size in populations.items()}
+    assert area_under_curve(dict(scores)) > area_under_curve(by_population) + 0.1
     assert_same_rows(score(mapped ^ held_out), scores)
 
 
@@ -96,12 +105,12 @@ def test_recommendations_beat_popularity(spark):
     rng = random.Random(0)
     stacks = {}
     for key in range(1400):
-        products = set(rng.choices(range(25), [1 / rank for rank in range(1, 26)], k=2))
-        names = [f"t{product}" for product in products] + [f"t{product} add-on" for product in products if rng.random() < 0.7]
+        bases = set(rng.choices(range(25), [1 / rank for rank in range(1, 26)], k=2))
+        names = [f"t{base}" for base in bases] + [f"t{base} add-on" for base in bases if rng.random() < 0.7]
         stacks[key] = rng.sample(names, len(names))
     hidden = {key: names[-1] for key, names in stacks.items() if key % 7 == 0 and len(names) > 1}
     visible = {key: set(names) - {hidden.get(key)} for key, names in stacks.items()}
-    technologies = place_technologies(cleaned_tables(spark, techstacks=stack_rows(stacks))["techstacks"])
+    technologies = place_technologies(cleaned_table(spark, "techstacks", stack_rows(stacks)))
     suggested = defaultdict(set)
     for key, _, name in rows(recommend(hide_last_technology(technologies))):
         suggested[key].add(name)
@@ -112,7 +121,8 @@ def test_recommendations_beat_popularity(spark):
 
 
 def test_a_technology_seen_only_hidden_is_never_suggested(spark):
-    techstacks = cleaned_tables(spark, techstacks=stack_rows({7: ["A", "secret", "a", None], 8: ["b", " "], 9: ["a", "b"]}))["techstacks"]
+    stacks = {7: ["A", "secret", "a", None], 8: ["b", " "], 9: ["a", "b"]}
+    techstacks = cleaned_table(spark, "techstacks", stack_rows(stacks))
     assert rows(recommend(hide_last_technology(place_technologies(techstacks)))) == [(7, 1, "b"), (8, 1, "a")]
 
 
@@ -130,9 +140,10 @@ def test_titles_group_into_roles(spark):
         "senior": [],
     }
     titles = [title for role, variants in roles.items() for title in [role.upper()] * 25 + variants]
-    contacts = cleaned_tables(spark, contacts=[{"id": key, "title": title} for key, title in enumerate([*titles, None, " "])])
+    records = [{"id": key, "title": title} for key, title in enumerate([*titles, None, " "])]
+    contacts = cleaned_table(spark, "contacts", records)
     expected = {title: role for role, variants in roles.items() for title in [role, *variants]}
-    assert dict(rows(canonicalize_titles(contacts["contacts"]), "title", "canonical_title")) == expected
+    assert dict(rows(canonicalize_titles(contacts), "title", "canonical_title")) == expected
 
 
 def test_matching_finds_relistings_and_movers_but_not_namesakes(spark):
@@ -152,11 +163,16 @@ def test_matching_finds_relistings_and_movers_but_not_namesakes(spark):
     people = [listing(key, word(), word(), word()) for key in range(400)]
     namesakes = [listing(key, rng.choice(["ann", "bob", word()]), "smith", word()) for key in range(400, 600)]
     colleagues = [listing(key, word(), word(), "info") for key in range(600, 800)]
-    relisted = [person | {"id": person["id"] + 1000, "last_name": person["last_name"][1:], "phone": None} for person in people[:60]]
+    relisted = [
+        person | {"id": person["id"] + 1000, "last_name": person["last_name"][1:], "phone": None}
+        for person in people[:60]
+    ]
     movers = [moved(person, person["id"] + 1000) for person in people[60:120]]
-    updates = [moved(person, person["id"]) for person in people[120:200]] + [person | {"title": word()} for person in people[200:280]]
-    contacts = cleaned_tables(spark, contacts=[*people, *namesakes, *colleagues, *relisted, *movers, {"id": 999}])["contacts"]
-    feed = cleaned_feed(spark, "contact_changes", [change(number, "update", 0, **row) for number, row in enumerate(updates)])
+    updates = [moved(person, person["id"]) for person in people[120:200]]
+    updates += [person | {"title": word()} for person in people[200:280]]
+    contacts = cleaned_table(spark, "contacts", [*people, *namesakes, *colleagues, *relisted, *movers, {"id": 999}])
+    changes = [change(number, "update", 0, **row) for number, row in enumerate(updates)]
+    feed = cleaned_table(spark, "contact_changes", changes)
 
     pairs = rows(match_contacts(contacts, feed), "id_a", "id_b", "match_probability")
     found = {frozenset((a, b)) for a, b, probability in pairs if a != b and probability > 0.5}

@@ -72,16 +72,19 @@ def test_histogram_edges(spark, numbers, data_type, expected):
 def test_density_far_from_all_values_is_zero(spark):
     numbers = np.array([*range(5000), 10**7], dtype=float)
     bandwidth, grid = numbers.std(ddof=1) * len(numbers) ** -0.2, np.linspace(0, 10**7, 200)
-    expected = np.exp(-(((grid[:, None] - numbers) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / math.sqrt(math.tau)
+    kernels = np.exp(-(((grid[:, None] - numbers) / bandwidth) ** 2) / 2)
+    expected = kernels.mean(axis=1) / bandwidth / math.sqrt(math.tau)
     curve = density_curve(inline_table(spark, zip(numbers), "v double"), "v")
     assert (expected < 1e-200).any()
-    assert_same_rows(rows(curve, "point_no", "density"), enumerate(np.where(expected < 1e-200, 0, expected).tolist(), 1))
+    expected[expected < 1e-200] = 0
+    assert_same_rows(rows(curve, "point_no", "density"), enumerate(expected.tolist(), 1))
 
 
 def test_hierarchies_with_long_chains_and_loops(spark):
     rng = random.Random(0)
-    chain, loop, tail = (rng.sample(range(start, start + size), size) for start, size in ((100, 40), (300, 21), (200, 18)))
-    parents = dict(zip(chain, [None, *chain])) | dict(zip(loop, loop[1:] + loop[:1])) | dict(zip(tail, [loop[0], *tail]))
+    spans = (range(100, 140), range(300, 321), range(200, 218))
+    chain, loop, tail = (rng.sample(span, len(span)) for span in spans)
+    parents = dict([*zip(chain, [None, *chain]), *zip(loop, loop[1:] + loop[:1]), *zip(tail, [loop[0], *tail])])
     parents |= {node: rng.randrange(45) for node in range(40)} | {50: 50, 51: 50, 52: 53, 53: 52}
 
     def path(node):
@@ -141,7 +144,8 @@ def test_nearest_neighbours_near_poles_the_date_line_and_a_dense_town(spark):
     points = positions(60) + [(90.0, 10.0), (10.0, 179.99), (-40.0, 20.0)]
     targets = positions(80) + [(89.9, -170.0), (10.0, -179.99), (-40.0, 20.5), (-40.0, 19.5)]
     tables = [[(key, *at) for key, at in enumerate(side)] for side in (points, targets)]
-    found = nearest_neighbours(*(inline_table(spark, side, "key int, lat double, long double") for side in tables), "key", 4)
+    schema = "key int, lat double, long double"
+    found = nearest_neighbours(*(inline_table(spark, side, schema) for side in tables), "key", cell_size=4)
     expected = [min((round(kilometres(point, at), 7), key) for key, at in enumerate(targets)) for point in points]
     assert rows(found) == [(key, nearest, pytest.approx(km, abs=1e-3)) for key, (km, nearest) in enumerate(expected)]
 
@@ -155,7 +159,8 @@ def test_itemsets_stop_at_their_size_limit(spark):
         for items, count in counts.items()
         if len(items) > 1 and count >= 4
     ]
-    table = inline_table(spark, [(key, item) for key, basket in enumerate(baskets) for item in basket], "key int, item int")
+    records = [(key, item) for key, basket in enumerate(baskets) for item in basket]
+    table = inline_table(spark, records, "key int, item int")
     assert_same_rows(rows(frequent_itemsets(table, "key", "item", 0.04, 3, max_size=3)), expected)
 
 

@@ -3,10 +3,11 @@
 import pytest
 
 from contactlake.cli import main
+from contactlake.operators.postings import holders_of_all
 from contactlake.plans import search
 from contactlake.plans.saved_searches import answer_requests
 from contactlake.plans.search_table import read_search_table, search_rows
-from contactlake.plans.text_index import search_postings
+from contactlake.plans.text_index import TEXT_INDEX, search_postings
 from contactlake.plans.user_sql import run_sql, stored_tables
 from contactlake.plans.wide_table import WIDE_TABLE
 from contactlake.schemas import Tenant
@@ -29,13 +30,14 @@ def table(snapshot):
 
 
 def test_search_table_drops_orphans_and_repeats_contacts_per_external_id(table):
-    alder = "accela accela wordpress"
-    assert rows(table, "contact_id", "tech_names") == [(1, alder), (1, alder), (2, alder), (2, alder), (3, "drupal"), (4, "")]
+    alder = [(key, "accela accela wordpress") for key in (1, 1, 2, 2)]
+    assert rows(table, "contact_id", "tech_names") == [*alder, (3, "drupal"), (4, "")]
 
 
 def test_wide_table_keeps_orphans_and_file_order(snapshot):
     alder = [(key, ["WordPress", "Accela", "Accela"]) for key in (1, 1, 2, 2)]
-    assert rows(snapshot.read(WIDE_TABLE), "id", "tech_names") == [*alder, (3, [None, "Drupal"]), (4, None), (5, None), (6, None)]
+    expected = [*alder, (3, [None, "Drupal"]), (4, None), (5, None), (6, None)]
+    assert rows(snapshot.read(WIDE_TABLE), "id", "tech_names") == expected
 
 
 def test_rows_of_places_that_look_alike_merge(spark):
@@ -52,7 +54,8 @@ def test_rows_of_places_that_look_alike_merge(spark):
 def test_other_tenants_can_be_given(spark, snapshot):
     tenants = [Tenant("c", "customerc", "other_id")]
     tables = snapshot.read_all() | {"customerc": inline_table(spark, [("x", 3)], "other_id string, place_id bigint")}
-    assert rows(search.mapped_to(search_rows(tables, None, tenants), "c", tenants), "contact_id", "other_id") == [(4, "x")]
+    mapped = search.mapped_to(search_rows(tables, None, tenants), "c", tenants)
+    assert rows(mapped, "contact_id", "other_id") == [(4, "x")]
 
 
 @pytest.mark.parametrize(
@@ -105,15 +108,18 @@ def test_conditions_reach_the_scan(table, configure):
     assert "document" not in plan
 
 
-def test_an_index_lookup_reads_only_its_lexemes_and_no_documents(spark, snapshot):
+def test_an_index_lookup_reads_only_its_lexemes_and_rows(spark, snapshot):
+    holders = holders_of_all(snapshot.read(TEXT_INDEX), "lexeme", {1: ["financ", "clerk"]})
+    assert "In(lexeme, [clerk,financ])" in executed_plan(holders)
     requests = raw_table(spark, "search_requests", [{"request_id": 1, "term": "finances of clerks"}])
     found = search_postings(snapshot, requests).select("request_id", "contact_id")
     assert rows(found) == [(1, 3)]
-    assert "In(lexeme, [clerk,financ])" in executed_plan(found) and "document" not in executed_plan(found)
+    assert "EqualTo(row_id," in executed_plan(found) and "document" not in executed_plan(found)
 
 
 def test_requests_are_answered_across_pages(spark, table):
-    requests = [{"request_id": key, "kind": "crm", "term": term} for key, term in enumerate(["c", None, "a", "b", "all"])]
+    tenants = ["c", None, "a", "b", "all"]
+    requests = [{"request_id": key, "kind": "crm", "term": tenant} for key, tenant in enumerate(tenants)]
     answers = answer_requests(table, raw_table(spark, "search_requests", requests), preview_size=3, page_size=2)
     invalid = [(key, False, None, None) for key in (0, 1)]
     assert rows(answers) == [*invalid, (2, True, 4, [1, 1, 2]), (3, True, 1, [3]), (4, True, 5, [1, 1, 2])]
@@ -135,5 +141,6 @@ def test_command_line_searches_and_sql(spark, snapshot, tmp_path, capsys):
     printed = capsys.readouterr().out
     assert "ann@birch.example" in printed and "alder" not in printed
     output = str(tmp_path / "result")
-    main(["sql", snapshot.root, "SELECT id FROM contacts WHERE title = :t;", "--parameter", "t", "Mayor", "--output", output])
+    query = "SELECT id FROM contacts WHERE title = :t;"
+    main(["sql", snapshot.root, query, "--parameter", "t", "Mayor", "--output", output])
     assert rows(spark.read.parquet(output)) == [(6,)]

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from contactlake.operators.sketches import approx_distinct, approx_frequent, approx_quantiles
 from contactlake.plans.crm import estimate_reach
@@ -13,14 +12,14 @@ from tests.support import cleaned_tables, rows, stack_rows
 
 
 def test_distinct_estimates(spark):
-    table = spark.range(200_000).selectExpr("id", "repeat(' ', int(id % 3)) AS blank", "CAST(NULL AS DOUBLE) AS nothing")
+    table = spark.range(200_000).selectExpr("id", "repeat(' ', int(id % 3)) AS blank", "double(NULL) AS nothing")
     expected = [("blank", 200_000, 3), ("id", 200_000, pytest.approx(200_000, rel=0.05)), ("nothing", 0, 0)]
     assert rows(approx_distinct(table)) == expected
 
 
 def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark):
-    squares = spark.range(100_000).select(F.lit(None).cast("string").alias("g"), (F.col("id") ** 2).cast("bigint").alias("v"))
-    table = squares.repartition(4).union(inline_table(spark, [("one", 5), ("one", None), ("none", None)], "g string, v bigint"))
+    squares = spark.range(100_000).selectExpr("string(NULL) AS g", "id * id AS v").repartition(4)
+    table = squares.union(inline_table(spark, [("one", 5), ("one", None), ("none", None)], "g string, v bigint"))
     *large, low, high = rows(approx_quantiles(table, ["g"], "v", [25, 99]))
     assert [low, high] == [("one", 25, 1, 5), ("one", 99, 1, 5)] and len(large) == 2
     for _, point, count, estimate in large:
@@ -31,7 +30,8 @@ def test_frequent_values_among_more_rare_ones_than_the_sketch_holds(spark):
     counts = Counter({"hot": 33_000, "": 500, "borderline": 450, "too rare": 399})
     counts.update(map(str, range(100_000 - counts.total())))
     shuffled = random.Random(0).sample([*counts.elements(), *[None] * 5000], 105_000)
-    found = dict(rows(approx_frequent(inline_table(spark, zip(shuffled), "v string")), "column_value", "estimated_count"))
+    frequent = approx_frequent(inline_table(spark, zip(shuffled), "v string"))
+    found = dict(rows(frequent, "column_value", "estimated_count"))
     assert {"hot", ""} <= found.keys() <= {"hot", "", "borderline"}
     assert all(abs(estimate - counts[value]) <= 100 for value, estimate in found.items())
 

@@ -25,7 +25,9 @@ def tables(spark, configure):
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
         }
     )
-    contacts = [{"id": key, "place_id": key % 1000 if key % 3 else 1, "title": f"Clerk {key**5:x}"} for key in range(30_000)]
+    contacts = [
+        {"id": key, "place_id": key % 1000 if key % 3 else 1, "title": f"Clerk {key**5:x}"} for key in range(30_000)
+    ]
     return cleaned_tables(spark, contacts=contacts, entities=[{"place_id": key} for key in range(900)])
 
 

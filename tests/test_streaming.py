@@ -55,13 +55,15 @@ def test_ingest_keeps_each_cleaned_row_once(spark, warehouse, run_with_crash):
         [{"id": 3, "place_id": 9, "created_at": "1999-01-01"}],
         [{"id": 1, "place_id": 2, "created_at": "2024-01-01 01:00:00+01:00"}, {"id": 2}, {"id": 2, "title": " "}],
     ]
-    run_with_crash(partial(start_contact_ingest, warehouse, entities=raw_table(spark, "entities", ENTITIES)), "contacts", arrivals)
+    entities = raw_table(spark, "entities", ENTITIES)
+    run_with_crash(partial(start_contact_ingest, warehouse, entities=entities), "contacts", arrivals)
     expected = [(1, None, True), (2, None, False), (2, "", False), (3, None, False)]
     assert rows(warehouse.read(INGESTED_CONTACTS), "id", "title", "known_place") == expected
 
 
 def test_a_late_change_does_not_revive_a_deleted_contact(spark, warehouse, run_with_crash):
-    refresh(warehouse, lambda: cleaned_tables(spark, contacts=CONTACTS, entities=ENTITIES), "input", with_wide_table=False)
+    tables = cleaned_tables(spark, contacts=CONTACTS, entities=ENTITIES)
+    refresh(warehouse, lambda: tables, "input", with_wide_table=False)
     run_with_crash(partial(changes.start_search_refresh, warehouse), "contact_changes", FEED_FILES)
     assert rows(warehouse.read("contacts"), "id", "place_id") == [(1, 2)]
     assert rows(warehouse.read(SEARCH_TABLE), "contact_id", "title") == [(1, "finance chief")]
@@ -86,7 +88,9 @@ def test_activity_counts_each_change_once_in_its_own_hour(warehouse, run_with_cr
 
 
 def test_each_alert_is_raised_once(spark, warehouse, run_with_crash):
-    requests = raw_table(spark, "search_requests", [{"request_id": 8, "kind": "contains", "field_name": "title", "term": "FIN_NCE"}])
-    start = partial(changes.start_search_alerts, warehouse, requests=requests, entities=raw_table(spark, "entities", ENTITIES))
+    saved = {"request_id": 8, "kind": "contains", "field_name": "title", "term": "FIN_NCE"}
+    requests = raw_table(spark, "search_requests", [saved])
+    entities = raw_table(spark, "entities", ENTITIES)
+    start = partial(changes.start_search_alerts, warehouse, requests=requests, entities=entities)
     run_with_crash(start, "contact_changes", FEED_FILES)
     assert rows(warehouse.read(changes.ALERTS), "request_id", "change_id", "contact_id") == [(8, 1, 2), (8, 5, 1)]

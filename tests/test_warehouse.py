@@ -53,10 +53,8 @@ def test_the_newest_commit_is_found_in_a_long_history(warehouse):
 def test_merging_ignores_order_repeats_and_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "_MAX_PATCHES", 2)
     rng = random.Random(0)
-    feed = [
-        change(number, rng.choice(["insert", "update", "delete"]), rng.randrange(4), id=rng.randrange(12), title=str(number))
-        for number in range(40)
-    ]
+    ops = ["insert", "update", "delete"]
+    feed = [change(n, rng.choice(ops), rng.randrange(4), id=rng.randrange(12), title=str(n)) for n in range(40)]
     initial = [(key, title) for key in range(6, 15) for title in ("old", "older")]
     store(warehouse, "t", inline_table(spark, initial, "id bigint, title string"))
     arrivals = rng.sample(feed * 2, 80)
