@@ -20,7 +20,7 @@ from contactlake.functions.stemmer import lexeme_of
 cloudpickle.register_pickle_by_value(stemmer)
 
 WORD_CHAR = r"[\p{L}\p{M}\p{Nd}]"
-_RUN = f"{WORD_CHAR}++"
+_RUN = f"(?>{WORD_CHAR}+)"
 # An address is tried only where a token starts; retrying after each hyphen would take quadratic time.
 _ADDRESS = f"(?<!{WORD_CHAR}[_-]){_RUN}(?:[_-]{_RUN})*+[.@]{_RUN}(?:[.@_-]{_RUN})*+"
 _HYPHENATED = f"{_RUN}(?:-{_RUN})++"

@@ -9,10 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-_DATE = r"\d{4}-\d\d-\d\d"
+_YEAR = r"(?!0000)\d{4}"
+_DATE = rf"{_YEAR}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _ISO_LOCAL = rf"{_DATE}[ T]{_TIME}(?:\.\d{{1,6}})?"
-_JAVASCRIPT = rf"(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (?:{'|'.join(_MONTHS)}) \d\d \d{{4}} {_TIME} GMT[+-]\d{{4}}"
+_JAVASCRIPT = rf"(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (?:{'|'.join(_MONTHS)}) \d\d {_YEAR} {_TIME} GMT[+-]\d{{4}}"
 
 
 def _is(text: Column, pattern: str) -> Column:

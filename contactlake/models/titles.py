@@ -19,16 +19,20 @@ from contactlake.operators.typos import one_edit_pairs
 from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import inline_table
 
-# Abbreviations and foreign words found in public-sector titles, without accents, and their English meaning.
+# Words found in public-sector titles, without accents, and what they are read as.
 GLOSSARY = {
+    # Abbreviations.
     "acct": "accounting", "admin": "administrator", "asst": "assistant", "commr": "commissioner",
     "coord": "coordinator", "dep": "deputy", "dept": "department", "dir": "director", "engr": "engineer",
-    "exec": "executive", "fin": "finance", "financial": "finance", "hr": "human resources", "insp": "inspector",
+    "exec": "executive", "fin": "finance", "hr": "human resources", "insp": "inspector",
     "it": "information technology", "maint": "maintenance", "mgr": "manager", "ofcr": "officer", "ops": "operations",
     "secy": "secretary", "spec": "specialist", "supt": "superintendent", "supv": "supervisor", "tech": "technician",
-    "alcalde": "mayor", "de": "of", "directora": "director", "finanzas": "finance", "gerente": "manager",
-    "obras": "public works", "secretario": "secretary", "tecnico": "technician", "tesoreria": "treasury",
-    "burgermeister": "mayor", "straßenwart": "streets technician", "инспектор": "inspector", "財務担当": "finance officer",
+    # Other languages.
+    "alcalde": "mayor", "burgermeister": "mayor", "de": "of", "directora": "director", "finanzas": "finance",
+    "gerente": "manager", "obras": "public works", "secretario": "secretary", "straßenwart": "streets technician",
+    "tecnico": "technician", "tesoreria": "treasury", "инспектор": "inspector", "財務担当": "finance officer",
+    # Words that stemming would put with the wrong job, and the "to" that sets an assistant to someone apart.
+    "administrative": "clerical", "financial": "finance", "parking": "vehicle parking", "to": "aide",
 }
 # What tells the terms, grade or posting of a job rather than the job.
 _QUALIFIERS = (
@@ -46,10 +50,14 @@ def canonicalize_titles(contacts: DataFrame, glossary: Mapping[str, str] = GLOSS
     plain = F.regexp_replace(_without_accents(F.col("title")), f"(?U){_QUALIFIERS}", " ")
     words = titles.withColumn("word", F.explode_outer(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]++"), 0)))
 
+    corrections = _corrections(words).where(~F.col("word").isin(list(glossary)))
+    corrected = join_lookup(words, corrections, "word", "left").withColumn("word", F.coalesce("correction", "word"))
     meanings = inline_table(contacts.sparkSession, glossary.items(), "word string, meaning string")
-    corrected = join_lookup(join_lookup(words, meanings, "word", "left"), _corrections(words), "word", "left")
-    spelt_out = F.split(F.coalesce("meaning", "correction", "word"), " ")
-    gathered = corrected.groupBy("title", "contact_count").agg(F.flatten(F.collect_set(spelt_out)).alias("words"))
+    gathered = (
+        join_lookup(corrected, meanings, "word", "left")
+        .groupBy("title", "contact_count")
+        .agg(F.flatten(F.collect_set(F.split(F.coalesce("meaning", "word"), " "))).alias("words"))
+    )
     stems = F.array_join(F.sort_array(F.array_distinct(stem_words(F.col("words")))), " ")
     keyed = gathered.select("title", "contact_count", stems.alias("role_key"))
     # A title made only of qualifiers is a role of its own.

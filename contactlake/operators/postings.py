@@ -1,4 +1,8 @@
-"""Looking up many conjunctive queries at once in a table of postings."""
+"""Inverted indexes as plain tables of postings, and looking up many conjunctive queries in them at once.
+
+Each file indexes its own share of the holders, sorted by token. Building needs no shuffle, a common token is spread
+over all files, and a lookup reads only the Parquet pages whose statistics admit its tokens.
+"""
 
 from collections.abc import Collection, Mapping
 
@@ -9,18 +13,25 @@ from contactlake.operators.grouping import count_rows
 from contactlake.operators.joins import join_lookup
 from contactlake.sources.tables import inline_table
 
+TOKEN_HASH = "token_hash"
 _MAX_LISTED_KEYS = 1000
 
 
+def cluster_postings(postings: DataFrame, token: str) -> DataFrame:
+    """Order postings for storage. A hash groups them as the token would, and a radix sort on it takes half the time."""
+    return postings.withColumn(TOKEN_HASH, F.hash(token)).sortWithinPartitions(TOKEN_HASH)
+
+
 def holders_of_all(postings: DataFrame, token: str, wanted: Mapping[int, Collection[str]]) -> DataFrame:
     """For each `request_id` in `wanted`, the holders that have all of its distinct tokens; none if it has no token.
 
-    `postings` has one row per token and holder, and its other columns identify the holder.
+    The clustered `postings` have one row per token and holder, and their other columns identify the holder.
     """
-    holder = [name for name in postings.columns if name != token]
+    holder = postings.drop(token, TOKEN_HASH).columns
     pairs = [(request_id, value, len(values)) for request_id, values in wanted.items() for value in values]
     requests = inline_table(postings.sparkSession, pairs, f"request_id bigint, {token} string, needed bigint")
-    relevant = postings.where(F.col(token).isin(sorted({value for _, value, _ in pairs})))
+    hashes = [F.hash(F.lit(value)) for value in sorted(set().union(*wanted.values()))]
+    relevant = postings.where(F.col(TOKEN_HASH).isin(hashes))
     found = count_rows(join_lookup(relevant, requests, token), ["request_id", "needed", *holder], "found")
     return found.where("found >= needed").select("request_id", *holder)
 

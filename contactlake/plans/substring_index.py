@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from contactlake.functions.patterns import literal_runs, substring_pattern
 from contactlake.operators.grouping import count_rows
 from contactlake.operators.joins import join_lookup
-from contactlake.operators.postings import holders_of_all, narrow_scan
+from contactlake.operators.postings import cluster_postings, holders_of_all, narrow_scan
 from contactlake.operators.predicates import contains, matching_labels
 from contactlake.plans.saved_searches import CONTACT_TEXT_FIELDS, answer_in_pages, contact_text_requests
 from contactlake.plans.search_table import SEARCH_TABLE
@@ -35,7 +35,7 @@ def store_substring_index(transaction: Transaction, rows: DataFrame) -> None:
         .withColumn("trigram", F.explode(trigrams))
         .select(F.concat("trigram", "field_name").alias("token"), "text_key")
     )
-    transaction.replace(TRIGRAMS, postings.sortWithinPartitions("token"))
+    transaction.replace(TRIGRAMS, cluster_postings(postings, "token"))
 
 
 def search_substrings(snapshot: Snapshot, requests: DataFrame) -> DataFrame:

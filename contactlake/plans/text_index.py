@@ -1,8 +1,4 @@
-"""The inverted index from each lexeme to the search rows that hold it.
-
-Each file indexes its own share of the rows, sorted by lexeme. Building needs no shuffle, a common lexeme is spread
-over all files, and a lookup reads only the Parquet pages whose statistics admit its lexemes.
-"""
+"""The inverted index from each lexeme to the search rows that hold it."""
 
 from collections.abc import Sequence
 
@@ -10,19 +6,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from contactlake.functions.lexemes import query_lexemes
-from contactlake.operators.postings import holders_of_all, narrow_scan
+from contactlake.operators.joins import join_lookup
+from contactlake.operators.postings import cluster_postings, holders_of_all, narrow_scan
 from contactlake.plans.saved_searches import answer_in_pages
 from contactlake.plans.search_table import ROW_KEY, SEARCH_TABLE
 from contactlake.sources.scratch import materialize
 from contactlake.sources.warehouse import Snapshot, Transaction
 
 TEXT_INDEX = f"{SEARCH_TABLE}_lexemes"
-INDEX_ORDER = ["lexeme", "row_id"]
 
 
 def build_postings(stored_rows: DataFrame) -> DataFrame:
     """A row for each pair of a lexeme and a stored search row that holds it."""
-    return stored_rows.select(F.explode("document").alias("lexeme"), *ROW_KEY).sortWithinPartitions(*INDEX_ORDER)
+    return cluster_postings(stored_rows.select(F.explode("document").alias("lexeme"), *ROW_KEY), "lexeme")
 
 
 def store_text_index(transaction: Transaction) -> None:
@@ -49,4 +45,5 @@ def search_postings(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
         return holders_of_all(snapshot.read(TEXT_INDEX), "lexeme", by_request)
 
     hits = materialize(answer_in_pages(requests, lookup), "hits")
-    return hits.join(narrow_scan(snapshot.read(SEARCH_TABLE), hits, "row_id"), ROW_KEY).drop("row_id")
+    stored = narrow_scan(snapshot.read(SEARCH_TABLE), hits, "row_id")
+    return join_lookup(hits, stored, ROW_KEY, nulls_match=True).drop("row_id")

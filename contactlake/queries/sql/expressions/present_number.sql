@@ -1,2 +1,2 @@
--- The number, or null if it is NaN.
-CASE WHEN NOT isnan($1) THEN $1 END
+-- The number, or null if it is NaN. DuckDB may answer isnan from Parquet statistics, which leave NaN out.
+CASE WHEN $1::VARCHAR NOT LIKE '%nan' THEN $1 END

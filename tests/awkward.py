@@ -35,7 +35,7 @@ _POOLS = {
         None, "", "soon", "2024-02-30", "2024-02-29", "(est.) 2024-02-29 (import)", "2024-02-29 00:00:00",
         "2024-01-31T23:30:00.5-05:00", "2024-03-31 22:00:00Z", "2024-03-05 24:00:00", "2024-03-05 10:00", "2024-3-5",
         "Tue Mar 05 2024 10:00:00 GMT-0500 (Eastern\nStandard Time)", "Sun Foo 05 2024 10:00:00 GMT+0000",
-        "2024-03-05 10:00:00 (UTC", "1969-12-31 23:59:59.999999",
+        "2024-03-05 10:00:00 (UTC", "1969-12-31 23:59:59.999999", "0001-01-02", "9999-12-30",
     ],
     "state_abbr": [None, "QB", "qb", " XB", " "],
     "lat": [None, math.nan, 39.5, 39.0, 39.0, 90.0, 91.0, -120.0],

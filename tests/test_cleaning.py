@@ -40,9 +40,8 @@ def test_creation_times_become_instants(spark, configure, ansi):
         "2024-03-05T10:00:00.000001": datetime(2024, 3, 5, 10, 0, 0, 1, tzinfo=UTC),
         "2024-03-05 10:00:00.5+01:00": datetime(2024, 3, 5, 9, 0, 0, 500_000, tzinfo=UTC),
     }
-    expected |= dict.fromkeys(
-        ["2023-02-29", "2024-03-05 10:00:60", "2024-03-05Z", "2024", "now", "2024-03-05T10:00:00.1234567", "(x)", None]
-    )
+    expected |= dict.fromkeys(["2023-02-29", "0000-01-01", "2024-03-05 10:00:60", "2024-03-05 10:00:00+05:99"])
+    expected |= dict.fromkeys(["2024-03-05Z", "2024", "now", "2024-03-05T10:00:00.1234567", "(x)", None])
     assert converted(spark, expected, lambda table: parse_timestamp(table, "value")) == expected
 
 

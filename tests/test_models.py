@@ -134,6 +134,11 @@ def test_titles_group_into_roles(spark):
         "public works technician": ["técnico de obras"],
         "it manager": ["information technology mgr"],
         "manager": [],
+        "parks manager": [],
+        "parking manager": [],
+        "assistant administrator": [],
+        "administrative assistant": ["administrative asst", "adminstrative assistant"],
+        "assistant to the administrator": [],
         "mayor": [],
         "major": [],
         "???": [],

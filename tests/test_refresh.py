@@ -1,6 +1,7 @@
 """Full loads: atomic, repeatable and resumable."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from contactlake.cli import main
 from contactlake.plans import crm, refresh
@@ -70,6 +71,20 @@ def test_a_database_table_is_replaced_and_reads_back_unchanged(spark):
         assert rows(database.read(spark, "things", "place_id")) == records
 
 
+def test_a_database_load_that_doubled_rows_is_repeated(spark, monkeypatch):
+    write, modes = DataFrameWriter.jdbc, ["overwrite", "append"]
+
+    def write_twice_at_first(writer, url, table, _mode, properties):
+        for mode in modes:
+            write(writer, url, table, mode, properties)
+        del modes[1:]
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    with embedded_database(spark) as database:
+        database.write(spark.range(3), "things")
+        assert rows(database.read(spark, "things", "id")) == [(0,), (1,), (2,)]
+
+
 def test_database_settings_are_not_shown_and_table_names_are_checked(spark):
     # The credentials are made up for the test.
     database = Database("jdbc:example://host?password=secret", {"password": "secret"})

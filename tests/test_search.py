@@ -110,7 +110,7 @@ def test_conditions_reach_the_scan(table, configure):
 
 def test_an_index_lookup_reads_only_its_lexemes_and_rows(spark, snapshot):
     holders = holders_of_all(snapshot.read(TEXT_INDEX), "lexeme", {1: ["financ", "clerk"]})
-    assert "In(lexeme, [clerk,financ])" in executed_plan(holders)
+    assert "In(token_hash, [" in executed_plan(holders)
     requests = raw_table(spark, "search_requests", [{"request_id": 1, "term": "finances of clerks"}])
     found = search_postings(snapshot, requests).select("request_id", "contact_id")
     assert rows(found) == [(1, 3)]
