@@ -33,7 +33,8 @@ def join_lookup(
     Nothing is forced to broadcast: Spark does that when a side measures small. Otherwise adaptive execution
     splits the partitions of hot keys, but only if both sides come straight from a shuffle and nothing downstream
     reuses that shuffle. A side that was just grouped by the key would silently disable this, so keys are always
-    compared null-safely, which gives the join a partitioning of its own.
+    compared null-safely, which gives the join a partitioning of its own. Two of these joins in a row on one key
+    would share theirs, so combine lookup tables with plain joins first.
     """
     keys = {key: f"_lookup_{index}" for index, key in enumerate([on] if isinstance(on, str) else on)}
     lookup = lookup.withColumnsRenamed(keys)

@@ -28,7 +28,7 @@ def with_state(places: DataFrame) -> DataFrame:
 
 def with_contact_count(places: DataFrame, contacts: DataFrame, name: str = "contact_count") -> DataFrame:
     """Add the number of distinct contact ids at each place, 0 if there are none."""
-    return join_lookup(places, count_distinct(contacts, ["place_id"], "id", name), "place_id", "left").fillna({name: 0})
+    return places.join(count_distinct(contacts, ["place_id"], "id", name), "place_id", "left").fillna({name: 0})
 
 
 def with_mapped_flag(places: DataFrame, tables: Tables, tenant: Tenant, name: str = "is_mapped") -> DataFrame:

@@ -78,7 +78,7 @@ def document_text() -> Column:
 def join_mappings(places: DataFrame, tables: Tables, tenants: Sequence[Tenant] = TENANTS) -> DataFrame:
     """Add each tenant's external id, null where it has none. A place with m and n ids gives m times n rows."""
     for tenant in tenants:
-        places = join_lookup(places, tables[tenant.table], "place_id", "left")
+        places = places.join(tables[tenant.table], "place_id", "left")
     return places
 
 
@@ -115,7 +115,8 @@ def _place_profiles(tables: Tables, analyzer: Analyzer | None, tenants: Sequence
     stacks = techstacks.groupBy("place_id").agg(F.sort_array(F.collect_list(F.lower("name"))).alias("stack"))
     nothing = F.array().cast("array<string>")
     profiles = (
-        join_lookup(flag_known(places, twins, "has_twin", nulls_match=True), stacks, "place_id", "left")
+        flag_known(places, twins, "has_twin", nulls_match=True)
+        .join(stacks, "place_id", "left")
         .withColumn("stack", F.coalesce("stack", nothing))
         .withColumn("tech_lexemes", analyzer(F.array_join("stack", " ")) if analyzer else nothing)
     )

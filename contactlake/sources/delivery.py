@@ -23,7 +23,7 @@ class Delivery:
 
     def __init__(self, lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK):
         self.spark = lines.sparkSession
-        self._records = materialize(split_records(lines, lines_per_chunk), "records")
+        self._records = materialize(_with_shape(split_records(lines, lines_per_chunk)), "records")
         self._files = materialize(_judge_files(self._records), "files")
         for dataset, file_id, status in self._files.where("status != 'ok'").select(*FILE, "status").toLocalIterator():
             logger.warning("Skipping unreadable %s file %d: %s", dataset, file_id, status)
@@ -69,19 +69,25 @@ class Delivery:
         return records.select("file_id", "chunk", "position", *values).toDF(*_ORDER, *columns)
 
 
+def _with_shape(records: DataFrame) -> DataFrame:
+    """Add the little that judging a file takes, so that it need not read the fields. A header opens its chunk."""
+    return records.withColumns(
+        {"width": F.array_size("fields"), "possible_header": F.when(F.col("position") == 0, F.col("fields"))}
+    )
+
+
 def _judge_files(records: DataFrame) -> DataFrame:
-    is_record = F.col("fields").isNotNull()
     names, is_ok = F.col("names"), F.col("status") == "ok"
-    # The header opens its chunk, so only the first record of each chunk has to be compared.
+    header = F.min_by("possible_header", "chunk")
     headers = (
-        records.where(is_record & (F.col("position") == 0))
+        records.where("possible_header IS NOT NULL")
         .groupBy(*FILE)
-        .agg(F.min("chunk").alias("header_chunk"), F.transform(F.min_by("fields", "chunk"), F.lower).alias("names"))
+        .agg(F.min("chunk").alias("header_chunk"), F.transform(header, F.lower).alias("names"))
     )
     shapes = records.groupBy(*FILE).agg(
         F.bool_or("open_quote").alias("open_quote"),
-        F.count("fields").alias("record_count"),
-        F.max(F.array_size("fields")).alias("width"),
+        F.count("width").alias("record_count"),
+        F.max("width").alias("width"),
     )
     status = (
         F.when(F.col("open_quote"), "open_quote")

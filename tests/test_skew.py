@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from contactlake.operators.grouping import count_rows
 from contactlake.operators.joins import join_lookup
 from contactlake.operators.ordering import top_per_group
+from contactlake.plans.quality import reconcile_search_table
 from contactlake.plans.search_table import search_rows
 from contactlake.plans.wide_table import wide_rows
 from tests.support import cleaned_tables, executed_plan
@@ -28,7 +29,8 @@ def tables(spark, configure):
     contacts = [
         {"id": key, "place_id": key % 1000 if key % 3 else 1, "title": f"Clerk {key**5:x}"} for key in range(30_000)
     ]
-    return cleaned_tables(spark, contacts=contacts, entities=[{"place_id": key} for key in range(900)])
+    places = [{"place_id": key} for key in range(900)]
+    return cleaned_tables(spark, contacts=contacts, entities=places, customera=places[:9], customerb=places[:5])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -44,5 +46,9 @@ def test_flattening_splits_the_largest_place(tables, flatten):
     assert not any(step in plan for step in ("Broadcast", "Cartesian", "SinglePartition", "BatchEvalPython"))
 
 
+def test_reconciliation_splits_the_largest_place(tables):
+    assert "skew=true" in executed_plan(reconcile_search_table(tables))
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(tables):
     assert "row_number(), 3, Partial" in executed_plan(top_per_group(tables["contacts"], ["place_id"], ["title"], 3))
