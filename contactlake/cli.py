@@ -8,16 +8,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from contactlake import queries
+from contactlake.operators.grouping import count_rows
 from contactlake.operators.ordering import count_and_preview
-from contactlake.plans import incremental, refresh, search
+from contactlake.operators.profiling import per_table
+from contactlake.plans import crm, incremental, quality, refresh, search
 from contactlake.plans.cleaning import read_with_repeats
 from contactlake.plans.exploration import FINDINGS, explore
+from contactlake.plans.ingest import ingest
 from contactlake.plans.saved_searches import answer_requests
 from contactlake.plans.search_table import read_search_table
 from contactlake.plans.user_sql import run_sql, stored_tables
-from contactlake.schemas import FEEDS
+from contactlake.schemas import FEEDS, TENANTS
 from contactlake.session import build_session
 from contactlake.sources import files
+from contactlake.sources.csv_export import write_csv
 from contactlake.sources.delivery import Delivery
 from contactlake.sources.tables import read_table, table_path
 from contactlake.sources.warehouse import Warehouse
@@ -84,6 +88,13 @@ def _merge(spark: SparkSession, arguments: Namespace) -> None:
     incremental.apply_changes(Warehouse(spark, arguments.warehouse), feeds)
 
 
+def _upsert(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Upsert a partial delivery of places into the warehouse, and count the new, changed and unchanged ones."""
+    delivered = ingest(Delivery.open(spark, arguments.delivery, ["entities"]), "entities")
+    statuses = incremental.upsert_entities(Warehouse(spark, arguments.warehouse), delivered)
+    return count_rows(statuses, ["status"], "place_count")
+
+
 def _follow(spark: SparkSession, arguments: Namespace) -> None:
     """Keep the warehouse current from files of contact changes that arrive in a folder."""
     inbox = Inbox(arguments.inbox, arguments.interval)
@@ -95,6 +106,27 @@ def _compact(spark: SparkSession, arguments: Namespace) -> None:
     incremental.compact(Warehouse(spark, arguments.warehouse))
 
 
+def _validate(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Split the stored contacts and places into accepted and quarantined tables, and count each problem."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    contacts, entities = warehouse.snapshot().read_all(["contacts", "entities"]).values()
+    checked = {"contacts": quality.check_contacts(contacts, entities), "entities": quality.check_entities(entities)}
+    failed = {name: quality.quarantine(warehouse, name, rows) for name, rows in checked.items()}
+    return per_table(failed, lambda rows: count_rows(rows.selectExpr("explode(problems) AS problem"), ["problem"]))
+
+
+def _export_csv(spark: SparkSession, arguments: Namespace) -> None:
+    """Write a stored base table to a new folder of CSV files."""
+    write_csv(Warehouse(spark, arguments.warehouse).read(arguments.table), arguments.folder)
+
+
+def _export_tenants(spark: SparkSession, arguments: Namespace) -> None:
+    """Give each tenant a subfolder with the contacts of its own accounts."""
+    rows = read_search_table(Warehouse(spark, arguments.warehouse).snapshot())
+    for tenant in TENANTS:
+        crm.export_contacts(rows, tenant, arguments.folder)
+
+
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of raw Parquet tables."""
     return queries.catalog()[arguments.name](spark, arguments.data_dir)
@@ -125,9 +157,13 @@ def _parser() -> argparse.ArgumentParser:
     querying = command("sql", _sql, "warehouse", "query")
     querying.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     command("merge", _merge, "warehouse", "data_dir")
+    command("upsert", _upsert, "warehouse", "delivery")
     following = command("follow", _follow, "warehouse", "inbox")
     following.add_argument("--interval", help="such as '1 minute'; without it, stop once the folder is worked off")
     command("compact", _compact, "warehouse")
+    command("validate", _validate, "warehouse")
+    command("export-csv", _export_csv, "warehouse", "table", "folder")
+    command("export-tenants", _export_tenants, "warehouse", "folder")
     running = command("query", _query, "data_dir")
     running.add_argument("name", choices=queries.catalog(), metavar="name", help="one of: %(choices)s")
     return parser

@@ -37,8 +37,8 @@ def parse_boolean(text: Column) -> Column:
 
 
 def without_remarks(text: Column | str) -> Column:
-    """Text less each stretch from `(` to the next `)`."""
-    return F.regexp_replace(text, r"\([^)]*+\)", "")
+    """Text less each stretch from `(` to the next `)`. What follows a `(` that never closes is skipped in one step."""
+    return F.regexp_replace(text, r"(?s)\([^)]*+\)|(\(.*)", "$1")
 
 
 def parse_instant(text: Column) -> Column:

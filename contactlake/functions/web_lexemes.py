@@ -21,15 +21,16 @@ _MARKUP = "|".join(
     ]
 )
 _SCHEME = "[a-z]++://"
+# A host name has at most 127 labels. Bounding similar repeats below keeps a failed attempt short.
 _HOST = r"[a-z0-9]++(?:[._-][a-z0-9]++){0,126}\.[a-z]{2,}+(?![0-9])(?::\d++)?"
 _URL_PATH = r"""/[!-~&&[^"<>\\^`{|}]]++"""
-_EMAIL = rf"[a-z0-9]++(?:[._-][a-z0-9]++)*+@{_HOST}"
+_EMAIL = rf"[a-z0-9]++(?:[._-][a-z0-9]++){{0,126}}+@{_HOST}"
 _SCIENTIFIC = r"[+-]?\d++(?:\.\d++)?e[+-]?\d++"
 _VERSION = r"\d++(?:\.\d++){2,}+"
 _DECIMAL = r"[+-]?\d++\.\d++(?!\.\d)"
 _INTEGER = rf"[+-]\d++(?!\.\d)|\d++(?!{WORD_CHAR})"
 _FILE_NAME = r"[a-z0-9_][a-z0-9_-]*+"
-_FILE_STEP = rf"(?:(?:/\.\.?(?=/))*+/[.~]?|\.){_FILE_NAME}"
+_FILE_STEP = rf"(?:(?:/\.\.?(?=/)){{0,126}}+/[.~]?|\.){_FILE_NAME}"
 _FILE = rf"(?:[a-z0-9]++|(?:\.\.?|~)?(?=/))(?:{_FILE_STEP})++|~{_FILE_NAME}(?:{_FILE_STEP})*+"
 _PART = rf"\d*+\p{{L}}{WORD_CHAR}*+"
 _WORD = rf"{_PART}(?:-{_PART})*+|{WORD_CHAR}++"

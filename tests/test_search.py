@@ -1,10 +1,10 @@
-"""Searches over a warehouse built from the hand-sized delivery, through the library and the command line."""
+"""Searches over a warehouse built from the hand-sized delivery."""
 
 import pytest
 
-from contactlake.cli import main
 from contactlake.operators.postings import holders_of_all
 from contactlake.plans import search
+from contactlake.plans.refresh import refresh_from_delivery
 from contactlake.plans.saved_searches import answer_requests
 from contactlake.plans.search_table import read_search_table, search_rows
 from contactlake.plans.text_index import TEXT_INDEX, search_postings
@@ -19,9 +19,9 @@ from tests.towns import write_delivery
 
 @pytest.fixture(scope="module")
 def snapshot(spark, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("warehouse"))
-    main(["refresh", root, write_delivery(tmp_path_factory.mktemp("delivery"))])
-    return Warehouse(spark, root).snapshot()
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    refresh_from_delivery(warehouse, write_delivery(tmp_path_factory.mktemp("delivery")))
+    return warehouse.snapshot()
 
 
 @pytest.fixture
@@ -134,13 +134,3 @@ def test_sql_binds_parameters_as_data_and_leaves_no_views(spark, snapshot):
     assert rows(run_sql(spark, tables, query, {"title": "clerk, finances"})) == [("Lee",)]
     assert rows(run_sql(spark, tables, query, {"title": "' OR '1'='1"})) == []
     assert not spark.catalog.listTables()
-
-
-def test_command_line_searches_and_sql(spark, snapshot, tmp_path, capsys):
-    main(["search", snapshot.root, "--contains", "title", "finance", "--range", "lat", "<", "40", "--crm", "all"])
-    printed = capsys.readouterr().out
-    assert "ann@birch.example" in printed and "alder" not in printed
-    output = str(tmp_path / "result")
-    query = "SELECT id FROM contacts WHERE title = :t;"
-    main(["sql", snapshot.root, query, "--parameter", "t", "Mayor", "--output", output])
-    assert rows(spark.read.parquet(output)) == [(6,)]

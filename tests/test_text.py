@@ -63,7 +63,7 @@ def test_web_lexemes_keep_urls_paths_and_numbers_and_drop_markup(spark):
         "www.example.com:8080 foo@example.com": ["foo@example.com", "www.example.com:8080"],
         "/usr/local/foo.txt readme.c and/or ../up": ["../up", "/usr/local/foo.txt", "and/or", "readme.c"],
         "-1.234e56 -1.234 -1234 +5 1234 8.3.0": ["+5", "-1.234", "-1.234e56", "-1234", "1234", "8.3.0"],
-        "555-0101": ["-0101", "555"],
+        "555-0101 readline-4.2. qwe@efd.r": ["-0101", "-4.2", "555", "efd.r", "qwe", "readlin"],
         '<a href="x.html">fat&amp;rats</a> <!-- cats --><script>dogs</script>': ["fat", "rat"],
         "foo-bar-beta1 it_support": ["bar", "beta1", "foo", "foo-bar-beta1", "support"],
         "lógico-matemática x < y": ["lógico", "lógico-matemática", "matemática", "x", "y"],
