@@ -36,24 +36,15 @@ def recommend(technologies: DataFrame, k: int = 5) -> DataFrame:
     """
     seen = materialize(technologies.select("place_id", "technology"), "seen")
     sizes = count_rows(seen, ["place_id"], "size")
-    order = ["fewer_users", "technology"]
-    users = count_rows(seen, ["technology"], "users").withColumn("fewer_users", -F.col("users"))
-    blocks = cut_into_blocks(users, order)
-    users = blocks.select("technology", "users")
-    ranked = aggregate_preceding(blocks, [], order, {"position": ("sum", F.lit(1))})
-    charts = materialize(ranked.select("position", "technology"), "charts")
-
-    # Adaptive execution would merge these narrow rows into few tasks, unaware that each is about to multiply.
-    positions = sizes.repartition(seen.sparkSession.sparkContext.defaultParallelism, "place_id").select(
-        "place_id", F.explode(F.sequence(F.lit(0), F.col("size") + k - 1)).alias("position")
-    )
+    charts = _charts(seen)
+    users = charts.select("technology", "users")
+    associated = join_lookup(seen.toDF("place_id", "given"), _associations(seen, users), "given")
     candidates = union_all(
-        source.select("place_id", "technology", gain.alias("gain"), F.lit(is_seen).alias("is_seen"))
-        for source, gain, is_seen in (
-            (join_lookup(seen.toDF("place_id", "given"), _associations(seen, users), "given"), F.col("gain"), False),
-            (join_lookup(positions, charts, "position"), F.lit(0.0), False),
-            (seen, F.lit(0.0), True),
-        )
+        [
+            associated.selectExpr("place_id", "technology", "gain", "false AS is_seen"),
+            _popular(sizes, charts, k).selectExpr("place_id", "technology", "0 AS gain", "false AS is_seen"),
+            seen.selectExpr("place_id", "technology", "0 AS gain", "true AS is_seen"),
+        ]
     )
     gains = candidates.groupBy("place_id", "technology").agg(
         F.sum("gain").alias("gain"), F.bool_or("is_seen").alias("is_seen")
@@ -64,6 +55,22 @@ def recommend(technologies: DataFrame, k: int = 5) -> DataFrame:
     return best.select("place_id", "suggestion_rank", "technology")
 
 
+def _charts(seen: DataFrame) -> DataFrame:
+    """Each technology's number of `users` and its `position` by that number, from 0."""
+    order = ["fewer_users", "technology"]
+    users = count_rows(seen, ["technology"], "users").withColumn("fewer_users", -F.col("users"))
+    ranked = aggregate_preceding(cut_into_blocks(users, order), [], order, {"position": ("sum", F.lit(1))})
+    return materialize(ranked.select("position", "technology", "users"), "charts")
+
+
+def _popular(sizes: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """For each place, enough of the most popular technologies to leave `k` besides its own."""
+    # Adaptive execution would merge these narrow rows into few tasks, unaware that each is about to multiply.
+    places = sizes.repartition(sizes.sparkSession.sparkContext.defaultParallelism, "place_id")
+    position = F.explode(F.sequence(F.lit(0), F.col("size") + k - 1)).alias("position")
+    return join_lookup(places.select("place_id", position), charts, "position")
+
+
 def _associations(seen: DataFrame, users: DataFrame) -> DataFrame:
     """By how much a `given` technology raises the chance of another, where that is clearly more than chance."""
     pairs = frequent_itemsets(seen, "place_id", "technology", _MIN_PAIR_SHARE, _MIN_PAIR_COUNT, max_size=2)

@@ -6,7 +6,7 @@ smallest one, so a signature shared by a third of all sets still costs one compa
 - A small set signs with each of its subsets that is large enough. Of the targets that contain a given overlap, the
   smallest is the most similar, so between small sets the best partner is found exactly.
 - Sets that are, or could resemble, a larger one also sign with short and long MinHash bands. A set that is still
-  without a partner after that is compared with every target in its bands.
+  without a partner after that is compared with the other targets in its short bands, crowded ones being split first.
 """
 
 import math
@@ -16,19 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.operators.grouping import best_by
-from contactlake.operators.joins import join_lookup
+from contactlake.operators.joins import join_lookup, union_all
 from contactlake.sources.scratch import materialize
 
 _SMALL = 8
-# With these, two sets of similarity 0.6 share a short band with probability 0.96, and two of 0.7 with 0.999.
-_BANDS = 24
-_SHORT_BAND, _LONG_BAND = 4, 8
+# With these, a large set shares a short band with one of similarity 0.6 with a probability of at least 0.97.
+_BANDS = 48
+_BAND_LENGTHS = (4, 8)
+# Splitting stops paying once it has multiplied the crowded rows by this much.
+_MAX_GROWTH = 8
 
 
-def most_similar(sets: DataFrame, threshold: float) -> DataFrame:
+def most_similar(sets: DataFrame, threshold: float, crowd: int = 32) -> DataFrame:
     """For each `key` that is no target and resembles one enough: that `partner` and their exact `similarity`.
 
-    `sets` holds a unique `key`, its sorted, distinct, non-empty `items`, and `is_target`.
+    `sets` holds a unique `key`, its sorted, distinct, non-empty `items`, and `is_target`. A band is crowded if more
+    than `crowd` targets and as many other sets share it.
     """
     sets = materialize(sets, "sets")
     distinct = sets.groupBy("is_target", "items").agg(F.min("key").alias("key")).withColumn("size", F.size("items"))
@@ -37,7 +40,7 @@ def most_similar(sets: DataFrame, threshold: float) -> DataFrame:
     signed = materialize(hashed.withColumn("bands", banded), "signed")
 
     found = materialize(_best(_smallest_sharers(signed, threshold), signed, threshold), "found")
-    partners = found.unionByName(_best(_band_mates(signed, found), signed, threshold)).drop("key")
+    partners = found.unionByName(_best(_band_mates(signed, found, crowd), signed, threshold)).drop("key")
     return join_lookup(sets.where("NOT is_target"), partners, "items").select("key", "partner", "similarity")
 
 
@@ -49,25 +52,40 @@ def _smallest_sharers(sets: DataFrame, threshold: float) -> DataFrame:
     return join_lookup(signatures.where("NOT is_target"), targets, "signature")
 
 
-def _band_mates(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """Each set that has found no partner with all targets in its short bands, unless both are small."""
-    short_bands = _signed_with(sets, F.transform("bands", lambda band: band[0]))
-    unmatched = short_bands.where("NOT is_target").join(found, "key", "anti")
-    targets = short_bands.where("is_target").selectExpr("signature", "key AS partner", "size AS partner_size")
-    return join_lookup(unmatched, targets, "signature").where(F.greatest("size", "partner_size") > _SMALL)
+def _band_mates(sets: DataFrame, found: DataFrame, crowd: int) -> DataFrame:
+    """Each set that has found no partner with the targets that share a short band, or a part of a crowded one.
 
+    A crowded band is split twice over, each time by one more MinHash value. Pairs with a similarity above one half
+    tend to stay together in some part, and all others to be separated.
+    """
+    short_bands = F.explode(F.transform("bands", lambda band: band[0])).alias("signature")
+    members = sets.join(found, "key", "anti").select("is_target", "key", "hashes", short_bands)
+    fewer = F.least(F.count_if("is_target"), F.count_if(~F.col("is_target"))).alias("fewer")
+    settled, crowded_rows = [], []
+    while True:
+        shared = members.groupBy("signature").agg(fewer).where("fewer > 0")
+        members = materialize(join_lookup(members, shared, "signature"), "bands")
+        crowded = members.where(F.col("fewer") > crowd)
+        crowded_rows.append(crowded.count())
+        if not 0 < crowded_rows[-1] <= _MAX_GROWTH * crowded_rows[0]:
+            break
+        settled.append(members.where(F.col("fewer") <= crowd))
+        parts = [_shuffled(F.col("hashes"), F.col("signature"), F.lit(turn))[0] for turn in range(2)]
+        members = crowded.select("is_target", "key", "hashes", F.explode(F.array(*parts)).alias("signature"))
+    members = union_all([*settled, members])
+    targets = members.where("is_target").selectExpr("signature", "key AS partner")
+    return join_lookup(members.where("NOT is_target"), targets, "signature")
+
+
+def _shuffled(hashes: Column, *seed: Column) -> Column:
+    """A set's items hashed anew and sorted, which puts the items of all sets in one random order per seed."""
+    return F.sort_array(F.transform(hashes, lambda item: F.xxhash64(*seed, item)))
 
-def _bands(hashes: Column) -> Column:
-    """For each band, its short and its long signature."""
-
-    def signatures(band: Column) -> Column:
-        def lowest(row: Column) -> Column:
-            return F.array_min(F.transform(hashes, lambda item: F.xxhash64(band, row, item)))
-
-        return F.transform(F.sequence(F.lit(1), F.lit(_LONG_BAND)), lowest)
 
-    minima = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), signatures)
-    return F.transform(minima, lambda band: F.array(F.xxhash64(F.slice(band, 1, _SHORT_BAND)), F.xxhash64(band)))
+def _bands(hashes: Column) -> Column:
+    """For each band, its short and its long signature: the first few items in that band's order."""
+    orders = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), lambda band: _shuffled(hashes, band))
+    return F.transform(orders, lambda order: F.array(*(F.xxhash64(F.slice(order, 1, n)) for n in _BAND_LENGTHS)))
 
 
 def _signed_with(sets: DataFrame, signatures: Column) -> DataFrame:

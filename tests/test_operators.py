@@ -186,3 +186,15 @@ def test_similar_sets_are_best_when_small_and_nearly_always_near_best_when_large
     assert all(scores[key] == score for key, score in best.items() if key < len(small) and score >= 0.5)
     near = [scores.get(key, 0) >= score - 0.1 for key, score in best.items() if key >= len(small) and score >= 0.6]
     assert len(near) > 200 and np.mean(near) >= 0.9
+
+
+def test_similar_sets_are_found_in_bands_crowded_with_dissimilar_ones(spark):
+    own = [range(start, start + 14) for start in range(100, 10_000, 20)]
+    # All share twenty items, for a similarity of 0.42, and a twin shares eight more, for 0.7. The decoys are the
+    # smallest targets in the crowded bands, and just too far off.
+    records = [(key, [*range(20), *items], False) for key, items in enumerate(own)]
+    records += [(1000 + key, [*range(20), *(item + 6 for item in items)], True) for key, items in enumerate(own)]
+    records += [(2000 + key, [*range(-8 * key - 8, -8 * key), *range(20)], True) for key in range(50)]
+    sets = inline_table(spark, records, "key int, items array<int>, is_target boolean")
+    found = rows(most_similar(sets, 0.5, crowd=4))
+    assert len(found) >= 0.95 * len(own) and all(row == (row[0], 1000 + row[0], 0.7) for row in found)
