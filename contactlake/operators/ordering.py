@@ -69,8 +69,8 @@ def add_surrogate_id(df: DataFrame, name: str = "id", order_by: Sequence[str] =
     if name in df.columns:
         return df
     ordered = df.orderBy(*order_by) if order_by else df
-    placed = ordered.withColumns({BLOCK: F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    return number_runs(materialize(placed, "placed"), [BLOCK], "_position", name).drop(BLOCK, "_position")
+    placed = ordered.withColumns({"_run": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    return number_runs(materialize(placed, "placed"), ["_run"], "_position", name).drop("_run", "_position")
 
 
 def top_per_group(

@@ -28,9 +28,10 @@ def synced_places(tables: Tables, tenants: Sequence[Tenant] = TENANTS) -> DataFr
     ids = _mapped(tables, tenants).groupBy("tenant", "place_id").agg(
         F.sort_array(F.collect_set("external_id")).alias("external_ids")
     )
-    synced = join_lookup(ids, unique_places(tables["entities"]), "place_id")
-    described = synced.select("tenant", "place_id", "display_name", "state_abbr", "pop_estimate_2022", "external_ids")
-    return with_contact_count(described, tables["contacts"])
+    places = with_contact_count(unique_places(tables["entities"]), tables["contacts"])
+    return ids.join(places, "place_id").select(
+        "tenant", "place_id", "display_name", "state_abbr", "pop_estimate_2022", "external_ids", "contact_count"
+    )
 
 
 def places_of_owner(tables: Tables, owner: str, tenants: Sequence[Tenant] = TENANTS) -> DataFrame:

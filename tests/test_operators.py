@@ -46,6 +46,10 @@ def test_surrogate_ids_are_gapless_in_the_given_order(spark):
     assert rows(add_surrogate_id(shuffled, order_by=["value"])) == list(enumerate(range(0, 3000, 3), 1))
 
 
+def test_surrogate_ids_follow_the_present_order_over_more_partitions_than_a_shuffle_has(spark):
+    assert rows(add_surrogate_id(spark.range(0, 100, 1, 11).toDF("value"))) == list(enumerate(range(100), 1))
+
+
 def test_quantiles_are_exact(spark):
     rng = random.Random(0)
     groups = {"few": [1, 2, 3, 10], "one": [5], "hot": [7] * 200 + [rng.randrange(-50, 500) for _ in range(402)]}
