@@ -164,6 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "warehouse")
     command("export-csv", _export_csv, "warehouse", "table", "folder")
     command("export-tenants", _export_tenants, "warehouse", "folder")
+    catalog = queries.catalog()
     running = command("query", _query, "data_dir")
-    running.add_argument("name", choices=queries.catalog(), metavar="name", help="one of: %(choices)s")
+    running.add_argument("name", choices=catalog, metavar="name")
+    running.epilog = "queries:\n" + "\n".join(f"  {name}: {query.__doc__}" for name, query in catalog.items())
+    running.formatter_class = argparse.RawDescriptionHelpFormatter
     return parser

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT table_name, column_name, CASE
         WHEN is_cell IS NULL THEN 'no rows'
         WHEN cell IS NULL THEN 'null'
@@ -21,4 +21,4 @@ SELECT table_name, column_name,
     count(*) FILTER (outcome = 'null') AS null_values, count(*) FILTER (outcome = 'marker') AS marker_values,
     count(*) FILTER (outcome = 'unparsed') AS unparsed_values, count(*) FILTER (outcome = 'blank') AS blank_values,
     count(*) FILTER (outcome = 'trimmed') AS trimmed_values, count(*) FILTER (outcome = 'intact') AS intact_values
-FROM judged GROUP BY ALL
+FROM classified GROUP BY ALL

@@ -24,7 +24,7 @@ class Delivery:
     def __init__(self, lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK):
         self.spark = lines.sparkSession
         self._records = materialize(_with_shape(split_records(lines, lines_per_chunk)), "records")
-        self._files = materialize(_judge_files(self._records), "files")
+        self._files = materialize(_check_files(self._records), "files")
         for dataset, file_id, status in self._files.where("status != 'ok'").select(*FILE, "status").toLocalIterator():
             logger.warning("Skipping unreadable %s file %d: %s", dataset, file_id, status)
 
@@ -70,13 +70,13 @@ class Delivery:
 
 
 def _with_shape(records: DataFrame) -> DataFrame:
-    """Add the little that judging a file takes, so that it need not read the fields. A header opens its chunk."""
+    """Add the little that checking a file takes, so that it need not read the fields. A header opens its chunk."""
     return records.withColumns(
         {"width": F.array_size("fields"), "possible_header": F.when(F.col("position") == 0, F.col("fields"))}
     )
 
 
-def _judge_files(records: DataFrame) -> DataFrame:
+def _check_files(records: DataFrame) -> DataFrame:
     names, is_ok = F.col("names"), F.col("status") == "ok"
     header = F.min_by("possible_header", "chunk")
     headers = (

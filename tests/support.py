@@ -60,13 +60,13 @@ def stack_rows(stacks: dict[int | None, Iterable[str | None]]) -> list[dict]:
 
 
 def archive_rows(files: Sequence[tuple[str, str]]) -> list[dict]:
-    """The `csv_lines` records of files given as dataset and content, numbered from 1."""
+    """The `csv_lines` records of files given as dataset and content, numbered from 1 but stored backwards."""
     lines = [
         {"dataset": dataset, "file_id": file_id, "line_text": line}
         for file_id, (dataset, content) in enumerate(files, 1)
         for line in content.removesuffix("\n").split("\n")
     ]
-    return [{"line_id": line_id, **line} for line_id, line in enumerate(lines, 1)]
+    return [{"line_id": line_id, **line} for line_id, line in enumerate(lines, 1)][::-1]
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
