@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.operators.joins import join_lookup
-from contactlake.sources.scratch import materialize
+from contactlake.sources.scratch import LoopState
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Given pairs of linked nodes, each `node` with the lowest node of its `component`; that one itself is left out."""
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(edges.where("high != low").distinct(), "edges")
+    state = LoopState("edges")
+    edges = state.store(edges.where("high != low").distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
+        edges = state.store(_small_star(_large_star(edges)).distinct())
     return edges.toDF("node", "component")
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,6 +32,33 @@ def materialize(df: DataFrame, purpose: str = "step", spark: SparkSession | None
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what a step returns, and free the intermediate results that it made on the way."""
+    path = scratch_path(spark, purpose)
+    with scratch_scope(spark):
+        df = step()
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class LoopState:
+    """The changing table of a loop. Storing the next version frees the one before, which must not be read again."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute the next version and return it read back."""
+        spark, superseded = df.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, _current_folder(spark).path)
+        path = f"{self._folder.path}/{self._purpose}"
+        df.write.parquet(path)
+        if superseded:
+            superseded.remove()
+        return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate results made in the block when it ends, so that a long job does not pile them up."""
