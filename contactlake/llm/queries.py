@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contactlake.llm.exact_dedup import mark_exact_copies, sha256
 from contactlake.llm.line_dedup import drop_repeated_lines
+from contactlake.llm.main_text import extract_main_text, train_extractor
 from contactlake.llm.mixing import mix_sources, tempered_weights
 from contactlake.llm.neighbours import build_index, search_index
 from contactlake.llm.packing import pack_pieces
@@ -38,6 +39,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of the texts that equal it once A to Z are lower-cased."""
     return mark_exact_copies(_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
