@@ -154,7 +154,7 @@ def _probe_at_shards(rows: DataFrame, index: LineIndex, min_documents: int, prob
     copies = lines.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("copies"))
     probes = join_lookup(lines, copies, "shard").withColumn("copy", F.pmod(F.xxhash64(*lines.columns), "copies"))
     shards = index.shards.join(copies, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    met = probes.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy"))
+    met = probes.drop("copies").groupBy("shard", "copy").cogroup(shards.drop("copies").groupBy("shard", "copy"))
     hits = met.applyInArrow(probe, "doc_id bigint, version bigint, line bigint")
     dropped = hits.groupBy("doc_id", "version").agg(F.collect_set("line").alias("dropped"))
     return join_lookup(rows, dropped, ["doc_id", "version"], "left").withColumn("cleaned", clean("row.text", "dropped"))
