@@ -40,10 +40,33 @@ def join_lookup(
     lookup = lookup.withColumnsRenamed(keys)
     if not nulls_match:
         lookup = lookup.where(" AND ".join(f"{alias} IS NOT NULL" for alias in keys.values()))
+        if how in ("inner", "semi"):
+            rows = rows.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in keys.items())
     return rows.join(lookup, F.expr(condition), how).drop(*keys.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1000) -> DataFrame:
+    """An inner join in which both sides may repeat a key many times.
+
+    The rows of a key are hashed into blocks of about `tile_rows` on either side, and each pair of blocks is joined
+    on its own. A hot key so becomes many tiles of bounded work, and no pair is lost. Both sides are read twice.
+    """
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+    grid = blocks(left, "_left_blocks").join(blocks(right, "_right_blocks"), key)
+
+    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = join_lookup(side, grid, key).withColumn(own, F.pmod(F.xxhash64(*side.columns), f"{own}_blocks"))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        return copied.drop("_left_blocks", "_right_blocks")
+
+    tile = ["_left", "_right"]
+    return tiles(left, *tile).join(tiles(right, *reversed(tile)), [key, *tile]).drop(*tile)
+
+
 def flag_known(rows: DataFrame, keys: DataFrame, name: str, nulls_match: bool = False) -> DataFrame:
     """Add a boolean column that tells whether a row's key is among `keys`. Repeated keys multiply nothing."""
     marked = join_lookup(rows, keys.distinct().withColumn(name, F.lit(True)), keys.columns, "left", nulls_match)

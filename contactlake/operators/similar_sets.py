@@ -1,118 +1,68 @@
-"""For each set, a most similar target set by Jaccard similarity.
+"""For each set, the most similar target set by Jaccard similarity, exactly and by one method at every size.
 
-Equal sets are searched once. The rest meet on signatures, where the targets of a signature are first reduced to the
-smallest one, so a signature shared by a third of all sets still costs one comparison per set:
-
-- A small set signs with each of its subsets that is large enough. Of the targets that contain a given overlap, the
-  smallest is the most similar, so between small sets the best partner is found exactly.
-- Sets that are, or could resemble, a larger one also sign with short and long MinHash bands. A set that is still
-  without a partner after that is compared with the other targets in its short bands, crowded ones being split first.
+Equal sets are searched once, with their items ordered rarest first. Two sets that share `k` items have their first
+two common ones within all but the last `k - 2` places of either, so sets meet on the pairs of items in their prefixes
+(Wang et al., "Can We Beat the Prefix Filtering?", 2012). With few distinct items, pairs are far more selective than
+single ones. Sizes and places rule out most meetings before any overlap is counted, and hot signatures are tiled.
 """
 
-import math
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactlake.operators.grouping import best_by
-from contactlake.operators.joins import join_lookup, union_all
+from contactlake.operators.grouping import best_by, count_rows
+from contactlake.operators.joins import join_lookup, tiled_join
 from contactlake.sources.scratch import materialize
 
-_SMALL = 8
-# With these, a large set shares a short band with one of similarity 0.6 with a probability of at least 0.97.
-_BANDS = 48
-_BAND_LENGTHS = (4, 8)
-# Splitting stops paying once it has multiplied the crowded rows by this much.
-_MAX_GROWTH = 8
+# Keeps a bound that is computed in floating point on the safe side.
+_ROUNDING = 1e-9
 
 
-def most_similar(sets: DataFrame, threshold: float, crowd: int = 32) -> DataFrame:
-    """For each `key` that is no target and resembles one enough: that `partner` and their exact `similarity`.
+def most_similar(sets: DataFrame, threshold: float, tile_rows: int = 1000) -> DataFrame:
+    """For each `key` that is no target and resembles one enough: the most similar `partner` and their `similarity`.
 
-    `sets` holds a unique `key`, its sorted, distinct, non-empty `items`, and `is_target`. A band is crowded if more
-    than `crowd` targets and as many other sets share it.
+    `sets` holds a unique `key`, its sorted, distinct, non-empty `items`, and `is_target`. Of equally similar targets
+    the lowest is chosen.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     sets = materialize(sets, "sets")
-    distinct = sets.groupBy("is_target", "items").agg(F.min("key").alias("key")).withColumn("size", F.size("items"))
-    hashed = distinct.withColumn("hashes", F.transform("items", lambda item: F.xxhash64(item)))
-    banded = F.when(F.col("size") >= math.ceil(threshold * (_SMALL + 1)), _bands(F.col("hashes")))
-    signed = materialize(hashed.withColumn("bands", banded), "signed")
-
-    found = materialize(_best(_smallest_sharers(signed, threshold), signed, threshold), "found")
-    partners = found.unionByName(_best(_band_mates(signed, found, crowd), signed, threshold)).drop("key")
+    distinct = sets.groupBy("is_target", "items").agg(F.min("key").alias("first"))
+    signed = _signatures(materialize(_rarest_first(distinct), "ordered"), threshold)
+    columns = ["first", "ordered", "remaining"]
+    asking, targets = (signed.where(side).select("signature", *columns) for side in ("NOT is_target", "is_target"))
+    targets = targets.toDF("signature", "partner", "theirs", "their_remaining")
+    pairs = tiled_join(asking, targets, "signature", tile_rows)
+
+    both, shared = F.size("ordered") + F.size("theirs"), F.size(F.array_intersect("ordered", "theirs"))
+    best = (
+        pairs.where(F.least("remaining", "their_remaining") + _ROUNDING >= both * threshold / (1 + threshold))
+        .withColumn("similarity", shared / (both - shared))
+        .groupBy("first")
+        .agg(best_by("partner", "similarity").alias("partner"), F.max("similarity").alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+    partners = distinct.join(best, "first").select("items", "partner", "similarity")
     return join_lookup(sets.where("NOT is_target"), partners, "items").select("key", "partner", "similarity")
 
 
-def _smallest_sharers(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set with the smallest target of each of its signatures."""
-    signatures = _subset_signatures(sets, threshold).unionByName(_signed_with(sets, F.flatten("bands")))
-    smallest = F.min(F.struct("size", "key"))["key"].alias("partner")
-    targets = signatures.where("is_target").groupBy("signature").agg(smallest)
-    return join_lookup(signatures.where("NOT is_target"), targets, "signature")
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    members = sets.select("is_target", "first", F.explode("items").alias("item"))
+    counted = join_lookup(members, count_rows(members, ["item"], "holders"), "item")
+    ordered = F.sort_array(F.collect_list(F.struct("holders", "item")))["item"]
+    return counted.groupBy("is_target", "first").agg(ordered.alias("ordered"))
 
 
-def _band_mates(sets: DataFrame, found: DataFrame, crowd: int) -> DataFrame:
-    """Each set that has found no partner with the targets that share a short band, or a part of a crowded one.
+def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each way in which a set's overlap with a similar one can begin, and the most items `remaining` in it then.
 
-    A crowded band is split twice over, each time by one more MinHash value. Pairs with a similarity above one half
-    tend to stay together in some part, and all others to be separated.
+    An item paired with itself stands for an overlap of just that item, which suffices only between tiny sets.
     """
-    short_bands = F.explode(F.transform("bands", lambda band: band[0])).alias("signature")
-    members = sets.join(found, "key", "anti").select("is_target", "key", "hashes", short_bands)
-    fewer = F.least(F.count_if("is_target"), F.count_if(~F.col("is_target"))).alias("fewer")
-    settled, crowded_rows = [], []
-    while True:
-        shared = members.groupBy("signature").agg(fewer).where("fewer > 0")
-        members = materialize(join_lookup(members, shared, "signature"), "bands")
-        crowded = members.where(F.col("fewer") > crowd)
-        crowded_rows.append(crowded.count())
-        if not 0 < crowded_rows[-1] <= _MAX_GROWTH * crowded_rows[0]:
-            break
-        settled.append(members.where(F.col("fewer") <= crowd))
-        parts = [_shuffled(F.col("hashes"), F.col("signature"), F.lit(turn))[0] for turn in range(2)]
-        members = crowded.select("is_target", "key", "hashes", F.explode(F.array(*parts)).alias("signature"))
-    members = union_all([*settled, members])
-    targets = members.where("is_target").selectExpr("signature", "key AS partner")
-    return join_lookup(members.where("NOT is_target"), targets, "signature")
-
-
-def _shuffled(hashes: Column, *seed: Column) -> Column:
-    """A set's items hashed anew and sorted, which puts the items of all sets in one random order per seed."""
-    return F.sort_array(F.transform(hashes, lambda item: F.xxhash64(*seed, item)))
-
-
-def _bands(hashes: Column) -> Column:
-    """For each band, its short and its long signature: the first few items in that band's order."""
-    orders = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), lambda band: _shuffled(hashes, band))
-    return F.transform(orders, lambda order: F.array(*(F.xxhash64(F.slice(order, 1, n)) for n in _BAND_LENGTHS)))
-
-
-def _signed_with(sets: DataFrame, signatures: Column) -> DataFrame:
-    return sets.select("is_target", "key", "size", F.explode(signatures).alias("signature"))
-
-
-def _subset_signatures(sets: DataFrame, threshold: float) -> DataFrame:
-    """The signatures of the subsets that a similar set could share; the bits of a mask pick a subset's items."""
-    chosen = [F.getbit("mask", F.lit(index)) * F.zeroifnull(F.get("hashes", index)) for index in range(_SMALL)]
-    signature = reduce(lambda left, right: left.bitwiseXOR(right), chosen)
-    return (
-        sets.where(F.col("size") <= _SMALL)
-        .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size) - 1)")))
-        .where(F.bit_count("mask") >= threshold * F.col("size"))
-        .select("is_target", "key", "size", signature.alias("signature"))
-    )
-
-
-def _best(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Measure the candidate pairs and keep each set's most similar partner, the lowest among equals."""
-    contents = sets.select("key", "items")
-    pairs = join_lookup(candidates.select("key", "partner").distinct(), contents, "key")
-    shared = F.size(F.array_intersect("items", "partner_items"))
+    size, one, other = F.size("ordered"), F.col("one"), F.col("other")
+    least_overlap = F.ceil(size * threshold - _ROUNDING).cast("int")
     return (
-        join_lookup(pairs, contents.toDF("partner", "partner_items"), "partner")
-        .withColumn("similarity", shared / (F.size("items") + F.size("partner_items") - shared))
-        .where(F.col("similarity") >= threshold)
-        .groupBy("key", "items")
-        .agg(best_by("partner", "similarity").alias("partner"), F.max("similarity").alias("similarity"))
+        sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.least(size - 1, size - least_overlap + 1))))
+        .withColumn("one", F.explode(F.sequence(F.lit(0), other)))
+        .withColumn("remaining", F.when(one == other, 1).otherwise(size - other + 1))
+        .where(F.col("remaining") >= least_overlap)
+        .withColumn("signature", F.xxhash64(F.col("ordered")[one], F.col("ordered")[other]))
     )
