@@ -13,15 +13,15 @@ from contactlake.plans.technologies import place_technologies
 from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import Tables
 
-# With fewer training places, a regression would only fit noise, and the mean of the level is the estimate.
-_MIN_TRAINING_PLACES = 50
+# The ridge penalty weighs as much as this many places, so that with few places estimates stay near their level's mean.
+_PENALTY_PLACES = 10
 
 
 def impute_populations(tables: Tables) -> DataFrame:
     """Per place: its positive `known_population`, whether it is `held_out`, and its `predicted_population`.
 
-    Populations span orders of magnitude, so the regression is on their logarithm, and predictions are kept within
-    the range seen in training.
+    Populations span orders of magnitude, so a ridge regression learns how their logarithm departs from the mean of
+    its level. Predictions are kept within the range seen in training, and are null without any training place.
     """
     known = F.when(F.col("pop_estimate_2022") > 0, F.col("pop_estimate_2022"))
     places = unique_places(tables["entities"]).select(
@@ -36,16 +36,15 @@ def impute_populations(tables: Tables) -> DataFrame:
     places = materialize(with_contact_count(places.join(stacks, "place_id", "left"), tables["contacts"]), "places")
     size, mean, low, high = places.agg(F.count("label"), F.avg("label"), F.min("label"), F.max("label")).first()
 
-    described = _with_features(places, mean or 0.0)
-    if size >= _MIN_TRAINING_PLACES and low < high:
-        described = materialize(described, "features")
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(described.where("label IS NOT NULL"))
-        estimated = model.transform(described)
-    else:
-        estimated = described.withColumn("prediction", F.col("level_mean"))
-    in_range = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
-    prediction = F.when(F.lit(size > 0), F.exp(in_range))
-    return estimated.select("place_id", "known_population", "held_out", prediction.alias("predicted_population"))
+    reported = ["place_id", "known_population", "held_out"]
+    if not size:
+        return places.select(*reported, F.lit(None).cast("double").alias("predicted_population"))
+
+    described = materialize(_with_features(places, mean), "features")
+    training = described.dropna(subset="label").withColumn("label", F.col("label") - F.col("level_mean"))
+    model = LinearRegression(solver="normal", regParam=_PENALTY_PLACES / size).fit(training)
+    in_range = F.least(F.greatest(F.col("level_mean") + F.col("prediction"), F.lit(low)), F.lit(high))
+    return model.transform(described).select(*reported, F.exp(in_range).alias("predicted_population"))
 
 
 def _with_features(places: DataFrame, mean_label: float) -> DataFrame:

@@ -1,39 +1,31 @@
 """Grouping free-text job titles into roles.
 
-A role is the set of word stems left once remarks, grades and stop words are dropped, abbreviations and foreign words
-are spelt out, and typos are corrected. Corrections are learned from the data: a word is taken for a misspelling of a
-much more frequent word one edit away.
+A role is the set of word stems left once remarks, grades and stop words are dropped and every word is read in its
+full form. Full forms are learned from the titles themselves:
+
+- a typo is a word one edit away from a much more frequent one;
+- an abbreviation is a word cut short or contracted, as `treas` and `clk` are, that mostly stands where the longer and
+  more frequent word stands in other titles;
+- an acronym is a word that turns a title into a more frequent one when words with these initials take its place.
+
+Nothing in the titles ties a word to its translation, so translations come from the caller.
 """
 
 import unicodedata
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.functions.lexemes import stem_words
-from contactlake.operators.grouping import count_distinct
-from contactlake.operators.joins import join_lookup
+from contactlake.operators.grouping import best_by, count_distinct
+from contactlake.operators.joins import join_lookup, union_all
 from contactlake.operators.ordering import top_per_group
 from contactlake.operators.typos import one_edit_pairs
 from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import inline_table
 
-# Words found in public-sector titles, without accents, and what they are read as.
-GLOSSARY = {
-    # Abbreviations.
-    "acct": "accounting", "admin": "administrator", "asst": "assistant", "commr": "commissioner",
-    "coord": "coordinator", "dep": "deputy", "dept": "department", "dir": "director", "engr": "engineer",
-    "exec": "executive", "fin": "finance", "hr": "human resources", "insp": "inspector",
-    "it": "information technology", "maint": "maintenance", "mgr": "manager", "ofcr": "officer", "ops": "operations",
-    "secy": "secretary", "spec": "specialist", "supt": "superintendent", "supv": "supervisor", "tech": "technician",
-    # Other languages.
-    "alcalde": "mayor", "burgermeister": "mayor", "de": "of", "directora": "director", "finanzas": "finance",
-    "gerente": "manager", "obras": "public works", "secretario": "secretary", "straßenwart": "streets technician",
-    "tecnico": "technician", "tesoreria": "treasury", "инспектор": "inspector", "財務担当": "finance officer",
-    # Words that stemming would put with the wrong job, and the "to" that sets an assistant to someone apart.
-    "administrative": "clerical", "financial": "finance", "parking": "vehicle parking", "to": "aide",
-}
+# Words that stemming would put with the wrong job, and the "to" that sets an assistant to someone apart.
+_KEPT_APART = {"administrative": "clerical", "financial": "finance", "parking": "vehicle parking", "to": "aide"}
 # What tells the terms, grade or posting of a job rather than the job.
 _QUALIFIERS = (
     r"\([^)]*\)|\b(?:ward|district|precinct) \d+|\b(?:part|full)[- ]time\b"
@@ -41,23 +33,26 @@ _QUALIFIERS = (
 )
 _MIN_TYPO_LENGTH = 4
 _MIN_FREQUENCY_RATIO = 20
+_MAX_KEPT_LETTERS = 5
+_ACRONYM_LENGTHS = [2, 3, 4]
+
 
+def canonicalize_titles(contacts: DataFrame, translations: DataFrame | None = None) -> DataFrame:
+    """Each lower-cased `title` with its `contact_count`, its `role_key`, and the role's most common title.
 
-def canonicalize_titles(contacts: DataFrame, glossary: Mapping[str, str] = GLOSSARY) -> DataFrame:
-    """Each lower-cased `title` with its `contact_count`, its `role_key`, and the role's most common title."""
+    `translations` gives the English `meaning` of each foreign `word`, and overrides what is learned.
+    """
     lowered = contacts.where("title != ''").select("id", F.lower("title").alias("title"))
-    titles = materialize(count_distinct(lowered, ["title"], "id", "contact_count"), "titles")
     plain = F.regexp_replace(_without_accents(F.col("title")), f"(?U){_QUALIFIERS}", " ")
-    words = titles.withColumn("word", F.explode_outer(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]++"), 0)))
-
-    corrections = _corrections(words).where(~F.col("word").isin(list(glossary)))
-    corrected = join_lookup(words, corrections, "word", "left").withColumn("word", F.coalesce("correction", "word"))
-    meanings = inline_table(contacts.sparkSession, glossary.items(), "word string, meaning string")
-    gathered = (
-        join_lookup(corrected, meanings, "word", "left")
-        .groupBy("title", "contact_count")
-        .agg(F.flatten(F.collect_set(F.split(F.coalesce("meaning", "word"), " "))).alias("words"))
-    )
+    counted = count_distinct(lowered, ["title"], "id", "contact_count")
+    split = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}]++"), 0)
+    titles = materialize(counted.withColumn("words", split), "titles")
+
+    words = titles.select("title", "contact_count", F.explode_outer("words").alias("word"))
+    for readings in _readings(titles, translations):
+        read = F.explode_outer(F.split(F.coalesce("meaning", "word"), " ")).alias("word")
+        words = join_lookup(words, readings, "word", "left").select("title", "contact_count", read)
+    gathered = words.groupBy("title", "contact_count").agg(F.collect_set("word").alias("words"))
     stems = F.array_join(F.sort_array(F.array_distinct(stem_words(F.col("words")))), " ")
     keyed = gathered.select("title", "contact_count", stems.alias("role_key"))
     # A title made only of qualifiers is a role of its own.
@@ -68,17 +63,96 @@ def canonicalize_titles(contacts: DataFrame, glossary: Mapping[str, str] = GLOSS
     return join_lookup(keyed, labels, "role_key").select("title", "canonical_title", "role_key", "contact_count")
 
 
+def _readings(titles: DataFrame, translations: DataFrame | None) -> list[DataFrame]:
+    """Tables of a `word` and its `meaning`, to be applied in turn: typos, then full forms, then words kept apart."""
+    phrases = materialize(titles.groupBy("words").agg(F.sum("contact_count").alias("uses")), "phrases")
+    corrections = materialize(_corrections(phrases), "corrections")
+    sources = [_acronyms(phrases), _abbreviations(phrases, corrections.select("word"))]
+    if translations is not None:
+        given = translations.select(_without_accents(F.lower("word")), F.lower("meaning"))
+        sources.insert(0, given.toDF("word", "meaning"))
+    ranked = union_all(source.withColumn("priority", F.lit(-rank)) for rank, source in enumerate(sources))
+    meanings = materialize(ranked.groupBy("word").agg(best_by("meaning", "priority").alias("meaning")), "meanings")
+    kept_apart = inline_table(titles.sparkSession, _KEPT_APART.items(), "word string, meaning string")
+    return [join_lookup(corrections, meanings.select("word"), "word", "anti"), meanings, kept_apart]
+
+
 def _without_accents(text: Column) -> Column:
     decomposed = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(0xE0, 0x180))}
     accented = {letter: parts[0] for letter, parts in decomposed.items() if len(parts) > 1 and letter.islower()}
     return F.translate(text, "".join(accented), "".join(accented.values()))
 
 
-def _corrections(words: DataFrame) -> DataFrame:
-    """Each misspelt `word` with its `correction`."""
-    long_words = words.where(F.length("word") >= _MIN_TYPO_LENGTH)
-    vocabulary = long_words.groupBy("word").agg(F.sum("contact_count").alias("uses"))
+def _vocabulary(phrases: DataFrame) -> DataFrame:
+    return phrases.select(F.explode("words").alias("word"), "uses").groupBy("word").agg(F.sum("uses").alias("uses"))
+
+
+def _initials(words: Column | str) -> Column:
+    return F.array_join(F.transform(words, lambda word: F.left(word, F.lit(1))), "")
+
+
+def _corrections(phrases: DataFrame) -> DataFrame:
+    """Each misspelt `word` with its `meaning`."""
+    vocabulary = _vocabulary(phrases).where(F.length("word") >= _MIN_TYPO_LENGTH)
     a, b = (F.struct(f"{side}.uses", f"{side}.word") for side in "ab")
     pairs = one_edit_pairs(vocabulary, [], "word").select(F.least(a, b).alias("rare"), F.greatest(a, b).alias("common"))
     typos = pairs.where(F.col("common.uses") >= _MIN_FREQUENCY_RATIO * F.col("rare.uses"))
-    return typos.groupBy("rare.word").agg(F.max("common")["word"].alias("correction"))
+    return typos.groupBy("rare.word").agg(F.max("common")["word"].alias("meaning"))
+
+
+def _abbreviations(phrases: DataFrame, misspelt: DataFrame) -> DataFrame:
+    """Each abbreviated `word` with its `meaning`.
+
+    A word's setting is the sorted initials of its title, which hold even if its neighbours are cut short too.
+    """
+    vocabulary = _vocabulary(phrases)
+    spelt_right = join_lookup(vocabulary.where("uses > 1"), misspelt, "word", "anti")
+    forms = _short_forms(spelt_right.toDF("meaning", "full_uses"))
+    candidates = join_lookup(forms, vocabulary, "word").where("full_uses > uses").distinct()
+    placed = phrases.withColumn("setting", F.xxhash64(_initials(F.sort_array("words"))))
+    spelt = placed.withColumn("word", F.explode("words"))
+    settings = spelt.groupBy("word", "setting").agg(F.sum("uses").alias("there"))
+    in_full = settings.toDF("meaning", "setting", "full")
+    shared = join_lookup(candidates, settings, "word").join(in_full, ["meaning", "setting"])
+    explained = shared.groupBy("word", "uses", "meaning").agg(
+        F.sum(F.least("there", "full")).alias("explained"), F.sum(F.col("there") * F.log1p("full")).alias("support")
+    )
+    return explained.where("2 * explained >= uses").groupBy("word").agg(best_by("meaning", "support").alias("meaning"))
+
+
+def _short_forms(words: DataFrame) -> DataFrame:
+    """Each `word` that a `meaning` may be cut to: its first letters, maybe a later consonant, maybe its last letter."""
+    rest = F.substr("meaning", F.col("kept") + 1)
+    consonants = F.array_union(F.regexp_extract_all(rest, F.lit("[^aeiou](?=.)"), 0), F.array(F.lit("")))
+    return (
+        words.withColumn("kept", F.explode(F.sequence(F.lit(1), F.lit(_MAX_KEPT_LETTERS))))
+        .withColumn("middle", F.explode(consonants))
+        .withColumn("end", F.explode(F.array(F.lit(""), F.right(rest, F.lit(1)))))
+        .select(*words.columns, F.concat(F.left("meaning", "kept"), "middle", "end").alias("word"))
+        .where(F.length("word").between(3, F.length("meaning") - 2))
+    )
+
+
+def _acronyms(phrases: DataFrame) -> DataFrame:
+    """Each `word` that is an acronym with its `meaning`."""
+    placed = phrases.select("*", F.posexplode("words").alias("at", "word"))
+
+    def around(length: Column) -> Column:
+        return F.xxhash64(F.slice("words", 1, "at"), "at", F.slice("words", F.col("at") + length + 1, F.size("words")))
+
+    run = F.slice("words", F.col("at") + 1, "length")
+    spelt_out = (
+        placed.withColumn("length", F.explode(F.lit(_ACRONYM_LENGTHS)))
+        .where(F.size(run) == F.col("length"))
+        .select(_initials(run), around(F.col("length")), F.array_join(run, " "), "uses")
+        .toDF("word", "around", "meaning", "full")
+    )
+    short = placed.select("word", around(F.lit(1)).alias("around"), F.col("uses").alias("there"))
+    explained = (
+        join_lookup(spelt_out, short, ["word", "around"])
+        .where("full > there")
+        .groupBy("word", "meaning")
+        .agg(F.sum("there").alias("explained"), F.sum("full").alias("support"))
+    )
+    mostly = join_lookup(explained, _vocabulary(phrases), "word").where("2 * explained >= uses")
+    return mostly.groupBy("word").agg(best_by("meaning", "support").alias("meaning"))

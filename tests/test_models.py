@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from itertools import product
 from statistics import mean
 
+import pytest
+
 from contactlake.models.departments import predict_departments
 from contactlake.models.matching import match_contacts
 from contactlake.models.population import impute_populations
@@ -14,6 +16,7 @@ from contactlake.models.recommendations import hide_last_technology, recommend
 from contactlake.models.titles import canonicalize_titles
 from contactlake.plans.technologies import place_technologies
 from contactlake.schemas import TENANT_A
+from contactlake.sources.tables import inline_table
 from tests.support import assert_same_rows, change, cleaned_table, cleaned_tables, rows, stack_rows, values
 
 
@@ -129,10 +132,14 @@ def test_a_technology_seen_only_hidden_is_never_suggested(spark):
 def test_titles_group_into_roles(spark):
     roles = {
         "finance director": ["director of finances", "dir. finance", "finnance director", "directora de finanzas"],
-        "city clerk": ["acting city clerk ii (north office)", "clerk, city - ward 4", "city clerc"],
+        "city clerk": ["acting city clerk ii (north office)", "clerk, city - ward 4", "city clerc", "city clk"],
+        "chief financial officer": ["cfo"],
+        "treasurer": ["treas."],
+        "fire chief": [],
+        "firefighter": [],
         "deputy city clerk": ["dep. city clerk"],
         "public works technician": ["técnico de obras"],
-        "it manager": ["information technology mgr"],
+        "information technology manager": ["it manager", "information technology mgr"],
         "manager": [],
         "parks manager": [],
         "parking manager": [],
@@ -148,7 +155,9 @@ def test_titles_group_into_roles(spark):
     records = [{"id": key, "title": title} for key, title in enumerate([*titles, None, " "])]
     contacts = cleaned_table(spark, "contacts", records)
     expected = {title: role for role, variants in roles.items() for title in [role, *variants]}
-    assert dict(rows(canonicalize_titles(contacts), "title", "canonical_title")) == expected
+    spanish = dict(directora="director", de="of", finanzas="finance", Técnico="technician", obras="public works")
+    translations = inline_table(spark, spanish.items(), "word string, meaning string")
+    assert dict(rows(canonicalize_titles(contacts, translations), "title", "canonical_title")) == expected
 
 
 def test_matching_finds_relistings_and_movers_but_not_namesakes(spark):
@@ -183,3 +192,25 @@ def test_matching_finds_relistings_and_movers_but_not_namesakes(spark):
     found = {frozenset((a, b)) for a, b, probability in pairs if a != b and probability > 0.5}
     truth = {frozenset((key, key + 1000)) for key in range(120)}
     assert len(found & truth) >= 0.95 * max(len(truth), len(found))
+
+
+@pytest.mark.parametrize("namesakes", [500, 5000])
+def test_movers_are_found_however_many_namesakes_lie_between_their_records(spark, namesakes):
+    rng = random.Random(0)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+
+    def listing(key, mailbox, title):
+        place = rng.randrange(10**6)
+        reachable = {"emails": f"{mailbox}@town{place}.example", "phone": str(rng.randrange(10**9))}
+        return {"id": key, "place_id": place, "first_name": "Ann", "last_name": "Lee", "title": title, **reachable}
+
+    people = [(word(), word()) for _ in range(100 + namesakes)]
+    records = [listing(key, *person) for key, person in enumerate(people)]
+    records += [listing(10_000 + key, *people[key]) for key in range(60)]
+    changes = [change(key, "update", 0, **listing(key, *people[key])) for key in range(60, 100)]
+    pairs = match_contacts(cleaned_table(spark, "contacts", records), cleaned_table(spark, "contact_changes", changes))
+    found = set(rows(pairs.where("id_a != id_b AND match_probability > 0.5"), "id_a", "id_b"))
+    truth = {(key, 10_000 + key) for key in range(60)}
+    assert len(found & truth) >= 0.95 * max(len(truth), len(found))
