@@ -17,18 +17,21 @@ _KERNEL_REACH = 39
 _NEGLIGIBLE_DENSITY = 1e-200
 
 
-def exact_quantiles(df: DataFrame, group: Sequence[str], column: str, fractions: Mapping[str, float]) -> DataFrame:
+def exact_summary(df: DataFrame, group: Sequence[str], column: str, fractions: Mapping[str, float]) -> DataFrame:
     """Per group, the named quantiles, interpolated at position `p * (n - 1)` of the sorted non-null values.
 
     Spark's `percentile` holds a group's distinct values in one task. Here they are counted and ranked in blocks.
+    The same counts give `non_null`, `mean`, the sample's `std_dev`, `min_value` and `max_value`.
     """
     counts = count_rows(df.where(F.col(column).isNotNull()), [*group, column])
     blocks = cut_into_blocks(counts, [*group, column])
     ranked = aggregate_preceding(blocks, group, [column], {"_smaller": ("sum", F.col("row_count"))})
-    sizes = blocks.groupBy(*group).agg((F.sum("row_count") - 1).alias("_last"))
+    value, weight = F.col(column).cast("double"), F.col("row_count")
+    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.sum(weight * value) / F.sum(weight))
+    sizes = blocks.groupBy(*group).agg((F.sum(weight) - 1).alias("_last"), mean.alias("_mean"))
 
     def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("_smaller") <= position, F.col(column).cast("double")))
+        return F.max(F.when(F.col("_smaller") <= position, value))
 
     def quantile(fraction: float) -> Column:
         position = F.col("_last") * fraction
@@ -36,7 +39,14 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], column: str, fractions:
         return F.when(low == high, low).otherwise(low + (high - low) * F.max(position - F.floor(position)))
 
     sized = join_lookup(ranked, sizes, group, nulls_match=True)
-    return sized.groupBy(*group).agg(*(quantile(fraction).alias(name) for name, fraction in fractions.items()))
+    return sized.groupBy(*group).agg(
+        F.sum(weight).alias("non_null"),
+        F.max("_mean").alias("mean"),
+        F.sqrt(F.try_divide(F.sum(weight * (value - F.col("_mean")) ** 2), F.max("_last"))).alias("std_dev"),
+        F.min(value).alias("min_value"),
+        *(quantile(fraction).alias(name) for name, fraction in fractions.items()),
+        F.max(value).alias("max_value"),
+    )
 
 
 def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.operators.joins import flag_known, join_lookup
-from contactlake.sources.scratch import materialize
+from contactlake.sources.scratch import LoopState, materialize
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
@@ -22,14 +22,15 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
         (~is_root).cast("bigint").alias("depth"),
         is_root.alias("done"),
     )
-    state, pending_before = materialize(start, "roots"), None
+    loop = LoopState("roots")
+    state, pending_before = loop.store(start), None
     # Depths have no gaps, so once a step settles no node, the remaining ones never reach a root.
     while (pending := state.where("NOT done").count()) not in (0, pending_before):
         above = state.toDF("jump", "next_jump", "next_depth", "done")
         stepped = join_lookup(state.drop("done"), above, "jump").select(
             "node", F.col("next_jump").alias("jump"), (F.col("depth") + F.col("next_depth")).alias("depth"), "done"
         )
-        state, pending_before = materialize(stepped, "roots"), pending
+        state, pending_before = loop.store(stepped), pending
     done = F.col("done")
     return state.select("node", F.when(done, F.col("jump")).alias("root"), F.when(done, F.col("depth")).alias("depth"))
 
@@ -42,9 +43,9 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
     by its lowest node, and its members share the totals of everything that leads into it.
     """
     own = materialize(_linked(nodes).withColumn("lowest", F.col("node")), "totals")
-    state, targets_before = own, None
+    loop, state, targets_before = LoopState("totals"), own, None
     while True:
-        state = materialize(_double(state, weights), "totals")
+        state = loop.store(_double(state, weights))
         progress = state.agg(F.count("jump"), F.count_if("is_target"), F.count_if("relabelled"))
         linked, targets, relabelled = progress.first()
         if linked == 0:

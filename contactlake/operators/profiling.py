@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from contactlake.functions.text import quoted
-from contactlake.operators.distributions import exact_quantiles
+from contactlake.operators.distributions import exact_summary
 from contactlake.operators.grouping import best_by, count_rows
 from contactlake.operators.joins import union_all
 from contactlake.operators.ordering import top_per_group
@@ -93,15 +93,7 @@ def describe_categorical(values: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def describe_numeric(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group of cells: their number, mean, sample standard deviation, extremes and exact quartiles."""
-    moments = values.groupBy(*group).agg(
-        F.count("*").alias("non_null"),
-        F.avg("column_value").alias("mean"),
-        F.stddev_samp("column_value").alias("std_dev"),
-        F.min("column_value").alias("min_value"),
-        F.max("column_value").alias("max_value"),
-    )
-    described = moments.join(exact_quantiles(values, group, "column_value", QUARTILES), list(group))
-    return described.select(*group, "non_null", "mean", "std_dev", "min_value", *QUARTILES, "max_value")
+    return exact_summary(values, group, "column_value", QUARTILES)
 
 
 def describe_all(tables: Mapping[str, DataFrame]) -> DataFrame:

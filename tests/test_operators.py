@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactlake.operators.components import connected_components
-from contactlake.operators.distributions import density_curve, exact_quantiles, histogram
+from contactlake.operators.distributions import density_curve, exact_summary, histogram
 from contactlake.operators.hierarchy import resolve_roots, subtree_totals
 from contactlake.operators.itemsets import frequent_itemsets
 from contactlake.operators.joins import merge_left
@@ -56,7 +56,7 @@ def test_quantiles_are_exact(spark):
     table = inline_table(spark, [(g, v) for g, series in groups.items() for v in [*series, None]], "g string, v bigint")
     fractions = {"low": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "high": 1.0}
     expected = [(g, *np.quantile(series, list(fractions.values())).tolist()) for g, series in groups.items()]
-    assert_same_rows(rows(exact_quantiles(table, ["g"], "v", fractions)), expected)
+    assert_same_rows(rows(exact_summary(table, ["g"], "v", fractions), "g", *fractions), expected)
 
 
 @pytest.mark.parametrize(
@@ -168,7 +168,8 @@ def test_itemsets_stop_at_their_size_limit(spark):
     assert_same_rows(rows(frequent_itemsets(table, "key", "item", 0.04, 3, max_size=3)), expected)
 
 
-def test_similar_sets_are_best_when_small_and_nearly_always_near_best_when_large(spark):
+@pytest.mark.parametrize("threshold", [0.3, 0.5])
+def test_the_most_similar_set_equals_brute_force_at_every_size(spark, threshold):
     rng = random.Random(0)
     small = [set(rng.sample(range(14), rng.randint(1, 8))) for _ in range(300)]
     cores = [rng.sample(range(100, 400), rng.randint(9, 40)) for _ in range(40)]
@@ -178,27 +179,22 @@ def test_similar_sets_are_best_when_small_and_nearly_always_near_best_when_large
     sets = dict(enumerate(small + large))
     targets = set(rng.sample(list(sets), 250))
     records = [(key, sorted(items), key in targets) for key, items in sets.items()]
-    found = rows(most_similar(inline_table(spark, records, "key int, items array<int>, is_target boolean"), 0.5))
+    table = inline_table(spark, records, "key int, items array<int>, is_target boolean")
 
     def jaccard(one, other):
         return len(sets[one] & sets[other]) / len(sets[one] | sets[other])
 
-    assert all(partner in targets and 0.5 <= score == jaccard(key, partner) for key, partner, score in found)
-    scores = {key: score for key, _, score in found}
-    best = {key: max(jaccard(key, target) for target in targets) for key in sets.keys() - targets}
-    assert len(scores) == len(found) and scores.keys() <= best.keys()
-    assert all(scores[key] == score for key, score in best.items() if key < len(small) and score >= 0.5)
-    near = [scores.get(key, 0) >= score - 0.1 for key, score in best.items() if key >= len(small) and score >= 0.6]
-    assert len(near) > 200 and np.mean(near) >= 0.9
+    best = {key: max(sorted(targets), key=lambda target: jaccard(key, target)) for key in sorted(sets.keys() - targets)}
+    expected = [(*pair, jaccard(*pair)) for pair in best.items() if jaccard(*pair) >= threshold]
+    assert rows(most_similar(table, threshold, tile_rows=10)) == expected
 
 
-def test_similar_sets_are_found_in_bands_crowded_with_dissimilar_ones(spark):
+def test_similar_sets_are_found_among_many_that_are_just_too_far_off(spark):
     own = [range(start, start + 14) for start in range(100, 10_000, 20)]
     # All share twenty items, for a similarity of 0.42, and a twin shares eight more, for 0.7. The decoys are the
-    # smallest targets in the crowded bands, and just too far off.
+    # smallest targets.
     records = [(key, [*range(20), *items], False) for key, items in enumerate(own)]
     records += [(1000 + key, [*range(20), *(item + 6 for item in items)], True) for key, items in enumerate(own)]
     records += [(2000 + key, [*range(-8 * key - 8, -8 * key), *range(20)], True) for key in range(50)]
     sets = inline_table(spark, records, "key int, items array<int>, is_target boolean")
-    found = rows(most_similar(sets, 0.5, crowd=4))
-    assert len(found) >= 0.95 * len(own) and all(row == (row[0], 1000 + row[0], 0.7) for row in found)
+    assert rows(most_similar(sets, 0.5)) == [(key, 1000 + key, 0.7) for key in range(len(own))]
