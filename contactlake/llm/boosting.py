@@ -61,7 +61,7 @@ def fit_trees(
 def _split_gains(cells: np.ndarray, leaves: int, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     """For each cut of one feature, how well all leaves fit when they are split there."""
     left_gradient, left_curvature = (
-        np.bincount(cells, slope, leaves * _BINS).reshape(leaves, _BINS).cumsum(axis=1) for slope in (gradient, curvature)
+        np.bincount(cells, slope, leaves * _BINS).reshape(leaves, -1).cumsum(axis=1) for slope in (gradient, curvature)
     )
     right_gradient, right_curvature = left_gradient[:, -1:] - left_gradient, left_curvature[:, -1:] - left_curvature
     fit = left_gradient**2 / (left_curvature + _LEAF_PENALTY) + right_gradient**2 / (right_curvature + _LEAF_PENALTY)

@@ -33,7 +33,7 @@ def train_extractor(
     """
     drawn = pages.where(F.length("html") <= max_sample_chars).orderBy(F.xxhash64("html")).limit(sample_pages)
     sample = parse_pages(row["html"] for row in drawn.select("html").collect())
-    in_main, in_clutter = (sample.depth[sample.nearest(marks)] > 0 for marks in (sample.kind == MAIN, sample.plays(CLUTTER)))
+    in_main, in_clutter = (marks[sample.nearest(marks)] for marks in (sample.kind == MAIN, sample.plays(CLUTTER)))
     holds_main = sample.subtree_sums((sample.kind == TEXT) & in_main & ~in_clutter) > 0
     labelled = holds_main[sample.nearest(sample.depth == 0)]
 

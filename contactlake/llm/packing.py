@@ -28,7 +28,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     stored = materialize(pieces, "pieces")
     identity = [F.col("row.doc_id"), F.col("row.piece")]
-    numbered, sizes = number_within(stored.select(whole_row(stored), "length"), "length", F.xxhash64(*identity), identity)
+    rows = stored.select(whole_row(stored), "length")
+    numbered, sizes = number_within(rows, "length", F.xxhash64(*identity), identity)
     counts = dict(sizes.limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in counts):
         raise ValueError(f"every length must be within 1 to {capacity}")

@@ -66,7 +66,9 @@ class TreeSearch:
         for descend_only in (True, False):
             self._visit(0, 0, len(tree.ids), np.arange(len(queries)), np.zeros(len(queries)), descend_only)
 
-    def _visit(self, node: int, start: int, end: int, asking: np.ndarray, bound: np.ndarray, descend_only: bool) -> None:
+    def _visit(
+        self, node: int, start: int, end: int, asking: np.ndarray, bound: np.ndarray, descend_only: bool
+    ) -> None:
         """Search a subtree for the queries `asking`, none of which is nearer to any of its rows than its `bound`."""
         if descend_only:
             wanted = (bound == 0) & (self._first_leaf[asking] < 0)

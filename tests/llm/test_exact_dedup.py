@@ -40,7 +40,8 @@ def test_exactly_one_of_repeated_rows_and_null_ids_is_kept(spark):
 
 
 def test_the_digest_is_of_the_normalised_text(spark):
-    assert rows(mark_exact_copies(documents(spark, [(1, "ÉA")])), "digest") == [(hashlib.sha256("Éa".encode()).hexdigest(),)]
+    [(digest,)] = rows(mark_exact_copies(documents(spark, [(1, "ÉA")])), "digest")
+    assert digest == hashlib.sha256("Éa".encode()).hexdigest()
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -72,7 +72,8 @@ def test_repeated_rows_count_and_null_ids_rank_lowest(spark, broadcast_keys):
 @BOTH_WAYS
 @pytest.mark.parametrize("records", [[], [(1, f"{NOTICE}\n" * 3)]], ids=["empty", "alone"])
 def test_nothing_goes_without_shared_lines(spark, records, broadcast_keys):
-    assert rows(drop_repeated_lines(documents(spark, records), broadcast_keys=broadcast_keys), "doc_id", "text") == records
+    cleaned = drop_repeated_lines(documents(spark, records), broadcast_keys=broadcast_keys)
+    assert rows(cleaned, "doc_id", "text") == records
 
 
 def test_the_query_equals_its_statement_and_moves_no_text(spark, sample_dir):
