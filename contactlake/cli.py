@@ -4,6 +4,8 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +13,19 @@ from contactlake import queries
 from contactlake.operators.grouping import count_rows
 from contactlake.operators.ordering import count_and_preview
 from contactlake.operators.profiling import per_table
-from contactlake.plans import crm, incremental, quality, refresh, search
-from contactlake.plans.cleaning import read_with_repeats
+from contactlake.plans import crm, incremental, quality, refresh
+from contactlake.plans.delivery_audit import audit
 from contactlake.plans.exploration import FINDINGS, explore
 from contactlake.plans.ingest import ingest
-from contactlake.plans.saved_searches import answer_requests
+from contactlake.plans.saved_searches import answer_requests, search_stored
 from contactlake.plans.search_table import read_search_table
-from contactlake.plans.user_sql import run_sql, stored_tables
-from contactlake.schemas import FEEDS, TENANTS
+from contactlake.plans.user_sql import SqlSession, run_sql, stored_tables
+from contactlake.schemas import BASE_TABLES, FEEDS, MAPPING_FEED, MAPPING_TABLES, TENANTS
 from contactlake.session import build_session
 from contactlake.sources import files
 from contactlake.sources.csv_export import write_csv
 from contactlake.sources.delivery import Delivery
+from contactlake.sources.jdbc import Database
 from contactlake.sources.tables import read_table, table_path
 from contactlake.sources.warehouse import Warehouse
 from contactlake.streaming.changes import start_search_refresh
@@ -43,7 +46,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Rebuild the warehouse from a delivery of CSV files; run it again to resume after a failure."""
-    return refresh.refresh_from_delivery(Warehouse(spark, arguments.warehouse), arguments.delivery, arguments.seed_into)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    return refresh.refresh_from_delivery(warehouse, arguments.delivery, arguments.seed_into, arguments.allow_empty)
+
+
+def _audit(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Account for every expected dataset and every file of a delivery without loading it."""
+    return audit(Delivery.open(spark, arguments.delivery), arguments.expect)
 
 
 def _explore(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -54,45 +63,52 @@ def _explore(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _search(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Count and preview the search rows that meet all the given conditions."""
-    rows = read_search_table(Warehouse(spark, arguments.warehouse).snapshot())
-    for field, term in arguments.contains:
-        rows = search.search_field(rows, field, term)
-    for field, comparison, threshold in arguments.range:
-        rows = search.filter_range(rows, field, comparison, float(threshold))
-    if arguments.crm is not None:
-        rows = search.mapped_to(rows, arguments.crm)
-    if arguments.text is not None:
-        rows = search.search_text(rows, arguments.text)
+    """Count and preview the search rows that meet all the given conditions, through the stored indexes."""
+    ranges = [(field, comparison, float(threshold)) for field, comparison, threshold in arguments.range]
+    snapshot = Warehouse(spark, arguments.warehouse).snapshot()
+    rows = search_stored(snapshot, arguments.contains, ranges, arguments.crm, arguments.text)
     return rows if arguments.output else count_and_preview(rows.drop("document"))
 
 
 def _answer(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Answer the saved searches in a folder's `search_requests` table."""
-    rows = read_search_table(Warehouse(spark, arguments.warehouse).snapshot())
-    return answer_requests(rows, read_table(spark, arguments.data_dir, "search_requests"))
+    snapshot = Warehouse(spark, arguments.warehouse).snapshot()
+    return answer_requests(snapshot, read_table(spark, arguments.data_dir, "search_requests"))
 
 
 def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Run an SQL query over the warehouse's tables."""
+    """Run a query, DESCRIBE, EXPLAIN or SHOW over the warehouse's tables."""
     tables = stored_tables(Warehouse(spark, arguments.warehouse).snapshot())
     return run_sql(spark, tables, arguments.query, dict(arguments.parameter))
 
 
+def _session(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Run several read statements in turn, and show each one's count and preview, or its error."""
+    tables = stored_tables(Warehouse(spark, arguments.warehouse).snapshot())
+    return SqlSession(spark, tables).run_all(arguments.statements)
+
+
 def _merge(spark: SparkSession, arguments: Namespace) -> None:
     """Apply the change feeds found in a folder to the warehouse."""
-    found = {table: feed for table, feed in FEEDS.items() if files.exists(spark, table_path(arguments.data_dir, feed))}
+    known = [*FEEDS.values(), MAPPING_FEED]
+    found = [feed for feed in known if files.exists(spark, table_path(arguments.data_dir, feed))]
     if not found:
-        raise FileNotFoundError(f"{arguments.data_dir} holds none of the tables {list(FEEDS.values())}")
-    feeds = {table: read_with_repeats(spark, arguments.data_dir, feed) for table, feed in found.items()}
-    incremental.apply_changes(Warehouse(spark, arguments.warehouse), feeds)
+        raise FileNotFoundError(f"{arguments.data_dir} holds none of the tables {known}")
+    feeds = incremental.read_feeds(spark, arguments.data_dir, found)
+    update = incremental.apply_changes(Warehouse(spark, arguments.warehouse), feeds)
+    for tenant in TENANTS if arguments.export_changes else ():
+        crm.export_changes(update, tenant, arguments.export_changes)
 
 
 def _upsert(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Upsert a partial delivery of places into the warehouse, and count the new, changed and unchanged ones."""
-    delivered = ingest(Delivery.open(spark, arguments.delivery, ["entities"]), "entities")
-    statuses = incremental.upsert_entities(Warehouse(spark, arguments.warehouse), delivered)
-    return count_rows(statuses, ["status"], "place_count")
+    """Upsert a partial delivery of places or mappings into the warehouse, and count the keys by what happened."""
+    datasets = ["entities", *MAPPING_TABLES]
+    delivery = Delivery.open(spark, arguments.delivery, datasets)
+    delivered = {name: ingest(delivery, name) for name in datasets if delivery.columns(name)}
+    if not delivered:
+        raise FileNotFoundError(f"{arguments.delivery} holds no readable file of {datasets}")
+    statuses = incremental.upsert(Warehouse(spark, arguments.warehouse), delivered, arguments.as_of)
+    return per_table(statuses, lambda keys: count_rows(keys, ["status"], "key_count"))
 
 
 def _follow(spark: SparkSession, arguments: Namespace) -> None:
@@ -102,8 +118,16 @@ def _follow(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Fold the changes merged so far into their tables."""
-    incremental.compact(Warehouse(spark, arguments.warehouse))
+    """Fold the changes merged so far into their tables, and print the folders that are no longer needed."""
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for folder in incremental.compact(warehouse):
+        print(f"{warehouse.root}/{folder}")
+
+
+def _load_database(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Replace the base tables in a relational database with the stored ones, and measure them as they read back."""
+    tables = Warehouse(spark, arguments.warehouse).snapshot().read_all(BASE_TABLES)
+    return refresh.load_database(spark, tables, Database(arguments.jdbc_url, dict(arguments.property)))
 
 
 def _validate(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -117,7 +141,11 @@ def _validate(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _export_csv(spark: SparkSession, arguments: Namespace) -> None:
     """Write a stored base table to a new folder of CSV files."""
-    write_csv(Warehouse(spark, arguments.warehouse).read(arguments.table), arguments.folder)
+    folder = arguments.folder
+    if arguments.numbered:
+        folder = next(path for number in count(1) if not files.exists(spark, path := f"{folder}/{number:06d}"))
+    write_csv(Warehouse(spark, arguments.warehouse).read(arguments.table), folder)
+    print(folder)
 
 
 def _export_tenants(spark: SparkSession, arguments: Namespace) -> None:
@@ -132,6 +160,11 @@ def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return queries.catalog()[arguments.name](spark, arguments.data_dir)
 
 
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="contactlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -147,6 +180,9 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command("refresh", _refresh, "warehouse", "delivery")
     refreshing.add_argument("--seed-into", metavar="FOLDER", help="give empty mappings placeholder ids, saved there")
+    refreshing.add_argument("--allow-empty", action="store_true", help="publish even without contacts or places")
+    auditing = command("audit", _audit, "delivery")
+    auditing.add_argument("--expect", nargs="+", default=BASE_TABLES, metavar="DATASET")
     command("explore", _explore, "report", "delivery")
     searching = command("search", _search, "warehouse")
     searching.add_argument("--contains", nargs=2, action="append", default=[], metavar=("FIELD", "TERM"))
@@ -156,13 +192,19 @@ def _parser() -> argparse.ArgumentParser:
     command("answer", _answer, "warehouse", "data_dir")
     querying = command("sql", _sql, "warehouse", "query")
     querying.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    command("merge", _merge, "warehouse", "data_dir")
-    command("upsert", _upsert, "warehouse", "delivery")
+    command("session", _session, "warehouse").add_argument("statements", nargs="+")
+    merging = command("merge", _merge, "warehouse", "data_dir")
+    merging.add_argument("--export-changes", metavar="FOLDER", help="tell each tenant there what to change in its CRM")
+    upserting = command("upsert", _upsert, "warehouse", "delivery")
+    upserting.add_argument("--as-of", type=_instant, required=True, help="when it was drawn; ISO 8601, UTC by default")
     following = command("follow", _follow, "warehouse", "inbox")
     following.add_argument("--interval", help="such as '1 minute'; without it, stop once the folder is worked off")
     command("compact", _compact, "warehouse")
     command("validate", _validate, "warehouse")
-    command("export-csv", _export_csv, "warehouse", "table", "folder")
+    loading = command("load-database", _load_database, "warehouse", "jdbc_url")
+    loading.add_argument("--property", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    exporting = command("export-csv", _export_csv, "warehouse", "table", "folder")
+    exporting.add_argument("--numbered", action="store_true", help="write to the folder's next numbered subfolder")
     command("export-tenants", _export_tenants, "warehouse", "folder")
     catalog = queries.catalog()
     running = command("query", _query, "data_dir")

@@ -3,7 +3,7 @@
 Spark cuts the text into tokens. Only plain words cross into Python, where each task stems a word once.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -40,12 +40,17 @@ def merge_lexemes(left: Column | str, right: Column | str) -> Column:
     return F.sort_array(F.array_union(left, right))
 
 
-def stem_words(words: Column) -> Column:
+def holds_all(document: Column | str, wanted: Column) -> Column:
+    """Whether a document holds all the wanted lexemes, however many they are. Asking for none matches nothing."""
+    return (F.size(wanted) > 0) & (F.size(F.array_except(wanted, document)) == 0)
+
+
+def stem_words(words: Column, lexeme: Callable[[str], str | None] = lexeme_of) -> Column:
     """An array of lower-case words less stop words and empty ones, with those made only of letters stemmed."""
 
     @F.arrow_udf(ArrayType(StringType()))
     def stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cached = lru_cache(maxsize=1 << 17)(lexeme_of)
+        cached = lru_cache(maxsize=1 << 17)(lexeme)
         for rows in batches:
             encoded = rows.flatten().dictionary_encode()
             stems = pa.array(map(cached, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
@@ -53,14 +58,15 @@ def stem_words(words: Column) -> Column:
             ends = np.cumsum(np.append(0, rows.value_lengths().fill_null(0).to_numpy()))
             yield pa.ListArray.from_arrays(pa.array(kept[ends], pa.int32()), stems.drop_null())
 
-    return stem_batches(words)
+    # Spark would otherwise copy the call into every filter and every branch of a union that uses its result.
+    return stem_batches.asNondeterministic()(words)
 
 
-def query_lexemes(spark: SparkSession, queries: Sequence[str | None]) -> list[list[str]]:
-    """The lexemes of search queries, cut by the same expressions as the indexed text."""
-    texts = spark.createDataFrame(pa.table({"text": pa.array([query or "" for query in queries], pa.string())}))
-    tokens = texts.select(_compounds(F.lower("text")), _words(F.lower("text"))).collect()
-    return [sorted({*compounds, *map(lexeme_of, words)} - {None}) for compounds, words in tokens]
+def query_lexemes(spark: SparkSession, query: str | None) -> list[str]:
+    """The lexemes of a search query, cut by the same expressions as the indexed text."""
+    text = spark.createDataFrame(pa.table({"text": [query or ""]}))
+    compounds, words = text.select(_compounds(F.lower("text")), _words(F.lower("text"))).first()
+    return sorted({*compounds, *map(lexeme_of, words)} - {None})
 
 
 def _compounds(text: Column | str) -> Column:

@@ -1,12 +1,12 @@
 """Search patterns: `%` matches any run of characters, `_` exactly one, and a backslash makes the next literal."""
 
 import re
-from itertools import groupby
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SYMBOL = re.compile(r"\\.|.", re.DOTALL)
-_WILDCARDS = ("%", "_")
+_LITERALS = r"(?:\\.|[^%_\\])"
 
 
 def escape(term: str) -> str:
@@ -19,10 +19,34 @@ def substring_pattern(term: str) -> str:
     return f"%{term.strip().lower()}%"
 
 
-def literal_runs(pattern: str) -> list[str]:
-    """The stretches between wildcards, which every matching text must contain."""
-    runs = groupby(_SYMBOL.findall(pattern), key=_WILDCARDS.__contains__)
-    return ["".join(symbol[-1] for symbol in run) for is_wildcard, run in runs if not is_wildcard]
+def compile_term(term: Column) -> Column:
+    """A column of trimmed, lower-cased terms made ready for `fits_term`; null stays null.
+
+    `runs` are the stretches between wildcards, which every matching text contains. `regex` is built like that of
+    `matches_pattern`, and is null for a plain substring.
+    """
+    pattern = F.concat(F.lit("%"), term, F.lit("%"))
+
+    def translated(symbol: Column) -> Column:
+        literal = F.concat(F.lit(r"\Q"), F.right(symbol, F.lit(1)), F.lit(r"\E"))
+        return F.when(symbol == "%", ")(?>.*?").when(symbol == "_", ".").otherwise(literal)
+
+    body = F.array_join(F.transform(F.regexp_extract_all(pattern, F.lit(f"(?s){_SYMBOL.pattern}"), 0), translated), "")
+    regex = F.when(~pattern.rlike(rf"(?s)\A%{_LITERALS}*+%\z"), F.concat(F.lit(r"(?s)\A(?>"), body, F.lit(r"\z)")))
+    escaped_runs = F.regexp_extract_all(pattern, F.lit(f"(?s){_LITERALS}++"), 0)
+    runs = F.transform(escaped_runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
+    return F.when(term.isNotNull(), F.struct(runs.alias("runs"), regex.alias("regex")))
+
+
+def fits_term(text: Column, compiled: Column) -> Column:
+    """Whether lower-cased text holds a compiled term. The regular expression runs only behind the cheap test."""
+    holds_first_run = text.contains(F.coalesce(F.get(compiled["runs"], 0), F.lit("")))
+    return holds_first_run & (compiled["regex"].isNull() | F.rlike(text, compiled["regex"]))
+
+
+def trigrams(text: Column) -> Column:
+    """The distinct runs of three characters in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
 def matches_pattern(text: Column, pattern: str) -> Column:

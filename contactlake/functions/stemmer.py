@@ -46,6 +46,11 @@ def lexeme_of(word: str) -> str | None:
     return stem(word) if word.isalpha() else word
 
 
+def compound_lexeme_of(word: str) -> str | None:
+    """Like `lexeme_of`, but a hyphenated word of letters is stemmed whole too: `land-use` gives `land-us`."""
+    return stem(word) if "-" in word and all(map(str.isalpha, word.split("-"))) else lexeme_of(word)
+
+
 def stem(word: str) -> str:
     """The stem of a lower-case word."""
     if len(word) < 3 or word in _INVARIANT or word in _IRREGULAR:

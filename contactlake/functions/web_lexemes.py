@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from contactlake.functions.lexemes import WORD_CHAR, stem_words
+from contactlake.functions.stemmer import compound_lexeme_of
 
-# Longer tokens are not indexed.
+# The database does not index longer tokens.
 _MAX_TOKEN_BYTES = 2046
 
 _MARKUP = "|".join(
@@ -21,16 +22,17 @@ _MARKUP = "|".join(
     ]
 )
 _SCHEME = "[a-z]++://"
-# A host name has at most 127 labels. Bounding similar repeats below keeps a failed attempt short.
-_HOST = r"[a-z0-9]++(?:[._-][a-z0-9]++){0,126}\.[a-z]{2,}+(?![0-9])(?::\d++)?"
+# Letters, digits and single separators. Repeating one character at a time takes no stack, however long a name is.
+_LABELS = r"[a-z0-9](?:(?![._-][^a-z0-9])[a-z0-9._-])*"
+_HOST = rf"{_LABELS}\.[a-z]{{2,}}+(?![0-9])(?::\d++)?"
 _URL_PATH = r"""/[!-~&&[^"<>\\^`{|}]]++"""
-_EMAIL = rf"[a-z0-9]++(?:[._-][a-z0-9]++){{0,126}}+@{_HOST}"
+_EMAIL = rf"{_LABELS}+@{_HOST}"
 _SCIENTIFIC = r"[+-]?\d++(?:\.\d++)?e[+-]?\d++"
 _VERSION = r"\d++(?:\.\d++){2,}+"
 _DECIMAL = r"[+-]?\d++\.\d++(?!\.\d)"
 _INTEGER = rf"[+-]\d++(?!\.\d)|\d++(?!{WORD_CHAR})"
 _FILE_NAME = r"[a-z0-9_][a-z0-9_-]*+"
-_FILE_STEP = rf"(?:(?:/\.\.?(?=/)){{0,126}}+/[.~]?|\.){_FILE_NAME}"
+_FILE_STEP = rf"(?:(?:/\.\.?(?=/))*+/[.~]?|\.){_FILE_NAME}"
 _FILE = rf"(?:[a-z0-9]++|(?:\.\.?|~)?(?=/))(?:{_FILE_STEP})++|~{_FILE_NAME}(?:{_FILE_STEP})*+"
 _PART = rf"\d*+\p{{L}}{WORD_CHAR}*+"
 _WORD = rf"{_PART}(?:-{_PART})*+|{WORD_CHAR}++"
@@ -45,7 +47,7 @@ def web_lexemes(text: Column | str) -> Column:
     """The sorted distinct lexemes of lower-cased text that may hold URLs, paths, markup and numbers."""
     tokens = F.regexp_extract_all(F.regexp_replace(text, _MARKUP, " "), F.lit(_TOKEN), 0)
     words = F.filter(F.flatten(F.transform(tokens, _with_parts)), lambda word: F.octet_length(word) <= _MAX_TOKEN_BYTES)
-    return F.sort_array(F.array_distinct(stem_words(words)))
+    return F.sort_array(F.array_distinct(stem_words(words, compound_lexeme_of)))
 
 
 def _with_parts(token: Column) -> Column:

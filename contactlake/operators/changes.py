@@ -2,9 +2,11 @@
 
 A patch holds, for each key it touches, the rows that replace all of the key's rows, or a deletion mark. Each carries
 a version, and of several patches the greatest version of a key wins. The order of arrival therefore never matters.
+A version is the time of the change at its source, then its place in the source's log. No clock of ours enters it.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,8 @@ from contactlake.operators.ordering import top_per_group
 # One row per key in a patch clears the key; any row may also add itself.
 CLEARS, ADDS = "_clears", "_adds"
 VERSION = "_version"
-_VERSION_PARTS = ("changed_micros", "change_id", "patch_micros")
+_VERSION_PARTS = ("changed_micros", "change_id", "patch")
+_AFTER_ALL_CHANGES = (1 << 63) - 1
 
 
 class Replacement(NamedTuple):
@@ -39,8 +42,11 @@ def patch_schema(table: StructType) -> StructType:
     return StructType([*table.fields, *flags, StructField(VERSION, version)])
 
 
-def patch_from_feed(feed: DataFrame, key: Sequence[str], table: StructType, patch_micros: int) -> DataFrame:
-    """The patch made by a batch of changes. Columns of the table that the feed lacks are null."""
+def patch_from_feed(feed: DataFrame, key: Sequence[str], table: StructType, patch_number: int) -> DataFrame:
+    """The patch made by a batch of changes. Columns of the table that the feed lacks are null.
+
+    Of two patches with the very same change the earlier wins, so replaying a batch has no effect.
+    """
     values = [
         (F.col(field.name) if field.name in feed.columns else F.lit(None).cast(field.dataType)).alias(field.name)
         for field in table
@@ -49,14 +55,15 @@ def patch_from_feed(feed: DataFrame, key: Sequence[str], table: StructType, patc
         *values,
         F.lit(True).alias(CLEARS),
         (F.col("op") != "delete").alias(ADDS),
-        _version(F.unix_micros("changed_at"), F.col("change_id"), F.lit(patch_micros)).alias(VERSION),
+        _version(F.unix_micros("changed_at"), F.col("change_id"), F.lit(-patch_number)).alias(VERSION),
     )
 
 
-def patch_from_rows(keys: DataFrame, rows: DataFrame, patch_micros: int) -> DataFrame:
-    """The patch that clears `keys` and adds `rows`, as if that had changed at the time of the patch."""
+def patch_from_rows(keys: DataFrame, rows: DataFrame, patch_number: int, as_of: datetime | None) -> DataFrame:
+    """The patch that clears `keys` and adds `rows`. It outdates the changes up to `as_of`, or all of them if None."""
     marks, additions = keys.withColumn(CLEARS, F.lit(True)), rows.withColumn(ADDS, F.lit(True))
-    version = _version(F.lit(patch_micros), F.lit(0), F.lit(patch_micros))
+    changed = F.lit(_AFTER_ALL_CHANGES) if as_of is None else F.unix_micros(F.lit(as_of))
+    version = _version(changed, F.lit(_AFTER_ALL_CHANGES), F.lit(patch_number))
     return additions.unionByName(marks, allowMissingColumns=True).withColumn(VERSION, version)
 
 
@@ -76,9 +83,9 @@ def newer_than(patch: DataFrame, versions: DataFrame, key: Sequence[str]) -> Dat
     return known.where(F.col("_known").isNull() | (F.col(VERSION) > F.col("_known"))).drop("_known")
 
 
-def made_at(patches: DataFrame, patch_micros: int) -> DataFrame:
+def remains_of(patches: DataFrame, patch_number: int) -> DataFrame:
     """What remains of one patch among several."""
-    return patches.where(F.col(VERSION)["patch_micros"] == patch_micros)
+    return patches.where(F.col(VERSION)["patch"].isin(patch_number, -patch_number))
 
 
 def unpack(patch: DataFrame, key: Sequence[str]) -> Replacement:

@@ -1,44 +1,34 @@
-"""Inverted indexes as plain tables of postings, and looking up many conjunctive queries in them at once.
+"""Inverted indexes as plain tables of postings, and looking up many conjunctive searches in them at once.
 
-Each file indexes its own share of the holders, sorted by token. Building needs no shuffle, a common token is spread
-over all files, and a lookup reads only the Parquet pages whose statistics admit its tokens.
+Postings lie in one folder per bucket of tokens, sorted by the token's hash. A lookup opens only the folders of its
+tokens, and there reads only the Parquet pages whose statistics admit them.
 """
 
-from collections.abc import Collection, Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.operators.grouping import count_rows
 from contactlake.operators.joins import join_lookup
-from contactlake.sources.tables import inline_table
-
-TOKEN_HASH = "token_hash"
-_MAX_LISTED_KEYS = 1000
-
-
-def cluster_postings(postings: DataFrame, token: str) -> DataFrame:
-    """Order postings for storage. A hash groups them as the token would, and a radix sort on it takes half the time."""
-    return postings.withColumn(TOKEN_HASH, F.hash(token)).sortWithinPartitions(TOKEN_HASH)
+from contactlake.operators.pruning import covering_ranges, within_ranges
+from contactlake.sources.warehouse import Layout
 
+BUCKET, TOKEN_HASH = "token_bucket", "token_hash"
+POSTINGS_LAYOUT = Layout(sort_by=TOKEN_HASH, folder_by=BUCKET)
+# A bucket is the top four bits of the 32-bit hash.
+_BUCKET_SHIFT = 28
 
-def holders_of_all(postings: DataFrame, token: str, wanted: Mapping[int, Collection[str]]) -> DataFrame:
-    """For each `request_id` in `wanted`, the holders that have all of its distinct tokens; none if it has no token.
 
-    The clustered `postings` have one row per token and holder, and their other columns identify the holder.
-    """
-    holder = postings.drop(token, TOKEN_HASH).columns
-    pairs = [(request_id, value, len(values)) for request_id, values in wanted.items() for value in values]
-    requests = inline_table(postings.sparkSession, pairs, f"request_id bigint, {token} string, needed bigint")
-    hashes = [F.hash(F.lit(value)) for value in sorted(set().union(*wanted.values()))]
-    relevant = postings.where(F.col(TOKEN_HASH).isin(hashes))
-    found = count_rows(join_lookup(relevant, requests, token), ["request_id", "needed", *holder], "found")
-    return found.where("found >= needed").select("request_id", *holder)
+def as_postings(holders: DataFrame, key: list[str], tokens: Column) -> DataFrame:
+    """A row for each holder's `key` and each of its distinct `tokens`, with the columns for `POSTINGS_LAYOUT`."""
+    hashed = holders.select(F.explode(tokens).alias("token"), *key).withColumn(TOKEN_HASH, F.hash("token"))
+    return hashed.withColumn(BUCKET, F.shiftright(TOKEN_HASH, _BUCKET_SHIFT))
 
 
-def narrow_scan(table: DataFrame, holders: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join with few `holders`, let the scan of a table sorted by an integer key skip to their pages."""
-    keys = [str(value) for [value] in holders.select(key).take(_MAX_LISTED_KEYS + 1)]
-    if len(keys) > _MAX_LISTED_KEYS:
-        return table
-    return table.where(f"{key} IN ({', '.join(keys)})" if keys else "false")
+def holders_of(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each `search_id` in `wanted`, which has a row per `token`, the holders with `needed` of its tokens."""
+    key = postings.drop("token", TOKEN_HASH, BUCKET).columns
+    ranges = covering_ranges(wanted.select(F.hash("token")))
+    buckets = {bucket for low, high in ranges for bucket in range(low >> _BUCKET_SHIFT, (high >> _BUCKET_SHIFT) + 1)}
+    relevant = postings.where(F.col(BUCKET).isin(sorted(buckets)) & within_ranges(TOKEN_HASH, ranges))
+    found = count_rows(join_lookup(relevant, wanted, "token"), ["search_id", "needed", *key], "found")
+    return found.where("found >= needed").select("search_id", *key)

@@ -1,6 +1,6 @@
 """From raw tables to cleaned ones, and an audit of what that changes."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +17,30 @@ from contactlake.operators.cleaning import (
 from contactlake.operators.grouping import count_rows, with_zero_counts
 from contactlake.operators.joins import union_all
 from contactlake.operators.ordering import add_surrogate_id
-from contactlake.schemas import BASE_TABLES, CHANGE_HEADER, TENANTS, Tenant
-from contactlake.sources.tables import Tables, read_table, spread
+from contactlake.schemas import BASE_TABLES, CHANGE_HEADER, LISTING, TENANTS, Tenant
+from contactlake.sources.tables import Tables, read_table
 
 _OUTCOMES = ("null_values", "marker_values", "unparsed_values", "blank_values", "trimmed_values", "intact_values")
 
 
-def clean_values(raw: DataFrame) -> DataFrame:
+def clean_values(raw: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """Null the missing markers, then trim text and parse `created_at`, in a table or a change feed.
 
     Apply this once only: it turns `' NA '` into the text `'NA'`, which a second pass would take for a marker.
     """
-    left_alone = [*CHANGE_HEADER.names, "created_at"]
+    left_alone = [*CHANGE_HEADER.names, "created_at", *exclude]
     bare = trim_strings(nullify_markers(raw, left_alone), left_alone)
-    return parse_timestamp(bare, "created_at") if "created_at" in text_columns(raw) else bare
+    return parse_timestamp(bare, "created_at") if "created_at" in set(text_columns(raw)).difference(exclude) else bare
 
 
 def clean_table(raw: DataFrame) -> DataFrame:
-    """Clean the values and keep one of each set of equal rows, under the lowest `row_no` if there is one."""
+    """Clean the values and keep one of each set of equal rows, under the lowest `row_no` if there is one.
+
+    Contacts are partitioned by their listing, so that the search table's grouping reuses this one shuffle.
+    """
+    if set(LISTING) <= set(raw.columns):
+        listed = clean_values(raw, exclude=set(raw.columns).difference(LISTING)).repartition(*LISTING)
+        return drop_duplicates(clean_values(listed, exclude=LISTING))
     return drop_duplicates(clean_values(raw), "row_no" if "row_no" in raw.columns else None)
 
 
@@ -48,12 +54,12 @@ def clean_tables(raw: Tables) -> Tables:
 
 def read_cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, cleaned."""
-    return clean_table(spread(read_table(spark, data_dir, name)))
+    return clean_table(read_table(spark, data_dir, name))
 
 
 def read_with_repeats(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table or feed with its values cleaned. It saves the shuffle where repeated rows do no harm."""
-    return clean_values(spread(read_table(spark, data_dir, name)))
+    return clean_values(read_table(spark, data_dir, name))
 
 
 def read_cleaned_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = BASE_TABLES) -> Tables:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contactlake.functions.geo import is_on_earth
 from contactlake.functions.text import non_empty
+from contactlake.operators.changes import compare_rows
 from contactlake.operators.joins import join_lookup, union_all
 from contactlake.operators.nearest import nearest_neighbours
 from contactlake.operators.ordering import top_per_group
@@ -14,13 +15,16 @@ from contactlake.operators.predicates import contains
 from contactlake.operators.similar_sets import most_similar
 from contactlake.operators.sketches import distinct_sketch
 from contactlake.plans.cleaning import stack_mappings
+from contactlake.plans.incremental import Update
 from contactlake.plans.places import unique_places, with_contact_count, with_mapped_flag, with_state
+from contactlake.plans.search_table import read_search_table
 from contactlake.plans.technologies import place_technologies
 from contactlake.schemas import TENANT_A, TENANT_B, TENANTS, Tenant
 from contactlake.sources.tables import Tables
 from contactlake.sources.warehouse import Warehouse
 
-EXPORT_TABLE = "contacts"
+EXPORT_TABLE, CHANGES_TABLE = "contacts", "contact_changes"
+_LINK, _DETAILS = ["external_id", "contact_id"], ["emails", "title", "display_name", "tech_names"]
 
 
 def synced_places(tables: Tables, tenants: Sequence[Tenant] = TENANTS) -> DataFrame:
@@ -131,19 +135,50 @@ def estimate_reach(tables: Tables, tenants: Sequence[Tenant] = TENANTS) -> DataF
 
 def export_contacts(rows: DataFrame, tenant: Tenant, folder: str) -> None:
     """Replace the export in `<folder>/<tenant>` with the search rows of the tenant's accounts, under its ids only."""
-    own = rows.where(F.col(tenant.id_column).isNotNull()).withColumnRenamed(tenant.id_column, "external_id")
-    exported = own.select("external_id", "contact_id", "emails", "title", "display_name", "tech_names").distinct()
-    with Warehouse(rows.sparkSession, f"{folder}/{tenant.name}").transaction() as transaction:
-        transaction.replace(EXPORT_TABLE, exported)
+    _publish(_own_rows(rows, tenant), tenant, folder, EXPORT_TABLE)
+
+
+def export_changes(update: Update, tenant: Tenant, folder: str) -> None:
+    """Replace the changes in `<folder>/<tenant>` with those that take its export from before an update to after it.
+
+    A link of external id and contact is sent with all its later rows to `add` or `update`, or bare to `remove`. Only
+    the contacts that the update affected are compared, and a link whose rows come out the same is not sent.
+    """
+    before, after = (
+        _own_rows(join_lookup(read_search_table(side), update.affected, "contact_id", "semi", nulls_match=True), tenant)
+        for side in (update.before, update.after)
+    )
+    compared = compare_rows(before, after)
+    action = (
+        F.when(~F.bool_or("in_before"), "add")
+        .when(~F.bool_or("in_after"), "remove")
+        .when(F.bool_or(F.col("in_before") != F.col("in_after")), "update")
+    )
+    links = compared.groupBy(*_LINK).agg(action.alias("sync_action")).dropna(subset="sync_action")
+    sent = join_lookup(compared.where("in_after").select(*_LINK, *_DETAILS), links, _LINK, nulls_match=True)
+    removed = links.where("sync_action = 'remove'")
+    _publish(sent.unionByName(removed, allowMissingColumns=True), tenant, folder, CHANGES_TABLE)
 
 
-def read_exports(spark: SparkSession, folder: str, tenants: Sequence[Tenant] = TENANTS) -> DataFrame:
-    """The tenants' current exports as one table."""
+def read_exports(
+    spark: SparkSession, folder: str, table: str = EXPORT_TABLE, tenants: Sequence[Tenant] = TENANTS
+) -> DataFrame:
+    """The tenants' current exports, or their current changes, as one table."""
     return union_all(
-        Warehouse(spark, f"{folder}/{tenant.name}").read(EXPORT_TABLE).select(F.lit(tenant.name).alias("tenant"), "*")
+        Warehouse(spark, f"{folder}/{tenant.name}").read(table).select(F.lit(tenant.name).alias("tenant"), "*")
         for tenant in tenants
     )
 
 
+def _own_rows(rows: DataFrame, tenant: Tenant) -> DataFrame:
+    own = rows.where(F.col(tenant.id_column).isNotNull()).withColumnRenamed(tenant.id_column, "external_id")
+    return own.select(*_LINK, *_DETAILS).distinct()
+
+
+def _publish(rows: DataFrame, tenant: Tenant, folder: str, table: str) -> None:
+    with Warehouse(rows.sparkSession, f"{folder}/{tenant.name}").transaction() as transaction:
+        transaction.replace(table, rows)
+
+
 def _mapped(tables: Tables, tenants: Sequence[Tenant]) -> DataFrame:
     return stack_mappings(tables, tenants).dropna()

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.functions.geo import EARTH_RADIUS_KM, distance_km, is_on_earth
-from contactlake.functions.lexemes import query_lexemes
+from contactlake.functions.lexemes import holds_all, query_lexemes
 from contactlake.operators import predicates
 from contactlake.operators.grouping import with_zero_counts
-from contactlake.operators.joins import all_of, any_of
+from contactlake.operators.joins import any_of
 from contactlake.plans.search_table import LOWERED_COLUMNS
 from contactlake.schemas import TENANTS, Tenant
 
@@ -41,11 +41,6 @@ def in_crm(tenant: str, tenants: Sequence[Tenant] = TENANTS) -> Column:
     return any_of(F.col(known.id_column).isNotNull() for known in chosen)
 
 
-def holds_lexemes(wanted: Sequence[str]) -> Column:
-    """Whether a row's document holds all the lexemes. Asking for none matches nothing."""
-    return all_of(F.array_contains("document", lexeme) for lexeme in wanted) if wanted else F.lit(False)
-
-
 def search_field(rows: DataFrame, field: str, term: str) -> DataFrame:
     """The rows whose text column holds the term. `%` and `_` are wildcards unless escaped with a backslash."""
     return rows.where(field_contains(rows, field, term))
@@ -88,8 +83,8 @@ def mapped_to_any(rows: DataFrame, tenants: Sequence[Tenant] = TENANTS) -> DataF
 
 def search_text(rows: DataFrame, query: str) -> DataFrame:
     """The rows that hold every word of the query in some inflection. Stop words are ignored."""
-    [wanted] = query_lexemes(rows.sparkSession, [query])
-    return rows.where(holds_lexemes(wanted))
+    wanted = F.regexp_extract_all(F.lit(" ".join(query_lexemes(rows.sparkSession, query))), F.lit("[^ ]+"), 0)
+    return rows.where(holds_all("document", wanted))
 
 
 def search_near(rows: DataFrame, lat: float, long: float, radius_km: float) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from contactlake.functions.lexemes import lexemes, merge_lexemes
 from contactlake.operators.grouping import count_rows
-from contactlake.operators.joins import flag_known, join_lookup
-from contactlake.schemas import TENANTS, Tenant
+from contactlake.operators.joins import flag_known, join_lookup, union_all
+from contactlake.schemas import BASE_TABLES, LISTING, TENANTS, Tenant
 from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import Tables
 from contactlake.sources.warehouse import Snapshot, Transaction
@@ -40,7 +40,7 @@ def search_rows(tables: Tables, analyzer: Analyzer | None = lexemes, tenants: Se
     ids = [tenant.id_column for tenant in tenants]
     key = [*CONTACT_COLUMNS, *PLACE_COLUMNS, *ids]
     profiles = _place_profiles(tables, analyzer, tenants)
-    listings = count_rows(tables["contacts"], [*CONTACT_COLUMNS, "place_id"], "contact_rows")
+    listings = count_rows(tables["contacts"], LISTING, "contact_rows")
 
     copies = (F.col("contact_rows") * F.col("entity_rows")).cast("int")
     names = F.when(copies == 1, F.col("stack")).otherwise(F.sort_array(F.flatten(F.array_repeat("stack", copies))))
@@ -70,6 +70,12 @@ def search_rows(tables: Tables, analyzer: Analyzer | None = lexemes, tenants: Se
     return rows.drop("tech_lexemes")
 
 
+def at_places(tables: Tables, places: Sequence[DataFrame], nulls_match: bool = False) -> Tables:
+    """Raw or cleaned base tables, cut down to the `place_id`s that occur in any of `places`."""
+    wanted = union_all(rows.select("place_id") for rows in places).distinct()
+    return {name: join_lookup(tables[name], wanted, "place_id", "semi", nulls_match) for name in BASE_TABLES}
+
+
 def document_text() -> Column:
     """The text of a search row that full-text search covers; the place's name is no part of it."""
     return F.concat_ws(" ", *(F.coalesce(name, F.lit("")) for name in ("emails", "title", "tech_names")))

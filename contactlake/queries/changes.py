@@ -5,16 +5,25 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake.operators.joins import join_lookup
-from contactlake.plans import incremental
+from contactlake.operators.grouping import count_rows
+from contactlake.operators.joins import join_lookup, union_all
+from contactlake.plans import crm, incremental
 from contactlake.plans.cleaning import read_with_repeats
 from contactlake.plans.history import HISTORY_TABLE, contact_versions
+from contactlake.plans.indexes import TEXT_INDEX
+from contactlake.plans.ingest import ingest
+from contactlake.plans.refresh import refresh_from_tables
+from contactlake.plans.saved_searches import answer_requests
 from contactlake.plans.search_table import read_search_table
 from contactlake.queries.deliveries import ingest_entities_csv
 from contactlake.queries.workspace import base_warehouse, empty_warehouse, search_warehouse
-from contactlake.schemas import FEEDS
-from contactlake.sources.tables import Tables
+from contactlake.schemas import FEEDS, MAPPING_FEED, MAPPING_TABLES, TENANTS, Tenant
+from contactlake.sources.delivery import Delivery
+from contactlake.sources.scratch import scratch_path
+from contactlake.sources.tables import Tables, read_table
 
+# The archived delivery shows its tables as they were when the feeds began.
+FEEDS_BEGIN = datetime(2025, 1, 1, tzinfo=UTC)
 SECOND_WEEK = datetime(2025, 1, 8, tzinfo=UTC)
 
 
@@ -35,23 +44,70 @@ def merge_techstack_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_entity_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered places into the stored ones, and return these with what happened to each."""
     warehouse = base_warehouse(spark, data_dir, ["entities"])
-    statuses = incremental.upsert_entities(warehouse, ingest_entities_csv(spark, data_dir))
+    [statuses] = incremental.upsert(warehouse, {"entities": ingest_entities_csv(spark, data_dir)}, FEEDS_BEGIN).values()
     return join_lookup(warehouse.read("entities"), statuses, "place_id", "left").fillna({"status": "untouched"})
 
 
+def upsert_mapping_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the delivered mappings, and return the stored ones with what happened to each id and its search rows."""
+    warehouse = search_warehouse(spark, data_dir, with_base=True)
+    delivery = Delivery.open(spark, data_dir, MAPPING_TABLES)
+    statuses = incremental.upsert(warehouse, {name: ingest(delivery, name) for name in MAPPING_TABLES}, FEEDS_BEGIN)
+    snapshot = warehouse.snapshot()
+
+    def labelled(tenant: Tenant) -> DataFrame:
+        found = count_rows(read_search_table(snapshot), [tenant.id_column], "search_rows")
+        facts = statuses[tenant.table].join(found, tenant.id_column, "full")
+        rows = join_lookup(snapshot.read(tenant.table), facts, tenant.id_column, "left")
+        return rows.select(F.lit(tenant.name).alias("tenant"), "*").withColumnRenamed(tenant.id_column, "external_id")
+
+    return union_all(map(labelled, TENANTS)).fillna({"status": "untouched", "search_rows": 0})
+
+
+def merge_mapping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the stored mappings and search table from the mapping feed, week by week, and return the search table."""
+    return _merged_search_table(spark, data_dir, MAPPING_FEED)
+
+
 def incremental_search_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the stored search table from all three feeds, the first week's changes first, and return it."""
-    warehouse, feeds = search_warehouse(spark, data_dir, with_base=True), _feeds(spark, data_dir)
-    in_first_week = F.col("published_at") < SECOND_WEEK
-    for in_batch in (in_first_week, ~in_first_week):
-        incremental.apply_changes(warehouse, {name: feed.where(in_batch) for name, feed in feeds.items()})
-    return read_search_table(warehouse.snapshot())
+    """Update the stored search table from the contact, place and technology feeds, week by week, and return it."""
+    return _merged_search_table(spark, data_dir, *FEEDS.values())
 
 
 def incremental_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the stored text index from all three feeds, and list the entries added and removed."""
-    warehouse = search_warehouse(spark, data_dir, with_base=True, with_index=True)
-    return incremental.index_changes(incremental.apply_changes(warehouse, _feeds(spark, data_dir)))
+    """Update the stored text index from the three core feeds, and list the entries added and removed."""
+    warehouse = search_warehouse(spark, data_dir, with_base=True, indexes=[TEXT_INDEX])
+    feeds = incremental.read_feeds(spark, data_dir, list(FEEDS.values()))
+    return incremental.index_changes(incremental.apply_changes(warehouse, feeds))
+
+
+def compact_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge and compact each week of all feeds, let the first week arrive once more, and return the search table."""
+    warehouse = search_warehouse(spark, data_dir, with_base=True, indexes=[TEXT_INDEX])
+    weeks = _by_week(incremental.read_feeds(spark, data_dir))
+    for week in weeks:
+        incremental.apply_changes(warehouse, week)
+        incremental.compact(warehouse)
+    return read_search_table(incremental.apply_changes(warehouse, weeks[0]).after)
+
+
+def sync_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the saved searches through the indexes, before and after all feeds have updated every stored table."""
+    warehouse, requests = empty_warehouse(spark), read_table(spark, data_dir, "search_requests")
+    refresh_from_tables(warehouse, data_dir)
+    before = answer_requests(warehouse.snapshot(), requests).withColumnRenamed("matches", "matches_before")
+    for week in _by_week(incremental.read_feeds(spark, data_dir)):
+        incremental.apply_changes(warehouse, week)
+    return before.drop("preview_ids").join(answer_requests(warehouse.snapshot(), requests), ["request_id", "valid"])
+
+
+def export_tenant_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export to each tenant what all feeds add, update and remove among its contacts, and read the exports back."""
+    warehouse, folder = search_warehouse(spark, data_dir, with_base=True), scratch_path(spark, "exports")
+    update = incremental.apply_changes(warehouse, incremental.read_feeds(spark, data_dir))
+    for tenant in TENANTS:
+        crm.export_changes(update, tenant, folder)
+    return crm.read_exports(spark, folder, crm.CHANGES_TABLE)
 
 
 def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,5 +119,14 @@ def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(HISTORY_TABLE)
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> Tables:
-    return {table: read_with_repeats(spark, data_dir, feed) for table, feed in FEEDS.items()}
+def _merged_search_table(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    warehouse = search_warehouse(spark, data_dir, with_base=True)
+    for week in _by_week(incremental.read_feeds(spark, data_dir, feeds)):
+        incremental.apply_changes(warehouse, week)
+    return read_search_table(warehouse.snapshot())
+
+
+def _by_week(feeds: Tables) -> list[Tables]:
+    """The changes published in the first week, and the rest."""
+    early = F.col("published_at") < SECOND_WEEK
+    return [{name: feed.where(in_batch) for name, feed in feeds.items()} for in_batch in (early, ~early)]

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.plans.cleaning import stack_mappings
+from contactlake.plans.delivery_audit import audit
 from contactlake.plans.exploration import FINDINGS, explore
 from contactlake.plans.ingest import infer_file_types, ingest, read_inferred, seed_empty_mappings
 from contactlake.queries.workspace import empty_warehouse, restore_files
-from contactlake.schemas import CORE_TABLES, MAPPING_TABLES, TENANTS
+from contactlake.schemas import BASE_TABLES, CORE_TABLES, MAPPING_TABLES, TENANTS
 from contactlake.sources.delivery import Delivery
 from contactlake.sources.scratch import scratch_path
 
@@ -17,6 +18,11 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Delivery.open(spark, restore_files(spark, data_dir)).report()
 
 
+def audit_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each dataset was delivered, with the CRM accounts expected too, and whether search would work."""
+    return audit(Delivery.open(spark, restore_files(spark, data_dir)), [*BASE_TABLES, "crm_accounts"])
+
+
 def ingest_contacts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered contacts, typed, cleaned and numbered in file order."""
     return ingest(Delivery.open(spark, data_dir, ["contacts"]), "contacts")

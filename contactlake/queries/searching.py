@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from contactlake.functions.lexemes import lexemes
 from contactlake.functions.web_lexemes import web_lexemes
+from contactlake.operators.grouping import count_rows
 from contactlake.operators.ordering import count_and_preview
 from contactlake.operators.predicates import compare
 from contactlake.plans import search
-from contactlake.plans.cleaning import read_cleaned_tables
-from contactlake.plans.saved_searches import answer_requests
-from contactlake.plans.search_table import SEARCH_TABLE, Analyzer, document_text, read_search_table, search_rows
-from contactlake.plans.substring_index import search_substrings, store_substring_index
-from contactlake.plans.text_index import search_postings
-from contactlake.plans.user_sql import run_sql
-from contactlake.queries.workspace import empty_warehouse, search_warehouse
+from contactlake.plans.cleaning import clean_tables, read_cleaned_tables
+from contactlake.plans.indexes import SUBSTRING_INDEX, TEXT_INDEX
+from contactlake.plans.saved_searches import answer_requests, matching_rows
+from contactlake.plans.search_table import SEARCH_TABLE, Analyzer, at_places, document_text, search_rows
+from contactlake.plans.searches import contact_text_requests
+from contactlake.plans.user_sql import SqlSession, run_sql, stored_tables
+from contactlake.queries.workspace import search_warehouse
+from contactlake.schemas import MAPPING_TABLES, TENANT_A
 from contactlake.sources.scratch import materialize
-from contactlake.sources.tables import read_table
+from contactlake.sources.tables import read_table, read_tables
 
 CONTACTS_PER_STATE_SQL = """
     SELECT e.state_abbr, count(DISTINCT c.id) AS contact_count, count(DISTINCT e.place_id) AS place_count
@@ -29,6 +31,14 @@ CONTACTS_PER_STATE_SQL = """
     )
     GROUP BY e.state_abbr
 """
+EXAMPLE_STATEMENTS = (
+    "SELECT contact_id FROM flattened_data WHERE title LIKE '%finance%' ORDER BY 1; -- remark",
+    "DESCRIBE contacts",
+    "EXPLAIN SELECT * FROM techstacks",
+    "SELECT salary FROM contacts",
+    "DROP TABLE entities",
+    "SELECT place_id FROM entities EXCEPT SELECT place_id FROM customera ORDER BY 1 NULLS LAST",
+)
 
 
 def search_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +85,12 @@ def filter_email_tech_population(spark: SparkSession, data_dir: str) -> DataFram
 
 def crm_tenant_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts at places in tenant a's CRM."""
-    return search.mapped_to(_rows(spark, data_dir), "a")
+    return search.mapped_to(_rows_at_places_of(spark, data_dir, TENANT_A.table), TENANT_A.name)
 
 
 def crm_any_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts at places in any tenant's CRM."""
-    return search.mapped_to_any(_rows(spark, data_dir))
+    return search.mapped_to_any(_rows_at_places_of(spark, data_dir, *MAPPING_TABLES))
 
 
 def search_count_and_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +110,12 @@ def run_user_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(spark, visible, CONTACTS_PER_STATE_SQL, {"title": "finance", "population": 10_000})
 
 
+def run_sql_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each of six statements on the stored tables, among them a wrong one and one that would write."""
+    tables = stored_tables(search_warehouse(spark, data_dir, with_base=True).snapshot())
+    return SqlSession(spark, tables).run_all(EXAMPLE_STATEMENTS)
+
+
 def document_lexemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search row's searchable text and its lexemes."""
     return _documents(_rows(spark, data_dir, lexemes))
@@ -117,28 +133,32 @@ def search_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved search answered from the stored search table, with its match count and a preview."""
-    rows = read_search_table(search_warehouse(spark, data_dir).snapshot())
-    return answer_requests(rows, read_table(spark, data_dir, "search_requests"))
+    return answer_requests(search_warehouse(spark, data_dir).snapshot(), read_table(spark, data_dir, "search_requests"))
 
 
 def search_text_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved full-text search answered through the stored text index."""
+    snapshot = search_warehouse(spark, data_dir, indexes=[TEXT_INDEX]).snapshot()
     requests = read_table(spark, data_dir, "search_requests").where("kind = 'text'")
-    found = search_postings(search_warehouse(spark, data_dir, with_index=True).snapshot(), requests)
-    return found.select("request_id", "contact_id", "emails", "title", "sfdc_id", "hubspot_id")
+    return matching_rows(snapshot, requests, ["contact_id", "emails", "title", "sfdc_id", "hubspot_id"])
 
 
 def search_substring_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved substring search on titles and e-mails answered through the stored trigram index."""
-    warehouse = empty_warehouse(spark)
-    with warehouse.transaction() as transaction:
-        store_substring_index(transaction, _rows(spark, data_dir))
-    return search_substrings(warehouse.snapshot(), read_table(spark, data_dir, "search_requests"))
+    snapshot = search_warehouse(spark, data_dir, indexes=[SUBSTRING_INDEX]).snapshot()
+    requests = contact_text_requests(read_table(spark, data_dir, "search_requests"))
+    return count_rows(matching_rows(snapshot, requests, ["contact_id"]), ["request_id", "contact_id"], "matches")
 
 
 def _documents(rows: DataFrame) -> DataFrame:
     return rows.select("contact_id", "sfdc_id", "hubspot_id", document_text().alias("document_text"), "document")
 
 
+def _rows_at_places_of(spark: SparkSession, data_dir: str, *mappings: str) -> DataFrame:
+    """Just the search rows of mapped places; the other contacts are dropped before they are cleaned."""
+    raw = read_tables(spark, data_dir)
+    return search_rows(clean_tables(at_places(raw, [raw[name] for name in mappings])), analyzer=None)
+
+
 def _rows(spark: SparkSession, data_dir: str, analyzer: Analyzer | None = None) -> DataFrame:
     return search_rows(read_cleaned_tables(spark, data_dir), analyzer)

@@ -1,5 +1 @@
-FROM (
-    SELECT DISTINCT unnest(['a', 'b']) AS tenant, unnest([sfdc_id, hubspot_id]) AS external_id,
-        contact_id, emails, title, display_name, tech_names
-    FROM {{search_rows}}
-) WHERE external_id IS NOT NULL
+FROM {{exports_of({{search_rows}})}}

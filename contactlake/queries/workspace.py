@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 from contactlake.plans.cleaning import read_cleaned_tables
+from contactlake.plans.indexes import store_indexes
 from contactlake.plans.search_table import store_search_table
-from contactlake.plans.text_index import store_text_index
 from contactlake.schemas import BASE_TABLES
 from contactlake.sources.csv_lines import ARCHIVE_TABLE, unpack_archive
 from contactlake.sources.scratch import scratch_path
@@ -35,12 +35,11 @@ def base_warehouse(spark: SparkSession, data_dir: str, names: Iterable[str] = BA
 
 
 def search_warehouse(
-    spark: SparkSession, data_dir: str, with_base: bool = False, with_index: bool = False
+    spark: SparkSession, data_dir: str, with_base: bool = False, indexes: Iterable[str] = ()
 ) -> Warehouse:
-    """A warehouse with the search table, and on request the base tables and the text index."""
+    """A warehouse with the search table, and on request the base tables and some indexes."""
     warehouse = base_warehouse(spark, data_dir) if with_base else empty_warehouse(spark)
     with warehouse.transaction() as transaction:
         store_search_table(transaction, transaction.read_all() if with_base else read_cleaned_tables(spark, data_dir))
-        if with_index:
-            store_text_index(transaction)
+        store_indexes(transaction, indexes)
     return warehouse

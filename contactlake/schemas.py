@@ -69,6 +69,7 @@ RAW_SCHEMAS = {
     "contact_changes": StructType(CHANGE_HEADER.fields + CONTACTS.fields),
     "entity_changes": StructType(CHANGE_HEADER.fields + ENTITIES.fields),
     "techstack_changes": StructType(CHANGE_HEADER.fields + without(TECHSTACKS, "row_no").fields),
+    "mapping_changes": StructType([*CHANGE_HEADER, *_schema(tenant=TEXT, external_id=TEXT, place_id=BIGINT)]),
     "search_requests": _schema(
         request_id=BIGINT, kind=TEXT, field_name=TEXT, term=TEXT, tech_term=TEXT, comparison=TEXT, threshold=DOUBLE
     ),
@@ -78,6 +79,15 @@ CORE_TABLES = ("contacts", "entities", "techstacks")
 MAPPING_TABLES = tuple(tenant.table for tenant in TENANTS)
 BASE_TABLES = CORE_TABLES + MAPPING_TABLES
 
-# The change feed that follows each table, and the columns by which a change finds its rows.
+# All that the search table takes from a contact.
+LISTING = ("id", "emails", "title", "place_id")
+
+# The change feed that follows each core table, the one that follows all mappings, and how a change finds its rows.
 FEEDS = {"contacts": "contact_changes", "entities": "entity_changes", "techstacks": "techstack_changes"}
-CHANGE_KEYS = {"contacts": ["id"], "entities": ["place_id"], "techstacks": ["place_id", "name", "type"]}
+MAPPING_FEED = "mapping_changes"
+CHANGE_KEYS = {
+    "contacts": ["id"],
+    "entities": ["place_id"],
+    "techstacks": ["place_id", "name", "type"],
+    **{tenant.table: [tenant.id_column] for tenant in TENANTS},
+}

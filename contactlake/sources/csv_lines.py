@@ -2,13 +2,14 @@
 
 A folder of CSV files may hold, for each dataset:
 
-- one file named after it, such as `contacts.csv`, `places.csv` or `customerA_mapping.csv`;
-- a subfolder of files, each with its own header: `contacts/1.csv`, `contacts/2.csv`;
+- files named after it, such as `contacts.csv`, `contacts-2024.csv.gz`, `places.csv` or `customerA_mapping.csv`;
+- a subfolder of files at any depth, each with its own header: `contacts/1.csv`, `contacts/2024/a.csv`;
 - files cut into pieces at line ends: `dataset=contacts/file_id=1/part-00000.txt`.
 
-An archive is the table `csv_lines.parquet`, with one row per line.
+Every other file is reported as not loaded. An archive is the table `csv_lines.parquet`, with one row per line.
 """
 
+import logging
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -22,14 +23,19 @@ from pyspark.sql import functions as F
 from contactlake.operators.joins import join_lookup
 from contactlake.schemas import MAPPING_TABLES
 from contactlake.sources import files
-from contactlake.sources.csv_records import FILE
+from contactlake.sources.csv_records import FILE, chunk_in_place, gather_chunks
 from contactlake.sources.tables import inline_table, read_table, table_path
 
+logger = logging.getLogger(__name__)
+
 ARCHIVE_TABLE = "csv_lines"
 
 _DATASET_ALIASES = {"places": "entities", **{f"{table}_mapping": table for table in MAPPING_TABLES}}
-_WHOLE_FILE = re.compile(r"(?P<dataset>\w+)(?:/(?:(?P<file_id>0|[1-9]\d{0,17})|[^/]+))?\.csv")
+_WHOLE_FILE = re.compile(r"(?P<dataset>\w+?)(?:/(?P<file_id>0|[1-9]\d{0,17})|(?:[-. /]|_\d).*?)??\.csv(?:\.gz|\.bz2)?")
 _PIECE = re.compile(r"dataset=(?P<dataset>[^/]+)/file_id=(?P<file_id>-?\d+)/part-(?P<piece>\d+)[^/]*")
+_HIDDEN = re.compile(r"(?:^|/)[_.]")
+# What Spark's writers leave beside their data.
+_BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS|\.[^/]*\.crc)$")
 
 
 class _Piece(NamedTuple):
@@ -41,30 +47,32 @@ class _Piece(NamedTuple):
     path: str
 
 
-def read_lines(spark: SparkSession, folder: str, datasets: Sequence[str] | None = None) -> DataFrame:
-    """The lines of some or all datasets, as `split_records` takes them, from a folder's archive or its files."""
+def read_chunks(
+    spark: SparkSession,
+    folder: str,
+    datasets: Sequence[str] | None = None,
+    listed: Sequence[files.FileInfo] | None = None,
+) -> DataFrame:
+    """Some or all datasets as chunks of lines, from a folder's archive or its files, which may be `listed` already."""
     is_wanted = F.lit(True) if datasets is None else F.col("dataset").isin(list(datasets))
     if files.exists(spark, table_path(folder, ARCHIVE_TABLE)):
-        return archived_lines(read_table(spark, folder, ARCHIVE_TABLE).where(is_wanted))
+        return gather_chunks(read_table(spark, folder, ARCHIVE_TABLE).where(is_wanted))
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
-    pieces = [piece for piece in _find_pieces(spark, folder) if datasets is None or piece.dataset in datasets]
+    pieces = []
+    for piece in _find_pieces(listed or files.list_files(spark, folder, with_hidden=True)):
+        if datasets is None or piece.dataset in datasets:
+            pieces.append(piece)
+        else:
+            logger.warning("Not loading %s: the dataset %s is not asked for", piece.path, piece.dataset)
     listing = inline_table(spark, pieces, "dataset string, file_id bigint, offset bigint, path string")
     # A scan yields nothing for an empty file. A leading empty line keeps every file in the load report.
-    blanks = archived_lines(listing.where("offset = 0").withColumns({"line_id": F.lit(-1), "line_text": F.lit("")}))
-    scanned = spark.read.text([files.literal_path(piece.path) for piece in pieces], lineSep="\n").select(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("path"),
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
-    )
-    lines = join_lookup(scanned, listing, "path").withColumn("split", F.col("offset") + F.col("file_block_start"))
-    return lines.select(*blanks.columns).unionByName(blanks)
-
-
-def archived_lines(archive: DataFrame) -> DataFrame:
-    """The rows of an archive as `split_records` takes them: `line_id` alone orders them."""
-    return archive.select(*FILE, F.lit(0).cast("bigint").alias("split"), "line_id", "line_text")
+    blanks = listing.where("offset = 0").selectExpr(*FILE, "struct(-1L AS split, 0L AS part) AS chunk", r"'\n' AS text")
+    scanned = spark.read.text([files.literal_path(piece.path) for piece in pieces], lineSep="\n")
+    chunks = chunk_in_place(scanned.select("_metadata.file_path", "_metadata.file_block_start", "value"))
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    chunk = F.struct((F.col("offset") + F.col("file_block_start")).alias("split"), "part").alias("chunk")
+    return join_lookup(chunks.withColumn("path", path), listing, "path").select(*FILE, chunk, "text").union(blanks)
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
@@ -74,11 +82,20 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     ordered.select(*FILE, "line_text").write.partitionBy(*FILE).text(folder)
 
 
-def _find_pieces(spark: SparkSession, folder: str) -> list[_Piece]:
-    """The stored files that fit a layout. Those without a number take the free ones, in order of name."""
-    listed = files.list_files(spark, folder)
-    cut = [(match, file) for file in listed if (match := _PIECE.fullmatch(file.name))]
-    whole = [(match, file) for file in listed if (match := _WHOLE_FILE.fullmatch(file.name.lower()))]
+def _find_pieces(listed: Sequence[files.FileInfo]) -> list[_Piece]:
+    """The stored files that fit a layout. Those without a number of their own take the free ones, in order of name."""
+    cut, whole = [], []
+    for file in listed:
+        if _BOOKKEEPING.search(file.name):
+            continue
+        if _HIDDEN.search(file.name):
+            logger.warning("Not loading %s: a name that starts with '_' or '.' is hidden", file.path)
+        elif match := _PIECE.fullmatch(file.name):
+            cut.append((match, file))
+        elif match := _WHOLE_FILE.fullmatch(file.name.lower()):
+            whole.append((match, file))
+        else:
+            logger.warning("Not loading %s: it is not named like a CSV file of a dataset", file.path)
     taken = {int(match["file_id"]) for match, _ in cut + whole if match["file_id"]}
     free_ids = (number for number in count(1) if number not in taken)
 
@@ -89,5 +106,9 @@ def _find_pieces(spark: SparkSession, folder: str) -> list[_Piece]:
         lengths[delivered] += file.size
     for match, file in whole:
         dataset = _DATASET_ALIASES.get(match["dataset"], match["dataset"])
-        pieces.append(_Piece(dataset, int(match["file_id"] or next(free_ids)), 0, file.path))
+        is_free = match["file_id"] and (dataset, int(match["file_id"])) not in lengths
+        delivered = (dataset, int(match["file_id"]) if is_free else next(free_ids))
+        logger.info("Reading %s as %s file %d", file.name, *delivered)
+        pieces.append(_Piece(*delivered, 0, file.path))
+        lengths[delivered] = file.size
     return pieces

@@ -6,9 +6,16 @@ quotes; a window over those flags alone settles how it really begins; then all c
 records that straddle two chunks are shuffled together.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactlake.sources.scratch import materialize
+
 FILE = ["dataset", "file_id"]
 LINES_PER_CHUNK = 4096
 
@@ -18,21 +25,52 @@ _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
 
 
-def split_records(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Turn physical lines into records.
+def chunk_in_place(scanned: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Join the lines of a text scan into chunks within the task that reads them, so that no text is shuffled.
+
+    `scanned` holds `file_path`, `file_block_start` and each line's `value`. Within a block, `part` orders the chunks.
+    """
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines_before = 0
+        for batch in batches:
+            block_ends = [pc.run_end_encode(batch[name]).run_ends for name in ("file_path", "file_block_start")]
+            bounds = np.unique(np.concatenate([np.arange(0, len(batch), lines_per_chunk), *block_ends]))
+            text = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["value"]), "\n")
+            chunks = batch.drop_columns("value").take(bounds[:-1])
+            yield chunks.append_column("part", pa.array(lines_before + bounds[:-1])).append_column("text", text)
+            lines_before += len(batch)
+
+    joined = scanned.mapInArrow(join_lines, "file_path string, file_block_start bigint, part bigint, text string")
+    return joined.withColumn("text", F.concat("text", F.lit("\n")))
+
+
+def gather_chunks(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Chunks of the `line_text` of an archive, whose rows lie in no order and have to be shuffled by `line_id`."""
+    chunk = F.expr(f"struct(0L AS split, line_id div {lines_per_chunk:d} AS part)")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    return lines.groupBy(*FILE, chunk.alias("chunk")).agg(
+        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")
+    )
+
+
+def split_records(chunks: DataFrame) -> DataFrame:
+    """Turn chunks of physical lines into records.
 
-    `lines` holds `dataset`, `file_id` and `line_text`, ordered within a file by `split`, then `line_id`. The result
+    `chunks` holds `dataset`, `file_id` and the `text` of whole lines, ordered within a file by `chunk`. The result
     holds each record's `fields`, ordered by `chunk`, then by `position`, which is consecutive within a chunk. Every
     file keeps at least one row, with null fields if need be; `open_quote` tells that the file ends inside quotes.
     """
-    chunks = _chunks(lines, lines_per_chunk)
+    flags = ["is_first", "starts_open", "open_quote"]
+    # Few chunks have a flag set. Stored, they measure small enough to be sent to the text instead of the other way.
+    flagged = materialize(_quote_states(chunks).where(" OR ".join(flags)), "quote-states")
     text = (
         F.when(F.col("is_first"), _without_mark(F.col("text")))
         .when(F.col("starts_open"), _reopened(F.col("text")))
         .otherwise(F.col("text"))
     )
     records = F.regexp_extract_all(text, F.lit(rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"), 1)
-    pieces = chunks.join(_quote_states(chunks), [*FILE, "chunk"]).select(
+    pieces = chunks.join(flagged, [*FILE, "chunk"], "left").fillna(False, flags).select(
         *FILE,
         "chunk",
         "open_quote",
@@ -43,14 +81,6 @@ def split_records(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> D
     return _stitch(pieces).select(*FILE, "chunk", "position", "open_quote", _fields(F.col("record")).alias("fields"))
 
 
-def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    chunk = F.struct("split", F.expr(f"line_id div {lines_per_chunk:d}").alias("part"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
-    return lines.groupBy(*FILE, chunk.alias("chunk")).agg(
-        F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")
-    )
-
-
 def _quote_states(chunks: DataFrame) -> DataFrame:
     """Per chunk: whether it `starts_open`, and if so the chunk that its first record was `opened_in`."""
     text = F.col("text")

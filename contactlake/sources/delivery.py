@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from contactlake.operators.joins import join_lookup
 from contactlake.operators.ordering import number_runs, preview
-from contactlake.sources.csv_lines import read_lines
-from contactlake.sources.csv_records import FILE, LINES_PER_CHUNK, split_records
+from contactlake.sources.csv_lines import read_chunks
+from contactlake.sources.csv_records import FILE, split_records
+from contactlake.sources.files import FileInfo
 from contactlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -21,17 +22,23 @@ _ORDER = ["_record_file_id", "_record_chunk", "_record_position"]
 class Delivery:
     """CSV files split into records once. An unreadable file adds no rows and never stops the others."""
 
-    def __init__(self, lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK):
-        self.spark = lines.sparkSession
-        self._records = materialize(_with_shape(split_records(lines, lines_per_chunk)), "records")
+    def __init__(self, chunks: DataFrame):
+        self.spark = chunks.sparkSession
+        self._records = materialize(_with_shape(split_records(chunks)), "records")
         self._files = materialize(_check_files(self._records), "files")
         for dataset, file_id, status in self._files.where("status != 'ok'").select(*FILE, "status").toLocalIterator():
             logger.warning("Skipping unreadable %s file %d: %s", dataset, file_id, status)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, datasets: Sequence[str] | None = None) -> "Delivery":
-        """Read some or all datasets from a folder laid out as `csv_lines` describes."""
-        return cls(read_lines(spark, folder, datasets))
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        datasets: Sequence[str] | None = None,
+        listed: Sequence[FileInfo] | None = None,
+    ) -> "Delivery":
+        """Read some or all datasets from a folder laid out as `csv_lines` describes, logging each file left out."""
+        return cls(read_chunks(spark, folder, datasets, listed))
 
     def report(self) -> DataFrame:
         """Per file: its `status`, and if that is `ok` its `row_count` and lower-cased `column_names`."""

@@ -18,8 +18,8 @@ class FileInfo(NamedTuple):
     modified: int
 
 
-def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """The files at any depth below a folder, by name. Like Spark, this skips names that start with `_` or `.`."""
+def list_files(spark: SparkSession, folder: str, with_hidden: bool = False) -> list[FileInfo]:
+    """The files at any depth below a folder, by name. As for Spark, names that start with `_` or `.` are hidden."""
     file_system, root = _resolve(spark, folder)
     pending = [("", root)] if file_system.exists(root) else []
     found = []
@@ -28,7 +28,7 @@ def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
         for status in file_system.listStatus(parent):
             path = status.getPath()
             name = path.getName()
-            if name.startswith(("_", ".")):
+            if name.startswith(("_", ".")) and not with_hidden:
                 continue
             if status.isDirectory():
                 pending.append((f"{prefix}{name}/", path))
@@ -53,12 +53,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, resolved = _resolve(spark, path)
-    return file_system.getFileStatus(resolved).getLen()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, resolved = _resolve(spark, path)
@@ -82,14 +76,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder within `parent`. It, and nothing else, is removed when the application exits."""
+class OwnFolder:
+    """A new, uniquely named folder within `parent`. Only the object that named a folder can remove it."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/contactlake-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
         self._file_system, self._resolved = _resolve(spark, self.path)
-        self._file_system.mkdirs(self._resolved)
-        self._file_system.deleteOnExit(self._resolved)
 
     def remove(self) -> None:
         """Remove the folder now."""
@@ -97,6 +89,15 @@ class TemporaryFolder:
         self._file_system.delete(self._resolved, True)
 
 
+class TemporaryFolder(OwnFolder):
+    """A folder of our own that is removed when the application exits, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "contactlake-")
+        self._file_system.mkdirs(self._resolved)
+        self._file_system.deleteOnExit(self._resolved)
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

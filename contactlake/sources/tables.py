@@ -1,7 +1,6 @@
 """Raw tables in a data folder, each stored as `<name>.parquet`."""
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from contactlake.schemas import BASE_TABLES, RAW_SCHEMAS
-from contactlake.sources import files
 
 type Tables = dict[str, DataFrame]
 
-_SPREAD_FROM_BYTES, _SPREAD_BELOW_BYTES = 2 << 20, 24 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or a folder of files."""
@@ -26,20 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a small scan out to all cores ahead of costly work on each row.
-
-    Parquet splits only between row groups, so a file of a few megabytes would keep one core busy and the rest idle.
-    A tiny scan is not worth the shuffle, and a large one splits by itself; both are returned as they are.
-    """
-    spark, paths = scan.sparkSession, scan.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(paths) >= cores:
-        return scan
-    size = sum(files.size(spark, unquote(path)) for path in paths)
-    return scan.repartition(cores) if _SPREAD_FROM_BYTES <= size < _SPREAD_BELOW_BYTES else scan
-
-
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = BASE_TABLES) -> Tables:
     """Several raw tables, by name."""
     return {name: read_table(spark, data_dir, name) for name in names}

@@ -2,19 +2,20 @@
 
 Parquet has no atomic overwrite and no `MERGE`. So Spark always writes to a new folder under `data/`, and a small
 JSON manifest under `commits/`, published last, says which folders make up each table. A failed job leaves only
-unlisted folders behind, a job may read the table that it replaces, and nothing is ever deleted.
+unlisted folders behind, and a job may read the table that it replaces.
 
 Keyed changes are written as patches beside the table and joined in on reading, so a batch costs what it changes
 rather than what the table holds. `Transaction.compact` folds the patches in. There is one writer at a time.
 """
 
 import json
-import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +26,17 @@ from contactlake.sources import files
 
 # Beyond this many, the patches of a table are rewritten as one.
 _MAX_PATCHES = 32
+# This many appended folders of one generation are rewritten as one of the next.
+_APPENDS_PER_GENERATION = 8
+# Sorted tables get small Parquet pages, since a page is the least that a lookup reads.
+_SORTED_PAGE_ROWS = 1024
+
+
+class Layout(NamedTuple):
+    """How a table's rows are arranged for lookups: sorted by one column, and in subfolders by another."""
+
+    sort_by: str | None = None
+    folder_by: str | None = None
 
 
 @dataclass
@@ -33,10 +45,12 @@ class TableEntry:
 
     schema: dict
     folders: list[str]
+    layout: Sequence[str | None] = Layout()
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     folded_versions: list[str] = field(default_factory=list)
-    last_patch_micros: int = 0
+    patch_number: int = 0
+    appends: int = 0
 
 
 class Snapshot:
@@ -65,6 +79,11 @@ class Snapshot:
         """The named tables, or all of them."""
         return {name: self.read(name) for name in (self.entries if names is None else names)}
 
+    def folders(self) -> set[str]:
+        """The folders that make up the tables."""
+        entries = self.entries.values()
+        return {name for entry in entries for name in entry.folders + entry.patches + entry.folded_versions}
+
     def _patch(self, entry: TableEntry) -> DataFrame:
         """A table's patches as one."""
         rows = self._scan(entry.patches, changes.patch_schema(StructType.fromJson(entry.schema)))
@@ -77,9 +96,13 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot under change. It reads its own writes; nobody else sees them before the commit."""
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's schema and rows, or create it."""
-        self.entries[name] = TableEntry(rows.schema.jsonValue(), [self._write(name, rows)])
+    def __init__(self, start: Snapshot, written: dict[str, files.OwnFolder]):
+        super().__init__(start.spark, start.root, start.number, {})
+        self.entries, self._written = start.entries, written
+
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        """Replace a table's schema, layout and rows, or create it."""
+        self.entries[name] = TableEntry(rows.schema.jsonValue(), [self._write(name, rows, *layout)], layout)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
@@ -102,12 +125,20 @@ class Transaction(Snapshot):
             has_rows = files.exists(self.spark, f"{self.root}/{part}")
             self.entries[name] = TableEntry(schema.jsonValue(), [part] if has_rows else [])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that takes no keyed changes, or create it."""
-        entry = self.entries.setdefault(name, TableEntry(rows.schema.jsonValue(), []))
+    def append(self, name: str, rows: DataFrame, sort_by: str | None = None) -> None:
+        """Add rows to a table that takes no keyed changes, or create it.
+
+        Folders merge like the digits of a counter, so `n` appends leave `log n` folders and rewrite a row as often.
+        """
+        entry = self.entries.setdefault(name, TableEntry(rows.schema.jsonValue(), [], Layout(sort_by)))
         if entry.key:
             raise ValueError(f"{name} is changed by key {entry.key}; it cannot be appended to")
-        entry.folders.append(self._write(name, rows))
+        entry.folders.append(self._write(name, rows, sort_by))
+        carry = entry.appends = entry.appends + 1
+        while carry % _APPENDS_PER_GENERATION == 0:
+            generation = self._scan(entry.folders[-_APPENDS_PER_GENERATION:], rows.schema)
+            entry.folders[-_APPENDS_PER_GENERATION:] = [self._write(name, generation, sort_by)]
+            carry //= _APPENDS_PER_GENERATION
 
     def merge(self, name: str, feed: DataFrame, key: Sequence[str]) -> changes.Replacement:
         """Apply a batch of a change feed. Per key the latest change wins, in whatever batch it came, however often.
@@ -115,21 +146,26 @@ class Transaction(Snapshot):
         Returns the part of the batch that took effect, which is worked out from the patches without reading the table.
         """
         entry = self._start_patch(name, key)
-        patch = changes.patch_from_feed(feed, key, StructType.fromJson(entry.schema), entry.last_patch_micros)
-        self._add_patch(name, patch)
-        return changes.unpack(changes.made_at(self._patch(entry), entry.last_patch_micros), key)
+        self._add_patch(name, changes.patch_from_feed(feed, key, StructType.fromJson(entry.schema), entry.patch_number))
+        return changes.unpack(changes.remains_of(self._patch(entry), entry.patch_number), key)
+
+    def upsert(self, name: str, delivered: changes.Replacement, as_of: datetime) -> changes.Replacement:
+        """Like `merge`, for the rows that some keys had at a time: changes made up to then lose, and later ones win."""
+        entry = self._start_patch(name, delivered.keys.columns)
+        self._add_patch(name, changes.patch_from_rows(*delivered, entry.patch_number, as_of))
+        return changes.unpack(changes.remains_of(self._patch(entry), entry.patch_number), entry.key)
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Put `rows` in place of all rows of the distinct `keys`, as of now. Returns them as they were stored."""
+        """Put `rows` in place of all rows of the distinct `keys` of a derived table, and return them as stored."""
         entry = self._start_patch(name, keys.columns)
-        stored = self._add_patch(name, changes.patch_from_rows(keys, rows, entry.last_patch_micros))
+        stored = self._add_patch(name, changes.patch_from_rows(keys, rows, entry.patch_number, as_of=None))
         return changes.unpack(stored, entry.key).rows
 
-    def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
+    def compact(self, name: str) -> None:
         """Rewrite a table as one folder. The versions of its keys are kept, so a late older change still loses."""
         entry, rows = self.entries[name], self.read(name)
         if entry.patches or len(entry.folders) > 1:
-            entry.folders = [self._write(name, rows.sortWithinPartitions(*sort_by) if sort_by else rows)]
+            entry.folders, entry.appends = [self._write(name, rows, *entry.layout)], 0
         if entry.patches:
             patches = self._scan(entry.patches + entry.folded_versions, changes.patch_schema(rows.schema))
             entry.folded_versions, entry.patches = [self._write(name, changes.key_versions(patches, entry.key))], []
@@ -148,22 +184,32 @@ class Transaction(Snapshot):
         if entry.key and entry.key != list(key):
             raise ValueError(f"{name} is changed by key {entry.key}, not {list(key)}")
         entry.key = list(key)
-        entry.last_patch_micros = max(entry.last_patch_micros + 1, time.time_ns() // 1000)
+        entry.patch_number += 1
         return entry
 
     def _add_patch(self, name: str, patch: DataFrame) -> DataFrame:
         entry = self.entries[name]
         if entry.folded_versions:
             patch = changes.newer_than(patch, self._scan(entry.folded_versions, patch.schema), entry.key)
-        folder = self._write(name, patch)
+        sort_by = Layout(*entry.layout).sort_by
+        folder = self._write(name, patch, sort_by)
         entry.patches.append(folder)
         if len(entry.patches) > _MAX_PATCHES:
-            entry.patches = [self._write(name, self._patch(entry))]
+            entry.patches = [self._write(name, self._patch(entry), sort_by)]
         return self._scan([folder], patch.schema)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"data/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+    def _write(self, name: str, rows: DataFrame, sort_by: str | None = None, folder_by: str | None = None) -> str:
+        """Write to a new folder. Rebalancing spreads the rows of a large subfolder over several tasks and files."""
+        target = files.OwnFolder(self.spark, f"{self.root}/data/{name}")
+        subfolders, options = [folder_by] if folder_by else [], {}
+        if folder_by:
+            rows = rows.hint("rebalance", folder_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*subfolders, sort_by)
+            options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
+        rows.write.options(**options).parquet(target.path, partitionBy=subfolders or None)
+        folder = target.path.removeprefix(f"{self.root}/")
+        self._written[folder] = target
         return folder
 
 
@@ -174,6 +220,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = f"{self.root}/commits/{branch}"
+        self._written: dict[str, files.OwnFolder] = {}
 
     def branch(self, name: str) -> "Warehouse":
         """Another line of commits, at first empty, over the same data folder."""
@@ -190,11 +237,21 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes made in the block, unless it raises. FileExistsError means another writer came first."""
-        transaction = Transaction(self.spark, self.root, *self._newest_commit())
+        transaction = Transaction(self.snapshot(), self._written)
         yield transaction
         manifest = {name: asdict(entry) for name, entry in transaction.entries.items()}
         files.publish_text(self.spark, self._manifest_path(transaction.number + 1), json.dumps(manifest))
 
+    def free_superseded(self) -> set[str]:
+        """Remove, and return, the folders written through this very object that the newest commit does not list.
+
+        Earlier snapshots may then be unreadable, and no transaction may be open. Other runs' folders are not touched.
+        """
+        superseded = self._written.keys() - self.snapshot().folders()
+        for folder in superseded:
+            self._written.pop(folder).remove()
+        return superseded
+
     def _newest_commit(self) -> tuple[int, dict]:
         """Commits are numbered without gaps, so a binary search finds the last without listing a long history."""
         found, missing = 0, 1

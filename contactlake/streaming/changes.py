@@ -1,19 +1,15 @@
 """Consumers of the contact change feed."""
 
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contactlake.functions.time import MICROS_PER_SECOND, floor_divide
 from contactlake.operators.grouping import count_rows
 from contactlake.operators.joins import join_lookup
-from contactlake.operators.predicates import contains, matching_labels
 from contactlake.plans.cleaning import clean_values
 from contactlake.plans.incremental import apply_changes
-from contactlake.plans.saved_searches import CONTACT_TEXT_FIELDS, answer_in_pages, contact_text_requests
+from contactlake.plans.searches import CONTACT_TEXT_FIELDS, compile_requests, contact_text_requests, scan_matches
 from contactlake.schemas import CHANGE_HEADER, RAW_SCHEMAS
 from contactlake.sources.scratch import materialize
 from contactlake.sources.warehouse import Warehouse
@@ -86,7 +82,7 @@ def start_change_activity(warehouse: Warehouse, inbox: Inbox, late_after_seconds
                 F.max("max_delay_seconds").alias("max_delay_seconds"),
             )
             transaction.replace(CHANGE_ACTIVITY, hours)
-            transaction.append(COUNTED_CHANGES, new.select("change_id"))
+            transaction.append(COUNTED_CHANGES, new.select("change_id"), sort_by="change_id")
 
     return start_stream(warehouse, "change_activity", inbox, _FEED, _without_texts, count)
 
@@ -95,11 +91,12 @@ def start_search_alerts(warehouse: Warehouse, inbox: Inbox, requests: DataFrame,
     """Append to `search_alerts` once per change at a known place and saved title or e-mail search that it matches."""
 
     def alert(batch: DataFrame) -> None:
-        hits = answer_in_pages(contact_text_requests(requests), partial(_matches, batch))
+        saved = compile_requests(contact_text_requests(requests))
+        hits = saved.per_request(scan_matches(batch, saved.searches, batch.drop(*CONTACT_TEXT_FIELDS).columns))
         placed = materialize(join_lookup(hits, entities.select("place_id").distinct(), "place_id", "semi"), "hits")
         with warehouse.transaction() as transaction:
             new = unseen_rows(placed, transaction, ALERTS, ["request_id", "change_id"], "change_id")
-            transaction.append(ALERTS, new)
+            transaction.append(ALERTS, new, sort_by="change_id")
 
     return start_stream(warehouse, "search_alerts", inbox, _FEED, _searchable, alert)
 
@@ -112,11 +109,3 @@ def _searchable(feed: DataFrame) -> DataFrame:
     texts = [F.lower(name).alias(name) for name in CONTACT_TEXT_FIELDS]
     present = clean_values(feed).where("op != 'delete'")
     return present.select("change_id", F.col("id").alias("contact_id"), "place_id", "changed_at", *texts)
-
-
-def _matches(batch: DataFrame, requests: Sequence[Row]) -> DataFrame:
-    conditions = {
-        request.request_id: contains(batch, request.field_name, request.term, is_lowered=True) for request in requests
-    }
-    request_id = F.explode(matching_labels(conditions, "bigint")).alias("request_id")
-    return batch.select(request_id, "*").drop(*CONTACT_TEXT_FIELDS)

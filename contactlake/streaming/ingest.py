@@ -1,23 +1,40 @@
 """Cleaning contacts as their files arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contactlake.operators.joins import flag_known
 from contactlake.plans.cleaning import clean_values
 from contactlake.schemas import CONTACTS
+from contactlake.sources.scratch import materialize
 from contactlake.sources.warehouse import Warehouse
 from contactlake.streaming.runner import Inbox, start_stream, unseen_rows
 
 INGESTED_CONTACTS = "ingested_contacts"
+INGESTED_DIGESTS = f"{INGESTED_CONTACTS}_digests"
+_DIGEST = ["digest_order", "digest"]
 
 
 def start_contact_ingest(warehouse: Warehouse, inbox: Inbox, entities: DataFrame) -> StreamingQuery:
-    """Append each distinct cleaned contact row once to `ingested_contacts`, flagged with `known_place`."""
+    """Append each distinct cleaned contact row once to `ingested_contacts`, flagged with `known_place`.
+
+    Repeats are found in a narrow table of SHA-256 digests, so no batch looks them up among the stored rows.
+    """
+    return start_stream(warehouse, "contact_ingest", inbox, CONTACTS, _digested, partial(_append, warehouse, entities))
+
+
+def _digested(raw: DataFrame) -> DataFrame:
+    values = [F.unix_micros(name).alias(name) if name == "created_at" else name for name in CONTACTS.names]
+    digested = clean_values(raw).withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)))
+    return digested.withColumn("digest_order", F.hash("digest"))
 
-    def append(batch: DataFrame) -> None:
-        with warehouse.transaction() as transaction:
-            new = unseen_rows(batch, transaction, INGESTED_CONTACTS, CONTACTS.names, "created_at")
-            transaction.append(INGESTED_CONTACTS, flag_known(new, entities.select("place_id"), "known_place"))
 
-    return start_stream(warehouse, "contact_ingest", inbox, CONTACTS, clean_values, append)
+def _append(warehouse: Warehouse, entities: DataFrame, batch: DataFrame) -> None:
+    with warehouse.transaction() as transaction:
+        new = materialize(unseen_rows(batch, transaction, INGESTED_DIGESTS, _DIGEST, "digest_order"), "new")
+        flagged = flag_known(new.drop(*_DIGEST), entities.select("place_id"), "known_place")
+        transaction.append(INGESTED_CONTACTS, flagged)
+        transaction.append(INGESTED_DIGESTS, new.select(*_DIGEST), sort_by="digest_order")

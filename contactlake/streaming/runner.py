@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from contactlake.operators.joins import join_lookup
+from contactlake.operators.pruning import narrow_scan
 from contactlake.sources.scratch import materialize, scratch_scope
 from contactlake.sources.warehouse import Snapshot, Warehouse
 
@@ -53,16 +53,11 @@ def start_stream(
 def unseen_rows(batch: DataFrame, snapshot: Snapshot, table: str, key: Sequence[str], clustered_by: str) -> DataFrame:
     """The distinct rows of a batch whose key is not in a stored table yet, nulls equal.
 
-    Only the batch's range of `clustered_by`, a key column that roughly follows arrival, is read from the stored
-    table, and of that only the rows whose hash occurs in the batch are compared in full.
+    The table is sorted by `clustered_by`, an integer part of the key, and only the pages around the batch's values are
+    read. What those hold of the batch is picked out first, so that the table is never the side that is held in memory.
     """
     if table not in snapshot:
         return batch.distinct()
-    column, digest = F.col(clustered_by), F.xxhash64(*key).alias("_digest")
-    is_time = dict(batch.dtypes)[clustered_by] == "timestamp"
-    number = F.unix_micros(column) if is_time else column
-    bounds = [F.lit(bound).cast("bigint") for bound in batch.agg(F.min(number), F.max(number)).first()]
-    low, high = map(F.timestamp_micros, bounds) if is_time else bounds
-    near = snapshot.read(table).where(column.isNull() | column.between(low, high))
-    seen = join_lookup(near.select(*key, digest), batch.select(digest).distinct(), "_digest", "semi")
-    return join_lookup(batch.distinct(), seen.drop("_digest"), key, "anti", nulls_match=True)
+    near = narrow_scan(snapshot.read(table), batch, clustered_by).select(*key)
+    seen = join_lookup(near, batch.select(*key), key, "semi", nulls_match=True)
+    return join_lookup(batch.distinct(), seen, key, "anti", nulls_match=True)

@@ -131,4 +131,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "entity_changes": feed(ENTITIES.names, 6),
         "techstack_changes": feed(technology, 20),
         "search_requests": [{"request_id": number, **request} for number, request in enumerate(requests)],
+        "mapping_changes": feed(["external_id", "tenant", "place_id"], 16),
     }

@@ -106,6 +106,23 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the file scans of a query produce when it runs."""
+
+    def scanned(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return scanned(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return scanned(node.plan())
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(scanned(node.children().apply(index)) for index in range(node.children().size()))
+
+    df.collect()
+    return scanned(df._jdf.queryExecution().executedPlan())
+
+
 def _arrow_table(name: str, records: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(records), to_arrow_schema(RAW_SCHEMAS[name]))
 

@@ -1,6 +1,7 @@
 """Reading deliveries and writing exports. The malformed files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import logging
 import random
@@ -9,18 +10,20 @@ from datetime import UTC, datetime
 
 import pytest
 
+from contactlake.plans.delivery_audit import audit
 from contactlake.plans.ingest import ingest, ingest_all, read_inferred, seed_empty_mappings, seed_mapping
+from contactlake.plans.refresh import RefreshStopped, refresh_from_delivery
 from contactlake.schemas import ENTITIES, TENANT_A, TENANT_B
 from contactlake.sources.csv_export import read_csv, write_csv
-from contactlake.sources.csv_lines import archived_lines
-from contactlake.sources.csv_records import split_records
+from contactlake.sources.csv_lines import read_chunks
+from contactlake.sources.csv_records import LINES_PER_CHUNK, gather_chunks, split_records
 from contactlake.sources.delivery import Delivery
 from contactlake.sources.tables import inline_table
-from tests.support import archive_rows, cleaned_tables, raw_table, rows, values
+from tests.support import archive_rows, cleaned_tables, executed_plan, raw_table, rows, values
 
 
-def lines_of(spark, files):
-    return archived_lines(raw_table(spark, "csv_lines", archive_rows(files)))
+def chunks_of(spark, files, lines_per_chunk=LINES_PER_CHUNK):
+    return gather_chunks(raw_table(spark, "csv_lines", archive_rows(files)), lines_per_chunk)
 
 
 def parse_serially(content: str) -> list[list[str]] | None:
@@ -34,7 +37,7 @@ def test_parallel_splitting_equals_serial_parsing(spark, lines_per_chunk):
     rng = random.Random(lines_per_chunk)
     symbols = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", " ", "\\", "é", "\ufeff"]
     contents = ["".join(rng.choices(symbols, k=rng.randrange(40))) + "\n" for _ in range(400)]
-    records = split_records(lines_of(spark, [("any", content) for content in contents]), lines_per_chunk)
+    records = split_records(chunks_of(spark, [("any", content) for content in contents], lines_per_chunk))
     found = {}
     for row in records.orderBy("file_id", "chunk", "position").collect():
         found[row.file_id] = None if row.open_quote else found.get(row.file_id, []) + [row.fields] * bool(row.fields)
@@ -73,6 +76,39 @@ def test_unreadable_files_are_reported_and_the_rest_is_loaded(spark, tmp_path, c
     assert tables["contacts"].isEmpty()
 
 
+def test_every_file_of_a_delivery_is_loaded_or_reported(spark, tmp_path, caplog):
+    (tmp_path / "contacts" / "2024").mkdir(parents=True)
+    for name in "contacts-2024.csv contacts/2024/a.csv contacts/1.csv budgets.csv _contacts.csv notes.txt".split():
+        (tmp_path / name).write_text("title\nClerk\n")
+    for name in ("contacts.csv.gz", "contacts/1.csv.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(b"title\nMayor\n"))
+    (tmp_path / "contacts" / "99.csv").write_text('title\n"never closed\n')
+    (tmp_path / "techstacks.csv").write_text("name\n")
+    assert rows(audit(Delivery.open(spark, str(tmp_path)), ["contacts", "entities", "techstacks"])) == [
+        ("budgets", "unexpected", 1, [], 1, None, False),
+        ("contacts", "partial", 6, [99], 5, 5, False),
+        ("entities", "absent", 0, [], 0, 0, True),
+        ("techstacks", "empty", 1, [], 0, 0, False),
+    ]
+    for notice in ("_contacts.csv", "notes.txt", "budgets", "file 99", "techstacks has no rows", "nothing to search"):
+        assert notice in caplog.text
+
+
+def test_a_refresh_does_not_publish_an_empty_search_table_unasked(warehouse, tmp_path, caplog):
+    (tmp_path / "places.csv").write_text("place_id\n1\n")
+    (tmp_path / "kontakte.csv").write_text("place_id\n1\n")
+    with pytest.raises(RefreshStopped, match="contacts"):
+        refresh_from_delivery(warehouse, str(tmp_path))
+    assert "kontakte.csv" in caplog.text and "ERROR" in caplog.text
+    assert not warehouse.snapshot().entries
+
+
+def test_the_text_of_files_is_split_where_it_is_read(spark, tmp_path):
+    (tmp_path / "contacts.csv").write_text("title\nClerk\n")
+    plan = executed_plan(split_records(read_chunks(spark, str(tmp_path))))
+    assert all("open_quote" in shuffle for shuffle in re.findall("hashpartitioning.*", plan))
+
+
 def test_an_empty_folder_gives_typed_tables_and_a_missing_one_fails(spark, tmp_path):
     assert ingest(Delivery.open(spark, str(tmp_path)), "entities").schema == ENTITIES
     with pytest.raises(FileNotFoundError):
@@ -81,12 +117,12 @@ def test_an_empty_folder_gives_typed_tables_and_a_missing_one_fails(spark, tmp_p
 
 def test_delivered_ids_are_kept_and_equal_rows_count_once(spark):
     files = [("contacts", "ID,title\n7,Mayor\n7.0, Mayor\n"), ("contacts", "title\nClerk\n")]
-    assert rows(ingest(Delivery(lines_of(spark, files)), "contacts"), "id", "title") == [(None, "Clerk"), (7, "Mayor")]
+    assert rows(ingest(Delivery(chunks_of(spark, files)), "contacts"), "id", "title") == [(None, "Clerk"), (7, "Mayor")]
 
 
 def test_undeclared_columns_can_be_read_with_inferred_types(spark):
     files = [("contacts", "Position,Score.1,Verified\nMayor,1,TRUE\n"), ("contacts", "score.1,Age\n2.5, 40\nNA\n")]
-    table = read_inferred(Delivery(lines_of(spark, files)), "contacts")
+    table = read_inferred(Delivery(chunks_of(spark, files)), "contacts")
     assert table.dtypes == [("position", "string"), ("score.1", "double"), ("verified", "boolean"), ("age", "bigint")]
     assert rows(table) == [(None, None, None, None), (None, 2.5, None, 40), ("Mayor", 1.0, True, None)]
 

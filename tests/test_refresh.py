@@ -33,7 +33,7 @@ def test_a_refresh_stopped_at_every_step_ends_like_an_unbroken_one(warehouse, ta
             refresh.refresh(warehouse, lambda: tables, "input", should_stop=lambda staged: len(staged) >= enough)
         assert not warehouse.snapshot().entries
     counts = rows(refresh.refresh(warehouse, lambda: pytest.fail("the input was read again"), "input"))
-    assert len(counts) == len(list((tmp_path / "warehouse" / "data").glob("*/*"))) == 8
+    assert len(counts) == len(list((tmp_path / "warehouse" / "data").glob("*/*"))) == 10
     resumed = warehouse.snapshot()
 
     assert rows(refresh.refresh(warehouse, lambda: tables, "input")) == counts

@@ -1,19 +1,32 @@
 """Searches over a warehouse built from the hand-sized delivery."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from contactlake.operators.postings import holders_of_all
-from contactlake.plans import search
+from contactlake.operators.postings import POSTINGS_LAYOUT, as_postings, holders_of
+from contactlake.plans import search, searches
+from contactlake.plans.indexes import INDEXES, find_matches
 from contactlake.plans.refresh import refresh_from_delivery
-from contactlake.plans.saved_searches import answer_requests
-from contactlake.plans.search_table import read_search_table, search_rows
-from contactlake.plans.text_index import TEXT_INDEX, search_postings
-from contactlake.plans.user_sql import run_sql, stored_tables
+from contactlake.plans.saved_searches import answer_requests, matching_rows, search_stored
+from contactlake.plans.search_table import SEARCH_TABLE, read_search_table, search_rows
+from contactlake.plans.user_sql import SqlSession, run_sql, stored_tables
 from contactlake.plans.wide_table import WIDE_TABLE
-from contactlake.schemas import Tenant
+from contactlake.queries import searching
+from contactlake.schemas import CONTACTS, Tenant
 from contactlake.sources.tables import inline_table
 from contactlake.sources.warehouse import Warehouse
-from tests.support import cleaned_tables, executed_plan, raw_table, rows, stack_rows, values
+from tests.support import (
+    cleaned_tables,
+    executed_plan,
+    raw_table,
+    rows,
+    rows_scanned,
+    stack_rows,
+    values,
+    write_data_dir,
+)
 from tests.towns import write_delivery
 
 
@@ -29,6 +42,19 @@ def table(snapshot):
     return read_search_table(snapshot)
 
 
+@pytest.fixture(params=["indexed", "scanned"])
+def either_snapshot(request, snapshot):
+    """The snapshot with its indexes, and without."""
+    copy = Warehouse(snapshot.spark, snapshot.root).snapshot()
+    for index in INDEXES if request.param == "scanned" else ():
+        del copy.entries[index]
+    return copy
+
+
+def requests_table(spark, requests):
+    return raw_table(spark, "search_requests", ({"request_id": key, **request} for key, request in enumerate(requests)))
+
+
 def test_search_table_drops_orphans_and_repeats_contacts_per_external_id(table):
     alder = [(key, "accela accela wordpress") for key in (1, 1, 2, 2)]
     assert rows(table, "contact_id", "tech_names") == [*alder, (3, "drupal"), (4, "")]
@@ -108,21 +134,90 @@ def test_conditions_reach_the_scan(table, configure):
     assert "document" not in plan
 
 
-def test_an_index_lookup_reads_only_its_lexemes_and_rows(spark, snapshot):
-    holders = holders_of_all(snapshot.read(TEXT_INDEX), "lexeme", {1: ["financ", "clerk"]})
-    assert "In(token_hash, [" in executed_plan(holders)
-    requests = raw_table(spark, "search_requests", [{"request_id": 1, "term": "finances of clerks"}])
-    found = search_postings(snapshot, requests).select("request_id", "contact_id")
-    assert rows(found) == [(1, 3)]
-    assert "EqualTo(row_id," in executed_plan(found) and "document" not in executed_plan(found)
-
+def test_a_text_search_stems_once_and_shuffles_contacts_twice(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    contacts = [{"id": key, "place_id": key, "title": "Director of Finance"} for key in (1, 2)]
+    data_dir = write_data_dir(tmp_path, contacts=contacts, entities=[{"place_id": 1}])
+    plan = executed_plan(searching.search_text(spark, data_dir))
+    assert plan.count("ArrowEvalPython") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\((?:id#|coalesce\(place_id#)", plan)) == 2
+
+
+def test_an_index_lookup_reads_only_its_rows(spark, snapshot):
+    requests = requests_table(spark, [{"kind": "text", "term": "finances of clerks"}])
+    found = matching_rows(snapshot, requests, ["contact_id"])
+    assert rows(found) == [(0, 3)]
+    assert re.search(r"row_id#\d+L >=", executed_plan(found)) and "document" not in executed_plan(found)
+
+
+def test_forty_rare_tokens_read_a_small_part_of_the_postings(spark, warehouse):
+    tokens = F.expr("array('common', concat('rare', id))")
+    with warehouse.transaction() as transaction:
+        transaction.replace("index", as_postings(spark.range(500_000), ["id"], tokens), POSTINGS_LAYOUT)
+    asked = [(key, 1, f"rare{key}") for key in range(40)]
+    wanted = inline_table(spark, asked, "search_id int, needed int, token string")
+    found = holders_of(warehouse.read("index"), wanted)
+    assert rows(found) == [(key, key) for key in range(40)]
+    assert 0 < rows_scanned(found) < 0.05 * 1_000_000
+
+
+def test_one_search_goes_through_all_indexes_that_narrow_it(snapshot):
+    found = search_stored(snapshot, [("title", "FIN_NCE")], [("pop_estimate_2022", "<=", 10_000)], "all", "clerks")
+    assert values(found, "contact_id") == [3]
+    assert re.search(r"row_id#\d+L >=", executed_plan(found))
+
+
+def test_invalid_and_huge_requests_do_not_disturb_the_others(spark, either_snapshot):
+    requests = [{"kind": "crm", "term": tenant} for tenant in ("c", None, "a", "b", "all")]
+    requests += [{"kind": "text", "term": " ".join(f"w{number}" for number in range(5000))}]
+    requests += [{"kind": "text", "term": "clerks " * 5000}]
+    requests += [{"kind": "contains", "field_name": "title", "term": "x" * 30_000}]
+    assert rows(answer_requests(either_snapshot, requests_table(spark, requests), preview_size=3)) == [
+        *((key, False, None, None) for key in (0, 1)),
+        (2, True, 4, [1, 1, 2]),
+        (3, True, 1, [3]),
+        (4, True, 5, [1, 1, 2]),
+        (5, True, 0, []),
+        (6, True, 1, [3]),
+        (7, True, 0, []),
+    ]
+
+
+def test_five_thousand_requests_take_as_many_scans_as_fifty(spark, either_snapshot, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
 
-def test_requests_are_answered_across_pages(spark, table):
-    tenants = ["c", None, "a", "b", "all"]
-    requests = [{"request_id": key, "kind": "crm", "term": tenant} for key, tenant in enumerate(tenants)]
-    answers = answer_requests(table, raw_table(spark, "search_requests", requests), preview_size=3, page_size=2)
-    invalid = [(key, False, None, None) for key in (0, 1)]
-    assert rows(answers) == [*invalid, (2, True, 4, [1, 1, 2]), (3, True, 1, [3]), (4, True, 5, [1, 1, 2])]
+    def scans(count):
+        terms = ["", "clerk", *(f"term {number}" for number in range(count))]
+        requests = requests_table(spark, ({"kind": "contains", "field_name": "title", "term": term} for term in terms))
+        found = find_matches(either_snapshot, searches.compile_requests(requests).searches, ["contact_id"])
+        return executed_plan(found).count(f"/{SEARCH_TABLE}/")
+
+    assert 1 <= scans(50) == scans(5000) <= 2
+
+
+def test_searches_too_large_to_broadcast_give_the_same_answers(spark, snapshot, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(searches, "_BROADCAST_BYTES", 0)
+    request = {"kind": "contains", "field_name": "display_name", "term": "b_rch"}
+    found = matching_rows(snapshot, requests_table(spark, [request] * 2), ["contact_id"])
+    assert rows(found) == [(0, 3), (1, 3)] and "Broadcast" not in executed_plan(found)
+
+
+def test_a_session_describes_and_explains_but_never_writes(spark, snapshot, tmp_path):
+    target = tmp_path / "written"
+    writing = f"INSERT OVERWRITE DIRECTORY '{target}' USING csv SELECT 1"
+    refused = [writing, f"WITH t AS (SELECT 1) {writing}", f"/* /* */ EXPLAIN */ {writing}", "EXPLAIN SELECT salary"]
+    outcomes = SqlSession(spark, stored_tables(snapshot)).run_all([*searching.EXAMPLE_STATEMENTS, *refused])
+    assert rows(outcomes.withColumn("message", F.length("message") > 0)) == [
+        (1, True, 5, ["1", "1", "2", "2", "3"], None),
+        (2, True, 10, CONTACTS.names, None),
+        (3, True, None, None, True),
+        (4, False, None, None, True),
+        (5, False, None, None, True),
+        (6, True, 2, ["2", "3"], None),
+        *((number, False, None, None, True) for number in range(7, 11)),
+    ]
+    assert not target.exists()
 
 
 def test_sql_binds_parameters_as_data_and_leaves_no_views(spark, snapshot):

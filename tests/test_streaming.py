@@ -6,10 +6,11 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from contactlake.plans.indexes import TEXT_INDEX
 from contactlake.plans.refresh import refresh
 from contactlake.plans.search_table import SEARCH_TABLE
-from contactlake.plans.text_index import TEXT_INDEX
 from contactlake.sources import files
+from contactlake.sources.warehouse import Snapshot
 from contactlake.streaming import changes
 from contactlake.streaming.ingest import INGESTED_CONTACTS, start_contact_ingest
 from contactlake.streaming.runner import Inbox
@@ -61,13 +62,25 @@ def test_ingest_keeps_each_cleaned_row_once(spark, warehouse, run_with_crash):
     assert rows(warehouse.read(INGESTED_CONTACTS), "id", "title", "known_place") == expected
 
 
+def test_a_long_ingest_never_searches_its_rows_and_keeps_few_folders(spark, warehouse, tmp_path, monkeypatch):
+    for batch in range(50):
+        land(tmp_path / "inbox", "contacts", [{"id": batch}, {"id": batch // 2}])
+    read, tables_read = Snapshot.read, set()
+    monkeypatch.setattr(Snapshot, "read", lambda snapshot, name: tables_read.add(name) or read(snapshot, name))
+    inbox = Inbox(str(tmp_path / "inbox"), max_files_per_batch=1)
+    start_contact_ingest(warehouse, inbox, raw_table(spark, "entities")).awaitTermination()
+    assert INGESTED_CONTACTS not in tables_read and warehouse.snapshot().number == 50
+    assert [len(entry.folders) for entry in warehouse.snapshot().entries.values()] == [8, 8]
+    assert rows(warehouse.read(INGESTED_CONTACTS), "id") == list(zip(range(50)))
+
+
 def test_a_late_change_does_not_revive_a_deleted_contact(spark, warehouse, run_with_crash):
     tables = cleaned_tables(spark, contacts=CONTACTS, entities=ENTITIES)
-    refresh(warehouse, lambda: tables, "input", with_wide_table=False)
+    refresh(warehouse, lambda: tables, "input", optional_tables=[TEXT_INDEX])
     run_with_crash(partial(changes.start_search_refresh, warehouse), "contact_changes", FEED_FILES)
     assert rows(warehouse.read("contacts"), "id", "place_id") == [(1, 2)]
     assert rows(warehouse.read(SEARCH_TABLE), "contact_id", "title") == [(1, "finance chief")]
-    assert rows(warehouse.read(TEXT_INDEX), "lexeme", "contact_id") == [("chief", 1), ("financ", 1)]
+    assert rows(warehouse.read(TEXT_INDEX), "token", "contact_id") == [("chief", 1), ("financ", 1)]
 
 
 def test_place_counts_follow_moves_and_forget_places_only_passed_through(spark, warehouse, run_with_crash):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactlake.functions.lexemes import lexemes, query_lexemes
-from contactlake.functions.patterns import escape, literal_runs, matches_pattern
+from contactlake.functions.patterns import compile_term, escape, fits_term, matches_pattern
 from contactlake.functions.stemmer import STOP_WORDS, stem
 from contactlake.functions.web_lexemes import web_lexemes
 from contactlake.sources.tables import inline_table
@@ -49,7 +49,7 @@ def test_documents_and_queries_have_the_same_lexemes(spark):
         "": [],
     }
     assert analyzed(spark, lexemes, expected) == expected
-    assert query_lexemes(spark, [text.upper() for text in expected] + [None]) == [*expected.values(), []]
+    assert [query_lexemes(spark, text) for text in [*map(str.upper, expected), None]] == [*expected.values(), []]
 
 
 def test_a_very_long_text_is_indexed_to_its_end(spark):
@@ -67,6 +67,9 @@ def test_web_lexemes_keep_urls_paths_and_numbers_and_drop_markup(spark):
         '<a href="x.html">fat&amp;rats</a> <!-- cats --><script>dogs</script>': ["fat", "rat"],
         "foo-bar-beta1 it_support": ["bar", "beta1", "foo", "foo-bar-beta1", "support"],
         "lógico-matemática x < y": ["lógico", "lógico-matemática", "matemática", "x", "y"],
+        "land-use help-desks": ["desk", "help", "help-desk", "land", "land-us", "use"],
+        f"{'a.' * 400}b@{'c.' * 400}example": [f"{'a.' * 400}b@{'c.' * 400}example"],
+        f"{'x' * 2046} {'y' * 2047} {'a.' * 20_000}example end": ["end", "x" * 2046],
     }
     assert analyzed(spark, web_lexemes, expected) == expected
 
@@ -88,6 +91,16 @@ def test_a_pattern_full_of_wildcards_does_not_backtrack(spark):
     assert table.where(matches_pattern(F.col("text"), "%a" * 30 + "%b%")).isEmpty()
 
 
-def test_literal_runs_and_escaping():
-    assert literal_runs("%c_ty of%50\\%%") == ["c", "ty of", "50%"]
-    assert literal_runs(escape("a%b_c\\d")) == ["a%b_c\\d"]
+def test_a_column_of_terms_agrees_with_terms_given_one_by_one(spark):
+    rng = random.Random(1)
+    drawn = ["".join(rng.choices("aae%_\\.😀\n", k=rng.randrange(5))) for _ in range(380)]
+    texts, terms = sorted(set(drawn[:300])), drawn[300:]
+    table = inline_table(spark, zip(texts), "text string")
+    singly = F.array(*(matches_pattern(F.col("text"), f"%{term}%") for term in terms))
+    at_once = F.transform(F.lit(terms), lambda term: fits_term(F.col("text"), compile_term(term)))
+    assert rows(table.select("text", at_once)) == rows(table.select("text", singly))
+
+
+def test_literal_runs_and_escaping(spark):
+    runs = [compile_term(F.lit(term))["runs"] for term in ("c_ty of%50\\%", escape("a%b_c\\d"))]
+    assert rows(spark.range(1).select(*runs)) == [(["c", "ty of", "50%"], ["a%b_c\\d"])]
