@@ -1,23 +1,24 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
-from itertools import batched, chain
+import struct
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from contactlake.llm.arrays import offsets_of, text_slices
+from contactlake.llm.arrays import text_slices, utf8_texts
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PIECES = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
+_ID_BYTES = 4
 _REMEMBERED_WORDS = 1 << 20
-_WORD_SLICE_BYTES, _TEXT_SLICE_BYTES = 12 << 20, 1 << 20
-_WORDS_PER_CALL = 128
-_PROBE = " It's  a\ttest,\n\nof 12 words - naïve ́ 世界 ... \r\n\v\fend "
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PROBE = " It's  a\ttest,\n\nof 12 camelCase WORDS - naïve ́ 世界 dots... \r\n\v\fend. "
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -32,63 +33,73 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_lengt
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
+    def cut(doc_id: int | None, text: bytes) -> Iterator[tuple]:
+        ids = shared.value["encode"](text) + _packed([end_id])
+        for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, max_length)):
+            part = ids[_ID_BYTES * start : _ID_BYTES * (start + max_length)]
+            yield doc_id, piece, start, len(part) // _ID_BYTES, part
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value between tasks, and with it the words that the encoder has met.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
-        encoder = shared.value["encoder"]
+        if "encode" not in shared.value:
+            shared.value["encode"] = _encoder(shared.value["definition"])
         for batch in batches:
-            for part in text_slices(batch["text"], _WORD_SLICE_BYTES if encoder.by_word else _TEXT_SLICE_BYTES):
-                ids, ends = encoder.encode(batch["text"][part].cast(pa.large_string()).fill_null(""))
-                lengths = np.diff(ends, prepend=0) + 1
-                yield _cut(batch["doc_id"][part], np.insert(ids, ends, end_id), lengths, max_length)
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize, _PIECES)
-
-
-def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, max_length: int) -> pa.RecordBatch:
-    counts = -(-lengths // max_length)
-    row = np.repeat(np.arange(len(lengths)), counts)
-    piece = np.arange(len(row)) - offsets_of(counts)[row]
-    sizes = np.minimum(max_length, lengths[row] - piece * max_length)
-    buffers = [None, pa.py_buffer(4 * offsets_of(sizes)), pa.py_buffer(ids.astype("<u4", copy=False))]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers).cast(pa.binary())
-    columns = [doc_ids.take(row), piece.astype(np.int32), piece * max_length, sizes, packed]
-    return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
-
-
-class _Encoder:
-    """A tokenizer that, if it treats white space as a mere separator, is asked only once about each word."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-        self.by_word = np.array_equal(self._encode_whole([_PROBE])[0], self._encode_whole(_PROBE.split())[0])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where those of each text end."""
-        if not self.by_word:
-            return self._encode_whole(texts.to_pylist())
-        words, known = pc.ascii_split_whitespace(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        vocabulary = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:].to_pylist())])
-        self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], vocabulary[:_REMEMBERED_WORDS]
-        tokens = vocabulary.take(coded.indices[known:])
-        return tokens.flatten().to_numpy(), tokens.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
-
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(row) for row in ids])[1:]
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        """Each word's ids. Words are encoded many to a call and told apart again by the tokens' places."""
-        ids, bounds = [], [[0]]
-        for group in batched(words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(" ".join(group), add_special_tokens=False)
-            word_ends = np.cumsum([len(word) + 1 for word in group])
-            bounds.append(len(ids) + np.searchsorted([start for start, _ in encoding.offsets], word_ends))
-            ids += encoding.ids
-        return pa.LargeListArray.from_arrays(np.concatenate(bounds), pa.array(ids, pa.uint32()))
+            for part in text_slices(batch["text"]):
+                rows = zip(batch["doc_id"][part].to_pylist(), utf8_texts(batch["text"][part]), strict=True)
+                yield pa.record_batch(list(zip(*(piece for row in rows for piece in cut(*row)))), schema=_PIECES)
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize, from_arrow_schema(_PIECES))
+
+
+def _encoder(definition: str) -> Callable[[bytes], bytes]:
+    """A function from text to packed ids. It works word by word if a probe shows that the tokenizer allows that."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    whole, known = partial(_encode_whole, tokenizer), _KnownWords(tokenizer)
+    probe = " ".join([_PROBE, "".join(sorted(known.plain_letters)), *added]).encode()
+    return known.encode if known.encode(probe) == whole(probe) else whole
+
+
+class _KnownWords(dict):
+    """The packed ids of the words met so far, for a tokenizer that treats white space as a mere separator.
+
+    Most new words are plain letters, maybe with a full stop or comma behind them. Those go straight to the
+    tokenizer's model, spelt as its normaliser and pre-tokenizer would spell them, which takes a third of the time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._tokenize, self._spelling = tokenizer, tokenizer.model.tokenize, {}
+        if tokenizer.normalizer and tokenizer.pre_tokenizer:
+            for letter in _LETTERS:
+                parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a"))
+                if len(parts) == 1:
+                    self._spelling[ord(letter)] = parts[0][0][1:-1]
+        self.plain_letters = frozenset(map(chr, self._spelling))
+
+    def encode(self, text: bytes) -> bytes:
+        """The packed ids of a text."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        bare = word.rstrip(b".,")
+        letters = bare.decode(errors="replace")
+        if not bare or not self.plain_letters.issuperset(letters):
+            ids = _encode_whole(self._tokenizer, word)
+        elif bare != word:
+            ids = self[bare] + self[word[len(bare) :]]
+        else:
+            ids = _packed([token.id for token in self._tokenize(letters.translate(self._spelling))])
+        if len(self) < _REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
