@@ -33,8 +33,8 @@ _ENTRY = np.dtype(
     ]
 )
 _SHARED = (
-    "signature bigint, owner bigint, band tinyint, spare int, segment int, is_deletion boolean, "
-    "subsets double, deletions double"
+    "owner bigint, band tinyint, spare int, segment int, is_deletion boolean, "
+    "subset_list bigint, subsets float, deletion_list bigint, deletions float"
 )
 _UNDECIDED, _CROWDED, _WITNESS = range(3)
 _CROWD = 16
@@ -44,17 +44,23 @@ _BUCKET_ENTRIES = 1 << 19
 _TEXT_BYTES_PER_SUBSET, _TEXT_BYTES_PER_ENTRY = 12, 3
 
 
-def shared_subsets(texts: DataFrame, similarity: Similarity, with_deletions: bool) -> DataFrame:
+def count_buckets(texts: DataFrame, with_deletions: bool) -> int:
+    """How many parts the entries of these texts need, so that each fits a task's memory."""
+    total_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    return total_bytes // _text_bytes_per_bucket(with_deletions) + texts.sparkSession.sparkContext.defaultParallelism
+
+
+def shared_entries(texts: DataFrame, similarity: Similarity, with_deletions: bool, n_buckets: int) -> DataFrame:
     """The index entries of each `owner` and its `text` that may match an entry of another row.
 
-    `subsets` and `deletions` tell how many entries of either kind have the `signature`; for crowded ones they are
-    estimates above 1. With deletions, `spare` is the number of steps that the set may leave out in its `band`.
-    Without, only non-empty subsets are indexed and `spare` of them may be shared by a set that has no partner;
-    signatures are then shortened, which can only report too many, and `segment` is 0.
+    An entry's signature has two inverted lists, of `subsets` and of `deletions`. Their lengths are estimates above 1
+    if it is crowded. Similar texts share hundreds of lists, so lists with the same members get one name.
+
+    With deletions, `spare` is the number of steps that the set may leave out in its `band`. Without, only non-empty
+    subsets are indexed and `spare` of them may be shared by a set that has no partner; signatures are then shortened,
+    which can only report too many, and `segment` is 0.
     """
-    bytes_per_bucket = _BUCKET_ENTRIES * (_TEXT_BYTES_PER_ENTRY if with_deletions else _TEXT_BYTES_PER_SUBSET)
-    total_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_buckets = total_bytes // bytes_per_bucket + texts.sparkSession.sparkContext.defaultParallelism
+    bytes_per_bucket = _text_bytes_per_bucket(with_deletions)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,6 +74,10 @@ def shared_subsets(texts: DataFrame, similarity: Similarity, with_deletions: boo
     return packed.groupBy("bucket").applyInArrow(_match_bucket, _SHARED)
 
 
+def _text_bytes_per_bucket(with_deletions: bool) -> int:
+    return _BUCKET_ENTRIES * (_TEXT_BYTES_PER_ENTRY if with_deletions else _TEXT_BYTES_PER_SUBSET)
+
+
 def _index_entries(owners: np.ndarray, sets: list[np.ndarray], similarity: Similarity, deletions: bool) -> np.ndarray:
     cuts = [(row, *cut) for row, hashes in enumerate(sets) if len(hashes) for cut in similarity.partitions(len(hashes))]
     row, band, segments, steps = np.array(cuts).T
@@ -112,7 +122,8 @@ def _thin_out(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     witnesses["state"] = _WITNESS
     crowded = crowd.compress(crowd["state"] == _UNDECIDED)
     crowded["state"] = _CROWDED
-    return np.concatenate([crowded, entries[earlier]]), np.concatenate([entries.compress(~in_crowd & ~earlier), witnesses])
+    undecided = entries.compress(~in_crowd & ~earlier)
+    return np.concatenate([crowded, entries[earlier]]), np.concatenate([undecided, witnesses])
 
 
 def _pack(crowded: np.ndarray, undecided: np.ndarray, n_buckets: int, shorten: bool) -> pa.RecordBatch:
@@ -143,19 +154,39 @@ def _match_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             size += len(held[-1])
             if size > limit:
                 crowded, undecided = _thin_out(np.concatenate(held))
-                yield _report(crowded, crowded["weight"], crowded["weight"])
+                yield _report_crowded(crowded)
                 held, size, limit = [undecided], len(undecided), len(undecided) + _BUCKET_ENTRIES
     entries = np.concatenate(held)
     crowded, entries = (entries.compress((entries["state"] == _CROWDED) == wanted) for wanted in (True, False))
-    yield _report(crowded, crowded["weight"], crowded["weight"])
-    signature, _ = _by_signature(entries)
-    is_deletion = entries["is_deletion"]
-    subsets, deletions = (np.bincount(signature, entries["weight"] * kind)[signature] for kind in (~is_deletion, is_deletion))
-    matched = (entries["state"] == _UNDECIDED) & np.where(is_deletion, subsets > 0, subsets + deletions > 1)
-    yield _report(entries.compress(matched), subsets[matched], deletions[matched])
+    yield _report_crowded(crowded)
+    yield _report_matches(entries)
+
+
+def _report_crowded(entries: np.ndarray) -> pa.RecordBatch:
+    return _report(entries, _names_by_signature(entries), np.column_stack([entries["weight"]] * 2))
+
+
+def _report_matches(entries: np.ndarray) -> pa.RecordBatch:
+    """Match all the entries of some signatures, witnesses included."""
+    signature, counts = _by_signature(entries)
+    entries = entries.compress(counts[signature] > 1)
+    signature, counts = _by_signature(entries)
+    own_list, members = 2 * signature + entries["is_deletion"], np.zeros(2 * len(counts), np.uint64)
+    np.add.at(members, own_list, scramble(~entries["owner"].astype(np.uint64)))
+    lengths = np.bincount(own_list, entries["weight"], len(members)).reshape(-1, 2)[signature]
+    witnessed = np.bincount(signature, entries["state"] == _WITNESS)[signature, None] > 0
+    names = np.where(witnessed, _names_by_signature(entries), members.reshape(-1, 2)[signature])
+    matched = (entries["state"] == _UNDECIDED) & (lengths[:, 0] > 0)
+    return _report(entries.compress(matched), names[matched], lengths[matched])
+
+
+def _names_by_signature(entries: np.ndarray) -> np.ndarray:
+    """The names of the two lists of a crowded signature, whose members no task knows."""
+    return np.column_stack([entries["signature"], ~entries["signature"]])
 
 
-def _report(entries: np.ndarray, subsets: np.ndarray, deletions: np.ndarray) -> pa.RecordBatch:
+def _report(entries: np.ndarray, names: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
     columns = {name: entries[name].copy() for name in ("owner", "band", "spare", "segment", "is_deletion")}
-    lengths = {"subsets": subsets.astype(np.float64), "deletions": deletions.astype(np.float64)}
-    return pa.record_batch({"signature": entries["signature"].astype(np.int64), **columns, **lengths})
+    for side, kind in enumerate(("subset", "deletion")):
+        columns |= {f"{kind}_list": names[:, side].astype(np.int64), f"{kind}s": lengths[:, side].astype(np.float32)}
+    return pa.record_batch(columns)

@@ -15,12 +15,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactlake.llm.allocation import allocate
 from contactlake.llm.arrays import utf8_texts
 from contactlake.llm.frames import restore_rows, stored_lookup, whole_row
-from contactlake.llm.segment_index import shared_subsets
+from contactlake.llm.segment_index import count_buckets, shared_entries
 from contactlake.llm.shingles import Similarity
 from contactlake.operators.components import connected_components
 from contactlake.operators.joins import join_lookup
@@ -68,7 +69,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
     suspects = _suspects(docs, similarity)
     distinct = suspects.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("text").alias("text"))
     texts = materialize(distinct.withColumn("owner", F.monotonically_increasing_id()), "distinct-texts")
-    members = _neighbourhoods(_allocate(shared_subsets(texts, similarity, with_deletions=True)), texts)
+    n_buckets = count_buckets(texts, with_deletions=True)
+    members = _neighbourhoods(allocate(shared_entries(texts, similarity, True, n_buckets), n_buckets), texts)
 
     def verify(tiles: DataFrame) -> DataFrame:
         def link(tile: pa.Table) -> pa.Table:
@@ -77,78 +79,48 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
         return tiles.groupBy("anchor", "tile").applyInArrow(link, "node bigint, component bigint")
 
     links = materialize(verify(_tiles_around_anchors(members, texts, block_bytes)), "links")
-    large = _blocks_per_anchor(members, F.lit(True), block_bytes).where("blocks > 1").select("anchor")
+    large = _blocks_per_anchor(members, block_bytes).where("blocks > 1").select("anchor")
     if not large.isEmpty():
         links = _components(links)
-        links = links.union(verify(_tiles_across(join_lookup(members, large, "anchor", "semi"), links, texts, block_bytes)))
+        unsettled = join_lookup(members, large, "anchor", "semi")
+        links = links.union(verify(_tiles_across(unsettled, links, texts, block_bytes)))
     copies = join_lookup(suspects, texts.select("digest", F.col("doc_id").alias("first")), "digest")
     components = _components(materialize(links.union(copies.select("doc_id", "first")), "links"))
-    ids = suspects.select("doc_id", F.col("doc_id").alias("component"))
-    return stored_lookup(ids.union(components).groupBy("doc_id").agg(F.min("component").alias("component_id")), "groups")
+    labels = suspects.select("doc_id", F.col("doc_id").alias("component")).union(components)
+    return stored_lookup(labels.groupBy("doc_id").agg(F.min("component").alias("component_id")), "groups")
 
 
 def _suspects(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that share more subsets in some band than they can spare, each with the `digest` of its text."""
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
-    shared = shared_subsets(rows.withColumnRenamed("doc_id", "owner"), similarity, with_deletions=False)
+    shared = shared_entries(rows.toDF("owner", "text"), similarity, False, count_buckets(rows, with_deletions=False))
     short = shared.groupBy("owner", "band", "spare").count().where("count > spare")
     ids = stored_lookup(short.select(F.col("owner").alias("doc_id")).distinct(), "suspect-ids")
     suspects = join_lookup(rows, ids, "doc_id", "semi").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return materialize(suspects.withColumn("digest", F.unhex(F.sha2("text", 256))), "suspects")
 
 
-def _allocate(entries: DataFrame) -> DataFrame:
-    """For each `owner`, the inverted lists that it is in (`posts`) and those that it looks into (`probes`).
-
-    The first step of a segment looks for equal subsets and the second for those one deletion apart; a step costs
-    the lengths of its lists. Each set leaves out the dearest steps that it can spare. Where a second step is the
-    cheaper one, both are priced at their mean, since it cannot be taken alone.
-    """
-    signature, is_deletion = F.col("signature"), F.col("is_deletion")
-    deletion_list = F.bitwise_not(signature)
-    by_segment = entries.repartition("owner").groupBy("owner", "band", "spare", "segment")
-    segments = by_segment.agg(
-        F.sum(F.when(is_deletion, 0).otherwise(F.col("subsets") - 1)).alias("equal_cost"),
-        F.sum(F.when(is_deletion, F.col("subsets")).otherwise(F.col("deletions"))).alias("near_cost"),
-        F.collect_list(F.when(is_deletion, deletion_list).otherwise(signature)).alias("posts"),
-        F.collect_list(F.when(~is_deletion & (F.col("subsets") > 1), signature)).alias("equal"),
-        F.collect_list(F.when(is_deletion, signature).when(F.col("deletions") > 0, deletion_list)).alias("near"),
-    )
-    mean = (F.col("equal_cost") + F.col("near_cost")) / 2
-    prices = F.array(F.least("equal_cost", mean), F.greatest("near_cost", mean))
-    dearest_first = Window.partitionBy("owner", "band").orderBy(F.desc("price"), "segment", F.desc("step"))
-    steps = segments.select("*", F.posexplode(prices).alias("step", "price"))
-    steps = steps.withColumn("taken", F.row_number().over(dearest_first) > F.col("spare"))
-    return steps.groupBy("owner").agg(
-        F.flatten(F.collect_list(F.when(F.col("step") == 0, F.col("posts")))).alias("posts"),
-        F.flatten(F.collect_list(F.when(F.col("taken"), F.array("equal", "near")[F.col("step")]))).alias("probes"),
-    )
-
-
 def _neighbourhoods(allocated: DataFrame, texts: DataFrame) -> DataFrame:
     """Bundle the probed lists by their lowest member, the `anchor`: one row per anchor and member with its lists.
 
     Similar texts share many lists and few anchors, so a text is sent to few tiles.
     """
     weighed = texts.select("owner", "doc_id", (F.octet_length("text") + _MEMBER_BYTES).alias("bytes"))
-    roles = materialize(allocated, "allocation").select(
-        "owner", F.posexplode(F.array("posts", "probes")).alias("is_probe", "lists")
-    )
-    entries = roles.select("owner", "is_probe", F.explode("lists").alias("list"))
-    anchors = entries.groupBy("list").agg(F.when(F.max("is_probe") == 1, F.min("owner")).alias("anchor")).dropna()
+    entries, is_probe = materialize(allocated, "allocation"), F.col("is_probe")
+    anchors = entries.groupBy("list").agg(F.when(F.bool_or(is_probe), F.min("owner")).alias("anchor")).dropna()
     members = join_lookup(entries, anchors, "list").groupBy("anchor", "owner")
-    lists = [F.collect_list(F.when(F.col("is_probe") == role, F.col("list"))) for role in (0, 1)]
-    return materialize(members.agg(lists[0].alias("posts"), lists[1].alias("probes")).join(weighed, "owner"), "members")
+    posts, probes = (F.collect_list(F.when(role, F.col("list"))) for role in (~is_probe, is_probe))
+    return materialize(members.agg(posts.alias("posts"), probes.alias("probes")).join(weighed, "owner"), "members")
 
 
-def _blocks_per_anchor(members: DataFrame, counted: Column, block_bytes: int, name: str = "blocks") -> DataFrame:
-    weight = F.sum(F.when(counted, F.least("bytes", F.lit(block_bytes))).otherwise(0))
-    return members.groupBy("anchor").agg(F.ceil(weight / block_bytes).alias(name))
+def _blocks_per_anchor(members: DataFrame, block_bytes: int) -> DataFrame:
+    weight = F.sum(F.least("bytes", F.lit(block_bytes)))
+    return members.groupBy("anchor").agg(F.ceil(weight / block_bytes).alias("blocks"))
 
 
 def _tiles_around_anchors(members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
     """Each block of a neighbourhood with the anchor. That settles the small ones, and connects most of a large one."""
-    sized = join_lookup(members, _blocks_per_anchor(members, F.lit(True), block_bytes), "anchor")
+    sized = join_lookup(members, _blocks_per_anchor(members, block_bytes), "anchor")
     every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(F.pmod(F.xxhash64("owner"), "blocks"))
     tiles = F.explode(F.when(F.col("owner") == F.col("anchor"), every_block).otherwise(own_block))
     return _with_texts(sized, texts).withColumn("component", F.col("doc_id")).withColumn("tile", tiles)
