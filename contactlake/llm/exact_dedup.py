@@ -49,13 +49,13 @@ def mark_exact_copies(
     best_first = Window.partitionBy("digest", "content").orderBy(F.desc_nulls_last("winner"), "salt")
     all_salts = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     salted_group = ["digest", "salt", "winner"]
-    verdicts = salted.select(
+    outcomes = salted.select(
         *salted_group,
         F.max("winner").over(all_salts).alias("keep_id"),
         F.sum(F.size("members")).over(all_salts).alias("group_size"),
         (F.row_number().over(best_first) == 1).alias("wins"),
     )
-    judged = join_lookup(salted.drop("content"), verdicts, salted_group, nulls_match=True)
-    return judged.select("*", F.posexplode("members").alias("place", "member")).select(
+    decided = join_lookup(salted.drop("content"), outcomes, salted_group, nulls_match=True)
+    return decided.select("*", F.posexplode("members").alias("place", "member")).select(
         "member.doc_id", "keep_id", "group_size", (F.col("wins") & (F.col("place") == 0)).alias("kept"), "digest"
     )

@@ -20,10 +20,10 @@ keyed AS (
 repeated AS (
     SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 20 GROUP BY key HAVING count(DISTINCT doc_id) >= 3
 ),
-judged AS (SELECT *, coalesce(doc_id <> owner, false) AS dropped FROM keyed LEFT JOIN repeated USING (key))
+decided AS (SELECT *, coalesce(doc_id <> owner, false) AS dropped FROM keyed LEFT JOIN repeated USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS kept_sha256
-FROM judged
+FROM decided
 GROUP BY doc_id
 """
 

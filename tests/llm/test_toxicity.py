@@ -73,9 +73,9 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labelled):
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     scored = queries.toxicity_scores(spark, sample_dir("sf0.1"))
-    judged = scored.join(spark.read.parquet(f"{sample_dir('sf0.1')}/labels.parquet"), "doc_id").collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in judged)
-    score, predicted, toxic = np.array([(row.score, row.predicted, row.toxic) for row in judged if row.held_out]).T
+    labelled = scored.join(spark.read.parquet(f"{sample_dir('sf0.1')}/labels.parquet"), "doc_id").collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in labelled)
+    score, predicted, toxic = np.array([(row.score, row.predicted, row.toxic) for row in labelled if row.held_out]).T
     assert (score[toxic == 1][:, None] > score[toxic == 0]).mean() >= 0.95
     assert toxic[predicted == 1].mean() >= 0.9 and predicted[toxic == 1].mean() >= 0.9
 
