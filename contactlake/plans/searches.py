@@ -61,15 +61,22 @@ def scan_matches(rows: DataFrame, searches: DataFrame, columns: Sequence[str]) -
     search without one is tested on all rows. Searches are broadcast up to a measured `_BROADCAST_BYTES`; beyond that
     the join is a shuffle, in which adaptive execution splits the common tokens.
     """
-    anchor = F.coalesce(F.get("lexemes", 0), F.get(wanted_trigrams(), 0), F.lit(""))
-    anchored = searches.withColumn("anchor", anchor)
-    size = anchored.agg(F.sum(F.octet_length(F.to_json(F.struct(*anchored.columns))))).first()[0]
+    anchor = F.when(F.col("lexemes").isNotNull(), F.get("lexemes", 0))
+    anchor = anchor.otherwise(F.coalesce(F.get(wanted_trigrams(), 0), F.lit("")))
+    anchored = searches.withColumn("anchor", anchor).dropna(subset="anchor")
+    size, by_lexeme, by_trigram = anchored.agg(
+        F.sum(F.octet_length(F.to_json(F.struct(*anchored.columns)))),
+        F.count("lexemes"),
+        F.count_if(F.col("term").isNotNull() & (F.col("anchor") != "")),
+    ).first()
     if size is None:
         rows = rows.limit(0)
     elif size <= _BROADCAST_BYTES:
         anchored = F.broadcast(anchored)
-    held = F.array_union(held_trigrams(), "document") if "document" in rows.columns else held_trigrams()
-    pairs = join_lookup(rows.withColumn("anchor", F.explode(F.array_append(held, ""))), anchored, "anchor")
+    held = F.array_append(held_trigrams(), "") if by_trigram else F.array(F.lit(""))
+    if by_lexeme:
+        held = F.array_union(held, "document")
+    pairs = join_lookup(rows.withColumn("anchor", F.explode(held)), anchored, "anchor")
     return pairs.where(meets_search(rows.columns)).select("search_id", *columns)
 
 
