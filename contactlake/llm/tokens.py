@@ -1,8 +1,9 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
+import string
 import struct
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,13 +13,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from contactlake.llm.arrays import text_slices, utf8_texts
+from contactlake.llm.word_cache import WordCache
 
 _PIECES = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
 _ID_BYTES = 4
-_REMEMBERED_WORDS = 1 << 20
+_SLICE_BYTES = 1 << 18
+_PUNCTUATION = string.punctuation.encode()
 # The Latin, Greek and Cyrillic letters.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
-_PROBE = " It's  a\ttest,\n\nof 12 camelCase WORDS - naïve ́ 世界 dots... \r\n\v\fend. "
+_PROBE = " It's  a\ttest,\n\nof 12 camelCase WORDS - naïve ́ 世界 dots... marks?!' \r\n\v\fend. "
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -33,8 +36,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_lengt
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
-    def cut(doc_id: int | None, text: bytes) -> Iterator[tuple]:
-        ids = shared.value["encode"](text) + _packed([end_id])
+    def cut(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
+        ids += _packed([end_id])
         for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, max_length)):
             part = ids[_ID_BYTES * start : _ID_BYTES * (start + max_length)]
             yield doc_id, piece, start, len(part) // _ID_BYTES, part
@@ -44,57 +47,47 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_lengt
         if "encode" not in shared.value:
             shared.value["encode"] = _encoder(shared.value["definition"])
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                rows = zip(batch["doc_id"][part].to_pylist(), utf8_texts(batch["text"][part]), strict=True)
+            for part in text_slices(batch["text"], _SLICE_BYTES):
+                encoded = shared.value["encode"](list(utf8_texts(batch["text"][part])))
+                rows = zip(batch["doc_id"][part].to_pylist(), encoded, strict=True)
                 yield pa.record_batch(list(zip(*(piece for row in rows for piece in cut(*row)))), schema=_PIECES)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize, from_arrow_schema(_PIECES))
 
 
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from text to packed ids. It works word by word if a probe shows that the tokenizer allows that."""
+def _encoder(definition: str) -> Callable[[Sequence[bytes]], Iterable[bytes]]:
+    """A function from texts to packed ids. It works word by word if a probe shows that the tokenizer allows that."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    whole, spelling = partial(_encode_whole, tokenizer), _spelling(tokenizer)
+    encode_word = _word_encoder(tokenizer, spelling)
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    whole, known = partial(_encode_whole, tokenizer), _KnownWords(tokenizer)
-    probe = " ".join([_PROBE, "".join(sorted(known.plain_letters)), *added]).encode()
-    return known.encode if known.encode(probe) == whole(probe) else whole
+    probe = " ".join([_PROBE, "".join(spelling), *added]).encode()
+    works_by_word = b"".join(map(encode_word, probe.split())) == whole(probe)
+    return WordCache(encode_word).encode if works_by_word else partial(map, whole)
 
 
-class _KnownWords(dict):
-    """The packed ids of the words met so far, for a tokenizer that treats white space as a mere separator.
+def _spelling(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the normaliser and pre-tokenizer make of each letter at which they do not split a word."""
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    return {letter: parts[0][0][1:-1] for letter in _LETTERS if len(parts := split(normalize(f"a{letter}a"))) == 1}
 
-    Most new words are plain letters, maybe with a full stop or comma behind them. Those go straight to the
-    tokenizer's model, spelt as its normaliser and pre-tokenizer would spell them, which takes a third of the time.
-    """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._tokenize, self._spelling = tokenizer, tokenizer.model.tokenize, {}
-        if tokenizer.normalizer and tokenizer.pre_tokenizer:
-            for letter in _LETTERS:
-                parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a"))
-                if len(parts) == 1:
-                    self._spelling[ord(letter)] = parts[0][0][1:-1]
-        self.plain_letters = frozenset(map(chr, self._spelling))
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a text."""
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        bare = word.rstrip(b".,")
-        letters = bare.decode(errors="replace")
-        if not bare or not self.plain_letters.issuperset(letters):
-            ids = _encode_whole(self._tokenizer, word)
-        elif bare != word:
-            ids = self[bare] + self[word[len(bare) :]]
-        else:
-            ids = _packed([token.id for token in self._tokenize(letters.translate(self._spelling))])
-        if len(self) < _REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+def _word_encoder(tokenizer: Tokenizer, spelling: dict[str, str]) -> Callable[[bytes], bytes]:
+    """Most words are letters, maybe with punctuation behind them. Those go straight to the model, which is faster."""
+    is_plain, table, tokenize = frozenset(spelling).issuperset, str.maketrans(spelling), tokenizer.model.tokenize
+    encode_tail = lru_cache(maxsize=1024)(partial(_encode_whole, tokenizer))
+
+    def encode_word(word: bytes) -> bytes:
+        bare = word.rstrip(_PUNCTUATION)
+        if not bare or not is_plain(letters := bare.decode(errors="replace")):
+            return _encode_whole(tokenizer, word)
+        return _packed([token.id for token in tokenize(letters.translate(table))]) + encode_tail(word[len(bare) :])
+
+    return encode_word
 
 
 def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:

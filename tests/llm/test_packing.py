@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from contactlake.llm import queries
 from contactlake.llm.packing import assemble_sequences, fullest_combination, pack_pieces, plan_bins
 from contactlake.llm.tokens import tokenize_pieces
+from contactlake.llm.word_cache import WordCache
 from contactlake.sources.tables import inline_table
 from tests.llm.support import assert_clashing_columns_intact, documents, with_clashing_columns
 from tests.support import rows
@@ -78,6 +79,16 @@ def test_pieces_hold_the_ids_that_the_tokenizer_gives_whole_texts(spark, name):
     assert rows(pieces) == list(cut_serially(records, name, 16))
 
 
+@given(st.lists(st.lists(st.lists(st.sampled_from([b" ", b"\n", b"\0", b"a", b"b" * 7, b"c" * 23])).map(b"".join))))
+def test_a_crowded_word_cache_never_confuses_words(batches):
+    def encode_word(word):
+        return zlib.crc32(word).to_bytes(4) * (len(word) % 11)
+
+    cache = WordCache(encode_word, rows=3)
+    for texts in batches * 2:
+        assert cache.encode(texts) == [b"".join(map(encode_word, text.split())) for text in texts]
+
+
 def test_sequences_hold_each_piece_at_its_offset(spark):
     docs = documents(spark, [(doc_id, f"text {doc_id} " * doc_id) for doc_id in range(25)])
     packed = pack_pieces(tokenize_pieces(docs, tokenizer_file(), 1, 32), 32)
