@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactlake.llm.arrays import offsets_of, run_bounds, scramble, text_slices, utf8_texts
+from contactlake.llm.arrays import offsets_of, run_bounds, scramble, text_slices
 from contactlake.llm.shingles import Similarity
 
 _ENTRY = np.dtype(
@@ -41,6 +41,7 @@ _CROWD = 16
 # A list that is crowded in one slice is taken to be this many times as long in the whole corpus.
 _CROWD_FACTOR = 1000
 _BUCKET_ENTRIES = 1 << 19
+_WORKING_BYTES = 1 << 18
 _TEXT_BYTES_PER_SUBSET, _TEXT_BYTES_PER_ENTRY = 12, 3
 
 
@@ -65,10 +66,8 @@ def shared_entries(texts: DataFrame, similarity: Similarity, with_deletions: boo
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], bytes_per_bucket):
-                sets = [similarity.shingle_hashes(text) for text in utf8_texts(batch["text"][part])]
-                if any(map(len, sets)):
-                    entries = _index_entries(batch["owner"][part].to_numpy(), sets, similarity, with_deletions)
-                    yield _pack(*_thin_out(entries), n_buckets, shorten=not with_deletions)
+                entries = _slice_entries(batch[part], similarity, with_deletions)
+                yield _pack(_thin_out(entries), n_buckets, shorten=not with_deletions)
 
     packed = texts.select("owner", "text").mapInArrow(scatter, "bucket bigint, entries binary")
     return packed.groupBy("bucket").applyInArrow(_match_bucket, _SHARED)
@@ -78,6 +77,15 @@ def _text_bytes_per_bucket(with_deletions: bool) -> int:
     return _BUCKET_ENTRIES * (_TEXT_BYTES_PER_ENTRY if with_deletions else _TEXT_BYTES_PER_SUBSET)
 
 
+def _slice_entries(texts: pa.RecordBatch, similarity: Similarity, with_deletions: bool) -> np.ndarray:
+    """The entries of a slice, built a few texts at a time so that the working arrays stay small."""
+    parts = [np.empty(0, _ENTRY)]
+    for part in text_slices(texts["text"], _WORKING_BYTES):
+        if any(map(len, sets := list(similarity.shingle_hashes(texts["text"][part])))):
+            parts.append(_index_entries(texts["owner"][part].to_numpy(), sets, similarity, with_deletions))
+    return _joined(parts)
+
+
 def _index_entries(owners: np.ndarray, sets: list[np.ndarray], similarity: Similarity, deletions: bool) -> np.ndarray:
     cuts = [(row, *cut) for row, hashes in enumerate(sets) if len(hashes) for cut in similarity.partitions(len(hashes))]
     row, band, segments, steps = np.array(cuts).T
@@ -98,7 +106,7 @@ def _index_entries(owners: np.ndarray, sets: list[np.ndarray], similarity: Simil
         neighbours = subsets.take(subset_of_hash)
         neighbours["signature"] -= hashes
         neighbours["is_deletion"] = True
-        return np.concatenate([subsets, neighbours])
+        return _joined([subsets, neighbours])
     filled = np.bincount(subset_of_hash, minlength=len(cut)) > 0
     subsets["spare"] = (np.bincount(cut[filled]) - steps)[cut]
     # A set with too few non-empty subsets cannot be cleared by them. Its empty ones are reported as shared.
@@ -111,24 +119,34 @@ def _by_signature(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(entries["signature"], return_inverse=True, return_counts=True)[1:]
 
 
-def _thin_out(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split off the entries of crowded signatures, leaving a witness for each signature and kind in their place."""
-    signature, counts = _by_signature(entries)
-    earlier = entries["state"] == _CROWDED
-    in_crowd = (counts[signature] >= _CROWD) & ~earlier
-    crowd, kind = entries.compress(in_crowd), 2 * signature[in_crowd] + entries["is_deletion"][in_crowd]
-    crowd["weight"] = _CROWD_FACTOR * counts[signature[in_crowd]]
-    witnesses = crowd[np.unique(kind, return_index=True)[1]]
+def _may_repeat(entries: np.ndarray, times: int) -> np.ndarray:
+    """The places of all entries whose signature occurs so many times, and of a few more. This takes no sorting."""
+    cells = (entries["signature"] & ((1 << len(entries).bit_length() + 1) - 1)).view(np.int64)
+    return np.flatnonzero((np.bincount(cells) >= times).take(cells))
+
+
+def _thin_out(entries: np.ndarray) -> np.ndarray:
+    """Mark the entries of crowded signatures, and add a witness for each such signature and kind."""
+    places = _may_repeat(entries, _CROWD)
+    places = places[entries["state"][places] != _CROWDED]
+    signature, counts = _by_signature(entries.take(places))
+    places, signature = (values[counts[signature] >= _CROWD] for values in (places, signature))
+    entries["weight"][places] = _CROWD_FACTOR * counts[signature]
+    witnesses = entries.take(places[np.unique(2 * signature + entries["is_deletion"][places], return_index=True)[1]])
     witnesses["state"] = _WITNESS
-    crowded = crowd.compress(crowd["state"] == _UNDECIDED)
-    crowded["state"] = _CROWDED
-    undecided = entries.compress(~in_crowd & ~earlier)
-    return np.concatenate([crowded, entries[earlier]]), np.concatenate([undecided, witnesses])
+    replaced = places[entries["state"][places] == _WITNESS]
+    entries["state"][places] = _CROWDED
+    return _joined([np.delete(entries, replaced) if len(replaced) else entries, witnesses])
+
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Entries in one array. Copying them as bytes is many times faster than field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(_ENTRY)
 
-def _pack(crowded: np.ndarray, undecided: np.ndarray, n_buckets: int, shorten: bool) -> pa.RecordBatch:
-    routes = np.concatenate([scramble(crowded["owner"].astype(np.uint64)), undecided["signature"]])
-    entries, bucket = np.concatenate([crowded, undecided]), (scramble(routes) % n_buckets).astype(np.int64)
+
+def _pack(entries: np.ndarray, n_buckets: int, shorten: bool) -> pa.RecordBatch:
+    routes = np.where(entries["state"] == _CROWDED, entries["owner"].view(np.uint64), entries["signature"])
+    bucket = (scramble(routes) % n_buckets).view(np.int64)
     if shorten:
         entries["signature"] >>= 32
     order = np.argsort(bucket.astype(np.min_scalar_type(n_buckets)), kind="stable")
@@ -153,30 +171,29 @@ def _match_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             held.append(_unpack(blob.as_py()))
             size += len(held[-1])
             if size > limit:
-                crowded, undecided = _thin_out(np.concatenate(held))
-                yield _report_crowded(crowded)
+                report, undecided = _report_crowded(_thin_out(_joined(held)))
+                yield report
                 held, size, limit = [undecided], len(undecided), len(undecided) + _BUCKET_ENTRIES
-    entries = np.concatenate(held)
-    crowded, entries = (entries.compress((entries["state"] == _CROWDED) == wanted) for wanted in (True, False))
-    yield _report_crowded(crowded)
-    yield _report_matches(entries)
+    report, undecided = _report_crowded(_joined(held))
+    yield from (report, _report_matches(undecided))
 
 
-def _report_crowded(entries: np.ndarray) -> pa.RecordBatch:
-    return _report(entries, _names_by_signature(entries), np.column_stack([entries["weight"]] * 2))
+def _report_crowded(entries: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The report of the crowded entries, and the other entries."""
+    crowded, others = (entries.compress((entries["state"] == _CROWDED) == wanted) for wanted in (True, False))
+    return _report(crowded, _names_by_signature(crowded), np.column_stack([crowded["weight"]] * 2)), others
 
 
 def _report_matches(entries: np.ndarray) -> pa.RecordBatch:
     """Match all the entries of some signatures, witnesses included."""
-    signature, counts = _by_signature(entries)
-    entries = entries.compress(counts[signature] > 1)
+    entries = entries.take(_may_repeat(entries, 2))
     signature, counts = _by_signature(entries)
     own_list, members = 2 * signature + entries["is_deletion"], np.zeros(2 * len(counts), np.uint64)
     np.add.at(members, own_list, scramble(~entries["owner"].astype(np.uint64)))
     lengths = np.bincount(own_list, entries["weight"], len(members)).reshape(-1, 2)[signature]
     witnessed = np.bincount(signature, entries["state"] == _WITNESS)[signature, None] > 0
     names = np.where(witnessed, _names_by_signature(entries), members.reshape(-1, 2)[signature])
-    matched = (entries["state"] == _UNDECIDED) & (lengths[:, 0] > 0)
+    matched = (entries["state"] == _UNDECIDED) & (counts[signature] > 1) & (lengths[:, 0] > 0)
     return _report(entries.compress(matched), names[matched], lengths[matched])
 
 

@@ -8,13 +8,18 @@ largest distance that the threshold allows cannot be similar.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from contactlake.llm.arrays import hash_words, run_bounds, scramble
+from contactlake.llm.arrays import run_bounds, scramble, text_slices, utf8_texts
+from contactlake.llm.words import Words
 
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+# Small enough that the arrays of a slice stay in the processor's cache.
+_SLICE_BYTES = 1 << 17
 
 
 class Partition(NamedTuple):
@@ -44,13 +49,18 @@ class Similarity(NamedTuple):
         words = text.lower().split()
         return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(self.width, len(words)))), strict=False)))
 
-    def shingle_hashes(self, text: bytes) -> np.ndarray:
-        """The same set as unsigned 64-bit hashes."""
-        hashes = words = hash_words(text.lower().split())
-        for skip in range(1, min(self.width, len(words))):
-            hashes = hashes[:-1] * _ODD_MULTIPLIER + words[skip:]
-        hashes = np.sort(scramble(hashes))
-        return hashes[run_bounds(hashes)[:-1]]
+    def shingle_hashes(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The same set for each of many texts, as unsigned 64-bit hashes."""
+        for part in text_slices(texts, _SLICE_BYTES):
+            words = Words([text.lower() for text in utf8_texts(texts[part])])
+            word_hashes = words.hashes()
+            rolled = _roll(word_hashes, self.width)
+            for start, end in pairwise(words.bounds.tolist()):
+                if end - start < self.width:
+                    yield _roll(word_hashes[start:end], end - start)
+                else:
+                    hashes = np.sort(rolled[start : end - self.width + 1])
+                    yield hashes[run_bounds(hashes)[:-1]]
 
     def max_distance(self, size: int, other_size: int) -> int:
         """The most shingles that two similar sets of these sizes do not share."""
@@ -67,3 +77,11 @@ class Similarity(NamedTuple):
             top = (1 << band) - 1
             segments = self.max_distance(top, top) * 7 // 6 + 3
             yield Partition(band, segments, self.max_distance(size, min(top, largest_partner)) + 1)
+
+
+def _roll(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of `width` words."""
+    hashes = word_hashes
+    for skip in range(1, width):
+        hashes = hashes[:-1] * _ODD_MULTIPLIER + word_hashes[skip:]
+    return scramble(hashes)

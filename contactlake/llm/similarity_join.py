@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.llm.allocation import allocate
-from contactlake.llm.arrays import utf8_texts
 from contactlake.llm.frames import restore_rows, stored_lookup, whole_row
 from contactlake.llm.segment_index import count_buckets, shared_entries
 from contactlake.llm.shingles import Similarity
@@ -47,7 +46,7 @@ def similarity_components(
 
     @F.arrow_udf("bigint")
     def count_shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([len(similarity.shingle_hashes(text)) for text in utf8_texts(texts)], pa.int64())
+        return pa.array(map(len, similarity.shingle_hashes(texts)), pa.int64())
 
     sized = docs.select("doc_id", count_shingles("text").alias("n_shingles"))
     grouped = join_lookup(sized, _groups(docs, similarity, block_bytes), "doc_id", "left")
@@ -194,12 +193,12 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """The components of stored links. Each task first contracts its own links, which saves most global steps."""
+    """The components of stored links. Each task first merges its own links, which saves most global steps."""
     tasks = links.count() // _LINKS_PER_TASK + 1
-    return connected_components(links.repartition(tasks).mapInArrow(_contract, "node bigint, component bigint"))
+    return connected_components(links.repartition(tasks).mapInArrow(_merge_links, "node bigint, component bigint"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = np.hstack([np.empty((2, 0), np.int64), *([batch["node"], batch["component"]] for batch in batches)])
     nodes, edges = np.unique(ends, return_inverse=True)
     lowest = np.arange(len(nodes))
