@@ -31,8 +31,7 @@ def train_extractor(
     nothing marked as clutter. The sample's prose is also set into `layouts` generated pages, whose labels are known,
     so that the trees learn from density and position where markup tells nothing. An empty table trains on those alone.
     """
-    drawn = pages.where(F.length("html") <= max_sample_chars).orderBy(F.xxhash64("html")).limit(sample_pages)
-    sample = parse_pages(row["html"] for row in drawn.select("html").collect())
+    sample = parse_pages(_draw_pages(pages, sample_pages, max_sample_chars))
     in_main, in_clutter = (marks[sample.nearest(marks)] for marks in (sample.kind == MAIN, sample.plays(CLUTTER)))
     holds_main = sample.subtree_sums((sample.kind == TEXT) & in_main & ~in_clutter) > 0
     labelled = holds_main[sample.nearest(sample.depth == 0)]
@@ -74,3 +73,10 @@ def decode_tree(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
             worth[parents[node]] += worth[node]
     rejected = np.array(worth) <= 0
     return ~rejected[forest.nearest(rejected)]
+
+
+def _draw_pages(pages: DataFrame, most: int, max_chars: int) -> list[str]:
+    """Distinct pages by hash. They are thinned out first, or every task would send in a whole sample of its own."""
+    ticket = F.pmod(F.xxhash64("html"), F.lit(pages.count() + 1))
+    thinned = pages.select("html").where((ticket < 2 * most) & (F.length("html") <= max_chars)).distinct()
+    return [html for [html] in thinned.orderBy(ticket, "html").take(most)]
