@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactlake.functions.text import quoted
@@ -10,6 +10,17 @@ from contactlake.sources.scratch import materialize
 
 BROADCAST_ROWS = 1_000_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python a few megabytes at a time, unless it has a setting of its own.
+
+    Spark's default suits short rows. With texts, each task would hold several buffers of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def stored_lookup(lookup: DataFrame, purpose: str) -> DataFrame:
     """Store a table of short fixed-width rows for a join with texts.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.llm.arrays import run_bounds, text_slices, utf8_texts
-from contactlake.llm.frames import restore_rows, whole_row
+from contactlake.llm.frames import limit_batches, restore_rows, whole_row
 from contactlake.llm.perfect_hash import PerfectHash
 from contactlake.operators.joins import join_lookup
 from contactlake.sources.scratch import materialize
@@ -177,6 +177,7 @@ def _line_rows(rows: DataFrame, min_length: int) -> DataFrame:
                 yield pa.record_batch([*carried.columns, line, route, fingerprint, is_first], names)
 
     schema = rows.drop("text").schema.toDDL() + ", line bigint, route bigint, fingerprint bigint, is_first boolean"
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(hash_batches, schema)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from contactlake.llm.arrays import text_slices, utf8_texts
 from contactlake.llm.boosting import BoostedTrees, fit_trees
 from contactlake.llm.dom import CLUTTER, MAIN, TEXT, Forest, node_features, parse_pages
+from contactlake.llm.frames import limit_batches
 from contactlake.llm.layouts import MAIN_MARK, Layout
 
 _SLICE_BYTES = 1 << 20
@@ -62,6 +63,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
                 extracted.append("\n".join(compress(forest.texts[start:end], kept[start:end].tolist())))
         return pa.array(extracted, pa.string())
 
+    limit_batches(pages.sparkSession)
     return pages.withColumn("text", extract("html"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.llm.arrays import offsets_of, run_bounds, scramble, text_slices
+from contactlake.llm.frames import limit_batches
 from contactlake.llm.shingles import Similarity
 
 _ENTRY = np.dtype(
@@ -69,6 +70,7 @@ def shared_entries(texts: DataFrame, similarity: Similarity, with_deletions: boo
                 entries = _slice_entries(batch[part], similarity, with_deletions)
                 yield _pack(_thin_out(entries), n_buckets, shorten=not with_deletions)
 
+    limit_batches(texts.sparkSession)
     packed = texts.select("owner", "text").mapInArrow(scatter, "bucket bigint, entries binary")
     return packed.groupBy("bucket").applyInArrow(_match_bucket, _SHARED)
 

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from contactlake.llm.arrays import text_slices, utf8_texts
+from contactlake.llm.frames import limit_batches
 from contactlake.llm.word_cache import WordCache
 
 _PIECES = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
@@ -52,6 +53,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_lengt
                 rows = zip(batch["doc_id"][part].to_pylist(), encoded, strict=True)
                 yield pa.record_batch(list(zip(*(piece for row in rows for piece in cut(*row)))), schema=_PIECES)
 
+    limit_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize, from_arrow_schema(_PIECES))
 
 

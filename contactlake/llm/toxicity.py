@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.llm.arrays import hash_words, scramble, sigmoid, utf8_texts
-from contactlake.llm.frames import restore_rows, whole_row
+from contactlake.llm.frames import limit_batches, restore_rows, whole_row
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _STEM_BYTES = 6
@@ -92,6 +92,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             odds = [_evidence(gain, model.window_threshold) @ model.weights if len(gain) else -np.inf for gain in gains]
             yield pa.array(sigmoid(np.array(odds, float)))
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("score", score("text"))
 
 
