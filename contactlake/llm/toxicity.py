@@ -139,18 +139,24 @@ def _fit(coded: Sequence[np.ndarray], toxic: np.ndarray, prior: float, dictionar
     """Train on all documents, and calibrate on savings measured with dictionaries that had not seen the document."""
     usable = _without_near_copies(coded)
     coded, toxic = [coded[index] for index in usable], toxic[usable]
-    terms = [np.unique(codes) for codes in coded]
-    holder = np.repeat(np.arange(len(terms)), [len(own) for own in terms])
-    vocabulary, term = np.unique(np.concatenate([np.empty(0, np.uint64), *terms]), return_inverse=True)
-
-    def dictionaries(training: np.ndarray) -> list[bytes]:
-        counts = [np.bincount(term[(side & training)[holder]], minlength=len(vocabulary)) for side in (~toxic, toxic)]
-        return _train_dictionaries(vocabulary, np.array(counts), dictionary_bytes)
-
     fold = np.arange(len(coded)) % _FOLDS
-    unseen = [_compressors(*dictionaries(fold != number)) for number in range(_FOLDS)]
+    vocabulary, counts = _count_codes(coded, fold, toxic)
+    total = counts.sum(axis=0)
+    unseen = [_compressors(*_train_dictionaries(vocabulary, total - own, dictionary_bytes)) for own in counts]
     gains = [_window_gains(codes, *unseen[number]) for codes, number in zip(coded, fold, strict=True)]
-    return ToxicityModel(*dictionaries(fold >= 0), *_calibrate(gains, toxic, prior))
+    return ToxicityModel(*_train_dictionaries(vocabulary, total, dictionary_bytes), *_calibrate(gains, toxic, prior))
+
+
+def _count_codes(coded: Sequence[np.ndarray], fold: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes found in more than one document, and per fold and class how many documents hold each."""
+    held = np.concatenate([np.empty(0, np.uint64), *map(np.unique, coded)])
+    held.sort()
+    vocabulary = np.unique(held[1:][held[1:] == held[:-1]])
+    counts = np.zeros((_FOLDS, 2, len(vocabulary)), np.int32)
+    for codes, number, is_toxic in zip(coded, fold, toxic, strict=True):
+        first, beyond = (np.searchsorted(vocabulary, codes, side) for side in ("left", "right"))
+        counts[number, int(is_toxic), first[first < beyond]] += 1
+    return vocabulary, counts
 
 
 def _without_near_copies(coded: Sequence[np.ndarray]) -> list[int]:
