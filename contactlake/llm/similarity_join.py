@@ -5,13 +5,14 @@
 2. The distinct texts of the others are indexed with their one-deletion neighbourhoods too, and each is allocated
    the steps whose inverted lists are shortest.
 3. The members of the probed lists meet in tiles of bounded size, where candidates are verified on the shingles
-   themselves. A pair that is already connected is not verified, so a group of near copies costs about as much as its
-   members, and no pairs are ever listed.
+   themselves.
+
+`similar_pairs` lists every link between different texts. For groups alone, a pair that is already connected is not
+verified, so a group of near copies costs about as much as its members, and no pairs are listed.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from contactlake.llm.allocation import allocate
 from contactlake.llm.frames import restore_rows, stored_lookup, whole_row
 from contactlake.llm.segment_index import count_buckets, shared_entries
 from contactlake.llm.shingles import Similarity
+from contactlake.llm.tiles import ALL_LINKS, SPANNING_LINKS, all_links, spanning_links
 from contactlake.operators.components import connected_components
 from contactlake.operators.joins import join_lookup
 from contactlake.sources.scratch import materialize
@@ -34,6 +36,46 @@ _MEMBER_BYTES = 512
 _LINKS_PER_TASK = 1 << 21
 
 
+class SimilarPairs(NamedTuple):
+    """A join in which the documents of one text form a class, named by their smallest id."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, block_bytes: int = _BLOCK_BYTES
+) -> SimilarPairs:
+    """Every link, without expanding copies into pairs. Its cost grows with the links between different texts.
+
+    `members` has a row per document: `doc_id`, `class_id`, and as `n_links` how many other rows are similar to it.
+    `pairs` has a row per two similar classes: `class_id`, the larger `other_class_id`, and the sizes `n_shared` and
+    `n_union` of their shingles' intersection and union.
+
+    Odd rows are treated as by `similarity_components`. Different texts under one id are classes of their own, and
+    their rows all report the smallest class and the most links among them.
+    """
+    suspects, texts, members = _candidates(docs, similarity)
+    found = _verify(_all_tiles(members, texts, block_bytes), all_links, ALL_LINKS, similarity)
+    links = materialize(found.distinct(), "pairs")
+    copies = suspects.groupBy("digest").agg(F.count("*").alias("copies"))
+    classes = texts.select("digest", "owner", F.col("doc_id").alias("class_id")).join(copies, "digest")
+    classes = materialize(classes, "classes")
+    others = classes.select("owner", "class_id", "copies").toDF("other", "other_class_id", "reached")
+
+    named = join_lookup(join_lookup(links, classes, "owner"), others, "other")
+    ends = ["class_id", "other_class_id"]
+    pairs = named.select(F.least(*ends).alias(ends[0]), F.greatest(*ends).alias(ends[1]), "n_shared", "n_union")
+
+    both_ways = links.select("owner", "other").union(links.select("other", "owner"))
+    reach = join_lookup(both_ways, others, "other").groupBy("owner").agg(F.sum("reached").alias("reached"))
+    counted = classes.join(reach, "owner", "left").withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("reached"))
+    linked = join_lookup(suspects, counted, "digest").groupBy("doc_id")
+    linked = linked.agg(F.min("class_id").alias("class_id"), F.max("n_links").alias("n_links"))
+    alone = {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.zeroifnull("n_links")}
+    return SimilarPairs(join_lookup(docs.select("doc_id"), linked, "doc_id", "left").withColumns(alone), pairs)
+
+
 def similarity_components(
     docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
@@ -65,17 +107,10 @@ def drop_near_duplicates(
 
 def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """The `component_id` of every `doc_id` that may have a partner."""
-    suspects = _suspects(docs, similarity)
-    distinct = suspects.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("text").alias("text"))
-    texts = materialize(distinct.withColumn("owner", F.monotonically_increasing_id()), "distinct-texts")
-    n_buckets = count_buckets(texts, with_deletions=True)
-    members = _neighbourhoods(allocate(shared_entries(texts, similarity, True, n_buckets), n_buckets), texts)
+    suspects, texts, members = _candidates(docs, similarity)
 
     def verify(tiles: DataFrame) -> DataFrame:
-        def link(tile: pa.Table) -> pa.Table:
-            return _link_tile(tile, similarity)
-
-        return tiles.groupBy("anchor", "tile").applyInArrow(link, "node bigint, component bigint")
+        return _verify(tiles, spanning_links, SPANNING_LINKS, similarity)
 
     links = materialize(verify(_tiles_around_anchors(members, texts, block_bytes)), "links")
     large = _blocks_per_anchor(members, block_bytes).where("blocks > 1").select("anchor")
@@ -89,6 +124,16 @@ def _groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
     return stored_lookup(labels.groupBy("doc_id").agg(F.min("component").alias("component_id")), "groups")
 
 
+def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents that may have a partner, their distinct texts, and the neighbourhoods in which those meet."""
+    suspects = _suspects(docs, similarity)
+    distinct = suspects.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("text").alias("text"))
+    texts = materialize(distinct.withColumn("owner", F.monotonically_increasing_id()), "distinct-texts")
+    n_buckets = count_buckets(texts, with_deletions=True)
+    allocated = allocate(shared_entries(texts, similarity, True, n_buckets), n_buckets)
+    return suspects, texts, _neighbourhoods(allocated, texts)
+
+
 def _suspects(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that share more subsets in some band than they can spare, each with the `digest` of its text."""
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
@@ -143,53 +188,25 @@ def _tiles_across(members: DataFrame, components: DataFrame, texts: DataFrame, b
     return paired.withColumn("tile", tile)
 
 
+def _all_tiles(members: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Each `block` of a neighbourhood with each `partner` block, itself included."""
+    sized = _with_texts(join_lookup(members, _blocks_per_anchor(members, block_bytes), "anchor"), texts)
+    partners = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    paired = sized.withColumn("block", F.pmod(F.xxhash64("owner"), "blocks")).withColumn("partner", partners)
+    return paired.withColumn("tile", F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner"))
+
+
 def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
     return join_lookup(members, texts.select("owner", "text"), "owner")
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Enough verified links to connect every similar pair that shares a list. Sets of members are bit masks."""
-    tile = tile.sort_by("owner")
-    texts, known = tile["text"].cast(pa.large_binary()).to_pylist(), tile["component"].to_pylist()
-    in_list, in_component = defaultdict(int), defaultdict(int)
-    for member, (posts, component) in enumerate(zip(tile["posts"].to_numpy(), known, strict=True)):
-        in_component[component] |= 1 << member
-        for posted in posts.tolist():
-            in_list[posted] |= 1 << member
-    sketch_bits = max(64, sum(map(len, texts)) // len(texts))
-
-    @cache
-    def shingled(member: int) -> tuple[set[bytes], int]:
-        """A member's shingles and their bit sketch. Two sketches differ in no more bits than their sets in shingles."""
-        shingles, bits = similarity.shingles(texts[member]), np.zeros(sketch_bits, bool)
-        bits[np.fromiter(map(hash, shingles), np.int64) % sketch_bits] = True
-        return shingles, int.from_bytes(np.packbits(bits).tobytes())
-
-    merged_into, links = {}, []
-
-    def root(component: int) -> int:
-        while component in merged_into:
-            component = merged_into[component]
-        return component
-
-    for member, probes in enumerate(tile["probes"].to_numpy()):
-        candidates = 0
-        for probed in probes.tolist():
-            candidates |= in_list.get(probed, 0)
-        # Both sides of a similar pair find each other, so each looks only at the members before it.
-        candidates &= ((1 << member) - 1) & ~in_component[root(known[member])]
-        while candidates:
-            other = candidates.bit_length() - 1
-            candidates ^= 1 << other
-            (own, own_sketch), (theirs, their_sketch) = shingled(member), shingled(other)
-            allowed = similarity.max_distance(len(own), len(theirs))
-            if (own_sketch ^ their_sketch).bit_count() <= allowed and len(own ^ theirs) <= allowed:
-                low, high = sorted((root(known[member]), root(known[other])))
-                merged_into[high] = low
-                in_component[low] |= in_component.pop(high)
-                candidates &= ~in_component[low]
-                links.append((high, low))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "component"])
+def _verify(
+    tiles: DataFrame, find_links: Callable[[pa.Table, Similarity], pa.Table], schema: str, similarity: Similarity
+) -> DataFrame:
+    def link(tile: pa.Table) -> pa.Table:
+        return find_links(tile, similarity)
+
+    return tiles.groupBy("anchor", "tile").applyInArrow(link, schema)
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from contactlake.llm import queries, segment_index, sql
 from contactlake.llm.allocation import choose_steps
 from contactlake.llm.shingles import Similarity
-from contactlake.llm.similarity_join import drop_near_duplicates, similarity_components
+from contactlake.llm.similarity_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.llm.support import (
     ascii_lower,
     assert_clashing_columns_intact,
@@ -25,11 +26,13 @@ from tests.llm.support import (
 from tests.support import rows
 
 
+def shingle_set(text, width):
+    found = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
+    return {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))}
+
+
 def compare_all_pairs(records, threshold, width):
-    sets, threshold = {}, Fraction(str(threshold))
-    for doc_id, text in records:
-        found = re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text))
-        sets[doc_id] = {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, bool(found)))}
+    sets, threshold = {doc_id: shingle_set(text, width) for doc_id, text in records}, Fraction(str(threshold))
     component = {doc_id: doc_id for doc_id in sets}
     for one, other in combinations(sets, 2):
         shared = len(sets[one] & sets[other])
@@ -104,6 +107,30 @@ def test_large_groups_and_chains_that_span_many_tiles_and_buckets(spark, monkeyp
     assert rows(found) == compare_all_pairs(records, 0.8, 5)
 
 
+def test_every_link_between_different_texts_is_listed_and_counted(spark):
+    rng = random.Random(4)
+    original, drifting = words(rng, 120), words(rng, 200)
+    texts = [" ".join(edited(rng, original, rng.randrange(5))) for _ in range(150)]
+    texts += [" ".join(drifting[at : at + 50]) for at in range(0, 150, 2)]
+    texts += [*rng.choices(texts, k=60), "One two", "one  TWO", "one  TWO", "alone", None, "", ""]
+    records = sorted(shuffled_records(rng, texts))
+    sets = {doc_id: shingle_set(text, 5) for doc_id, text in records}
+    first = {text: doc_id for doc_id, text in reversed(records) if text}
+    overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    links = [(a, b, shared, union) for a, b, shared, union in overlaps if shared and 5 * shared >= 4 * union]
+    n_links = Counter(doc_id for link in links for doc_id in link[:2])
+
+    members, pairs = similar_pairs(with_clashing_columns(documents(spark, records)), block_bytes=30_000)
+    assert rows(pairs) == [link for link in links if set(link[:2]) <= set(first.values())]
+    assert rows(members) == [(doc_id, first.get(text, doc_id), n_links[doc_id]) for doc_id, text in records]
+
+
+def test_repeated_rows_link_and_null_ids_do_not(spark):
+    members, pairs = similar_pairs(documents(spark, [(1, "a b"), (1, "a b"), (2, "A b"), (None, "a b")]))
+    assert rows(members) == [(None, None, 0), (1, 1, 2), (1, 1, 2), (2, 2, 2)]
+    assert rows(pairs) == [(1, 2, 1, 1)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(words(random.Random(3), 100))
     records = [(3, text), (3, text), (4, f"{text} more"), (None, text), (5, "other"), (6, None), (7, ""), (8, "")]
@@ -114,6 +141,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert not rows(similarity_components(documents(spark, [])))
+    assert not any(map(rows, similar_pairs(documents(spark, []))))
 
 
 def test_the_query_equals_its_statement(spark, sample_dir):
