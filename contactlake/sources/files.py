@@ -4,6 +4,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -19,22 +20,33 @@ class FileInfo(NamedTuple):
 
 
 def list_files(spark: SparkSession, folder: str, with_hidden: bool = False) -> list[FileInfo]:
-    """The files at any depth below a folder, by name. As for Spark, names that start with `_` or `.` are hidden."""
+    """The files at any depth below a folder, by name. As for Spark, names that start with `_` or `.` are hidden.
+
+    The folders of one depth are listed side by side, since on an object store each listing is a round trip.
+    """
     file_system, root = _resolve(spark, folder)
-    pending = [("", root)] if file_system.exists(root) else []
-    found = []
-    while pending:
-        prefix, parent = pending.pop()
+
+    def entries(prefix: str, parent) -> tuple[list[FileInfo], dict]:
+        found, subfolders = [], {}
         for status in file_system.listStatus(parent):
             path = status.getPath()
             name = path.getName()
             if name.startswith(("_", ".")) and not with_hidden:
                 continue
             if status.isDirectory():
-                pending.append((f"{prefix}{name}/", path))
+                subfolders[f"{prefix}{name}/"] = path
             else:
                 found.append(FileInfo(prefix + name, path.toString(), status.getLen(), status.getModificationTime()))
-    return sorted(found)
+        return found, subfolders
+
+    listed, level = entries("", root) if file_system.exists(root) else ([], {})
+    with ThreadPoolExecutor() as pool:
+        while level:
+            results, level = list(pool.map(entries, level, level.values())), {}
+            for found, subfolders in results:
+                listed += found
+                level |= subfolders
+    return sorted(listed)
 
 
 def fingerprint(files: Iterable[FileInfo]) -> str:
