@@ -45,20 +45,25 @@ def restore_rows(df: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def number_within(rows: DataFrame, group: str, ticket: Column, ties: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
-    """Give rows a `number` from 0 within their non-null group, and count each group's `rows`.
-
-    Rows are ordered by `ticket`, a 64-bit hash, and then by `ties`. Each group is cut into stripes of consecutive
-    tickets that are numbered apart, so a hot group is spread over all tasks. `rows` is read twice.
+def number_within(
+    rows: DataFrame, group: str, ticket: Column, ties: Sequence[Column], size: Column | int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Give rows a `number` from 0 within their non-null group, and return each group's `total` as well.
+
+    A row takes up `size` numbers. Rows are ordered by `ticket`, a 64-bit hash, and then by `ties`. Each group is cut
+    into stripes of consecutive tickets that are numbered apart, so a hot group is spread over all tasks. `rows` is
+    read twice.
     """
+    size = F.lit(size)
     stripe_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
     striped = rows.withColumn("stripe", F.shiftright(ticket, 64 - stripe_bits))
-    counts = materialize(striped.groupBy(group, "stripe").agg(F.count("*").alias("rows")), "stripes")
-    before = F.sum("rows").over(Window.partitionBy(group).orderBy("stripe")) - F.col("rows")
-    in_stripe = F.row_number().over(Window.partitionBy(group, "stripe").orderBy(ticket, *ties)) - 1
+    counts = materialize(striped.groupBy(group, "stripe").agg(F.sum(size).alias("total")), "stripes")
+    before = F.sum("total").over(Window.partitionBy(group).orderBy("stripe")) - F.col("total")
+    so_far = Window.partitionBy(group, "stripe").orderBy(ticket, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    in_stripe = F.sum(size).over(so_far) - size
     numbered = (
         striped.withColumn("number", in_stripe)
         .join(counts.select(group, "stripe", before.alias("before")), [group, "stripe"])
         .withColumn("number", F.col("before") + F.col("number"))
     )
-    return numbered.drop("stripe", "before"), counts.groupBy(group).agg(F.sum("rows").alias("rows"))
+    return numbered.drop("stripe", "before"), counts.groupBy(group).agg(F.sum("total").alias("total"))

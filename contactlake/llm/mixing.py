@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contactlake.functions.text import quoted
 from contactlake.llm.frames import number_within, restore_rows, whole_row
 from contactlake.sources.scratch import materialize
 
@@ -23,8 +24,10 @@ OTHER_SOURCES = None
 type Weights = Mapping[str | None, int | float]
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: int = 0) -> DataFrame:
-    """Schedule every document, in blocks of `block_rows` documents of one source.
+def mix_sources(
+    docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0, size_column: str | None = None
+) -> DataFrame:
+    """Schedule every document, in blocks of `block_size` documents of one source.
 
     `weights` are relative and must reduce to whole numbers with a sum of at most `MAX_CYCLE`, as shares with four
     decimals do. Sources that are null or not named share the weight of `OTHER_SOURCES`, which is 0 unless given.
@@ -34,12 +37,16 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
     gapless. Later documents keep their places, so the remaining sources go on in proportion. A source of weight 0
     is not in the mix and has null places.
 
+    With a `size_column`, such as a count of tokens, weights, blocks and positions are in its unit instead; a size
+    that is null or below 1 counts as 1. A document stays whole in the block where it starts, so a source may run
+    ahead by one document more.
+
     Within a source, documents are shuffled by a hash of `doc_id` and `seed`. Null and repeated ids get positions
     of their own. Texts are not looked at, input columns named like a result are replaced, and an empty table gives
     an empty result.
     """
-    if block_rows < 1:
-        raise ValueError("block_rows must be at least 1")
+    if block_size < 1:
+        raise ValueError("block_size must be at least 1")
     names = sorted(name for name in weights if name is not OTHER_SOURCES)
     turns = _whole_numbers([weights.get(OTHER_SOURCES, 0), *(weights[name] for name in names)])
     cycle = F.broadcast(materialize(pfair_cycle(docs.sparkSession, turns), "cycle"))
@@ -51,34 +58,36 @@ def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 1, seed: in
 
     lane = F.zeroifnull(F.array_position(F.lit(names).cast("array<string>"), F.col("source"))).cast("int")
     doc_id = F.col("row.doc_id")
-    numbered, sizes = number_within(
-        docs.select(whole_row(docs), lane.alias("lane")), "lane", F.xxhash64(doc_id, F.lit(seed)), [doc_id]
-    )
+    rows = docs.select(whole_row(docs), lane.alias("lane"), _size(size_column).alias("size"))
+    numbered, sizes = number_within(rows, "lane", F.xxhash64(doc_id, F.lit(seed)), [doc_id], F.col("size"))
     lanes = cycle.select("lane").distinct().join(sizes, "lane", "left")
-    first_missing = with_slots(lanes.withColumn("block", _divide(F.zeroifnull("rows"), F.lit(block_rows))))
+    first_missing = with_slots(lanes.withColumn("block", _divide(F.zeroifnull("total"), F.lit(block_size))))
     end_of_mix = first_missing.agg(F.min("slot")).first()[0]
 
-    placed = with_slots(numbered.withColumn("block", _divide(F.col("number"), F.lit(block_rows))))
+    placed = with_slots(numbered.withColumn("block", _divide(F.col("number"), F.lit(block_size))))
     results = {
         "target_weight": own_turns / period,
         "block": F.col("block"),
         "release": _release(F.col("block"), own_turns, period),
         "deadline": _deadline(F.col("block"), own_turns, period),
         "slot": F.col("slot"),
-        "position": F.col("slot") * block_rows + F.col("number") % block_rows,
+        "position": F.col("slot") * block_size + F.col("number") % block_size,
         "in_mix": F.coalesce(F.col("slot") < end_of_mix, F.lit(False)),
     }
     return restore_rows(placed, results)
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 4096) -> Weights:
-    """Target weights that hold back oversized sources and ask no source for more documents than it has.
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, resolution: int = 4096, size_column: str | None = None
+) -> Weights:
+    """Target weights that hold back oversized sources and ask no source for more than it has.
 
-    A source weighs its number of documents, but beyond the mean size only `mean * (size / mean) ** exponent`.
-    Weights are rounded down to whole numbers that sum to at most `resolution`, which also bounds how many are
-    returned. Sources too small for a weight of their own, and the null source, are pooled as `OTHER_SOURCES`.
+    A source weighs its number of documents, or its sum of `size_column`, but beyond the mean size only
+    `mean * (size / mean) ** exponent`. Weights are rounded down to whole numbers that sum to at most `resolution`,
+    which also bounds how many are returned. Sources too small for a weight of their own, and the null source, are
+    pooled as `OTHER_SOURCES`.
     """
-    sizes = materialize(docs.groupBy("source").agg(F.count("*").alias("size")), "sources")
+    sizes = materialize(docs.groupBy("source").agg(F.sum(_size(size_column)).alias("size")), "sources")
     mean = sizes.agg(F.avg("size")).scalar()
     quotas = sizes.select("source", F.least("size", F.ceil(mean * (F.col("size") / mean) ** exponent)).alias("quota"))
     total = quotas.agg(F.sum("quota")).first()[0]
@@ -115,6 +124,10 @@ def pfair_cycle(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
     return slots.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("phase")) - 1)
 
 
+def _size(column: str | None) -> Column:
+    return F.lit(1) if column is None else F.greatest(F.col(quoted(column)).cast("bigint"), F.lit(1))
+
+
 def _release(block: Column, turns: Column, period: Column) -> Column:
     return _divide(block * period, turns)
 

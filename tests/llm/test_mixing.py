@@ -1,6 +1,7 @@
 """Source mixing against a slot-by-slot scheduler."""
 
 import math
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -32,19 +33,35 @@ def test_a_cycle_is_earliest_deadline_first(spark, turns):
     assert rows(pfair_cycle(spark, turns), "phase", "lane") == list(enumerate(earliest_deadline_first(turns)))
 
 
-@pytest.mark.parametrize("block_rows", [1, 4])
-def test_every_prefix_of_the_mix_is_within_one_block_of_its_targets(spark, block_rows):
+@pytest.mark.parametrize("block_size", [1, 4])
+def test_every_prefix_of_the_mix_is_within_one_block_of_its_targets(spark, block_size):
     weights = {"web": 0.55, "code": 0.15, "books": 0.15, "news": 0.15}
     sizes = {"web": 900, "code": 63, "books": 200, "news": 100}
-    scheduled = mix_sources(corpus(spark, sizes), weights, block_rows).orderBy("position").collect()
+    scheduled = mix_sources(corpus(spark, sizes), weights, block_size).orderBy("position").collect()
     assert sorted(row.doc_id for row in scheduled) == list(range(sum(sizes.values())))
     assert all(row.release <= row.slot < row.deadline for row in scheduled)
     mix, taken = [row for row in scheduled if row.in_mix], Counter()
     for position, row in enumerate(mix):
         taken[row.source] += 1
         assert row.position == position and row.target_weight == weights[row.source]
-        assert all(abs(taken[source] - share * (position + 1)) < block_rows for source, share in weights.items())
-    assert taken["code"] == 63 - 63 % block_rows
+        assert all(abs(taken[source] - share * (position + 1)) < block_size for source, share in weights.items())
+    assert taken["code"] == 63 - 63 % block_size
+
+
+def test_weights_can_be_shares_of_tokens(spark):
+    rng, longest, block_size = random.Random(0), {"books": 400, "posts": 20}, 500
+    sources = ["books"] * 100 + ["posts"] * 1000
+    records = [(doc_id, source, rng.randint(1, longest[source])) for doc_id, source in enumerate(sources)]
+    records += [(-1, "posts", None), (-2, "posts", 0)]
+    docs = inline_table(spark, records, "doc_id bigint, source string, tokens int").repartition(4)
+    scheduled = mix_sources(docs, {"books": 1, "posts": 1}, block_size, size_column="tokens")
+    taken, mix = Counter(), rows(scheduled.where("in_mix"), "position", "source", "tokens")
+    for _, source, tokens in mix:
+        taken[source] += tokens or 1
+        assert abs(taken[source] - taken.total() / 2) < block_size + max(longest.values())
+    available = tempered_weights(docs, exponent=1, resolution=10**6, size_column="tokens")
+    assert available["posts"] - block_size < taken["posts"] <= available["posts"]
+    assert len({position for position, _, _ in mix}) == len(mix)
 
 
 def test_the_order_does_not_depend_on_partitions_and_takes_no_python(spark, configure):
