@@ -56,10 +56,14 @@ _RECORDS = pa.schema(
 _BATCH_BYTES = 4 << 20
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: datetime, gzip_level: int | None = 1) -> int:
+def write_archives(
+    pages: DataFrame, folder: str, captured_at: datetime, gzip_level: int | None = 1, min_revisit_bytes: int = 0
+) -> int:
     """Write a record per row of `page_id`, `url` and `html` to a new or empty folder, and return their number.
 
-    Of pages with equal payloads, the one with the largest `page_id` is the `response`, and the others `revisit` it.
+    Of pages with equal payloads of `min_revisit_bytes` or more, the one with the largest `page_id` is the `response`,
+    and the others `revisit` it. Smaller payloads are stored every time.
+
     Each task writes one archive, gzipped record by record unless `gzip_level` is None. An archive appears only when
     it is whole, under a name that a retry of the task gives it again.
 
@@ -88,7 +92,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, gzip_le
         file_system.move(draft, f"{root}/part-{TaskContext.get().partitionId():06d}{suffix}")
         yield pa.record_batch({"records": [written]})
 
-    return _with_originals(pages).mapInArrow(write, "records bigint").agg(F.zeroifnull(F.sum("records"))).first()[0]
+    written = _with_originals(pages, min_revisit_bytes).mapInArrow(write, "records bigint")
+    return written.agg(F.zeroifnull(F.sum("records"))).first()[0]
 
 
 def read_archives(spark: SparkSession, folder: str, split_bytes: int = 16 << 20, strict: bool = True) -> DataFrame:
@@ -127,16 +132,33 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 16 << 20,
     return verified.repartition(n_tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """The `page_id`, `url` and `html` of every response and revisit among records that `read_archives` gave.
+
+    A revisit gets the payload of the record that it refers to, or null if that is absent. Only payloads that are
+    revisited are shuffled, once each. Bytes that are not UTF-8 become replacement characters. `records` is read
+    several times, so store it first.
+    """
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    wanted = stored_lookup(revisits.select(F.xxhash64("refers_to").alias("ticket")).distinct(), "revisited")
+    revisited = join_lookup(responses.withColumn("ticket", F.xxhash64("record_id")), wanted, "ticket", "semi")
+    originals = revisited.groupBy(F.col("record_id").alias("refers_to")).agg(F.max("payload").alias("payload"))
+    resolved = responses.unionByName(join_lookup(revisits.drop("payload"), originals, "refers_to", "left"))
+    html = F.make_valid_utf8(F.col("payload").cast("string"))
+    return resolved.select(page_id_of("record_id").alias("page_id"), "url", html.alias("html"))
+
+
 def page_id_of(record_id: Column | str) -> Column:
     """The `page_id` within a record id that `write_archives` gave, or null."""
     return F.regexp_extract(record_id, PAGE_ID_PATTERN, 1).try_cast("bigint")
 
 
-def _with_originals(pages: DataFrame) -> DataFrame:
+def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Pages with the id that they revisit. Payloads are told apart by SHA-256, as SHA-1 has known collisions."""
     digest = F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256))
     rows = pages.select("page_id", "url", "html", digest.alias("digest"))
-    groups = rows.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+    large = rows.where(F.zeroifnull(F.octet_length("html")) >= min_bytes)
+    groups = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
     joined = join_lookup(rows, stored_lookup(groups.where("copies > 1").drop("copies"), "payloads"), "digest", "left")
     refers_to = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
     return joined.select("page_id", "url", "html", refers_to.alias("refers_to"))

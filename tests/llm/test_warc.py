@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from contactlake.llm import queries
-from contactlake.llm.warc import page_id_of, read_archives, write_archives
+from contactlake.llm.warc import page_id_of, read_archives, restore_pages, write_archives
 from contactlake.llm.warc_records import gzip_member, page_record
+from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import inline_table
 from tests.llm.support import with_clashing_columns
 from tests.support import rows, values
@@ -42,6 +43,15 @@ def test_pages_read_back_although_they_quote_records(spark, tmp_path, gzip_level
     assert rows(read) == [(key, url, html.encode(), "2025-01-02T03:04:05Z") for key, url, html in records]
 
 
+def test_revisits_get_their_html_back_and_small_payloads_are_stored_every_time(spark, tmp_path):
+    htmls = ["<p>é</p>"] * 3 + ["tiny"] * 2 + [None, "<p>once</p>"]
+    pages = [(key, f"http://site.example/{key}", html) for key, html in enumerate(htmls)]
+    write_archives(pages_table(spark, [*pages, pages[2]]), str(tmp_path), NOW, min_revisit_bytes=9)
+    records = materialize(read_archives(spark, str(tmp_path)))
+    assert rows(restore_pages(records)) == sorted((key, url, html or "") for key, url, html in [*pages, pages[2]])
+    assert rows(restore_pages(records.where("record_type = 'revisit'")), "page_id", "html") == [(0, None), (1, None)]
+
+
 def test_members_within_members_and_whole_file_gzip(spark, tmp_path):
     inner = b"".join(gzip_member(record(key, b"inner"), 6) for key in range(5))
     members = [gzip_member(record(1, inner), 0), gzip_member(record(2, b"after"), 6)]
