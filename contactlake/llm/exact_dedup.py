@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactlake.llm.frames import restore_rows, stored_lookup, whole_row
 from contactlake.operators.joins import join_lookup
 
 
@@ -59,3 +60,17 @@ def mark_exact_copies(
     return decided.select("*", F.posexplode("members").alias("place", "member")).select(
         "member.doc_id", "keep_id", "group_size", (F.col("wins") & (F.col("place") == 0)).alias("kept"), "digest"
     )
+
+
+def drop_exact_copies(docs: DataFrame, normalize: Callable[[Column], Column] = ascii_lower) -> DataFrame:
+    """The one row of each group that `mark_exact_copies` keeps, with its columns untouched.
+
+    Of rows that tie on the largest id, the one with the greatest text stays.
+    """
+    identity = ["doc_id", "digest"]
+    copies = mark_exact_copies(docs, normalize).where("group_size > 1")
+    decisions = stored_lookup(copies.groupBy(*identity).agg(F.bool_or("kept").alias("kept")), "copies")
+    rows = docs.select(whole_row(docs), "doc_id", sha256(normalize(F.coalesce("text", F.lit("")))).alias("digest"))
+    decided = join_lookup(rows, decisions, identity, "left", nulls_match=True)
+    winners = decided.where("kept").groupBy(*identity).agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    return restore_rows(decided.where("kept IS NULL").select("row").union(winners.select("row")), {})

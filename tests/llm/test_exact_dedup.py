@@ -9,8 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactlake.llm import queries, sql
-from contactlake.llm.exact_dedup import mark_exact_copies, sha256
-from tests.llm.support import ascii_lower, assert_equals_statement, documents, with_clashing_columns
+from contactlake.llm.exact_dedup import drop_exact_copies, mark_exact_copies, sha256
+from tests.llm.support import (
+    ascii_lower,
+    assert_clashing_columns_intact,
+    assert_equals_statement,
+    documents,
+    with_clashing_columns,
+)
 from tests.support import executed_plan, rows
 
 
@@ -39,6 +45,13 @@ def test_exactly_one_of_repeated_rows_and_null_ids_is_kept(spark):
     ]
 
 
+def test_the_filter_keeps_one_whole_row_of_each_text(spark):
+    records = [(1, "a"), (2, "A"), (2, "A"), (2, "b"), (3, "B"), (4, ""), (5, None), (None, "c"), (None, "C"), (6, "d")]
+    kept = drop_exact_copies(with_clashing_columns(documents(spark, records)))
+    assert rows(kept, "doc_id", "text") == [(None, "c"), (2, "A"), (3, "B"), (5, None), (6, "d")]
+    assert_clashing_columns_intact(kept)
+
+
 def test_the_digest_is_of_the_normalised_text(spark):
     [(digest,)] = rows(mark_exact_copies(documents(spark, [(1, "ÉA")])), "digest")
     assert digest == hashlib.sha256("Éa".encode()).hexdigest()
@@ -46,6 +59,7 @@ def test_the_digest_is_of_the_normalised_text(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert not rows(mark_exact_copies(documents(spark, [])))
+    assert not rows(drop_exact_copies(documents(spark, [])))
 
 
 def test_the_query_equals_its_statement_with_one_scan_and_no_python(spark, sample_dir):
