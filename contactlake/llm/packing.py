@@ -6,10 +6,11 @@ Pieces of one length are interchangeable, so bins are planned over the counts of
 large the corpus is. Spark then numbers the pieces of each length and deals them into the planned places.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactlake.llm.frames import number_within, restore_rows, whole_row
@@ -17,6 +18,7 @@ from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import inline_table
 
 _PLACES = "length bigint, first bigint, last bigint, per_bin bigint, first_bin bigint, first_offset bigint"
+_STRIDES_TRIED = 512
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -25,6 +27,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     `pieces` needs `doc_id`, `piece` and `length`; a length that is null or not within 1 to `capacity` raises
     ValueError. Pieces of equal length are placed by a hash of `doc_id` and `piece`, and repeated rows or null ids
     get places of their own. Other columns pass through unless named like a result; no pieces give no rows.
+
+    Sequences are numbered from 0 without gaps, in an order that spreads every pattern evenly. A stretch of them
+    therefore holds long and short documents, and so each source of a mix, in about the proportions of the whole.
     """
     stored = materialize(pieces, "pieces")
     identity = [F.col("row.doc_id"), F.col("row.piece")]
@@ -34,10 +39,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if not all(length and 0 < length <= capacity for length in counts):
         raise ValueError(f"every length must be within 1 to {capacity}")
 
-    places = inline_table(pieces.sparkSession, _places(plan_bins(counts, capacity)), _PLACES)
+    plan = list(plan_bins(counts, capacity))
+    places = inline_table(pieces.sparkSession, _places(plan), _PLACES)
     placed = numbered.join(F.broadcast(places), "length").where(F.col("number").between(F.col("first"), F.col("last")))
     results = {
-        "sequence_id": F.expr("first_bin + (number - first) div per_bin"),
+        "sequence_id": _spread(F.expr("first_bin + (number - first) div per_bin"), sum(bins for _, bins in plan)),
         "offset": F.expr("first_offset + (number - first) % per_bin * length"),
     }
     return restore_rows(placed, results)
@@ -103,6 +109,22 @@ def fullest_combination(counts: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
+def _spread(number: Column, total: int) -> Column:
+    """Permute the numbers below `total` so that any run of them is scattered evenly. The last one stays last."""
+    return (((number.cast("decimal(19, 0)") + 1) * _even_stride(total) - 1) % max(1, total)).cast("bigint")
+
+
+def _even_stride(total: int) -> int:
+    """A stride near the golden section that meets every number. Small terms in its continued fraction keep it even."""
+
+    def sum_of_terms(stride: int, whole: int = total) -> int:
+        return whole // stride + sum_of_terms(whole % stride, stride) if stride else 0
+
+    golden = int(total * (math.sqrt(5) - 1) / 2)
+    nearby = range(max(1, golden - _STRIDES_TRIED // 2), golden + _STRIDES_TRIED // 2)
+    return min((stride for stride in nearby if math.gcd(stride, total) == 1), key=sum_of_terms)
+
+
 def _places(plan: Iterable[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, the range of piece numbers that goes there."""
     dealt, first_bin = Counter(), 0

@@ -69,6 +69,14 @@ def test_slack_is_avoided_where_best_fit_decreasing_wastes_bins(spark):
     assert gapless_fills(pack_pieces(pieces, 10)) == [10] * 200
 
 
+def test_every_stretch_of_sequences_holds_long_and_short_documents_alike(spark):
+    pieces = pieces_table(spark, [(doc_id, 0, length) for doc_id, length in enumerate([8] * 300 + [2] * 2800)])
+    piece_length = dict(rows(pack_pieces(pieces, 8), "sequence_id", "length"))
+    assert list(piece_length) == list(range(1000))
+    for start in range(900):
+        assert 27 <= sum(piece_length[number] == 8 for number in range(start, start + 100)) <= 33
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_that_the_tokenizer_gives_whole_texts(spark, name):
     rng = random.Random(2)
