@@ -1,13 +1,15 @@
 """Pages as trees of block elements and text blocks, and the features of their nodes.
 
 The nodes of many pages lie in one table in page order, so that every subtree is a range of rows and features are
-array operations. Inline markup is not a node; it only marks text as link text.
+array operations. Inline markup is not a node; it only marks text as link text, or takes it out of its block if it is
+hidden, an advert or a share button.
 """
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,7 @@ _KINDS = {
     "item": "li dt dd td th caption",
     "box": "div section center figure details summary fieldset legend hgroup",
 }
-# Words in `class`, `id` and `role` that hint at the main text, or at what surrounds it.
+# Words in `class`, `id`, `role` and the names of custom elements that hint at the main text, or at what surrounds it.
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 _HEADER_WORDS = frozenset("header head top".split())
 _CLUTTER_WORDS = frozenset(
@@ -36,6 +38,12 @@ _CLUTTER_WORDS = frozenset(
     navbar navigation newsletter notice pager pagination popup promo related replies reply search share sharing side
     sidebar signup social sponsor sponsored subscribe tags toolbar widget""".split()
 )
+# Inline, the other words mostly style the text, as `comment` does in a code listing.
+_INLINE_CLUTTER_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising share sharing social".split())
+# A name such as `has-comments` or `tag-search` tells something about an element, but not what the element is.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+# Elements without content, and those that scripts unhide once a page has loaded.
+_NEVER_HIDING = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 _UNSEEN = frozenset("button select svg template object video audio canvas datalist".split())
 _CELL_ENDS = {"td", "th"}
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELL_ENDS, "th": _CELL_ENDS}
@@ -55,6 +63,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_GENERATED_NAME = re.compile(r"\d[a-zA-Z]")
+_CONTAINER_ENDING = re.compile(r"(?:area|block|box|container|links|list|section|wrap|wrapper)$")
 
 
 class Forest(NamedTuple):
@@ -98,9 +108,9 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     """Parse tag soup as far as blocks need it: end tags may be missing or stray, and nesting may be of any depth."""
     nodes: list[list[int]] = []
     texts: list[str] = []
-    hints = {"": _NO_HINT}
+    describe = cache(_describe)
     for page in pages:
-        _parse_page(page, nodes, texts, hints)
+        _parse_page(page, nodes, texts, describe)
     return Forest(*np.array(nodes, np.int64).reshape(-1, 6).T.copy(), texts)
 
 
@@ -136,16 +146,21 @@ def node_features(forest: Forest) -> np.ndarray:
     siblings += [values[side] for values in (chars, link_density) for side in (preceding, following)]
 
     markup = [kind == number for number in range(len(_KINDS))]
-    main_depth = depth[forest.nearest(forest.plays(MAIN))]
+    in_main, mains = forest.nearest(forest.plays(MAIN)), below(forest.plays(MAIN))
     for part in (MAIN, CLUTTER, HEADER):
         marked = forest.nearest(forest.plays(part))
         markup += [forest.hint == part, marked != root, titles[marked] * (marked != root), below(kind == part)]
-        markup += [page_share[marked] * (marked != root), depth[marked] - main_depth]
-    markup.append(below(forest.plays(MAIN))[root])
+        markup += [page_share[marked] * (marked != root), depth[marked] - depth[in_main]]
+    mains_ended = np.cumsum(np.bincount(forest.end[(kind == MAIN) & (titles > 0)], minlength=len(node)))
+    markup += [mains[root], mains[in_main], mains_ended[node] - mains_ended[root]]
+    # A wrapper with a misleading name holds the page's title; true clutter leaves it outside.
+    markup.append(forest.nearest(forest.plays(CLUTTER) & (titles == 0) & (titles[root] > 0)) != root)
     return np.array([*subtree, *(values[parent] for values in subtree), *place, *siblings, *markup], np.float32)
 
 
-def _parse_page(page: str, nodes: list[list[int]], texts: list[str], hints: dict[str, int]) -> None:
+def _parse_page(
+    page: str, nodes: list[list[int]], texts: list[str], describe: Callable[[str, str], tuple[int | None, int]]
+) -> None:
     """Append a page's nodes. An element whose content nobody reads is open with None in place of a node."""
     stack: list[tuple[str, int | None]] = [("", len(nodes))]
     nodes.append([len(nodes), 0, 0, _BOX, _NO_HINT, 0])
@@ -178,16 +193,17 @@ def _parse_page(page: str, nodes: list[list[int]], texts: list[str], hints: dict
             link_chars += in_link and len(text)
         if not tag:
             continue
-        kind = _KIND_OF.get(tag := tag.lower())
+        tag = tag.lower()
         if closing:
             in_link = in_link and tag != "a"
             if open_tags.get(tag):
                 while close() != tag:
                     pass
             continue
-        if (hint := hints.get(attributes)) is None:
-            hint = hints[attributes] = _hint(attributes)
+        kind, hint = describe(tag, attributes)
         if kind or tag == "hr":
+            while open_tags["p"] and stack[-1][0] not in _KIND_OF and stack[-1][0] not in _UNSEEN:
+                close()
             while stack[-1][0] == "p" or stack[-1][0] in _IMPLIED_ENDS.get(tag, ()):
                 close()
             if run and stack[-1][1] is not None:
@@ -197,7 +213,7 @@ def _parse_page(page: str, nodes: list[list[int]], texts: list[str], hints: dict
             texts.append("")
             stack.append((tag, len(nodes) - 1))
             open_tags[tag] += 1
-        elif kind or (tag in _UNSEEN and not attributes.endswith("/")) or (tag == "span" and _unseen(hint, stack)):
+        elif kind or hint == _HIDDEN or (stack[-1][1] is None and open_tags[tag] and not attributes.endswith("/")):
             stack.append((tag, None))
             open_tags[tag] += 1
         elif tag == "a":
@@ -208,20 +224,30 @@ def _parse_page(page: str, nodes: list[list[int]], texts: list[str], hints: dict
         close()
 
 
-def _unseen(hint: int, stack: list[tuple[str, int | None]]) -> bool:
-    return hint == _HIDDEN or stack[-1][1] is None
-
-
 def _unescape(text: str) -> str:
     """Decode character references. A number too long for `int` to read is no code point."""
     return html.unescape(re.sub(r"&#\d{99,};?", "\ufffd", text) if "&#" in text else text)
 
 
-def _hint(attributes: str) -> int:
+def _describe(tag: str, attributes: str) -> tuple[int | None, int]:
+    """An element's kind, which is None if it is inline, and its hint."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
-        return _HIDDEN
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _ATTRIBUTE_WORD.findall(named)}
+    is_custom = "-" in tag
+    words = _name_words([tag * is_custom, *(values.get(name, "") for name in ("class", "id", "role", "itemprop"))])
     vocabularies = {CLUTTER: _CLUTTER_WORDS, HEADER: _HEADER_WORDS, MAIN: _MAIN_WORDS}
-    return next((part for part, known in vocabularies.items() if words & known), _NO_HINT)
+    hint = next((part for part, known in vocabularies.items() if words & known), _NO_HINT)
+    hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+    if kind := _KIND_OF.get(tag, _BOX if is_custom and hint else None):
+        return kind, _HIDDEN if hidden else hint
+    left_out = hidden or tag in _UNSEEN or words & _INLINE_CLUTTER_WORDS
+    return None, _HIDDEN if left_out and tag not in _NEVER_HIDING and not attributes.endswith("/") else _NO_HINT
+
+
+def _name_words(values: Iterable[str]) -> set[str]:
+    """The words of the names that a person gave an element to say what it is; `commentlist` counts as `comment`."""
+    found = set()
+    for name in " ".join(values).split():
+        words = [word.lower() for word in _ATTRIBUTE_WORD.findall(name)]
+        if _QUALIFIERS.isdisjoint(words[:-1]) and not _GENERATED_NAME.search(name):
+            found.update(_CONTAINER_ENDING.sub("", word) for word in words)
+    return found

@@ -6,6 +6,7 @@ layouts add sidebars, notices, forms and reader comments, marked by tags, by cla
 
 import html
 from collections.abc import Callable, Sequence
+from functools import partial
 from random import Random
 
 # Starts every block of the main text, which is how a parsed layout gets its labels.
@@ -25,7 +26,7 @@ _PARTS = {
     "article": ("article", ("post", "entry-content", "story")),
     "headline": ("header", ("entry-header",)),
     "column": ("main", ("main", "content")),
-    "page": ("div", ("page", "has-sidebar", "site-content")),
+    "page": ("div", ("page", "content-sidebar-wrap", "site-content")),
 }
 
 
@@ -39,11 +40,13 @@ class Layout:
     def html(self) -> str:
         """The page's markup."""
         top = self._some(self._notice, self._masthead, self._menu, self._advert)
-        middle = self._article() + self._some(self._comments, self._form, self._advert, chance=0.35)
+        middle = self._article() + self._some(self._comments_below, self._form, self._advert, chance=0.35)
         columns = [self._maybe_wrapped("column", middle), self._some(self._sidebar)]
         self._random.shuffle(columns)
         bottom = self._some(self._footer, chance=0.8) + self._some(self._notice, chance=0.2)
-        return self._maybe_wrapped("page", top + "".join(columns) + bottom)
+        page = self._maybe_wrapped("page", top + self._maybe_wrapped("page", "".join(columns)) + bottom)
+        # Some web frameworks put the whole page into one form.
+        return f"<form>{page}</form>" if self._random.random() < 0.1 else page
 
     def _article(self) -> str:
         paragraph = self._random.choice(["p", "p", "p", "p", "div"])
@@ -66,7 +69,8 @@ class Layout:
         return self._part("article", headline + body + closing)
 
     def _masthead(self) -> str:
-        name = self._random.choice(["<a>{}</a>", "<div>{}</div>", "<h1><a>{}</a></h1>"]).format(self._words(3))
+        forms = ["<a>{}</a>", "<div>{}</div>", "<h1><a>{}</a></h1>", *["<h1>{}</h1>"] * (self._style != "bare")]
+        name = self._random.choice(forms).format(self._words(3))
         return self._part("masthead", name + self._some(self._menu, lambda: self._block(10)))
 
     def _menu(self) -> str:
@@ -88,8 +92,18 @@ class Layout:
         return f"<form>{self._block(20)}<label>{self._words(2)}</label><input></form>"
 
     def _comments(self) -> str:
-        thread = self._several(lambda: self._part("comment", self._some(self._link) + self._block(70)))
-        return self._part("comments", self._some(lambda: f"<h3>{self._words(2)}</h3>") + thread)
+        return self._part("comments", self._thread(partial(self._part, "comment")))
+
+    def _comments_below(self) -> str:
+        """Outside the article, its place alone may tell a thread apart."""
+        if self._random.random() < 0.3:
+            return f"<section>{self._thread('<div>{}</div>'.format)}</section>"
+        return self._comments()
+
+    def _thread(self, wrap: Callable[[str], str]) -> str:
+        heading = self._some(lambda: f"<h3>{self._words(2)}</h3>")
+        most = self._random.choice([4, 4, 25])
+        return heading + self._several(lambda: wrap(self._some(self._link) + self._block(70)), most)
 
     def _footer(self) -> str:
         return self._part("footer", self._block(25) + self._some(self._link, self._menu, chance=0.3))
@@ -117,8 +131,8 @@ class Layout:
     def _words(self, most: int) -> str:
         return html.escape(" ".join(self._random.choice(self._prose).split()[: self._random.randint(1, most)]))
 
-    def _several(self, make: Callable[[], str]) -> str:
-        return "".join(make() for _ in range(self._random.randint(1, 4)))
+    def _several(self, make: Callable[[], str], most: int = 4) -> str:
+        return "".join(make() for _ in range(self._random.randint(1, most)))
 
     def _some(self, *parts: Callable[[], str], chance: float = 0.5) -> str:
         return "".join(make() for make in parts if self._random.random() < chance)

@@ -34,6 +34,19 @@ UNMARKED = f"""<div><ul>{LINKS}</ul></div>
     <div><h1>Ferry halted</h1><p>{STORY}</p><h2>Later</h2><p>{STORY}</p><ul><li>One<li>Two</ul></div>
     <div>Daily Tide 2025 <a href=/terms>Terms</a></div>"""
 
+BODY = f"<h1>Ferry halted</h1><p>{STORY}</p><h2>Later</h2><p>{STORY}</p>"
+TEMPLATES = {
+    "page in a form": f"<form><nav><ul>{LINKS}</ul></nav><article>{BODY}</article><footer>{REMARK}</footer></form>",
+    "table layout": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>2025 <a href=/terms>Terms</a></table>",
+    "qualified names": f"<div class='entry has-comments tag-search'>{BODY}</div><div class=comments>{REMARK}</div>",
+    "compound names": f"<div class=post>{BODY}</div><ol class=commentlist>{f'<li><p>{REMARK}' * 6}</ol>",
+    "custom elements": f"<article>{BODY}<amp-ad>Cheap boats</amp-ad></article><cookie-bar>{REMARK}</cookie-bar>",
+    "inline clutter": f"<article>{BODY}<ins class=adsbygoogle>Cheap boats</ins><a class=share>Share</a></article>",
+    "masthead": f"<header><h1>Daily Tide</h1><p>News of the coast</p></header><main>{BODY}</main>",
+    "unnamed thread": f"<main><article>{BODY}</article><section>{f'<div><p>{REMARK}</div>' * 4}</section></main>",
+    "long thread": f"<article>{BODY}<section class=comments>{f'<article>{REMARK}</article>' * 30}</section></article>",
+}
+
 
 def pages_table(spark, htmls):
     return inline_table(spark, enumerate(htmls), "page_id bigint, html string").repartition(2)
@@ -56,8 +69,10 @@ def model(spark, sample_dir):
         ("<p>a<button>b</button><svg/><span hidden><span>c</span>d</span>e<div style='display: none'>f", ["ae"]),
         ("<table><tr><td>a<td><p>b<tr><td>c</table></div>d<script>never closed", ["a", "b", "c", "d"]),
         (f"&#{'9' * 5000};", ["�"]),
+        ("<body hidden><p>a<em hidden>b</em><img class=ad>c<i class=comment>d</i><b class=x9ad>e", ["acde"]),
+        ("<p>a<span class=ad>never closed<p>b", ["a", "b"]),
     ],
-    ids=["inline", "raw_text", "unseen", "implied_ends", "huge_reference"],
+    ids=["inline", "raw_text", "unseen", "implied_ends", "huge_reference", "inline_names", "open_advert"],
 )
 def test_blocks_of_tag_soup(page, blocks):
     assert [text for text in parse_pages([page]).texts if text] == blocks
@@ -92,6 +107,11 @@ def test_the_article_is_found_in_unseen_layouts(spark, model):
     assert extract(spark, model, [SEMANTIC, BY_CLASS, UNMARKED]) == [article] * 3
 
 
+def test_the_article_is_found_in_awkward_templates(spark, model):
+    extracted = dict(zip(TEMPLATES, extract(spark, model, TEMPLATES.values()), strict=True))
+    assert extracted == dict.fromkeys(TEMPLATES, "\n".join(["Ferry halted", STORY, "Later", STORY]))
+
+
 def test_empty_long_and_deep_pages(spark, model):
     long = f"<article>{f'<p>{STORY}' * 20_000}</article>"
     deep = f"{'<div>' * 20_000}<article><p>{STORY}"
