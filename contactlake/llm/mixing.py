@@ -3,8 +3,12 @@
 See Baruah et al., "Proportionate Progress: A Notion of Fairness in Resource Allocation" (1996). Block `k` of a
 source with share `w` is released at slot `floor(k / w)` and due by `ceil((k + 1) / w)`. Giving each slot to the
 released block with the earliest deadline meets every deadline, so that after any number of slots each source is
-less than one block from its share. The order repeats after one cycle of the weights; only that cycle is worked out
-slot by slot, and every row finds its place by arithmetic.
+less than one block from its share. The order repeats after one cycle of the weights, which is cut into stretches that
+tasks work out independently.
+
+Sources of equal weight are scheduled as a team, and take its slots in rotation. Each window of the team lies within
+that of the source whose turn it is, so every source meets its own deadlines. However many sources there are, a cycle
+of `n` slots has fewer than `sqrt(2 * n)` teams.
 """
 
 import math
@@ -17,29 +21,35 @@ from pyspark.sql import functions as F
 from contactlake.functions.text import quoted
 from contactlake.llm.frames import number_within, restore_rows, whole_row
 from contactlake.sources.scratch import materialize
+from contactlake.sources.tables import inline_table
 
 MAX_CYCLE = 10_000
 OTHER_SOURCES = None
 
+_MIN_STRETCH = 256
+_LANE_FIELDS = ("weight", "team", "members", "seat")
+
 type Weights = Mapping[str | None, int | float]
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0, size_column: str | None = None
+    docs: DataFrame, weights: Weights | DataFrame, block_size: int = 1, seed: int = 0, size_column: str | None = None
 ) -> DataFrame:
     """Schedule every document, in blocks of `block_size` documents of one source.
 
-    `weights` are relative and must reduce to whole numbers with a sum of at most `MAX_CYCLE`, as shares with four
-    decimals do. Sources that are null or not named share the weight of `OTHER_SOURCES`, which is 0 unless given.
+    `weights` is a table of `source` and whole-number `quota`, of any length and sum, as from `tempered_weights`. Or it
+    maps sources to relative weights, which must reduce to whole numbers with a sum of at most `MAX_CYCLE`, as shares
+    with four decimals do. Sources that are null or not named share the weight of `OTHER_SOURCES`, 0 unless given.
 
     Adds `target_weight`, the source's `block` from 0 with its `release`, `deadline` and `slot`, the document's
-    `position`, and `in_mix`. The mix ends where the first source has no full block left; up to there positions are
-    gapless. Later documents keep their places, so the remaining sources go on in proportion. A source of weight 0
-    is not in the mix and has null places.
+    `position`, and `in_mix`. With quotas, the mix holds each source's documents up to its quota; its positions are
+    gapless if blocks are single documents and every quota is filled. With relative weights, the mix ends where the
+    first source has no full block left; up to there positions are gapless. Later documents keep their places, so the
+    remaining sources go on in proportion. A source of weight 0 is not in the mix and has null places.
 
     With a `size_column`, such as a count of tokens, weights, blocks and positions are in its unit instead; a size
     that is null or below 1 counts as 1. A document stays whole in the block where it starts, so a source may run
-    ahead by one document more.
+    ahead by one document more. The work of scheduling grows with the sum of the quotas, whatever their unit.
 
     Within a source, documents are shuffled by a hash of `doc_id` and `seed`. Null and repeated ids get positions
     of their own. Texts are not looked at, input columns named like a result are replaced, and an empty table gives
@@ -47,93 +57,178 @@ def mix_sources(
     """
     if block_size < 1:
         raise ValueError("block_size must be at least 1")
-    names = sorted(name for name in weights if name is not OTHER_SOURCES)
-    turns = _whole_numbers([weights.get(OTHER_SOURCES, 0), *(weights[name] for name in names)])
-    cycle = F.broadcast(materialize(pfair_cycle(docs.sparkSession, turns), "cycle"))
-    period, own_turns = F.lit(sum(turns)), F.lit(turns)[F.col("lane")]
+    lanes, turns = _lanes(docs.sparkSession, weights)
+    cycle = materialize(pfair_cycle(docs.sparkSession, turns).withColumnRenamed("lane", "team"), "cycle")
+    cycle = cycle.hint("broadcast" if sum(turns) <= MAX_CYCLE else "merge")
+    period, weight = F.lit(sum(turns)), F.col("lane.weight")
 
     def with_slots(blocks: DataFrame) -> DataFrame:
-        phased = blocks.withColumn("turn", F.try_mod("block", own_turns)).join(cycle, ["lane", "turn"], "left")
-        return phased.withColumn("slot", _divide(F.col("block"), own_turns) * period + F.col("phase"))
+        turn = F.try_mod("block", weight) * F.col("lane.members") + F.col("lane.seat")
+        phased = blocks.withColumns({"team": F.col("lane.team"), "turn": turn}).join(cycle, ["team", "turn"], "left")
+        return phased.withColumn("slot", _divide(F.col("block"), weight) * period + F.col("phase"))
 
-    lane = F.zeroifnull(F.array_position(F.lit(names).cast("array<string>"), F.col("source"))).cast("int")
+    others = lanes.where(F.col("source").isNull()).select("lane.*").first() or dict.fromkeys(_LANE_FIELDS, 0)
+    other_lane = F.struct(*(F.lit(others[name]).cast("bigint").alias(name) for name in _LANE_FIELDS))
     doc_id = F.col("row.doc_id")
-    rows = docs.select(whole_row(docs), lane.alias("lane"), _size(size_column).alias("size"))
+    rows = docs.select(whole_row(docs), "source", _size(size_column).alias("size")).join(lanes, "source", "left")
+    rows = rows.select("row", F.coalesce("lane", other_lane).alias("lane"), "size")
     numbered, sizes = number_within(rows, "lane", F.xxhash64(doc_id, F.lit(seed)), [doc_id], F.col("size"))
-    lanes = cycle.select("lane").distinct().join(sizes, "lane", "left")
-    first_missing = with_slots(lanes.withColumn("block", _divide(F.zeroifnull("total"), F.lit(block_size))))
-    end_of_mix = first_missing.agg(F.min("slot")).first()[0]
+    if isinstance(weights, DataFrame):
+        in_mix = F.col("number") < weight
+    else:
+        full_blocks = _divide(F.zeroifnull("total"), F.lit(block_size))
+        first_missing = with_slots(lanes.join(sizes, "lane", "left").withColumn("block", full_blocks))
+        in_mix = F.col("slot") < first_missing.agg(F.min("slot")).first()[0]
 
     placed = with_slots(numbered.withColumn("block", _divide(F.col("number"), F.lit(block_size))))
     results = {
-        "target_weight": own_turns / period,
+        "target_weight": F.zeroifnull(F.try_divide(weight, period)),
         "block": F.col("block"),
-        "release": _release(F.col("block"), own_turns, period),
-        "deadline": _deadline(F.col("block"), own_turns, period),
+        "release": _release(F.col("block"), weight, period),
+        "deadline": _deadline(F.col("block"), weight, period),
         "slot": F.col("slot"),
         "position": F.col("slot") * block_size + F.col("number") % block_size,
-        "in_mix": F.coalesce(F.col("slot") < end_of_mix, F.lit(False)),
+        "in_mix": F.coalesce(in_mix, F.lit(False)),
     }
     return restore_rows(placed, results)
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, resolution: int = 4096, size_column: str | None = None
-) -> Weights:
-    """Target weights that hold back oversized sources and ask no source for more than it has.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, size_column: str | None = None) -> DataFrame:
+    """A `quota` for each `source` that holds back oversized sources and asks no source for more than it has.
 
     A source weighs its number of documents, or its sum of `size_column`, but beyond the mean size only
-    `mean * (size / mean) ** exponent`. Weights are rounded down to whole numbers that sum to at most `resolution`,
-    which also bounds how many are returned. Sources too small for a weight of their own, and the null source, are
-    pooled as `OTHER_SOURCES`.
+    `mean * (size / mean) ** exponent`, rounded up. The null source counts as one like any other.
     """
     sizes = materialize(docs.groupBy("source").agg(F.sum(_size(size_column)).alias("size")), "sources")
     mean = sizes.agg(F.avg("size")).scalar()
-    quotas = sizes.select("source", F.least("size", F.ceil(mean * (F.col("size") / mean) ** exponent)).alias("quota"))
-    total = quotas.agg(F.sum("quota")).first()[0]
-    if not total:
-        return {OTHER_SOURCES: 1}
-    unit = -(-total // resolution)
-    pooled = quotas.groupBy(F.when(F.col("quota") >= unit, F.col("source"))).agg(_divide(F.sum("quota"), F.lit(unit)))
-    return dict(pooled.collect())
+    return sizes.select("source", F.least("size", F.ceil(mean * (F.col("size") / mean) ** exponent)).alias("quota"))
 
 
 def pfair_cycle(spark: SparkSession, turns: Sequence[int]) -> DataFrame:
     """One cycle of earliest-deadline-first: the `phase` at which each `lane` takes each `turn`, all from 0.
 
-    Lane `i` takes `turns[i]` turns, and the lower lane wins a tie between deadlines.
+    Lane `i` takes `turns[i]` turns, and the lower lane wins a tie between deadlines. Each stretch of the cycle starts
+    from the very blocks that a slot-by-slot run would have left waiting there, so the result equals such a run.
     """
-    period, turns_of = F.lit(sum(turns)), F.lit(list(turns))
+    period, length = F.lit(sum(turns)), max(_MIN_STRETCH, len(turns))
+    lanes = F.broadcast(inline_table(spark, enumerate(turns), "lane bigint, turns bigint").where("turns > 0"))
+    stretches = materialize(_stretches(lanes, sum(turns), length), "stretches")
 
-    def next_block(served: Column, lane: Column) -> Column:
-        deadline, release = (bound(served, turns_of[lane], period) for bound in (_deadline, _release))
-        return F.struct(deadline.alias("deadline"), lane.alias("lane"), release.alias("release"))
+    def fill_slot(order: Column, slot: Column) -> Column:
+        served, waiting = F.slice(order, 1, slot["offset"]), F.slice(order, slot["offset"] + 1, F.size(order))
+        return F.concat(served, F.sort_array(F.concat(waiting, slot["released"])))
 
-    def serve(state: Column, chosen: Column) -> Column:
-        served = F.transform(state["served"], lambda count, lane: count + (lane == chosen).cast("long"))
-        return F.struct(served.alias("served"), F.array_append(state["order"], chosen).alias("order"))
+    carried = F.coalesce(F.sort_array("carried"), F.array())
+    order = F.aggregate(F.filter("slots", lambda slot: F.size(slot["released"]) > 0), _queue(carried), fill_slot)
+    slots = stretches.join(_carried_over(stretches, lanes, period), "start", "left").select(
+        "start", F.posexplode(F.slice(order, 1, length)).alias("offset", "block")
+    )
+    return slots.select((F.col("start") + F.col("offset")).alias("phase"), "block.lane", "block.turn")
 
-    def fill_slot(state: Column, now: Column) -> Column:
-        released = F.filter(F.transform(state["served"], next_block), lambda block: block["release"] <= now)
-        # An array of one element binds the choice to a variable, so that it is worked out once.
-        return F.transform(F.array(F.array_min(released)["lane"]), lambda chosen: serve(state, chosen))[0]
 
-    idle = F.struct(F.lit([0] * len(turns)), F.array()).cast("struct<served: array<bigint>, order: array<int>>")
-    order = F.aggregate(F.sequence(F.lit(0), period - 1), idle, fill_slot)["order"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("phase", "lane"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("phase")) - 1)
+def _stretches(lanes: DataFrame, period: int, length: int) -> DataFrame:
+    """The cycle cut into stretches from `start` to `end`, each with its `slots`.
+
+    A slot has its `offset`, the blocks `released` at it, and the `fewest` blocks left waiting by it or by a later slot
+    of the stretch. No slot is idle, so how many blocks wait does not depend on which ones were served.
+    """
+    spark, start, turns, whole = lanes.sparkSession, F.col("start"), F.col("turns"), F.lit(period)
+    end = F.least(start + length, whole)
+    shares = spark.range(0, period, length).toDF("start").crossJoin(lanes)
+    first, last = _released_before(start, turns, whole), _released_before(end, turns, whole) - 1
+    blocks = shares.where(first <= last).withColumn("turn", F.explode(F.sequence(first, last)))
+    releases = blocks.select(_release(F.col("turn"), turns, whole).alias("phase"), _block(whole))
+    offset = F.col("phase") % length
+    slots = (
+        releases.unionByName(spark.range(period).toDF("phase"), allowMissingColumns=True)
+        .groupBy((F.col("phase") - offset).alias("start"), offset.cast("int").alias("offset"))
+        .agg(F.collect_list("block").alias("released"))
+        .join(shares.groupBy("start").agg((F.sum(first) - start).alias("backlog")), "start")
+    )
+    stretch = Window.partitionBy("start")
+    return (
+        slots.withColumn("waiting", F.col("backlog") + F.sum(F.size("released") - 1).over(stretch.orderBy("offset")))
+        .withColumn("fewest", F.min("waiting").over(stretch.orderBy(F.desc("offset"))))
+        .groupBy("start")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "released", "fewest"))).alias("slots"))
+        .withColumn("end", end)
+    )
+
+
+def _carried_over(stretches: DataFrame, lanes: DataFrame, period: Column) -> DataFrame:
+    """The blocks that are `carried` to the `start` of each stretch, released and not yet served.
+
+    Only a lane's latest block can still wait. Of the blocks released by some slot, there is `room` for as many as the
+    shortest queue since then held, and those with the latest deadlines are the ones that stay.
+    """
+    latest = (
+        stretches.select("start", "end", F.col("slots.fewest").alias("fewest"))
+        .crossJoin(lanes)
+        .withColumn("turn", _released_before(F.col("end"), F.col("turns"), period) - 1)
+        .withColumn("release", _release(F.col("turn"), F.col("turns"), period))
+        .withColumn("fewest", F.col("fewest")[F.greatest(F.col("release") - F.col("start"), F.lit(0))])
+        .withColumn("room", F.min("fewest").over(Window.partitionBy("lane", "turn").orderBy("start")).cast("int"))
+    )
+
+    def admit(waiting: Column, entry: Column) -> Column:
+        return F.slice(F.sort_array(F.concat(waiting, F.array(entry["block"])), asc=False), 1, entry["room"])
+
+    by_release = F.sort_array(F.collect_list(F.struct("release", "room", _block(period))))
+    return latest.groupBy(F.col("end").alias("start")).agg(
+        F.aggregate(by_release, _queue(F.array()), admit).alias("carried")
+    )
+
+
+def _lanes(spark: SparkSession, weights: Weights | DataFrame) -> tuple[DataFrame, list[int]]:
+    """Each `source` with its `lane`, which is its weight and its seat in a team, and the turns of each team."""
+    if isinstance(weights, DataFrame):
+        table = weights.groupBy("source").agg(F.zeroifnull(F.sum("quota")).alias("weight"))
+        if dict(table.dtypes)["weight"] != "bigint":
+            raise ValueError("quotas must be whole numbers")
+        ticket = F.xxhash64("source")
+    else:
+        named = {OTHER_SOURCES: 0, **weights}
+        table = inline_table(spark, zip(named, _whole_numbers(list(named.values()))), "source string, weight bigint")
+        ticket = F.lit(0).cast("bigint")
+    seated, sizes = number_within(table, "weight", ticket, [F.col("source")])
+    teams = [(weight, team, members) for team, (weight, members) in enumerate(sorted(sizes.collect()))]
+    if any(weight < 0 for weight, _, _ in teams):
+        raise ValueError("quotas must not be negative")
+    lanes = seated.withColumnRenamed("number", "seat").join(
+        inline_table(spark, teams, "weight bigint, team bigint, members bigint"), "weight"
+    )
+    stored = materialize(lanes.select("source", F.struct(*_LANE_FIELDS).alias("lane")), "lanes")
+    return stored, [weight * members for weight, _, members in teams]
 
 
 def _size(column: str | None) -> Column:
     return F.lit(1) if column is None else F.greatest(F.col(quoted(column)).cast("bigint"), F.lit(1))
 
 
+def _block(period: Column) -> Column:
+    """A lane's `turn` as a struct that sorts the most urgent first."""
+    return F.struct(_deadline(F.col("turn"), F.col("turns"), period).alias("deadline"), "lane", "turn").alias("block")
+
+
+def _queue(blocks: Column) -> Column:
+    return blocks.cast("array<struct<deadline: bigint, lane: bigint, turn: bigint>>")
+
+
 def _release(block: Column, turns: Column, period: Column) -> Column:
-    return _divide(block * period, turns)
+    return _divide(_product(block, period), turns)
 
 
 def _deadline(block: Column, turns: Column, period: Column) -> Column:
-    return _divide((block + 1) * period + turns - 1, turns)
+    return _divide(_product(block + 1, period) + (turns - 1), turns)
+
+
+def _released_before(slot: Column, turns: Column, period: Column) -> Column:
+    return _divide(_product(slot, turns) + (period - 1), period)
+
+
+def _product(left: Column, right: Column) -> Column:
+    """An exact product, since that of two counts in the billions overflows 64 bits."""
+    return left.cast("decimal(19, 0)") * right
 
 
 def _divide(dividend: Column, divisor: Column) -> Column:

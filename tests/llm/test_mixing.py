@@ -33,6 +33,13 @@ def test_a_cycle_is_earliest_deadline_first(spark, turns):
     assert rows(pfair_cycle(spark, turns), "phase", "lane") == list(enumerate(earliest_deadline_first(turns)))
 
 
+@pytest.mark.parametrize(
+    "turns", [[9001, 2003, 997, 3, 1, 1], [2**n for n in range(12)], [900 // n for n in range(1, 60)] + [1, 2, 3, 5]]
+)
+def test_a_cycle_of_many_stretches_is_earliest_deadline_first(spark, turns):
+    assert rows(pfair_cycle(spark, turns), "phase", "lane") == list(enumerate(earliest_deadline_first(turns)))
+
+
 @pytest.mark.parametrize("block_size", [1, 4])
 def test_every_prefix_of_the_mix_is_within_one_block_of_its_targets(spark, block_size):
     weights = {"web": 0.55, "code": 0.15, "books": 0.15, "news": 0.15}
@@ -59,7 +66,7 @@ def test_weights_can_be_shares_of_tokens(spark):
     for _, source, tokens in mix:
         taken[source] += tokens or 1
         assert abs(taken[source] - taken.total() / 2) < block_size + max(longest.values())
-    available = tempered_weights(docs, exponent=1, resolution=10**6, size_column="tokens")
+    available = dict(tempered_weights(docs, exponent=1, size_column="tokens").collect())
     assert available["posts"] - block_size < taken["posts"] <= available["posts"]
     assert len({position for position, _, _ in mix}) == len(mix)
 
@@ -89,10 +96,11 @@ def test_the_mix_ends_where_a_wanted_source_is_absent(spark):
     ]
 
 
-def test_tempering_holds_back_the_hot_source_and_pools_tiny_ones(spark):
+def test_tempering_holds_back_the_hot_source_and_keeps_tiny_ones_whole(spark):
     docs = corpus(spark, {"hot": 400, "plain": 80, "x": 7, "y": 7, None: 6})
-    assert tempered_weights(docs) == {"hot": 200, "plain": 80, "x": 7, "y": 7, OTHER_SOURCES: 6}
-    assert tempered_weights(docs, resolution=30) == {"hot": 20, "plain": 8, OTHER_SOURCES: 2}
+    assert dict(tempered_weights(docs).collect()) == {"hot": 200, "plain": 80, "x": 7, "y": 7, OTHER_SOURCES: 6}
+    small = {"plain": 9_989, "x": 7, "y": 3, None: 1}
+    assert dict(tempered_weights(corpus(spark, {"hot": 40_000, **small})).collect()) == {"hot": 20_000, **small}
 
 
 def test_an_empty_table_gives_no_rows(spark):

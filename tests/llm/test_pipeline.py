@@ -1,5 +1,6 @@
 """The pipeline's stages in turn, on a corpus with planted cases. The insults are made up for the test."""
 
+import math
 import random
 from collections import Counter
 
@@ -71,6 +72,15 @@ def test_mixing_holds_back_only_the_hot_source(stages):
     assert (before - after).keys() == {"hot"} and after["hot"] < 0.8 * before["hot"]
 
 
+def test_mixing_keeps_the_exact_quota_of_uneven_and_rare_sources(spark):
+    sizes = {f"site{rank}": 9000 // rank for rank in range(1, 61)} | {"rare": 1, None: 2}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    docs = inline_table(spark, enumerate(sources), "doc_id bigint, source string")
+    mean = len(sources) / len(sizes)
+    quotas = {source: min(size, math.ceil(math.sqrt(mean * size))) for source, size in sizes.items()}
+    assert Counter(row.source for row in corpus_pipeline.mix(spark, docs, "").collect()) == quotas
+
+
 def test_every_mixed_document_is_packed(stages):
     assert values(stages["packing"].where("piece = 0"), "doc_id") == values(stages["mixing"], "doc_id")
 
