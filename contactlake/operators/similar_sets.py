@@ -4,17 +4,22 @@ Equal sets are searched once, with their items ordered rarest first. Two sets th
 two common ones within all but the last `k - 2` places of either, so sets meet on the pairs of items in their prefixes
 (Wang et al., "Can We Beat the Prefix Filtering?", 2012). With few distinct items, pairs are far more selective than
 single ones. Sizes and places rule out most meetings before any overlap is counted, and hot signatures are tiled.
+
+Given the first two common items, a similarity depends only on the sizes and on the items that follow. Sets that agree
+in these meet as one. Few items can follow a common pair, so the signatures that most sets have cost the least.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactlake.operators.grouping import best_by, count_rows
+from contactlake.operators.grouping import best_by, count_rows, spread_by
 from contactlake.operators.joins import join_lookup, tiled_join
 from contactlake.sources.scratch import materialize
 
 # Keeps a bound that is computed in floating point on the safe side.
 _ROUNDING = 1e-9
+_SETS_PER_TASK = 50_000
+_ENDING = ["signature", "size", "rest"]
 
 
 def most_similar(sets: DataFrame, threshold: float, tile_rows: int = 1000) -> DataFrame:
@@ -27,42 +32,58 @@ def most_similar(sets: DataFrame, threshold: float, tile_rows: int = 1000) -> Da
         raise ValueError("the threshold must be above 0 and at most 1")
     sets = materialize(sets, "sets")
     distinct = sets.groupBy("is_target", "items").agg(F.min("key").alias("first"))
-    signed = _signatures(materialize(_rarest_first(distinct), "ordered"), threshold)
-    columns = ["first", "ordered", "remaining"]
-    asking, targets = (signed.where(side).select("signature", *columns) for side in ("NOT is_target", "is_target"))
-    targets = targets.toDF("signature", "partner", "theirs", "their_remaining")
-    pairs = tiled_join(asking, targets, "signature", tile_rows)
-
-    both, shared = F.size("ordered") + F.size("theirs"), F.size(F.array_intersect("ordered", "theirs"))
-    best = (
-        pairs.where(F.least("remaining", "their_remaining") + _ROUNDING >= both * threshold / (1 + threshold))
-        .withColumn("similarity", shared / (both - shared))
-        .groupBy("first")
-        .agg(best_by("partner", "similarity").alias("partner"), F.max("similarity").alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-    partners = distinct.join(best, "first").select("items", "partner", "similarity")
+    ordered = materialize(_rarest_first(distinct), "ordered")
+    signed = _endings(spread_by(ordered, ["first"], ordered.count(), _SETS_PER_TASK), threshold)
+    endings = materialize(signed.groupBy("is_target", *_ENDING).agg(F.min("first").alias("partner")), "endings")
+    offers = _best_per_ending(endings, threshold, tile_rows)
+    best = _best(join_lookup(signed.where("NOT is_target"), offers.hint("merge"), _ENDING), ["first"])
+    partners = distinct.join(best.hint("merge"), "first").select("items", "partner", "similarity").hint("merge")
     return join_lookup(sets.where("NOT is_target"), partners, "items").select("key", "partner", "similarity")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set's items as `ordered` numbers, which rise with the number of sets that hold the item."""
     members = sets.select("is_target", "first", F.explode("items").alias("item"))
-    counted = join_lookup(members, count_rows(members, ["item"], "holders"), "item")
-    ordered = F.sort_array(F.collect_list(F.struct("holders", "item")))["item"]
-    return counted.groupBy("is_target", "first").agg(ordered.alias("ordered"))
+    ranked = count_rows(members, ["item"], "holders").orderBy("holders", "item")
+    numbers = materialize(ranked.select("item", F.monotonically_increasing_id().alias("number")), "items")
+    numbered = join_lookup(members, numbers.hint("merge"), "item")
+    return numbered.groupBy("is_target", "first").agg(F.sort_array(F.collect_list("number")).alias("ordered"))
 
 
-def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each way in which a set's overlap with a similar one can begin, and the most items `remaining` in it then.
+def _endings(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each `signature` with which a set's overlap with a similar one can begin, and the `rest` that it may go on with.
 
-    An item paired with itself stands for an overlap of just that item, which suffices only between tiny sets.
+    A signature of one item stands for an overlap of just that item, which suffices only between tiny sets.
     """
-    size, one, other = F.size("ordered"), F.col("one"), F.col("other")
+    size, one, other, ordered = F.size("ordered"), F.col("one"), F.col("other"), F.col("ordered")
     least_overlap = F.ceil(size * threshold - _ROUNDING).cast("int")
+    following = F.when(one == other, 0).otherwise(size - other - 1)
     return (
         sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.least(size - 1, size - least_overlap + 1))))
         .withColumn("one", F.explode(F.sequence(F.lit(0), other)))
-        .withColumn("remaining", F.when(one == other, 1).otherwise(size - other + 1))
-        .where(F.col("remaining") >= least_overlap)
-        .withColumn("signature", F.xxhash64(F.col("ordered")[one], F.col("ordered")[other]))
+        .where(F.when(one == other, 1).otherwise(2) + following >= least_overlap)
+        .select(
+            "is_target",
+            "first",
+            F.array_distinct(F.array(ordered[one], ordered[other])).alias("signature"),
+            size.alias("size"),
+            F.slice(ordered, other + 2, following).alias("rest"),
+        )
     )
+
+
+def _best_per_ending(endings: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """The best partner of each asking ending. An overlap that begins earlier is undercounted here, and exact there."""
+    asking = endings.where("NOT is_target").select(*_ENDING)
+    targets = endings.where("is_target").selectExpr("signature", "size AS their_size", "rest AS their_rest", "partner")
+    both, begun = F.col("size") + F.col("their_size"), F.size("signature")
+    may_reach = begun + F.least(F.size("rest"), F.size("their_rest")) + _ROUNDING >= both * threshold / (1 + threshold)
+    shared = begun + F.size(F.array_intersect("rest", "their_rest"))
+    pairs = tiled_join(asking, targets, "signature", tile_rows)
+    scored = pairs.withColumn("similarity", F.when(may_reach, shared / (both - shared)))
+    return _best(scored.where(F.col("similarity") >= threshold), _ENDING)
+
+
+def _best(offers: DataFrame, key: list[str]) -> DataFrame:
+    best = best_by("partner", "similarity").alias("partner")
+    return offers.groupBy(*key).agg(best, F.max("similarity").alias("similarity"))

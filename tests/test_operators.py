@@ -19,7 +19,7 @@ from contactlake.operators.ordering import BLOCK, add_surrogate_id, aggregate_pr
 from contactlake.operators.similar_sets import most_similar
 from contactlake.operators.typos import one_edit_pairs
 from contactlake.sources.tables import inline_table
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, executed_plan, rows
 
 
 def test_merge_left_suffixes_clashes_and_matches_null_keys_on_request(spark):
@@ -198,3 +198,10 @@ def test_similar_sets_are_found_among_many_that_are_just_too_far_off(spark):
     records += [(2000 + key, [*range(-8 * key - 8, -8 * key), *range(20)], True) for key in range(50)]
     sets = inline_table(spark, records, "key int, items array<int>, is_target boolean")
     assert rows(most_similar(sets, 0.5)) == [(key, 1000 + key, 0.7) for key in range(len(own))]
+
+
+def test_similar_sets_are_never_broadcast_however_small_their_files(spark):
+    records = [(key, ["a", "b", f"own{key}"], key < 3) for key in range(6)]
+    found = most_similar(inline_table(spark, records, "key int, items array<string>, is_target boolean"), 0.5)
+    assert "Broadcast" not in executed_plan(found)
+    assert rows(found) == [(key, 0, 0.5) for key in (3, 4, 5)]
