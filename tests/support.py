@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -123,6 +125,28 @@ def rows_scanned(df: DataFrame) -> int:
     return scanned(df._jdf.queryExecution().executedPlan())
 
 
+class Shuffled(NamedTuple):
+    """What the jobs of an action wrote to shuffles."""
+
+    size: int
+    records: int
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
+    """Run an action, and add up the bytes and records that its jobs shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return Shuffled(sum(s.shuffleWriteBytes() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
+
+
 def _arrow_table(name: str, records: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(records), to_arrow_schema(RAW_SCHEMAS[name]))
 

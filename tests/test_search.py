@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactlake.operators.postings import POSTINGS_LAYOUT, as_postings, holders_of
+from contactlake.operators.pruning import within_ranges
 from contactlake.plans import search, searches
 from contactlake.plans.indexes import INDEXES, find_matches
 from contactlake.plans.refresh import refresh_from_delivery
@@ -23,6 +24,7 @@ from tests.support import (
     raw_table,
     rows,
     rows_scanned,
+    shuffled_by,
     stack_rows,
     values,
     write_data_dir,
@@ -161,6 +163,28 @@ def test_forty_rare_tokens_read_a_small_part_of_the_postings(spark, warehouse):
     assert 0 < rows_scanned(found) < 0.05 * 1_000_000
 
 
+def test_postings_are_stored_without_a_shuffle(spark, warehouse):
+    postings = as_postings(spark.range(5000), ["id"], F.expr("array('common', concat('rare', id))"))
+    with warehouse.transaction() as transaction:
+        assert shuffled_by(spark, lambda: transaction.replace("index", postings, POSTINGS_LAYOUT)).records == 0
+    assert rows(warehouse.read("index")) == rows(postings)
+
+
+def test_runs_of_postings_are_sorted_one_by_one(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
+    monkeypatch.setattr("contactlake.operators.postings._RUN_BYTES", 1)
+    tokens = F.expr("CASE WHEN id % 7 > 1 THEN array('é', string(id % 5)) WHEN id % 7 = 1 THEN array() END")
+    holders = spark.range(0, 100, 1, 1)
+    exploded = holders.select(F.explode(tokens).alias("token"), "id").withColumn("hash", F.hash("token")).collect()
+    assert as_postings(holders, ["id"], tokens).collect() == sorted(exploded, key=lambda row: (row.id // 40, row.hash))
+
+
+def test_a_filter_of_many_ranges_is_compiled_apart_from_its_stage(spark):
+    found = spark.range(200).where(within_ranges("id", [(3 * step, 3 * step) for step in range(64)]))
+    assert values(found, "id") == list(range(0, 192, 3))
+    assert executed_plan(found).startswith("Filter")
+
+
 def test_one_search_goes_through_all_indexes_that_narrow_it(snapshot):
     found = search_stored(snapshot, [("title", "FIN_NCE")], [("pop_estimate_2022", "<=", 10_000)], "all", "clerks")
     assert values(found, "contact_id") == [3]
