@@ -1,6 +1,7 @@
 """Atomic commits, keyed changes and scratch space."""
 
 import random
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from contactlake.sources import warehouse as warehouse_module
 from contactlake.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from contactlake.sources.tables import inline_table
-from tests.support import change, raw_table, rows
+from tests.support import change, raw_table, rows, shuffled_by
 
 
 def store(warehouse, name, df):
@@ -79,6 +80,24 @@ def test_replacing_keys_swaps_all_their_rows(spark, warehouse):
     assert rows(warehouse.read("t")) == [(1, "d"), (1, "d"), (2, "c"), (3, "a")]
 
 
+def test_compacting_a_large_table_shuffles_only_its_keys(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def table(step):
+        text = f"array_join(transform(sequence(1, 40), part -> sha2(concat_ws(':', id, part, {step}), 512)), '')"
+        return spark.range(0, 6000, step, 2).selectExpr("nullif(id DIV 2, 3) AS key", f"{text} AS text")
+
+    store(warehouse, "t", table(1))
+    expected = rows(table(1))
+    with warehouse.transaction() as transaction:
+        for patch in (table(3), table(5)):
+            transaction.replace_keys("t", patch.select("key"), patch)
+            replaced = dict(rows(patch))
+            expected = [row for row in expected if row[0] not in replaced] + list(replaced.items())
+        assert shuffled_by(spark, lambda: transaction.compact("t")).size < 1_000_000
+    assert Counter(rows(warehouse.read("t"))) == Counter(expected)
+
+
 def test_a_scratch_scope_frees_only_its_own_results(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
