@@ -3,13 +3,13 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 from statistics import mean
 
 import pytest
 
 from contactlake.models.departments import predict_departments
-from contactlake.models.matching import match_contacts
+from contactlake.models.matching import _candidates, match_contacts
 from contactlake.models.population import impute_populations
 from contactlake.models.prospects import score_prospects
 from contactlake.models.recommendations import hide_last_technology, recommend
@@ -17,7 +17,7 @@ from contactlake.models.titles import canonicalize_titles
 from contactlake.plans.technologies import place_technologies
 from contactlake.schemas import TENANT_A
 from contactlake.sources.tables import inline_table
-from tests.support import assert_same_rows, change, cleaned_table, cleaned_tables, rows, stack_rows, values
+from tests.support import assert_same_rows, change, cleaned_table, cleaned_tables, rows, shuffled_by, stack_rows, values
 
 
 def test_departments_carry_over_to_unseen_titles(spark):
@@ -214,3 +214,13 @@ def test_movers_are_found_however_many_namesakes_lie_between_their_records(spark
     found = set(rows(pairs.where("id_a != id_b AND match_probability > 0.5"), "id_a", "id_b"))
     truth = {(key, 10_000 + key) for key in range(60)}
     assert len(found & truth) >= 0.95 * max(len(truth), len(found))
+
+
+def test_blocks_of_any_size_give_all_their_pairs_and_lone_records_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    person = "concat('p', CASE WHEN id < 3 THEN 0 WHEN id < 23 THEN 3 ELSE id END)"
+    fields = [f"{person} AS {name}" for name in ("first_name", "last_name", "emails", "phone", "title")]
+    records, found = spark.range(3000).selectExpr("id", "id AS record_no", "id AS place_id", *fields), set()
+    shuffled = shuffled_by(spark, lambda: found.update(rows(_candidates(records))))
+    assert found == {*combinations(range(3), 2), *combinations(range(3, 23), 2)}
+    assert shuffled.records < 1.1 * 7 * 3000
