@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from contactlake.operators.postings import POSTINGS_LAYOUT, as_postings, holders_of
 from contactlake.operators.pruning import within_ranges
 from contactlake.plans import search, searches
-from contactlake.plans.indexes import INDEXES, find_matches
+from contactlake.plans.indexes import INDEXES, SUBSTRING_INDEX, find_matches
 from contactlake.plans.refresh import refresh_from_delivery
 from contactlake.plans.saved_searches import answer_requests, matching_rows, search_stored
 from contactlake.plans.search_table import SEARCH_TABLE, read_search_table, search_rows
 from contactlake.plans.user_sql import SqlSession, run_sql, stored_tables
 from contactlake.plans.wide_table import WIDE_TABLE
 from contactlake.queries import searching
+from contactlake.queries.workspace import search_warehouse
 from contactlake.schemas import CONTACTS, Tenant
 from contactlake.sources.tables import inline_table
 from contactlake.sources.warehouse import Warehouse
@@ -185,6 +186,18 @@ def test_a_filter_of_many_ranges_is_compiled_apart_from_its_stage(spark):
     assert executed_plan(found).startswith("Filter")
 
 
+def test_the_common_trigrams_of_a_term_are_not_shuffled(spark, tmp_path):
+    titles = ["finance director xyzw", "xyzw of finance", *["finance director"] * 5000]
+    contacts = [{"id": key, "place_id": 1, "title": title} for key, title in enumerate(titles)]
+    data_dir = write_data_dir(tmp_path, contacts=contacts, entities=[{"place_id": 1}])
+    stored, found = search_warehouse(spark, data_dir, indexes=[SUBSTRING_INDEX]).snapshot(), []
+    terms = [titles[0], "finance absent"]
+    requests = requests_table(spark, ({"kind": "contains", "field_name": "title", "term": term} for term in terms))
+    shuffled = shuffled_by(spark, lambda: found.extend(rows(matching_rows(stored, requests, ["contact_id"]))))
+    assert found == [(0, 0)] and shuffled.records < 1000
+    assert rows(matching_rows(stored, requests, ["tech_names"])) == [(0, "")]
+
+
 def test_one_search_goes_through_all_indexes_that_narrow_it(snapshot):
     found = search_stored(snapshot, [("title", "FIN_NCE")], [("pop_estimate_2022", "<=", 10_000)], "all", "clerks")
     assert values(found, "contact_id") == [3]
