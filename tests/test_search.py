@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contactlake.operators.postings import POSTINGS_LAYOUT, as_postings, holders_of
 from contactlake.operators.pruning import within_ranges
-from contactlake.plans import search, searches
+from contactlake.plans import indexes, search, searches
 from contactlake.plans.indexes import INDEXES, SUBSTRING_INDEX, find_matches
 from contactlake.plans.refresh import refresh_from_delivery
 from contactlake.plans.saved_searches import answer_requests, matching_rows, search_stored
@@ -198,6 +198,15 @@ def test_the_common_trigrams_of_a_term_are_not_shuffled(spark, tmp_path):
     assert rows(matching_rows(stored, requests, ["tech_names"])) == [(0, "")]
 
 
+def test_lexemes_are_counted_in_more_tasks_for_more_postings(spark, monkeypatch):
+    monkeypatch.setattr(indexes, "_POSTINGS_PER_TASK", 10)
+    postings = spark.range(400).selectExpr("string(id % 2) AS token", "id DIV 4 AS contact_id")
+    statistics = indexes.lexeme_statistics(postings)
+    assert rows(statistics) == [(token, 200, 100, 0, 99) for token in "01"]
+    [tasks] = re.findall(r"hashpartitioning\([^,]+, contact_id#\d+L, (\d+)\)", executed_plan(statistics))
+    assert int(tasks) >= 40
+
+
 def test_one_search_goes_through_all_indexes_that_narrow_it(snapshot):
     found = search_stored(snapshot, [("title", "FIN_NCE")], [("pop_estimate_2022", "<=", 10_000)], "all", "clerks")
     assert values(found, "contact_id") == [3]
