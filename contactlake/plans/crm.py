@@ -17,9 +17,10 @@ from contactlake.operators.sketches import distinct_sketch
 from contactlake.plans.cleaning import stack_mappings
 from contactlake.plans.incremental import Update
 from contactlake.plans.places import unique_places, with_contact_count, with_mapped_flag, with_state
-from contactlake.plans.search_table import read_search_table
+from contactlake.plans.search_table import SEARCH_TABLE
 from contactlake.plans.technologies import place_technologies
 from contactlake.schemas import TENANT_A, TENANT_B, TENANTS, Tenant
+from contactlake.sources.scratch import materialize
 from contactlake.sources.tables import Tables
 from contactlake.sources.warehouse import Warehouse
 
@@ -145,10 +146,10 @@ def export_changes(update: Update, tenant: Tenant, folder: str) -> None:
     the contacts that the update affected are compared, and a link whose rows come out the same is not sent.
     """
     before, after = (
-        _own_rows(join_lookup(read_search_table(side), update.affected, "contact_id", "semi", nulls_match=True), tenant)
+        _own_rows(side.read_keys(SEARCH_TABLE, update.affected, F.col(tenant.id_column).isNotNull()), tenant)
         for side in (update.before, update.after)
     )
-    compared = compare_rows(before, after)
+    compared = materialize(compare_rows(before, after), "compared")
     action = (
         F.when(~F.bool_or("in_before"), "add")
         .when(~F.bool_or("in_after"), "remove")
